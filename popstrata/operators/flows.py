@@ -10,7 +10,6 @@ composed, by doubling, and the amounts then hop over what is left, being summed
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +41,7 @@ def carry_forward(amounts: DataFrame, moves: DataFrame) -> DataFrame:
     held = measure(start.drop("years"), flag=is_moving)
     settled = [held.frame.where(~is_moving)]
     while held.flagged_count:
-        held = measure(_hop(held.frame.where(is_moving), routes), flag=is_moving)
+        held = measure(_hop(held.narrowed(held.frame.where(is_moving)), routes), flag=is_moving)
         settled.append(held.frame.where(~is_moving))
     everything = reduce(DataFrame.unionByName, settled)
     return everything.groupBy("code", "origin").agg(F.sum("amount").alias("amount"))
@@ -52,10 +51,10 @@ def _first_stop_after(year: str) -> Column:
     return F.array_min(F.filter("years", lambda stop: stop > F.col(year)))
 
 
-def _hop(held: DataFrame, routes: DataFrame) -> DataFrame:
-    """Move the amounts that wait at a stop along its routes."""
+def _hop(waiting: Measured, routes: DataFrame) -> DataFrame:
+    """Move the amounts that wait at a stop, at most one per origin year, along its routes."""
     return (
-        held.join(routes, _STOP)
+        lookup(routes, waiting, _STOP, "inner")
         .groupBy(F.col("to_code").alias("code"), F.col("to_year").alias("year"), "origin")
         .agg(F.sum(F.col("amount") * F.col("fraction")).alias("amount"))
     )
@@ -63,14 +62,14 @@ def _hop(held: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _routes(moves: DataFrame, schedules: Measured) -> DataFrame:
     """The routes of all stops, those of narrow stops leading as far as they can."""
-    of_target = replace(schedules, frame=schedules.frame.withColumnRenamed("code", "to_code"))
+    of_target = schedules.narrowed(schedules.frame.withColumnRenamed("code", "to_code"))
     direct = lookup(with_group_stats(moves, _STOP, {"width": F.count("*")}), of_target, ["to_code"])
     direct = direct.withColumn("to_year", _first_stop_after("year")).drop("years")
     routes = measure(direct, flag=F.isnotnull("to_year"))
     finished = []
     while routes.flagged_count:
         finished.append(routes.frame.where(F.col("width") > _NARROW))
-        narrow = replace(routes, frame=routes.frame.where(F.col("width") <= _NARROW))
+        narrow = routes.narrowed(routes.frame.where(F.col("width") <= _NARROW))
         routes = measure(_double(narrow), flag=F.col("can_grow"))
     parts = [part.select(*_STOP, *_TARGET, "fraction") for part in [*finished, routes.frame]]
     return reduce(DataFrame.unionByName, parts)
@@ -82,7 +81,7 @@ def _double(routes: Measured) -> DataFrame:
     onward = routes.frame.select(*_STOP, leg).toDF(*_TARGET, "onward")
     arrival = F.coalesce("onward", F.struct(*_TARGET, F.lit(1.0).alias("fraction")))
     return (
-        lookup(routes.frame, replace(routes, frame=onward), _TARGET)
+        lookup(routes.frame, routes.narrowed(onward), _TARGET)
         .repartition(*_STOP)
         .groupBy(*_STOP, *[arrival[name].alias(name) for name in _TARGET])
         .agg(

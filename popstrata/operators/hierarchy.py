@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +37,7 @@ def _extend(walks: Measured, node: str) -> DataFrame:
     )
     # A finished walk looks itself up, which leaves it as it is and piles up on no key.
     reached = F.when(F.isnull("walk_end"), F.col("next")).otherwise(F.col(node))
-    joined = lookup(
-        walks.frame.withColumn("reached", reached), replace(walks, frame=onward), ["reached"]
-    )
+    joined = lookup(walks.frame.withColumn("reached", reached), walks.narrowed(onward), ["reached"])
     # Once a walk meets a node again it meets only known nodes, so dropping repeats ends it there.
     path = F.coalesce(F.array_distinct(F.concat("path", "onward.path")), "path")
     walk_end = (

@@ -10,7 +10,7 @@ An order maps column names to directions: ``{"Populacao": F.desc, "Cod_UF": F.as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,17 +31,13 @@ def sort_keys(order: Order) -> list[Column]:
     return [direction(name) for name, direction in order.items()]
 
 
-def _cut(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Partition by range and number the slices.
+def _with_partition_number(rows: DataFrame) -> DataFrame:
+    """Add the number of the partition that each row is in.
 
-    Equal rows are told apart by the partition they come from, so that even a huge run of ties is
-    shared out, and in the same way if a task is retried.
+    After a range shuffle that is its slice. Before one it tells equal rows apart, so that even a
+    huge run of ties is shared out, and in the same way if a task is retried.
     """
-    return (
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*keys, _SLICE)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
+    return rows.withColumn(_SLICE, F.spark_partition_id())
 
 
 class _Pieces:
@@ -57,7 +53,11 @@ class _Pieces:
         self.earlier_pieces = self.across_pieces.rowsBetween(Window.unboundedPreceding, -1)
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        return _cut(rows, [*self._group, *self._keys])
+        """Cut into one slice per shuffle partition, and give each slice a task of its own."""
+        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys = [*self._group, *self._keys, _SLICE]
+        ranged = _with_partition_number(rows).repartitionByRange(slices, *keys)
+        return _with_partition_number(ranged).repartitionById(slices, _SLICE)
 
     def store(self, sliced: DataFrame) -> DataFrame:
         """Flag each piece's last row and fix the slices, whose bounds come from a sample."""
@@ -83,12 +83,15 @@ class _Pieces:
         return null_safe_join(stored, F.broadcast(edges.select(*piece, *columns)), piece, "left")
 
     def piece_totals(self, amounts: Mapping[str, Column]) -> dict[str, Column]:
+        """The sums of ``amounts`` over a row's piece, for :meth:`store`."""
         return {name: F.sum(amount).over(self.whole_piece) for name, amount in amounts.items()}
 
-    def carried_totals(self, names: Sequence[str]) -> dict[str, Column]:
+    def carried_totals(self, names: Iterable[str]) -> dict[str, Column]:
+        """The sums of piece totals over a group, for :meth:`carry`."""
         return {f"_all_{name}": F.sum(name).over(self.all_pieces) for name in names}
 
-    def group_totals(self, names: Sequence[str]) -> list[Column]:
+    def group_totals(self, names: Iterable[str]) -> list[Column]:
+        """The carried totals, or the piece's own where it is the whole group."""
         return [F.coalesce(f"_all_{name}", name).alias(name) for name in names]
 
 
@@ -129,13 +132,13 @@ def with_rank(
         "_before": F.col("_before"),
         "_open_value": F.lag("_last").over(pieces.across_pieces),
         "_open_rank": F.max("_run_rank").over(pieces.earlier_pieces),
-        **pieces.carried_totals(list(totals)),
+        **pieces.carried_totals(totals),
     }
     overall = F.when(value == F.col("_open_value"), F.col("_open_rank")).otherwise(
         F.coalesce("_before", F.lit(0)) + F.col("_rank")
     )
     return pieces.carry(stored, edges, carried).select(
-        *rows.columns, overall.alias(rank), *pieces.group_totals(list(totals))
+        *rows.columns, overall.alias(rank), *pieces.group_totals(totals)
     )
 
 
@@ -151,14 +154,14 @@ def with_running_sums(
     in_piece = {f"_near_{amount}": F.sum(amount).over(earlier_rows) for amount in amounts}
     stored = pieces.store(pieces.cut(rows).withColumns({**in_piece, **pieces.piece_totals(totals)}))
 
-    carried = pieces.carried_totals(list(totals))
+    carried = pieces.carried_totals(totals)
     running = []
     for amount in amounts:
         carried[f"_far_{amount}"] = F.sum(f"{amount}_total").over(pieces.earlier_pieces)
         before = F.zeroifnull(f"_far_{amount}") + F.zeroifnull(f"_near_{amount}")
         running.append(before.alias(f"{amount}_before"))
     return pieces.carry(stored, pieces.edges(stored, list(totals)), carried).select(
-        *rows.columns, *running, *pieces.group_totals(list(totals))
+        *rows.columns, *running, *pieces.group_totals(totals)
     )
 
 
@@ -209,15 +212,15 @@ def state_periods(
 def sort_across_tasks(rows: DataFrame, order: Order) -> DataFrame:
     """Sort like ``orderBy``, except that a huge run of ties is shared between tasks."""
     keys = sort_keys(order)
-    return _cut(rows, keys).drop(_SLICE).sortWithinPartitions(*keys)
+    ranged = _with_partition_number(rows).repartitionByRange(*keys, _SLICE)
+    return ranged.drop(_SLICE).sortWithinPartitions(*keys)
 
 
 def with_position(rows: DataFrame, order: Order, *, position: str) -> DataFrame:
     """Sort all rows and number them from 1. Partitions and their rows come in that order."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    stored = checkpoint(
-        sort_across_tasks(rows, order).withColumns({_SLICE: F.spark_partition_id(), "_place": place})
-    )
+    sliced = _with_partition_number(sort_across_tasks(rows, order))
+    stored = checkpoint(sliced.withColumn("_place", place))
     # One number per shuffle partition, whatever the number of rows.
     sizes = dict(stored.groupBy(_SLICE).count().collect())
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]

@@ -86,10 +86,11 @@ class RevisedTable:
         winners = newest_per_key(valid_revisions(feed), ESTIMATE_KEY, _RECENCY)
         changes = measure(winners.withColumn("was_estimated", F.lit(False)))
         years = years_of(changes.frame)
-        if years:
+        merged = changes.frame
+        if self._table.folders(years):
             stored = self._table.read(partitions=years)
             merged = merge_newest(stored, changes, ESTIMATE_KEY, _RECENCY, sticky=["was_estimated"])
-            self._table.replace_partitions(by_year(merged))
+        self._table.replace_partitions(by_year(merged))
         return years
 
     def read(self, years: Sequence[str] | None = None) -> DataFrame:

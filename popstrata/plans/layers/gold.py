@@ -30,7 +30,8 @@ def yearly_leaders(populations: DataFrame) -> DataFrame:
 
 def population_ranking(silver: DataFrame) -> DataFrame:
     """The published columns of :func:`yearly_leaders`."""
-    return yearly_leaders(silver).select("Ano", "Ranking", "UF", "Populacao", "Unidade_Medida")
+    details = ["UF", "Populacao", "Unidade_Medida"]
+    return yearly_leaders(silver.select("Ano", *details)).select("Ano", "Ranking", *details)
 
 
 def national_share(populations: DataFrame) -> DataFrame:

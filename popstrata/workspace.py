@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -71,6 +71,10 @@ class Measured:
     size_bytes: int
     flagged_count: int
 
+    def narrowed(self, frame: DataFrame) -> Measured:
+        """A selection or projection of this frame, for which the same counts are upper bounds."""
+        return replace(self, frame=frame)
+
 
 def measure(frame: DataFrame, flag: Column | None = None) -> Measured:
     """Checkpoint ``frame``; count its rows, its bytes and the rows with ``flag`` on the way."""
