@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from popstrata.functions.numbers import as_finite
+from popstrata.functions.numbers import as_double, is_finite
 
 # The value cell of the header row that opens every answer.
 HEADER_VALUE = "Valor"
@@ -46,7 +46,7 @@ def value_kind(column: str) -> Column:
     kind = (
         F.when(F.isnull(column), "null")
         .when(F.col(column) == HEADER_VALUE, "header")
-        .when(as_finite(column).isNotNull(), "number")
+        .when(is_finite(as_double(column)), "number")
     )
     for marker, meaning in VALUE_MARKERS.items():
         kind = kind.when(F.trim(column) == marker, meaning)

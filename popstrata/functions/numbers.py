@@ -23,16 +23,19 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) <= _LARGEST
 
 
-def as_finite(column: str) -> Column:
-    """Text as a finite double, else null."""
-    number = as_double(column)
-    return F.when(is_finite(number), number)
+def is_amount(number: Column) -> Column:
+    """True if finite and at least zero, as a number of people must be; null for null.
 
+    The root of a negative number is NaN, so one comparison tests both bounds. With two, a filter
+    that Spark pushes down to the scan would parse the text twice.
+    """
+    return F.sqrt(number) <= _LARGEST
 
-def as_amount(column: str) -> Column:
-    """Text as a finite double of at least zero, as a number of people must be; else null."""
-    number = as_double(column)
-    return F.when(number.between(0.0, _LARGEST), number)
+
+def greatest_amount(column: str) -> Column:
+    """The aggregate that picks a group's greatest number to pass :func:`is_amount`."""
+    number = F.col(column)
+    return F.max(F.when(is_amount(number), number))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

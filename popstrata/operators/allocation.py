@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popstrata.operators.groups import with_group_stats
@@ -14,6 +16,11 @@ from popstrata.workspace import checkpoint, measure, spill
 
 # Wide enough for the product of two 19-digit numbers.
 _WHOLE = "decimal(38, 0)"
+# Buckets beyond those that the number of rows calls for, so that a small table uses many tasks too.
+_SPARE_BUCKETS = 32
+
+# A step scales the cells that share some key columns to the target in another column.
+_Steps = list[tuple[list[str], str]]
 
 
 def apportion(
@@ -56,34 +63,43 @@ def rake(
     ``margins`` maps a key column to the column with that key's target. A sweep takes the margins
     in turn and scales the cells that share ``block`` and key so that they add up to the target.
 
-    Blocks do not affect each other. Those of ordinary size are shuffled once and fitted where they
-    land, whatever the number of sweeps. An outsized block stays spread out, and is scaled by
-    aggregating and joining back.
+    Blocks do not affect each other. Those of ordinary size are shuffled once and fitted in memory,
+    whatever the number of sweeps. An outsized block stays spread out, and is scaled by aggregating
+    and joining back.
     """
-    cells = checkpoint(cells)
-    steps = [([block, key], target) for _ in range(sweeps) for key, target in margins.items()]
-    sizes = cells.groupBy(block).count()
-    outsized = measure(sizes.where(F.col("count") > hot_key_rows(cells.sparkSession)).select(block))
+    limit = hot_key_rows(cells.sparkSession)
+    stored = measure(cells)
+    cells, buckets = stored.frame, stored.row_count // limit + _SPARE_BUCKETS
+    sweep = [([block, key], target) for key, target in margins.items()]
+    outsized = measure(cells.groupBy(block).count().where(F.col("count") > limit).select(block))
+    ordinary = lookup(cells, outsized, [block], "anti") if outsized.row_count else cells
+    fitted = ordinary.groupBy(F.pmod(F.xxhash64(block), buckets)).applyInArrow(
+        _fit_in_memory(value, sweep, sweeps), cells.schema
+    )
     if not outsized.row_count:
-        return _scale_within_tasks(cells, block, value, steps)
-    ordinary = _scale_within_tasks(lookup(cells, outsized, [block], "anti"), block, value, steps)
-    spread = _scale_across_tasks(lookup(cells, outsized, [block], "semi"), value, steps)
-    return ordinary.unionByName(spread)
+        return fitted
+    spread = lookup(cells, outsized, [block], "semi")
+    return fitted.unionByName(_scale_across_tasks(spread, value, sweep * sweeps))
 
 
-def _scale_within_tasks(
-    cells: DataFrame, block: str, value: str, steps: Sequence[tuple[list[str], str]]
-) -> DataFrame:
-    cells = cells.repartition(block)
-    for keys, target in steps:
-        share = F.col(value) / F.sum(value).over(Window.partitionBy(*keys))
-        cells = cells.withColumn(value, share * F.col(target))
-    return cells
+def _fit_in_memory(value: str, sweep: _Steps, sweeps: int) -> Callable[[pa.Table], pa.Table]:
+    """The function that fits a bucket of whole blocks."""
 
+    def fit(cells: pa.Table) -> pa.Table:
+        table = cells.to_pandas()
+        steps = [
+            (table.groupby(keys, dropna=False).ngroup().to_numpy(), table[target].to_numpy())
+            for keys, target in sweep
+        ]
+        values = table[value].to_numpy()
+        for groups, targets in steps * sweeps:
+            values = values / np.bincount(groups, values)[groups] * targets
+        return cells.set_column(cells.schema.get_field_index(value), value, pa.array(values))
 
-def _scale_across_tasks(
-    cells: DataFrame, value: str, steps: Sequence[tuple[list[str], str]]
-) -> DataFrame:
+    return fit
+
+
+def _scale_across_tasks(cells: DataFrame, value: str, steps: _Steps) -> DataFrame:
     for keys, target in steps:
         summed = with_group_stats(spill(cells), keys, {"_sum": F.sum(value)})
         cells = summed.withColumn(value, F.col(value) / F.col("_sum") * F.col(target)).drop("_sum")

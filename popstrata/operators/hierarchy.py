@@ -15,33 +15,42 @@ def ancestor_paths(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Returns ``node``, ``path`` (the node, then its listed ancestors, nearest first, each once) and
     ``walk_end``: 'root' at a null parent, 'orphan' at an unlisted one, 'cycle' at a visited one.
 
+    Most nodes are leaves. They take part in a single join, with the finished walk of their parent.
+    """
+    first_steps = _first_steps(nodes, node, parent)
+    return _extend(first_steps, parent_paths(nodes, node, parent), node).drop("next")
+
+
+def parent_paths(nodes: DataFrame, node: str, parent: str) -> Measured:
+    """:func:`ancestor_paths` of only those nodes that are the parent of some node.
+
     Every pass appends to an unfinished walk the walk of the node it has reached, which doubles its
     length: a depth of a thousand takes ten joins.
     """
-    first_end = F.when(F.isnull(parent), "root").when(F.col(parent) == F.col(node), "cycle")
+    parents = nodes.join(nodes.select(F.col(parent).alias(node)).distinct(), node, "semi")
     is_open = F.isnull("walk_end")
-    walks = measure(
-        nodes.select(
-            node, F.array(node).alias("path"), F.col(parent).alias("next"), first_end.alias("walk_end")
-        ),
-        flag=is_open,
-    )
+    walks = measure(_first_steps(parents, node, parent), flag=is_open)
     while walks.flagged_count:
-        walks = measure(_extend(walks, node), flag=is_open)
-    return walks.frame.drop("next")
+        walks = measure(_extend(walks.frame, walks, node), flag=is_open)
+    return walks
 
 
-def _extend(walks: Measured, node: str) -> DataFrame:
-    onward = walks.frame.select(
-        F.col(node).alias("reached"), F.struct("path", "next", "walk_end").alias("onward")
-    )
+def _first_steps(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    walk_end = F.when(F.isnull(parent), "root").when(F.col(parent) == F.col(node), "cycle")
+    return nodes.select(node, F.array(node), parent, walk_end).toDF(node, "path", "next", "walk_end")
+
+
+def _extend(walks: DataFrame, known: Measured, node: str) -> DataFrame:
+    """Continue each unfinished walk with the ``known`` walk of its ``next`` node."""
+    onward = known.frame.select(node, F.struct("path", "next", "walk_end")).toDF("reached", "onward")
     # A finished walk looks itself up, which leaves it as it is and piles up on no key.
     reached = F.when(F.isnull("walk_end"), F.col("next")).otherwise(F.col(node))
-    joined = lookup(walks.frame.withColumn("reached", reached), walks.narrowed(onward), ["reached"])
+    joined = lookup(walks.withColumn("reached", reached), known.narrowed(onward), ["reached"])
     # Once a walk meets a node again it meets only known nodes, so dropping repeats ends it there.
     path = F.coalesce(F.array_distinct(F.concat("path", "onward.path")), "path")
     walk_end = (
-        F.when(F.isnull("onward"), "orphan")
+        F.when(F.isnotnull("walk_end"), F.col("walk_end"))
+        .when(F.isnull("onward"), "orphan")
         .when(F.array_contains("path", F.col("onward.next")), "cycle")
         .otherwise(F.col("onward.walk_end"))
     )

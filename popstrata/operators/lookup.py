@@ -1,4 +1,7 @@
-"""A many-to-one join that stays balanced when one key holds much of the data."""
+"""Joins that broadcast only what was measured, and stay balanced when one key is hot.
+
+Spark guesses a side's size from its compressed files, and can be wrong by a factor of fifty.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +20,9 @@ _DEFAULT_HOT_KEY_ROWS = 200_000
 # Bounds the broadcast list of hot keys. A key that misses it holds under 0.01% of the rows, and
 # is joined without salt like any other.
 _MOST_HOT_KEYS = 10_000
+# Hot keys are spotted in a sample that has about this many rows of the smallest one. The sample
+# only decides how rows are spread; the join itself takes all of them.
+_SIGHTINGS = 200
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -30,6 +36,12 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join without hot keys: broadcast if it is small, else shuffled."""
+    measured = measure(table)
+    return F.broadcast(measured.frame) if fits_broadcast(measured) else measured.frame.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -58,9 +70,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key over as many salts as its size calls for; copy its table row to each."""
     limit = hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / limit)
     hot_keys = measure(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / limit).cast("int").alias("_salts"))
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)

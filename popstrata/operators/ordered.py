@@ -46,8 +46,11 @@ class _Pieces:
     def __init__(self, group: Sequence[str], order: Order) -> None:
         self._group = list(group)
         self._keys = sort_keys(order)
-        self.whole_piece = Window.partitionBy(_SLICE, *group)
-        self.in_piece = self.whole_piece.orderBy(*self._keys)
+        self.in_piece = Window.partitionBy(_SLICE, *group).orderBy(*self._keys)
+        # With the same order, Spark computes both windows in one pass.
+        self.whole_piece = self.in_piece.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
         self.all_pieces = Window.partitionBy(*group)
         self.across_pieces = self.all_pieces.orderBy(_SLICE)
         self.earlier_pieces = self.across_pieces.rowsBetween(Window.unboundedPreceding, -1)

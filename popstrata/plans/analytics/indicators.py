@@ -6,14 +6,13 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year
-from popstrata.functions.numbers import percent
-from popstrata.operators.lookup import lookup
+from popstrata.functions.numbers import is_amount, is_finite, percent
 from popstrata.operators.ordered import with_rank
-from popstrata.plans.views import finite_cells, latest_load, read_estimates, read_latest_load
+from popstrata.plans.views import indicator_cells, latest_load, read_estimates, read_latest_load
 from popstrata.sources.inputs import read_input
 
 # Births, deaths, pupils and schools, homes, jobs: the datasets whose counts scale with population.
@@ -24,15 +23,16 @@ LIFE_STAGES = {"young": ("0",), "working": ("15", "30", "45"), "elderly": ("60",
 
 
 def _greatest_per(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The greatest ``Valor`` of each complete key."""
-    values = cells.dropna(subset=key).groupBy(*key).agg(F.max("Valor").alias("Valor"))
-    return values.where(F.isnotnull("Valor"))
+    """The greatest finite ``Valor`` of each complete key."""
+    is_complete = reduce(operator.and_, map(F.isnotnull, key))
+    greatest = F.max(F.when(is_finite(F.col("Valor")), F.col("Valor"))).alias("Valor")
+    return cells.where(is_complete).groupBy(*key).agg(greatest).where(F.isnotnull("Valor"))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the categories, such as crops or age bands, in each territory and year, with their share."""
     breakdown = ["dataset", "Cod_UF", "Ano", "Cod_Variavel"]
-    cells = finite_cells(latest_load(read_input(spark, data_dir, "indicadores_raw")))
+    cells = indicator_cells(latest_load(read_input(spark, data_dir, "indicadores_raw")))
     categories = _greatest_per(cells, [*breakdown, "Cod_Categoria"]).where(F.col("Valor") >= 0)
     ranked = with_rank(
         categories,
@@ -47,28 +47,27 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn counts into rates per thousand inhabitants, by the estimate in force in their year."""
-    cells = finite_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))
+    cells = indicator_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))
     counts = _greatest_per(
         cells.where(F.isnull("Cod_Categoria") & is_year("Ano")),
         ["dataset", "Cod_Variavel", "Cod_UF", "Ano"],
     )
-    # A territory's series, one entry per four-digit year, travels as one row. That makes the
-    # as-of join a plain lookup, which multiplies no rows.
-    series = (
+    # A territory has at most one estimate per four-digit year, which bounds window and join.
+    superseded_in = F.lead("Ano").over(Window.partitionBy("Cod_UF").orderBy("Ano"))
+    estimates = (
         read_estimates(spark, data_dir)
-        .groupBy("Cod_UF")
-        .agg(F.collect_list(F.struct("Ano", "Populacao")).alias("series"))
+        .withColumn("superseded_in", superseded_in)
+        .withColumnsRenamed({"Cod_UF": "territory", "Ano": "estimate_year"})
     )
-    in_force = F.array_max(F.filter("series", lambda estimate: estimate["Ano"] <= F.col("Ano")))
-    return (
-        lookup(counts, series, ["Cod_UF"])
-        .withColumn("estimate", in_force)
-        .select(
-            *counts.columns,
-            F.col("estimate.Ano").alias("estimate_year"),
-            "estimate.Populacao",
-            F.try_divide(1000 * F.col("Valor"), "estimate.Populacao").alias("per_thousand"),
-        )
+    is_in_force = [
+        F.col("Cod_UF") == F.col("territory"),
+        F.col("estimate_year") <= F.col("Ano"),
+        F.isnull("superseded_in") | (F.col("Ano") < F.col("superseded_in")),
+    ]
+    per_thousand = F.try_divide(1000 * F.col("Valor"), "Populacao").alias("per_thousand")
+    # The window leaves the estimates sorted by territory, as a merge join needs them.
+    return counts.join(estimates.hint("merge"), is_in_force, "left").select(
+        *counts.columns, "estimate_year", "Populacao", per_thousand
     )
 
 
@@ -81,8 +80,9 @@ def age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     all_bands = [name for bands in LIFE_STAGES.values() for name in bands]
     return (
-        finite_cells(read_latest_load(spark, data_dir, AGE_DATASET))
-        .where(F.isnotnull("Cod_UF") & is_year("Ano") & band.isin(all_bands) & (F.col("Valor") >= 0))
+        indicator_cells(read_latest_load(spark, data_dir, AGE_DATASET))
+        .where(F.isnotnull("Cod_UF") & band.isin(all_bands) & is_year("Ano"))
+        .where(is_amount(F.col("Valor")))
         .groupBy("Cod_UF", "Ano")
         .agg(*[people_in(bands).alias(stage) for stage, bands in LIFE_STAGES.items()])
         .withColumns(

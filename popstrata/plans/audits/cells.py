@@ -12,17 +12,29 @@ from popstrata.functions.numbers import is_finite, percent
 from popstrata.plans.layers.silver import POPULATION
 from popstrata.sources.inputs import read_input
 
+# The raw columns: territory, category and value; then period, variable, unit and level.
+_VARIED_COLUMNS = ("d1c", "d1n", "d4c", "d4n", "v")
+_LABEL_COLUMNS = ("d2c", "d2n", "d3c", "d3n", "mc", "mn", "nc", "nn")
 
-def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+
+def profile_columns(
+    rows: DataFrame, group: str, varied: Sequence[str], labels: Sequence[str]
+) -> DataFrame:
     """Exact counts, the longest length and the commonest value of text columns, per ``group``.
 
-    One scan serves all columns, and a value is shuffled once per task however often it occurs.
+    ``labels`` should have few combinations: they are counted together before being taken apart.
+    Each column is read once, and a value is shuffled once per task however often it occurs.
     """
     value, times = F.col("value"), F.col("count")
+
+    def cells(counted: DataFrame) -> DataFrame:
+        return counted.unpivot([group, "count"], None, "column_name", "value")
+
     frequencies = (
-        rows.unpivot(group, list(columns), "column_name", "value")
+        cells(rows.select(group, *varied, F.lit(1).alias("count")))
+        .unionByName(cells(rows.groupBy(group, *labels).count()))
         .groupBy(group, "column_name", "value")
-        .count()
+        .agg(F.sum(times).alias("count"))
     )
     commonest = F.min(F.when(value.isNotNull(), F.struct((-times).alias("rarity"), value)))
     return frequencies.groupBy(group, "column_name").agg(
@@ -39,7 +51,7 @@ def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> Data
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column of every dataset, to judge a dataset before it is enabled."""
     indicators = read_input(spark, data_dir, "indicadores_raw")
-    return profile_columns(indicators, "dataset", indicators.drop("dataset", "loaded_at").columns)
+    return profile_columns(indicators, "dataset", _VARIED_COLUMNS, _LABEL_COLUMNS)
 
 
 def value_marker_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from popstrata.functions.cells import is_data
 from popstrata.functions.payloads import TYPED_OBJECT, VALUE_ONLY, json_objects
 from popstrata.operators.ordered import with_rank
 from popstrata.sources.inputs import read_input
+from popstrata.sources.responses import spread_bodies
 from popstrata.workspace import checkpoint
 
 
@@ -28,7 +29,7 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Bodies are parsed once and left behind; only these narrow rows are sorted.
     classified = checkpoint(
-        read_input(spark, data_dir, "api_responses")
+        spread_bodies(read_input(spark, data_dir, "api_responses"))
         .withColumn("objects", json_objects("body", VALUE_ONLY))
         .withColumns(counts)
         .select(*request, outcome.alias("outcome"), *counts)
@@ -55,7 +56,7 @@ def payload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per extraction and JSON key how often it holds text, null, something else or nothing."""
     # Objects come in few shapes, so counting shapes first leaves little to take apart by key.
     shapes = (
-        read_input(spark, data_dir, "api_responses")
+        spread_bodies(read_input(spark, data_dir, "api_responses"))
         .select("run_date", F.explode(json_objects("body", TYPED_OBJECT)).alias("cell"))
         .groupBy(
             "run_date",

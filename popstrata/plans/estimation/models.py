@@ -10,9 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.numbers import as_amount
 from popstrata.operators.lookup import lookup
-from popstrata.plans.views import estimates_of, read_estimates, read_latest_load
+from popstrata.plans.views import estimates_by_year, estimates_of, read_estimates, read_latest_load
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import checkpoint, measure, side_by_side
 
@@ -113,19 +112,13 @@ def population_from_indicators(spark: SparkSession, data_dir: str, year: str = "
 
 def growth_profiles(cells: DataFrame) -> DataFrame:
     """The yearly log growth over each span, of territories with people in all bounding years."""
-    years = [str(year) for year in PROFILE_YEARS]
+    people = {year: F.col(f"y{year}") for year in PROFILE_YEARS}
     rates = [
-        _within(F.ln(F.col(str(end)) / F.col(str(start))) / (end - start), _STEEPEST_RATE).alias(name)
+        _within(F.ln(people[end] / people[start]) / (end - start), _STEEPEST_RATE).alias(name)
         for name, (start, end) in zip(PROFILE_RATES, pairwise(PROFILE_YEARS), strict=True)
     ]
-    return (
-        cells.where(F.isnotnull("d1c") & F.col("d2n").isin(years))
-        .groupBy(F.col("d1c").alias("Cod_UF"))
-        .agg(*[F.max(F.when(F.col("d2n") == year, as_amount("v"))).alias(year) for year in years])
-        .dropna()
-        .where(F.least(*years) > 0)
-        .select("Cod_UF", *rates)
-    )
+    complete = estimates_by_year(cells, PROFILE_YEARS).dropna()
+    return complete.where(F.least(*people.values()) > 0).select("Cod_UF", *rates)
 
 
 def growth_profile_clusters(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year, region_of
+from popstrata.functions.numbers import is_finite
 from popstrata.operators.groups import sample_per_group
-from popstrata.plans.views import finite_cells, read_estimates
+from popstrata.plans.views import indicator_cells, read_estimates
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Table
 
@@ -35,8 +36,8 @@ def store_coverage(table: Table, indicators: DataFrame) -> Table:
     # The sketch would skip an empty code; it does not skip the code's hash.
     territories = F.hll_sketch_agg(F.xxhash64("Cod_UF"), _BUCKET_BITS)
     summaries = (
-        finite_cells(indicators)
-        .where(F.isnotnull("Cod_UF") & is_year("Ano") & F.isnotnull("Valor"))
+        indicator_cells(indicators)
+        .where(F.isnotnull("Cod_UF") & is_year("Ano") & is_finite(F.col("Valor")))
         .groupBy(*load, "Ano")
         .agg(F.count("*").alias("cells"), territories.alias("territories"))
     )

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_data
+from popstrata.functions.numbers import is_finite
 from popstrata.operators.lookup import lookup
 from popstrata.operators.merge import newest_per_key
 from popstrata.plans.layers.silver import INDICATOR
-from popstrata.plans.views import finite_cells
+from popstrata.plans.views import indicator_cells
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake
 from popstrata.workspace import measure
@@ -41,10 +42,10 @@ class LoadHistory:
         loads = indicators.select(*_LOAD).distinct()
         if self._index.current():
             loads = loads.join(self._index.read(), _LOAD, "anti")
-        new_loads = measure(loads)
+        new_loads = measure(loads.withColumn("load", _folder_name()))
         if new_loads.row_count or not self._index.current():
-            silver = INDICATOR.apply(lookup(indicators, new_loads, _LOAD, "semi"), keep=_LOAD)
-            self._rows.replace_partitions(silver.withColumn("load", _folder_name()))
+            new_rows = lookup(indicators, new_loads, _LOAD, "inner")
+            self._rows.replace_partitions(INDICATOR.apply(new_rows, keep=["load"]))
             self._index.append(new_loads.frame.withColumn("is_undone", F.lit(False)))
         return self
 
@@ -69,19 +70,20 @@ class LoadHistory:
 
     def roll_back(self, catalog: DataFrame) -> LoadHistory:
         """Undo the versions that follow each dataset's newest one to pass the gate; all, if none does."""
-        counts = self._rows.read().groupBy(*_LOAD).agg(*INDICATOR.gate.counts())
-        judged = _with_passed(self._index.read().join(counts, _LOAD, "left").fillna(0), catalog)
+        counts = self._rows.read().groupBy("load").agg(*INDICATOR.gate.counts())
+        judged = _with_passed(self._index.read().join(counts, "load", "left").fillna(0), catalog)
         last_good = F.max(F.when(F.col("passed"), F.col("loaded_at")))
         is_kept = F.col("loaded_at") <= last_good.over(Window.partitionBy("dataset"))
-        self._index.overwrite(judged.select(*_LOAD, (~is_kept.eqNullSafe(True)).alias("is_undone")))
+        is_undone = (~is_kept.eqNullSafe(True)).alias("is_undone")
+        self._index.overwrite(judged.select(*_LOAD, "load", is_undone))
         return self
 
     def _newest_where(self, condition: Column) -> DataFrame:
         """The rows of each dataset's newest version that meets ``condition``, with its index row."""
         chosen = measure(newest_per_key(self.versions().where(condition), ["dataset"], ["loaded_at"]))
         # One name per dataset: the folders to open.
-        folders = [name for (name,) in chosen.frame.select(_folder_name()).collect()]
-        return lookup(self._rows.read(partitions=folders).drop("load"), chosen, _LOAD, "inner")
+        folders = [name for (name,) in chosen.frame.select("load").collect()]
+        return lookup(self._rows.read(partitions=folders), chosen, ["load"], "inner").drop("load")
 
 
 def _folder_name() -> Column:
@@ -153,9 +155,10 @@ def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.bool_and(is_new), "inserted").when(~F.bool_or(is_new), "deleted").otherwise("updated")
     )
     return (
-        lookup(finite_cells(indicators.where(is_data(F.col("v")))), loads, _LOAD, "inner")
+        lookup(indicator_cells(indicators.where(is_data(F.col("v")))), loads, _LOAD, "inner")
         .select("dataset", *_CELL, "Valor", roles.alias("loaded_at", "is_new"))
         .where(F.isnotnull("loaded_at"))
+        .withColumn("Valor", F.when(is_finite(F.col("Valor")), F.col("Valor")))
         .groupBy(*_LOAD, *_CELL)
         .agg(
             change_kind.alias("change_kind"),

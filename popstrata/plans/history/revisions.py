@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year
-from popstrata.functions.numbers import as_amount
+from popstrata.functions.numbers import as_double, is_amount
 from popstrata.operators.lookup import lookup
 from popstrata.operators.merge import merge_newest, newest_per_key
 from popstrata.operators.ordered import state_periods
@@ -34,8 +34,8 @@ def valid_revisions(feed: DataFrame) -> DataFrame:
     is_delete = F.col("change_type") == "delete"
     return (
         feed.where(F.isnotnull("d1c") & is_year("d2n"))
-        .withColumn("Populacao", F.when(~is_delete, as_amount("v")))
-        .where(is_delete | F.isnotnull("Populacao"))
+        .where(is_delete | is_amount(as_double("v")))
+        .withColumn("Populacao", F.when(~is_delete, as_double("v")))
         .withColumnsRenamed({"d1c": "Cod_UF", "d2n": "Ano", "d1n": "UF"})
         .select(*ESTIMATE_KEY, "UF", "Populacao", "revision_id", "published_at")
     )

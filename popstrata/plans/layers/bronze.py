@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.payloads import VALUE_ONLY, json_objects
 from popstrata.operators.lookup import lookup
-from popstrata.operators.merge import newest_per_key
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Labels, Lake, Table
 from popstrata.sources.landing import land_bodies
@@ -17,6 +18,7 @@ from popstrata.sources.responses import (
     of_run,
     payload_rows,
     run_dates,
+    spread_bodies,
 )
 from popstrata.workspace import measure
 
@@ -24,7 +26,8 @@ BRONZE = "bronze/populacao_raw"
 BRONZE_PAGES = "bronze/populacao_pages"
 LANDED_BODIES = "landing/bodies"
 
-_RESPONSE = ["request_path", "run_date", "fetched_at", "response_id"]
+_RECENCY = ["run_date", "fetched_at", "response_id"]
+_RESPONSE = ["request_path", *_RECENCY]
 
 
 def write_bronze(lake: Lake, responses: DataFrame, labels: Labels | None = None) -> Table:
@@ -32,25 +35,43 @@ def write_bronze(lake: Lake, responses: DataFrame, labels: Labels | None = None)
     return lake.table(BRONZE).overwrite(payload_rows(responses).drop("ordinal"), labels=labels)
 
 
-def merge_pages(table: Table, responses: DataFrame) -> Table:
-    """Give each page of ``table`` the rows of its newest good response, stored or arriving.
+def merge_pages(lake: Lake, responses: DataFrame) -> Table:
+    """Give each stored page the rows of its newest good response, stored or arriving.
 
-    A good response has status 200 and an intact, non-empty body. The winners are chosen from the
-    responses' keys alone, and only winning bodies are turned into rows.
+    A good response has status 200 and an intact, non-empty body. One that is older than its stored
+    page is not even parsed. The table has a folder per extraction, and only the folders that gain
+    or lose a page are rewritten.
     """
-    is_good = (F.col("http_status") == 200) & (F.array_size(json_objects("body", VALUE_ONLY)) > 0)
-    stored = table.read() if table.current() else payload_rows(responses.limit(0), _RESPONSE)
-    arriving = responses.where(is_good).select(*_RESPONSE, F.lit(False).alias("is_stored"))
-    present = stored.where(F.col("ordinal") == 1).select(*_RESPONSE, F.lit(True).alias("is_stored"))
-    recency = ["run_date", "fetched_at", "response_id", "is_stored"]
-    winners = measure(
-        newest_per_key(arriving.unionByName(present), ["request_path"], recency).select(
-            "response_id", "is_stored"
-        )
+    table = lake.table(BRONZE_PAGES, partition_by="run_date")
+    table.ensure(payload_rows(responses, _RESPONSE).schema)
+    answered = responses.where(F.col("http_status") == HTTPStatus.OK.value)
+    winners = measure(_newer_good_responses(answered, table.read()))
+    if not winners.row_count:
+        return table
+    touched = winners.frame.select(F.explode("touched_runs").alias("run_date"))
+    folders = [day.isoformat() for day in run_dates(touched)]
+    kept = lookup(table.read(partitions=folders), winners, ["request_path"], "anti")
+    fresh = payload_rows(lookup(answered, winners, ["response_id"], "semi"), _RESPONSE)
+    return table.replace_partitions(kept.unionByName(fresh), folders)
+
+
+def _newer_good_responses(answered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per page that is to change: the winning ``response_id``, and the runs it joins and leaves."""
+    recency = F.struct(*_RECENCY)
+    pages = stored.where(F.col("ordinal") == 1).select("request_path", recency.alias("held"))
+    newer = lookup(answered, pages, ["request_path"]).where(
+        F.isnull("held") | (recency > F.col("held"))
+    )
+    is_good = F.array_size(json_objects("body", VALUE_ONLY)) > 0
+    return (
+        spread_bodies(newer)
+        .select("request_path", "held", F.when(is_good, recency).alias("offered"))
+        .groupBy("request_path")
+        .agg(F.max("offered").alias("offered"), F.max("held").alias("held"))
+        .where(F.isnotnull("offered"))
+        .withColumn("touched_runs", F.array("offered.run_date", "held.run_date"))
+        .select("request_path", "offered.response_id", "touched_runs")
     )
-    kept = lookup(stored, winners, ["response_id"], "inner").where("is_stored").drop("is_stored")
-    fresh = lookup(responses, winners, ["response_id"], "inner").where(~F.col("is_stored"))
-    return table.overwrite(kept.unionByName(payload_rows(fresh, _RESPONSE)))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -65,9 +86,10 @@ def bronze_merge_newest_pages(
 ) -> DataFrame:
     """Merge the extractions page by page: a retry adds no copy, a failed page keeps its last rows."""
     responses = read_input(spark, data_dir, "api_responses")
-    table = Lake(spark, root).table(BRONZE_PAGES)
-    for run in [of_run(responses, day) for day in run_dates(responses)] or [responses]:
-        merge_pages(table, run)
+    lake = Lake(spark, root)
+    # Any order gives the same rows. With the newest first, the others only fill its gaps.
+    for run in [of_run(responses, day) for day in reversed(run_dates(responses))] or [responses]:
+        table = merge_pages(lake, run)
     return table.read().select("request_path", "ordinal", "response_id", "run_date", *CELL_KEYS)
 
 

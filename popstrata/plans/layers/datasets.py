@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import region_of
-from popstrata.functions.numbers import percent
+from popstrata.functions.numbers import is_finite, percent
 from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank
 from popstrata.plans.layers.silver import INDICATOR
-from popstrata.plans.views import finite_cells, latest_load, read_enabled_datasets
-from popstrata.sources.inputs import read_input
+from popstrata.plans.views import indicator_cells, read_enabled_datasets, read_latest_load
 from popstrata.sources.lake import Lake
 
 # Values can be compared only within one dataset, variable, unit, territorial level and year.
@@ -53,9 +52,9 @@ class DatasetTables:
 def gold_measures(indicators: DataFrame) -> DataFrame:
     """Rank, national share and regional gap of each territory's total within its series."""
     totals = (
-        finite_cells(indicators)
-        .where(F.isnull("Cod_Categoria"))
-        .dropna(subset=["Cod_UF", "Ano", "Valor"])
+        indicator_cells(indicators)
+        .where(F.isnull("Cod_Categoria") & F.isnotnull("Cod_UF") & F.isnotnull("Ano"))
+        .where(is_finite(F.col("Valor")))
         .select(*_SERIES, "Cod_UF", "Valor")
     )
     ranked = with_rank(
@@ -70,21 +69,14 @@ def gold_measures(indicators: DataFrame) -> DataFrame:
 
 def silver_many_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Give each enabled dataset a Silver table of its newest load; return the tables stacked."""
-    datasets, bronze = _enabled_loads(spark, data_dir)
-    silver = INDICATOR.apply(bronze, keep=["dataset"])
+    datasets = read_enabled_datasets(spark, data_dir)
+    silver = INDICATOR.apply(read_latest_load(spark, data_dir, *datasets), keep=["dataset"])
     stored = DatasetTables(Lake(spark, root), "silver").replace(silver, datasets)
     return stored.select("silver_table", *INDICATOR.renames.values(), INDICATOR.measure)
 
 
 def gold_many_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Give each enabled dataset a Gold table with all three measures; return the tables stacked."""
-    datasets, bronze = _enabled_loads(spark, data_dir)
-    stored = DatasetTables(Lake(spark, root), "gold").replace(gold_measures(bronze), datasets)
-    return stored.drop("gold_table")
-
-
-def _enabled_loads(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame]:
-    """The names of the enabled datasets, one per table to write, and their newest raw rows."""
-    enabled = read_enabled_datasets(spark, data_dir)
-    names = [row.dataset for row in enabled.collect()]
-    return names, latest_load(read_input(spark, data_dir, "indicadores_raw"), enabled)
+    datasets = read_enabled_datasets(spark, data_dir)
+    gold = gold_measures(read_latest_load(spark, data_dir, *datasets))
+    return DatasetTables(Lake(spark, root), "gold").replace(gold, datasets).drop("gold_table")

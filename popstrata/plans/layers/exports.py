@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.numbers import as_amount
 from popstrata.operators.ordered import with_position
 from popstrata.plans.layers.gold import national_share
 from popstrata.plans.layers.silver import POPULATION
-from popstrata.plans.views import read_register
+from popstrata.plans.views import estimates_by_year, read_register
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Layout, Table
 
@@ -51,21 +50,12 @@ def population_wide_export(
     spark: SparkSession, data_dir: str, root: str | None = None, years: range = range(2001, 2025)
 ) -> DataFrame:
     """Export CSV files with a row per territory and a column per year; return them as read back."""
-    labels = [f"{year:04d}" for year in years]
-    by_year = [F.max(F.when(F.col("d2n") == y, F.col("people"))).alias(f"y{y}") for y in labels]
-    wide = (
-        read_input(spark, data_dir, "populacao_raw")
-        .where((F.col("d1c") != "") & F.col("d2n").isin(labels))
-        .withColumn("people", as_amount("v"))
-        .groupBy(F.col("d1c").alias("Cod_UF"))
-        .agg(*by_year)
-    )
-    year_columns = wide.columns[1:]
+    wide = estimates_by_year(read_input(spark, data_dir, "populacao_raw"), years)
     named = (
-        wide.dropna("all", subset=year_columns)
+        wide.where(F.col("Cod_UF") != "")
         .join(read_register(spark, data_dir, "territory_name"), "Cod_UF", "left")
         .withColumn("territory_name", F.nullif("territory_name", F.lit("")))
-        .select("Cod_UF", "territory_name", *year_columns)
+        .select("Cod_UF", "territory_name", *wide.columns[1:])
     )
     export = Table(spark, Lake(spark, root).path(WIDE_POPULATION), _CSV)
     return export.overwrite(named, merge_schema=True).read()

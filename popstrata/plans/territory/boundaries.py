@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from popstrata.operators.components import connected_components
 from popstrata.operators.flows import carry_forward
 from popstrata.operators.groups import with_group_stats
-from popstrata.operators.lookup import lookup
+from popstrata.operators.lookup import lookup, sized
 from popstrata.plans.views import read_estimates
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import measure
@@ -27,7 +27,7 @@ def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         read_estimates(spark, data_dir)
-        .join(areas.withColumnRenamed("node", "Cod_UF"), "Cod_UF", "left")
+        .join(sized(areas.withColumnRenamed("node", "Cod_UF")), "Cod_UF", "left")
         .groupBy(F.coalesce("least_code", "Cod_UF").alias("area_code"), "Ano")
         .agg(
             F.coalesce(F.max("codes"), F.lit(1)).alias("member_count"),

@@ -37,9 +37,10 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy(*_DISTRICT_YEAR)
         .agg(F.count("*").alias("child_count"), F.sum("Populacao").alias("child_sum"))
     )
+    # Both sides come out of an aggregation on the join's keys, so merging them shuffles nothing.
     return (
         _read_control_totals(spark, data_dir)
-        .join(children, _DISTRICT_YEAR, "left")
+        .join(children.hint("merge"), _DISTRICT_YEAR, "left")
         .fillna(0, ["child_count", "child_sum"])
         .withColumn("difference", F.col("child_sum") - F.col("control_total"))
         .withColumn("is_within", _TOLERATED_PART * F.abs("difference") <= F.col("control_total"))

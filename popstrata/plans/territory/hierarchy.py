@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.numbers import percent
 from popstrata.operators.groups import with_group_stats
-from popstrata.operators.hierarchy import ancestor_paths
+from popstrata.operators.hierarchy import ancestor_paths, parent_paths
+from popstrata.operators.lookup import lookup, sized
 from popstrata.plans.views import read_estimates, read_register
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import checkpoint
@@ -16,7 +17,7 @@ from popstrata.workspace import checkpoint
 def read_estimates_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates of the territories to which the register gives a ``parent_code``."""
     parents = read_register(spark, data_dir, "parent_code").where(F.isnotnull("parent_code"))
-    members = read_estimates(spark, data_dir).join(parents, "Cod_UF")
+    members = read_estimates(spark, data_dir).join(sized(parents), "Cod_UF")
     return members.select("Cod_UF", "Ano", "parent_code", "Populacao")
 
 
@@ -34,22 +35,28 @@ def territory_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the estimates up to every territory that contains them, however far above."""
-    register = read_register(spark, data_dir, "parent_code", "level_code")
-    lineages = ancestor_paths(register, "Cod_UF", "parent_code").select(
-        "Cod_UF", F.slice("path", 2, F.size("path")).alias("ancestors")
+    register = read_register(spark, data_dir, "parent_code")
+    walks = parent_paths(register, "Cod_UF", "parent_code")
+    paths = walks.narrowed(walks.frame.select(F.col("Cod_UF").alias("parent_code"), "path"))
+    # In a cycle a territory is on its own parent's path, and must not count towards itself.
+    circling = walks.frame.where(F.col("walk_end") == "cycle")
+    members = register.where(F.isnotnull("parent_code")).join(
+        circling.select("Cod_UF", F.col("Cod_UF").alias("itself")), "Cod_UF", "left"
     )
     # Siblings have the same ancestors, so they are summed before being copied to each of them.
     siblings = (
         read_estimates(spark, data_dir)
-        .join(lineages, "Cod_UF")
-        .groupBy("ancestors", "Ano")
-        .agg(F.count("*").alias("territories"), F.sum("Populacao").alias("people"))
+        .join(sized(members), "Cod_UF")
+        .groupBy("parent_code", "itself", "Ano")
+        .agg(F.count("*").alias("members"), F.sum("Populacao").alias("people"))
     )
     return (
-        siblings.withColumn("Cod_UF", F.explode("ancestors"))
+        lookup(siblings, paths, ["parent_code"], "inner")
+        .withColumn("Cod_UF", F.explode("path"))
+        .where(~F.col("Cod_UF").eqNullSafe(F.col("itself")))
         .groupBy("Cod_UF", "Ano")
-        .agg(F.sum("territories").alias("descendant_count"), F.sum("people").alias("population_sum"))
-        .join(register, "Cod_UF")
+        .agg(F.sum("members").alias("descendant_count"), F.sum("people").alias("population_sum"))
+        .join(read_register(spark, data_dir, "level_code"), "Cod_UF", "left")
         .withColumnRenamed("Cod_UF", "territory_code")
         .select("territory_code", "Ano", "level_code", "descendant_count", "population_sum")
     )

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year
-from popstrata.functions.numbers import as_amount, as_finite
+from popstrata.functions.numbers import as_double, greatest_amount, is_amount
 from popstrata.operators.lookup import lookup
 from popstrata.sources.inputs import read_input
 
 ESTIMATE_KEY = ["Cod_UF", "Ano"]
 
+# Up to this many datasets, their newest loads are named in a filter that reaches the scan.
+_MOST_NAMED_LOADS = 200
+
 
 def estimates_of(cells: DataFrame, value: str = "Populacao", per: Sequence[str] = ()) -> DataFrame:
     """One usable figure per territory ``Cod_UF``, four-digit year ``Ano`` and ``per`` columns.
@@ -22,12 +25,28 @@ def estimates_of(cells: DataFrame, value: str = "Populacao", per: Sequence[str]
     """
     return (
         cells.where(F.isnotnull("d1c") & is_year("d2n"))
+        .withColumn(value, as_double("v"))
         .groupBy(F.col("d1c").alias("Cod_UF"), F.col("d2n").alias("Ano"), *per)
-        .agg(F.max(as_amount("v")).alias(value))
+        .agg(greatest_amount(value).alias(value))
         .where(F.isnotnull(value))
     )
 
 
+def estimates_by_year(cells: DataFrame, years: Sequence[int]) -> DataFrame:
+    """A row per territory with an estimate in any of ``years``, and a column ``y<year>`` for each."""
+    labels = [f"{year:04d}" for year in years]
+    people = F.col("people")
+    columns = [F.max(F.when(F.col("d2n") == year, people)).alias(f"y{year}") for year in labels]
+    wide = (
+        cells.where(F.isnotnull("d1c") & F.col("d2n").isin(labels))
+        .withColumn("people", as_double("v"))
+        .withColumn("people", F.when(is_amount(people), people))
+        .groupBy(F.col("d1c").alias("Cod_UF"))
+        .agg(*columns)
+    )
+    return wide.dropna("all", subset=wide.columns[1:])
+
+
 def read_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population estimates: ``Cod_UF``, ``Ano``, ``Populacao``."""
     return estimates_of(read_input(spark, data_dir, "populacao_raw"))
@@ -39,17 +58,21 @@ def read_register(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return territories.select(F.col("territory_code").alias("Cod_UF"), *columns)
 
 
-def read_enabled_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name, as ``dataset``, of each dataset that the catalog wants processed."""
-    return read_input(spark, data_dir, "dataset_catalog").where("is_enabled").select("dataset")
+def read_enabled_datasets(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the datasets that the catalog wants processed: one per table to publish."""
+    enabled = read_input(spark, data_dir, "dataset_catalog").where("is_enabled")
+    return [name for (name,) in enabled.select("dataset").collect()]
 
 
-def latest_load(indicators: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
-    """The raw rows of each dataset's newest load, for all datasets or those listed."""
+def latest_load(indicators: DataFrame) -> DataFrame:
+    """The raw rows of each dataset's newest load. The files of older loads are skipped."""
     newest = indicators.groupBy("dataset").agg(F.max("loaded_at").alias("loaded_at"))
-    if datasets is not None:
-        newest = newest.join(datasets, "dataset", "semi")
-    return lookup(indicators, newest, ["dataset", "loaded_at"], "semi")
+    loads = dict(newest.select("dataset", F.unix_micros("loaded_at")).take(_MOST_NAMED_LOADS + 1))
+    if not 0 < len(loads) <= _MOST_NAMED_LOADS:
+        return lookup(indicators, newest, ["dataset", "loaded_at"], "semi")
+    moments = [F.timestamp_micros(F.lit(micros)) for micros in loads.values()]
+    own_newest = F.map_from_arrays(F.lit(list(loads)), F.array(*moments))[F.col("dataset")]
+    return indicators.where(F.col("loaded_at").isin(moments) & (F.col("loaded_at") == own_newest))
 
 
 def read_latest_load(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
@@ -58,8 +81,8 @@ def read_latest_load(spark: SparkSession, data_dir: str, *datasets: str) -> Data
     return latest_load(indicators.where(F.col("dataset").isin(*datasets)))
 
 
-def finite_cells(indicators: DataFrame) -> DataFrame:
-    """Raw indicator rows under readable names, with ``Valor`` null unless it is a finite number."""
+def indicator_cells(indicators: DataFrame) -> DataFrame:
+    """Raw indicator rows under readable names, with ``Valor`` null unless it reads as a number."""
     return indicators.select(
         "dataset",
         "loaded_at",
@@ -69,7 +92,7 @@ def finite_cells(indicators: DataFrame) -> DataFrame:
         F.col("d4c").alias("Cod_Categoria"),
         F.col("mc").alias("Cod_Unidade_Medida"),
         F.col("nc").alias("Cod_Nivel_Territorial"),
-        as_finite("v").alias("Valor"),
+        as_double("v").alias("Valor"),
     )
 
 

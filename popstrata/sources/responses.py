@@ -24,7 +24,8 @@ def payload_rows(
     nor a change of schema. Nothing is trimmed, typed or filtered.
     """
     cell = F.col("_cell")
-    objects = responses.select(*keep, F.posexplode(json_objects("body")).alias("_index", "_cell"))
+    each_object = F.posexplode(json_objects("body")).alias("_index", "_cell")
+    objects = spread_bodies(responses).select(*keep, each_object)
     return objects.select(
         *keep,
         (F.col("_index") + 1).alias("ordinal"),
@@ -33,6 +34,18 @@ def payload_rows(
     )
 
 
+def spread_bodies(responses: DataFrame) -> DataFrame:
+    """Deal the responses out to all cores if they come from fewer files than there are cores.
+
+    JSON compresses so well that Spark would give a few tasks all the parsing. An input of many
+    files already has tasks enough, and is not shuffled.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.isStreaming or not 0 < len(responses.inputFiles()) < cores:
+        return responses
+    return responses.repartition(cores)
+
+
 def run_dates(responses: DataFrame) -> list[date]:
     """The days on which an extraction ran, oldest first."""
     return responses.agg(F.sort_array(F.collect_set("run_date"))).first()[0]

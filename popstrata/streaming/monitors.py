@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popstrata.functions.cells import is_year, region_of
-from popstrata.functions.numbers import as_finite, percent
+from popstrata.functions.numbers import as_double, is_finite, percent
 from popstrata.operators.lookup import lookup
 from popstrata.plans.history.revisions import years_of
 from popstrata.plans.views import ESTIMATE_KEY
@@ -79,8 +79,9 @@ def maintain_alerts(
     alerts = lake.table(ALERTS).ensure(_ALERT_COLUMNS)
     new_values = (
         feed.where((F.col("change_type") != "delete") & F.isnotnull("d1c") & is_year("d2n"))
-        .select("revision_id", "d1c", "d2n", as_finite("v"))
+        .select("revision_id", "d1c", "d2n", as_double("v"))
         .toDF("revision_id", *ESTIMATE_KEY, "new_value")
+        .where(is_finite(F.col("new_value")))
     )
     change = F.col("new_value") - F.col("Populacao")
 
