@@ -31,6 +31,16 @@ def is_year(column: str) -> Column:
     return F.col(column).rlike(r"\A[0-9]{4}\z")
 
 
+def year_number(column: str) -> Column:
+    """A four-digit year as a number."""
+    return F.col(column).try_cast("int")
+
+
+def year_label(year: Column) -> Column:
+    """A year's number as four digits."""
+    return F.lpad(year.cast("string"), 4, "0")
+
+
 def region_of(code: str) -> Column:
     """The region of a territory code: its first character."""
     return F.substring(code, 1, 1)

@@ -1,152 +1,91 @@
-"""Every job in one place. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Every job by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
-from popstrata.plans.analytics.distribution import population_concentration, regional_median_gap
-from popstrata.plans.analytics.indicators import (
-    age_structure,
-    category_share,
-    per_capita_indicators,
-)
-from popstrata.plans.analytics.states import (
-    population_subtotals,
-    state_scorecard,
-    top_territories_per_state,
-)
-from popstrata.plans.analytics.trends import (
-    rank_movement,
-    series_interpolation,
-    size_class_transitions,
-    yearly_growth,
-)
-from popstrata.plans.audits.cells import (
-    bronze_column_profile,
-    repeated_key_report,
-    value_marker_report,
-)
-from popstrata.plans.audits.extractions import payload_schema_discovery, response_audit
-from popstrata.plans.audits.register import territory_name_matching, territory_reference_check
-from popstrata.plans.audits.series import coverage_gaps, estimate_spikes
-from popstrata.plans.estimation.models import (
-    growth_profile_clusters,
-    population_from_indicators,
-    population_trend_forecast,
-)
-from popstrata.plans.estimation.sketches import (
-    approx_most_revised_territories,
-    approx_population_quantiles,
-    approx_territory_coverage,
-    audit_sample,
-)
-from popstrata.plans.history.loads import (
-    load_diff,
-    quality_gate_per_load,
-    silver_rollback_to_good_load,
-    silver_time_travel,
-)
-from popstrata.plans.history.revisions import (
-    gold_incremental_refresh,
-    revision_history,
-    silver_upsert_revisions,
-)
-from popstrata.plans.layers.bronze import bronze_ingest, bronze_merge_newest_pages, landed_json_scan
-from popstrata.plans.layers.datasets import gold_many_tables, silver_many_tables
-from popstrata.plans.layers.exports import gold_share_sorted_export, population_wide_export
-from popstrata.plans.layers.gold import (
-    gold_national_share,
-    gold_population_ranking,
-    gold_regional_gap,
-    gold_regional_preview,
-)
-from popstrata.plans.layers.medallion import (
-    medallion_full_run,
-    medallion_halt_on_bad_extraction,
-    medallion_restart_after_stop,
-)
-from popstrata.plans.layers.silver import quality_gate, silver_quarantine, silver_transform
-from popstrata.plans.territory.boundaries import comparable_areas, rebase_to_current_boundaries
-from popstrata.plans.territory.controls import (
-    age_band_raking,
-    apportion_control_totals,
-    control_total_reconciliation,
-)
-from popstrata.plans.territory.hierarchy import (
-    hierarchy_population_totals,
-    share_of_parent,
-    territory_ancestry,
-)
-from popstrata.streaming.corrections import (
-    stream_gold_ranking,
-    stream_regional_totals,
-    stream_revision_upsert,
+from popstrata.plans.analytics import demography, distribution, indicators, states, trends
+from popstrata.plans.audits import cells, extractions, register, series
+from popstrata.plans.estimation import forecasts, models, sketches
+from popstrata.plans.history import impact, loads, revisions
+from popstrata.plans.layers import bronze, datasets, exports, gold, medallion, silver
+from popstrata.plans.territory import boundaries, controls, hierarchy
+from popstrata.streaming import corrections, health, layers, monitors
+
+_IN_ORDER = (
+    bronze.bronze_ingest,
+    bronze.bronze_merge_newest_pages,
+    bronze.landed_json_scan,
+    silver.silver_transform,
+    silver.quality_gate,
+    silver.silver_quarantine,
+    gold.gold_population_ranking,
+    gold.gold_national_share,
+    gold.gold_regional_gap,
+    gold.gold_regional_preview,
+    medallion.medallion_full_run,
+    medallion.medallion_halt_on_bad_extraction,
+    medallion.medallion_restart_after_stop,
+    datasets.silver_many_tables,
+    datasets.gold_many_tables,
+    exports.gold_share_sorted_export,
+    exports.population_wide_export,
+    extractions.response_audit,
+    extractions.payload_schema_discovery,
+    cells.bronze_column_profile,
+    cells.value_marker_report,
+    cells.leading_digit_audit,
+    cells.repeated_key_report,
+    series.coverage_gaps,
+    series.estimate_spikes,
+    register.territory_reference_check,
+    register.territory_name_matching,
+    register.territory_name_variants,
+    loads.quality_gate_per_load,
+    loads.silver_time_travel,
+    loads.silver_rollback_to_good_load,
+    loads.load_diff,
+    revisions.silver_upsert_revisions,
+    revisions.gold_incremental_refresh,
+    revisions.revision_history,
+    impact.estimates_as_known,
+    impact.revision_impact,
+    states.state_scorecard,
+    states.top_territories_per_state,
+    states.population_subtotals,
+    trends.rank_movement,
+    trends.yearly_growth,
+    trends.series_interpolation,
+    trends.size_class_transitions,
+    distribution.regional_median_gap,
+    distribution.population_concentration,
+    distribution.inequality_decomposition,
+    indicators.category_share,
+    indicators.small_cell_suppression,
+    indicators.per_capita_indicators,
+    indicators.age_structure,
+    demography.demographic_balance,
+    demography.urban_population_by_state,
+    hierarchy.territory_ancestry,
+    hierarchy.hierarchy_population_totals,
+    hierarchy.share_of_parent,
+    controls.control_total_reconciliation,
+    controls.apportion_control_totals,
+    controls.age_band_raking,
+    boundaries.comparable_areas,
+    boundaries.rebase_to_current_boundaries,
+    sketches.approx_territory_coverage,
+    sketches.approx_population_quantiles,
+    sketches.approx_most_revised_territories,
+    sketches.audit_sample,
+    forecasts.population_trend_forecast,
+    forecasts.forecast_backtest,
+    models.population_from_indicators,
+    models.growth_profile_clusters,
+    layers.stream_bronze_ingest,
+    layers.stream_silver_quarantine,
+    corrections.stream_revision_upsert,
+    corrections.stream_gold_ranking,
+    corrections.stream_regional_totals,
+    monitors.stream_revision_windows,
+    monitors.stream_revision_alerts,
+    health.stream_service_health,
 )
-from popstrata.streaming.layers import stream_bronze_ingest, stream_silver_quarantine
-from popstrata.streaming.monitors import stream_revision_alerts, stream_revision_windows
 
-__all__ = [
-    "age_band_raking",
-    "age_structure",
-    "apportion_control_totals",
-    "approx_most_revised_territories",
-    "approx_population_quantiles",
-    "approx_territory_coverage",
-    "audit_sample",
-    "bronze_column_profile",
-    "bronze_ingest",
-    "bronze_merge_newest_pages",
-    "category_share",
-    "comparable_areas",
-    "control_total_reconciliation",
-    "coverage_gaps",
-    "estimate_spikes",
-    "gold_incremental_refresh",
-    "gold_many_tables",
-    "gold_national_share",
-    "gold_population_ranking",
-    "gold_regional_gap",
-    "gold_regional_preview",
-    "gold_share_sorted_export",
-    "growth_profile_clusters",
-    "hierarchy_population_totals",
-    "landed_json_scan",
-    "load_diff",
-    "medallion_full_run",
-    "medallion_halt_on_bad_extraction",
-    "medallion_restart_after_stop",
-    "payload_schema_discovery",
-    "per_capita_indicators",
-    "population_concentration",
-    "population_from_indicators",
-    "population_subtotals",
-    "population_trend_forecast",
-    "population_wide_export",
-    "quality_gate",
-    "quality_gate_per_load",
-    "rank_movement",
-    "rebase_to_current_boundaries",
-    "regional_median_gap",
-    "repeated_key_report",
-    "response_audit",
-    "revision_history",
-    "series_interpolation",
-    "share_of_parent",
-    "silver_many_tables",
-    "silver_quarantine",
-    "silver_rollback_to_good_load",
-    "silver_time_travel",
-    "silver_transform",
-    "silver_upsert_revisions",
-    "size_class_transitions",
-    "state_scorecard",
-    "stream_bronze_ingest",
-    "stream_gold_ranking",
-    "stream_regional_totals",
-    "stream_revision_alerts",
-    "stream_revision_upsert",
-    "stream_revision_windows",
-    "stream_silver_quarantine",
-    "territory_ancestry",
-    "territory_name_matching",
-    "territory_reference_check",
-    "top_territories_per_state",
-    "value_marker_report",
-    "yearly_growth",
-]
+JOBS = {job.__name__: job for job in _IN_ORDER}

@@ -84,4 +84,5 @@ class QualityGate:
             .when(~has_number, "no_number")
             .when(self.is_negative(), "negative")
             .otherwise(ACCEPTED)
+            .alias("verdict")
         )

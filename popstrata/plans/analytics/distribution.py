@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import region_of
+from popstrata.functions.cells import region_of, state_of
 from popstrata.functions.numbers import percent
 from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank, with_running_sums
@@ -64,3 +64,29 @@ def population_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
             percent(F.sum(among_top * value), total).alias("top_ten_pct"),
         )
     )
+
+
+def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each year's Theil index of territory sizes into its parts between and within states.
+
+    The index is the people-weighted mean of ln(size) less the logarithm of the mean size, so sums
+    per state are all that it takes. Territories without people count towards the mean size only.
+    """
+    size, people, places = F.col("Populacao"), F.col("people"), F.col("places")
+    states = (
+        read_estimates(spark, data_dir)
+        .groupBy("Ano", state_of("Cod_UF"))
+        .agg(
+            F.count("*").alias("places"),
+            F.sum(size).alias("people"),
+            F.sum(size * F.ln(size)).alias("log_sizes"),
+        )
+    )
+    by_territory = F.try_divide(F.sum("log_sizes"), F.sum(people))
+    by_state = F.try_divide(F.sum(people * F.ln(people / places)), F.sum(people))
+    overall = F.ln(F.sum(people) / F.sum(places))
+    return states.groupBy("Ano").agg(
+        (by_territory - overall).alias("theil"),
+        (by_state - overall).alias("between_states"),
+        (by_territory - by_state).alias("within_states"),
+    )

@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year
 from popstrata.functions.numbers import is_amount, is_finite, percent
+from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank
 from popstrata.plans.views import indicator_cells, latest_load, read_estimates, read_latest_load
 from popstrata.sources.inputs import read_input
+from popstrata.workspace import checkpoint
 
 # Births, deaths, pupils and schools, homes, jobs: the datasets whose counts scale with population.
 COUNT_DATASETS = ("nascimentos", "obitos", "matriculas", "domicilios", "empregos")
 AGE_DATASET = "faixas_etarias"
 # The age bands, named by their lowest age, that make up each stage of life.
 LIFE_STAGES = {"young": ("0",), "working": ("15", "30", "45"), "elderly": ("60", "75")}
+# People by age and by occupation: breakdowns in which a small count could point to a person.
+PERSONAL_DATASETS = (AGE_DATASET, "empregos")
+
+# The cells of a breakdown differ only in their category.
+_BREAKDOWN = ["dataset", "Cod_UF", "Ano", "Cod_Variavel"]
 
 
 def _greatest_per(cells: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,14 +36,18 @@ def _greatest_per(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     return cells.where(is_complete).groupBy(*key).agg(greatest).where(F.isnotnull("Valor"))
 
 
+def _categories(indicators: DataFrame) -> DataFrame:
+    """One non-negative ``Valor`` per breakdown and category."""
+    greatest = _greatest_per(indicator_cells(indicators), [*_BREAKDOWN, "Cod_Categoria"])
+    return greatest.where(F.col("Valor") >= 0)
+
+
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the categories, such as crops or age bands, in each territory and year, with their share."""
-    breakdown = ["dataset", "Cod_UF", "Ano", "Cod_Variavel"]
-    cells = indicator_cells(latest_load(read_input(spark, data_dir, "indicadores_raw")))
-    categories = _greatest_per(cells, [*breakdown, "Cod_Categoria"]).where(F.col("Valor") >= 0)
+    categories = _categories(latest_load(read_input(spark, data_dir, "indicadores_raw")))
     ranked = with_rank(
         categories,
-        breakdown,
+        _BREAKDOWN,
         {"Valor": F.desc},
         rank="Ranking",
         totals={"category_total": F.col("Valor")},
@@ -45,6 +56,29 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*categories.columns, "category_total", "Ranking", share)
 
 
+def small_cell_suppression(spark: SparkSession, data_dir: str, fewest: int = 10) -> DataFrame:
+    """Withhold the counts of people by category that are too small to publish.
+
+    A count above zero and under ``fewest`` is 'primary'. A lone one could be worked out from the
+    breakdown's total, so the smallest of the larger counts is then withheld as 'secondary'.
+    """
+    count = F.col("Valor")
+    cell, is_small = F.struct("Valor", "Cod_Categoria"), (count > 0) & (count < fewest)
+    status = (
+        F.when(is_small, "primary")
+        .when((F.col("small_cells") == 1) & (cell == F.col("cover")), "secondary")
+        .otherwise("published")
+    )
+    counts = checkpoint(_categories(read_latest_load(spark, data_dir, *PERSONAL_DATASETS)))
+    stats = {"small_cells": F.count_if(is_small), "cover": F.min(F.when(count >= fewest, cell))}
+    return with_group_stats(counts, _BREAKDOWN, stats).select(
+        *_BREAKDOWN,
+        "Cod_Categoria",
+        F.when(status == "published", count).alias("Valor"),
+        status.alias("status"),
+    )
+
+
 def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn counts into rates per thousand inhabitants, by the estimate in force in their year."""
     cells = indicator_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import region_of
+from popstrata.functions.cells import region_of, year_label, year_number
 from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank
 from popstrata.plans.layers.gold import TOP_PLACES
@@ -51,7 +51,7 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's annual growth since its previous estimate, beside its region's mean."""
-    year, people = F.col("Ano").try_cast("int"), F.col("Populacao")
+    year, people = year_number("Ano"), F.col("Populacao")
     before = F.col("before")
     growth = checkpoint(
         read_estimates(spark, data_dir)
@@ -75,7 +75,7 @@ def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the years between a territory's estimates along straight lines, so no series has a hole."""
-    year, people, step = F.col("Ano").try_cast("int"), F.col("Populacao"), F.col("step")
+    year, people, step = year_number("Ano"), F.col("Populacao"), F.col("step")
     to_next = {
         "span": F.coalesce(F.lead(year).over(_series()) - year, F.lit(1)),
         "rise": F.zeroifnull(F.lead(people).over(_series()) - people),
@@ -86,7 +86,7 @@ def series_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .select(
             "Cod_UF",
-            F.lpad((year + step).cast("string"), 4, "0").alias("Ano"),
+            year_label(year + step).alias("Ano"),
             (people + F.col("rise") * step / F.col("span")).alias("Populacao"),
             (step > 0).alias("is_filled"),
         )
@@ -115,14 +115,15 @@ def size_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.groupBy(
         "Ano",
         "previous_year",
-        _size_class("earlier").alias("from_class"),
-        _size_class("later").alias("to_class"),
+        size_class("earlier").alias("from_class"),
+        size_class("later").alias("to_class"),
     ).agg(
         F.count("*").alias("territory_count"),
         F.sum(F.zeroifnull("later") - F.zeroifnull("earlier")).alias("people_change"),
     )
 
 
-def _size_class(population: str) -> Column:
+def size_class(population: str) -> Column:
+    """The size class of a population, or ``NO_CLASS`` if there is none."""
     reached = [F.when(F.col(population) >= lowest, lowest) for lowest in reversed(SIZE_CLASSES)]
     return F.coalesce(*reached, F.lit(NO_CLASS))

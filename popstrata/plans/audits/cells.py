@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import value_kind
-from popstrata.functions.numbers import is_finite, percent
+from popstrata.functions.numbers import as_double, is_finite, percent
 from popstrata.plans.layers.silver import POPULATION
+from popstrata.plans.views import latest_load
 from popstrata.sources.inputs import read_input
 
 # The raw columns: territory, category and value; then period, variable, unit and level.
@@ -65,6 +66,32 @@ def value_marker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds.withColumn("cell_pct", percent("cell_count", all_cells))
 
 
+def leading_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each dataset's first digits against Benford's law, to spot invented or capped figures.
+
+    Counts that span several orders of magnitude follow the law; percentages need not.
+    """
+    digit, digits = F.col("digit"), range(1, 10)
+    counts = F.array(*[F.count_if(digit == str(wanted)) for wanted in digits])
+    has_magnitude = is_finite(F.log10(F.abs(as_double("v"))))
+    return (
+        latest_load(read_input(spark, data_dir, "indicadores_raw"))
+        .where(has_magnitude)
+        .withColumn("digit", F.regexp_extract("v", "[1-9]", 0))
+        .groupBy("dataset")
+        .agg(counts.alias("counts"), F.count("*").alias("cells"))
+        .select("dataset", "cells", F.posexplode("counts").alias("digit", "cell_count"))
+        .withColumn("digit", digit + 1)
+        .select(
+            "dataset",
+            digit,
+            "cell_count",
+            percent("cell_count", "cells").alias("observed_pct"),
+            (100 * F.log10(1 + 1 / digit)).alias("expected_pct"),
+        )
+    )
+
+
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that Silver holds more than once, which Gold totals would count twice."""
     key = ["Cod_UF", "Ano", "Cod_Variavel"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from popstrata.sources.inputs import read_input
 from popstrata.sources.responses import spread_bodies
 from popstrata.workspace import checkpoint
 
+OUTCOMES = ("ok", "empty", "malformed", "http_error", "no_answer")
 
-def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every response, number its attempts, and flag pages that never came back usable."""
-    request = ["response_id", "run_date", "request_path", "fetched_at"]
+
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its ``object_count``, ``data_rows`` and one of the ``OUTCOMES``."""
     outcome = (
         F.when(F.isnull("http_status") | F.isnull("body"), "no_answer")
-        .when(F.col("http_status") != 200, "http_error")
+        .when(F.col("http_status") != HTTPStatus.OK.value, "http_error")
         .when(F.isnull("object_count"), "malformed")
         .when(F.col("data_rows") == 0, "empty")
         .otherwise("ok")
@@ -27,13 +30,19 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "object_count": F.array_size("objects"),
         "data_rows": F.array_size(F.filter("objects", lambda cell: is_data(cell["V"]))),
     }
-    # Bodies are parsed once and left behind; only these narrow rows are sorted.
-    classified = checkpoint(
-        spread_bodies(read_input(spark, data_dir, "api_responses"))
+    return (
+        spread_bodies(responses)
         .withColumn("objects", json_objects("body", VALUE_ONLY))
         .withColumns(counts)
-        .select(*request, outcome.alias("outcome"), *counts)
+        .withColumn("outcome", outcome)
+        .drop("body", "objects")
     )
+
+
+def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every response, number its attempts, and flag pages that never came back usable."""
+    # Bodies are parsed once and left behind; only these narrow rows are sorted.
+    classified = checkpoint(classify_responses(read_input(spark, data_dir, "api_responses")))
     attempts = with_rank(
         classified,
         ["run_date", "request_path"],
@@ -47,7 +56,8 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_path",
         F.col("attempt").cast("int"),
         "outcome",
-        *counts,
+        "object_count",
+        "data_rows",
         (F.col("good_answers") == 0).alias("needs_refetch"),
     )
 

@@ -9,7 +9,7 @@ from popstrata.functions.cells import COUNTRY_CODE, state_of
 from popstrata.functions.names import fold_name
 from popstrata.operators.fuzzy import within_one_edit
 from popstrata.operators.lookup import lookup
-from popstrata.plans.layers.silver import INDICATOR
+from popstrata.plans.layers.silver import INDICATOR, POPULATION
 from popstrata.plans.views import read_register
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import checkpoint
@@ -72,3 +72,27 @@ def territory_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull("closest.matches").alias("match_count"),
         F.when(F.col("closest.matches") == 1, F.col("closest.code")).alias("territory_code"),
     )
+
+
+def territory_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the codes that Silver names in several ways, and the spelling to settle on.
+
+    Gold tables show names without codes, so each variant looks like a territory of its own there.
+    """
+    spellings = (
+        POPULATION.apply(read_input(spark, data_dir, "populacao_raw"))
+        .where(F.isnotnull("Cod_UF") & F.isnotnull("UF"))
+        .groupBy("Cod_UF", "UF")
+        .count()
+    )
+    commonest = F.min(F.struct(-F.col("count"), "UF"))["UF"]
+    return (
+        spellings.groupBy("Cod_UF")
+        .agg(
+            F.count("*").alias("spelling_count"),
+            commonest.alias("usual_name"),
+            (F.sum("count") - F.max("count")).alias("deviating_rows"),
+        )
+        .where(F.col("spelling_count") > 1)
+        .join(read_register(spark, data_dir, "territory_name"), "Cod_UF", "left")
+    )

@@ -1,4 +1,4 @@
-"""Models of population. The regressions are plain aggregates, so all of them fit in one pass."""
+"""Models fitted across territories: population from other counts, and types of growth."""
 
 from __future__ import annotations
 
@@ -22,9 +22,6 @@ LOCALITY_LEVEL = "30"
 PROFILE_RATES = ("early_rate", "middle_rate", "late_rate")
 PROFILE_YEARS = (2001, 2008, 2017, 2024)
 
-_TRAINING_YEARS = 10
-_FEWEST_POINTS = 5
-_FORECAST_YEARS = 5
 # A yearly rate beyond this is a boundary change or an entry error, and must not shape a cluster.
 _STEEPEST_RATE = 0.1
 # About one start in ten ends in a poor local optimum; the best of these is kept.
@@ -37,36 +34,6 @@ def _within(value: Column, limit: float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
 
-def population_trend_forecast(spark: SparkSession, data_dir: str, last_year: int = 2024) -> DataFrame:
-    """Fit exponential growth to each territory's last ten years, and project five years on.
-
-    A territory needs five positive estimates, one of them for ``last_year``.
-    """
-    years = [f"{last_year - back:04d}" for back in range(_TRAINING_YEARS)]
-    # Counting years from the last one keeps the intercept close to the data.
-    offset, log_people = F.col("Ano").try_cast("int") - last_year, F.ln("Populacao")
-    trends = (
-        read_estimates(spark, data_dir)
-        .where(F.col("Ano").isin(years) & (F.col("Populacao") > 0))
-        .groupBy("Cod_UF")
-        .agg(
-            F.regr_slope(log_people, offset).alias("slope"),
-            F.regr_intercept(log_people, offset).alias("level"),
-            F.count("*").cast("int").alias("point_count"),
-            F.max(offset).alias("last_offset"),
-        )
-        .where((F.col("point_count") >= _FEWEST_POINTS) & (F.col("last_offset") == 0))
-    )
-    ahead = F.col("ahead")
-    return trends.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(_FORECAST_YEARS)))).select(
-        "Cod_UF",
-        (ahead + last_year).cast("string").alias("Ano"),
-        F.exp(F.col("level") + F.col("slope") * ahead).alias("forecast"),
-        F.exp("slope").alias("growth_factor"),
-        "point_count",
-    )
-
-
 def population_from_indicators(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
     """Estimate each locality's population from its births, deaths, pupils and homes.
 
@@ -77,7 +44,7 @@ def population_from_indicators(spark: SparkSession, data_dir: str, year: str = "
     indicator = ["dataset", "d3c"]
     cells = read_latest_load(spark, data_dir, *PREDICTOR_DATASETS)
     totals = cells.where(F.isnull("d4c") & (F.col("nc") == LOCALITY_LEVEL))
-    labels = read_estimates(spark, data_dir).where(F.col("Populacao") > 0)
+    labels = read_estimates(spark, data_dir, [year]).where(F.col("Populacao") > 0)
     data_split = (
         F.when(F.isnull("Populacao"), "unlabelled")
         .when(F.right("Cod_UF", F.lit(1)).isin("0", "5"), "test")

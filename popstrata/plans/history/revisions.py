@@ -17,7 +17,7 @@ from popstrata.operators.lookup import lookup
 from popstrata.operators.merge import merge_newest, newest_per_key
 from popstrata.operators.ordered import state_periods
 from popstrata.plans.layers.gold import national_share
-from popstrata.plans.views import ESTIMATE_KEY, read_estimates
+from popstrata.plans.views import ESTIMATE_KEY, read_estimates, years_of
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Table
 from popstrata.workspace import checkpoint, measure
@@ -41,16 +41,16 @@ def valid_revisions(feed: DataFrame) -> DataFrame:
     )
 
 
+def winning_revisions(feed: DataFrame) -> DataFrame:
+    """The valid revision that counts for each territory and year, be it a delete."""
+    return newest_per_key(valid_revisions(feed), ESTIMATE_KEY, _RECENCY)
+
+
 def by_year(rows: DataFrame) -> DataFrame:
     """Arrange rows for a table with a folder per year: a large year gets many tasks and full files."""
     return rows.hint("rebalance", "Ano")
 
 
-def years_of(rows: DataFrame) -> list[str]:
-    """The four-digit years that occur in ``rows``: at most 10,000 short texts."""
-    return rows.agg(F.collect_set("Ano")).first()[0]
-
-
 class RevisedTable:
     """A stored table with a row per territory and year, into which revisions are merged.
 
@@ -83,8 +83,7 @@ class RevisedTable:
 
     def merge(self, feed: DataFrame) -> list[str]:
         """Merge the valid revisions of ``feed``; return the years that they name."""
-        winners = newest_per_key(valid_revisions(feed), ESTIMATE_KEY, _RECENCY)
-        changes = measure(winners.withColumn("was_estimated", F.lit(False)))
+        changes = measure(winning_revisions(feed).withColumn("was_estimated", F.lit(False)))
         years = years_of(changes.frame)
         merged = changes.frame
         if self._table.folders(years):
@@ -118,8 +117,8 @@ def refresh_yearly_share(lake: Lake, feed: DataFrame) -> Table:
     winners = RevisedTable(lake, f"{YEARLY_SHARE}_revisions").start_empty()
     years = winners.merge(feed)
     if years:
-        shares = national_share(winners.overlay(table, years))
-        table.replace_partitions(by_year(shares).withColumn("is_refreshed", F.lit(True)), years)
+        shares = national_share(checkpoint(by_year(winners.overlay(table, years))))
+        table.replace_partitions(shares.withColumn("is_refreshed", F.lit(True)), years)
     return table
 
 

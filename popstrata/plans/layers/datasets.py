@@ -72,7 +72,7 @@ def silver_many_tables(spark: SparkSession, data_dir: str, root: str | None = No
     datasets = read_enabled_datasets(spark, data_dir)
     silver = INDICATOR.apply(read_latest_load(spark, data_dir, *datasets), keep=["dataset"])
     stored = DatasetTables(Lake(spark, root), "silver").replace(silver, datasets)
-    return stored.select("silver_table", *INDICATOR.renames.values(), INDICATOR.measure)
+    return stored.select("silver_table", *INDICATOR.columns)
 
 
 def gold_many_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

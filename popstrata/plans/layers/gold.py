@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from popstrata.functions.cells import region_of
 from popstrata.operators.groups import top_k_per_group, with_gap_to_mean, with_share_of_total
 from popstrata.operators.ordered import Order, sort_across_tasks, sort_keys
-from popstrata.plans.layers.silver import POPULATION, SILVER, lake_with_silver
+from popstrata.plans.layers.silver import POPULATION, lake_with_silver, read_silver
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Labels, Lake, Table
 
@@ -64,7 +64,7 @@ class GoldTable:
 
     def publish(self, lake: Lake, labels: Labels | None = None) -> Table:
         """Rebuild the table from the lake's stored Silver."""
-        rows = self.build(lake.table(SILVER).read())
+        rows = self.build(read_silver(lake))
         if self.order:
             rows = sort_across_tasks(rows, self.order)
         table = lake.table(self.location)

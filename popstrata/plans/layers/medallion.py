@@ -1,38 +1,29 @@
-"""A whole run: responses to Bronze, Silver, the quality gate and the Gold tables.
-
-Each stage reads what the one before it stored. A table version is labelled with the run that wrote
-it in the same step that publishes it, so the labels are the record of finished stages, and output
-that was cut short can never pass for finished.
-"""
+"""Jobs that run the whole pipeline and report on what it left in the lake."""
 
 from __future__ import annotations
 
-import logging
-import time
-import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
-from datetime import date
-from functools import partial, reduce
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.numbers import as_double
-from popstrata.operators.quality import QualityError, QualityGate, QualityReport
-from popstrata.plans.layers.bronze import BRONZE, write_bronze
-from popstrata.plans.layers.gold import GOLD_TABLES, RANKING, REGIONAL, SHARE
-from popstrata.plans.layers.silver import POPULATION, SILVER, write_silver
+from popstrata.plans.layers.bronze import BRONZE
+from popstrata.plans.layers.gold import RANKING, REGIONAL, SHARE
+from popstrata.plans.layers.pipeline import (
+    RUN_TABLES,
+    HaltedAtGate,
+    MedallionRun,
+    resume_medallion,
+    run_medallion,
+)
 from popstrata.sources.inputs import read_input
-from popstrata.sources.lake import Labels, Lake
+from popstrata.sources.lake import Lake
 from popstrata.sources.responses import latest_run_date, of_run, run_dates
-from popstrata.workspace import side_by_side
 
 RUN_LOG = "audit/medallion_runs"
 
-_log = logging.getLogger(__name__)
-
 _STACKED_GOLD = "gold_table string, Ano string, UF string, Populacao double, gold_figure double"
 _RUN_LOG_COLUMNS = (
     "run_date date, bronze_rows bigint, silver_rows bigint, null_count bigint,"
@@ -41,116 +32,6 @@ _RUN_LOG_COLUMNS = (
 )
 
 
-class StageFailed(RuntimeError):
-    """A stage stopped the run. No later stage was started."""
-
-    def __init__(self, stage: str, cause: Exception) -> None:
-        super().__init__(f"stage '{stage}' failed: {cause}")
-        self.stage = stage
-
-
-class HaltedAtGate(StageFailed):
-    """Silver failed the quality gate, so Gold was left as it was."""
-
-
-@dataclass(frozen=True)
-class StageReport:
-    """How a stage ended: 'finished', 'failed', or 'skipped' if an earlier attempt finished it."""
-
-    stage: str
-    outcome: str
-    seconds: float
-
-
-@dataclass
-class MedallionRun:
-    """One attempt at taking one extraction through the layers."""
-
-    lake: Lake
-    labels: Labels
-    gate: QualityGate = POPULATION.gate
-    quality: QualityReport | None = None
-    stages: list[StageReport] = field(default_factory=list)
-
-    @classmethod
-    def start(cls, lake: Lake, run_date: date | None) -> MedallionRun:
-        """The first attempt at a new run, which will replace every table."""
-        day = run_date and run_date.isoformat()
-        return cls(lake, {"run_id": uuid.uuid4().hex, "run_date": day, "attempt": 1})
-
-    @classmethod
-    def resume(cls, lake: Lake) -> MedallionRun:
-        """The next attempt at the run that stored the lake's current Bronze."""
-        run = cls(lake, lake.table(BRONZE).version().labels)
-        locations = [BRONZE, SILVER, *(gold.location for gold in GOLD_TABLES)]
-        last_attempt = max(run.finished_in(location) or 0 for location in locations)
-        return cls(lake, {**run.labels, "attempt": last_attempt + 1})
-
-    def finished_in(self, location: str) -> int | None:
-        """The attempt of this run that wrote a table, or None if it has yet to be written."""
-        version = self.lake.table(location).current()
-        if version is None or version.labels.get("run_id") != self.labels["run_id"]:
-            return None
-        return version.labels["attempt"]
-
-    def ingest(self, responses: DataFrame) -> MedallionRun:
-        """Store ``responses`` as Bronze. This is the only stage that needs the source."""
-        return self._store("bronze", {BRONZE: partial(write_bronze, self.lake, responses)})
-
-    def refine(self) -> MedallionRun:
-        """Build Silver from stored Bronze."""
-        bronze = self.lake.table(BRONZE)
-        return self._store(
-            "silver", {SILVER: lambda labels: write_silver(self.lake, bronze.read(), labels)}
-        )
-
-    def publish(self) -> MedallionRun:
-        """Validate stored Silver and, if it passes, build the Gold tables side by side."""
-        with self._stage("quality_gate"):
-            self.quality = self.gate.check(self.lake.table(SILVER).read())
-            self.quality.enforce()
-        writers = {gold.location: partial(gold.publish, self.lake) for gold in GOLD_TABLES}
-        return self._store("gold", writers)
-
-    def _store(self, stage: str, writers: Mapping[str, Callable[[Labels], object]]) -> MedallionRun:
-        """Run the writers of those tables that this run has not written yet."""
-        pending = [write for location, write in writers.items() if not self.finished_in(location)]
-        if not pending:
-            self._report(stage, "skipped", 0.0)
-            return self
-        with self._stage(stage):
-            side_by_side(self.lake.spark, [partial(write, self.labels) for write in pending])
-        return self
-
-    @contextmanager
-    def _stage(self, stage: str) -> Iterator[None]:
-        _log.info("%s started", stage)
-        started = time.monotonic()
-        try:
-            yield
-        except Exception as cause:
-            self._report(stage, "failed", time.monotonic() - started)
-            failure = HaltedAtGate if isinstance(cause, QualityError) else StageFailed
-            raise failure(stage, cause) from cause
-        self._report(stage, "finished", time.monotonic() - started)
-
-    def _report(self, stage: str, outcome: str, seconds: float) -> None:
-        self.stages.append(StageReport(stage, outcome, seconds))
-        level = logging.ERROR if outcome == "failed" else logging.INFO
-        _log.log(level, "%s %s after %.1f s", stage, outcome, seconds)
-
-
-def run_medallion(lake: Lake, responses: DataFrame, run_date: date | None = None) -> MedallionRun:
-    """Take one extraction, by default the newest, through all stages, or raise StageFailed."""
-    run_date = run_date or latest_run_date(responses)
-    return MedallionRun.start(lake, run_date).ingest(of_run(responses, run_date)).refine().publish()
-
-
-def resume_medallion(lake: Lake) -> MedallionRun:
-    """Finish the lake's last run from its stored layers, or raise StageFailed."""
-    return MedallionRun.resume(lake).refine().publish()
-
-
 def medallion_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run every stage on the newest extraction; return the Gold tables stacked, or none if halted."""
     lake = Lake(spark, root)
@@ -224,10 +105,8 @@ def medallion_restart_after_stop(
 def layer_summary(lake: Lake) -> DataFrame:
     """Rows and population per year in each table of the lake's last run, and the attempt behind it."""
     run = MedallionRun.resume(lake)
-    locations = {"bronze": BRONZE, "silver": SILVER}
-    locations.update({gold.name: gold.location for gold in GOLD_TABLES})
     tables = []
-    for name, location in locations.items():
+    for name, location in RUN_TABLES.items():
         attempt = run.finished_in(location)
         if attempt is None:
             continue

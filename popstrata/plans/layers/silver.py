@@ -26,6 +26,11 @@ class SilverSpec:
     renames: Mapping[str, str]
     measure: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The table's columns, in published order."""
+        return [*self.renames.values(), self.measure]
+
     @property
     def gate(self) -> QualityGate:
         """The rules that the table has to meet before Gold is built from it."""
@@ -57,6 +62,11 @@ def write_silver(lake: Lake, bronze: DataFrame, labels: Labels | None = None) ->
     return lake.table(SILVER).overwrite(POPULATION.apply(bronze), labels=labels)
 
 
+def read_silver(lake: Lake) -> DataFrame:
+    """The published columns of the stored Silver table."""
+    return lake.table(SILVER).read().select(*POPULATION.columns)
+
+
 def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
     """The lake at ``root``, after rebuilding its Silver table from the Bronze in ``data_dir``."""
     lake = Lake(spark, root)
@@ -70,7 +80,7 @@ def split_quarantine(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both keep ``raw_value``, so any figure can be traced to its cell. Works on streams too.
     """
     silver = POPULATION.apply(bronze.withColumn("raw_value", F.col("v")), keep=["raw_value"])
-    judged = silver.withColumn("verdict", POPULATION.gate.verdict())
+    judged = silver.select(*POPULATION.columns, "raw_value", POPULATION.gate.verdict())
     is_accepted = F.col("verdict") == ACCEPTED
     return judged.where(is_accepted).drop("verdict"), judged.where(~is_accepted)
 
@@ -82,7 +92,7 @@ def with_verdicts(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 def silver_transform(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the Silver table from Bronze."""
-    return lake_with_silver(spark, data_dir, root).table(SILVER).read()
+    return read_silver(lake_with_silver(spark, data_dir, root))
 
 
 def quality_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

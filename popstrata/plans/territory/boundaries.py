@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popstrata.functions.cells import year_label, year_number
 from popstrata.operators.components import connected_components
 from popstrata.operators.flows import carry_forward
 from popstrata.operators.groups import with_group_stats
@@ -41,13 +42,13 @@ def rebase_to_current_boundaries(spark: SparkSession, data_dir: str) -> DataFram
     """Restate every year's population on today's territories. Each year's total is preserved."""
     amounts = read_estimates(spark, data_dir).select(
         F.col("Cod_UF").alias("code"),
-        F.col("Ano").try_cast("int").alias("origin"),
+        year_number("Ano").alias("origin"),
         F.col("Populacao").alias("amount"),
     )
     rebased = carry_forward(amounts, _moves(read_input(spark, data_dir, "boundary_changes")))
     return rebased.where(F.col("amount") > 0).select(
         F.col("code").alias("Cod_UF"),
-        F.lpad(F.col("origin").cast("string"), 4, "0").alias("Ano"),
+        year_label(F.col("origin")).alias("Ano"),
         F.col("amount").alias("rebased_population"),
     )
 

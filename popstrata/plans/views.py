@@ -47,9 +47,17 @@ def estimates_by_year(cells: DataFrame, years: Sequence[int]) -> DataFrame:
     return wide.dropna("all", subset=wide.columns[1:])
 
 
-def read_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population estimates: ``Cod_UF``, ``Ano``, ``Populacao``."""
-    return estimates_of(read_input(spark, data_dir, "populacao_raw"))
+def read_estimates(
+    spark: SparkSession, data_dir: str, years: Sequence[str] | None = None
+) -> DataFrame:
+    """The population estimates ``Cod_UF``, ``Ano``, ``Populacao``, of all years or of some."""
+    cells = read_input(spark, data_dir, "populacao_raw")
+    return estimates_of(cells if years is None else cells.where(F.col("d2n").isin(list(years))))
+
+
+def years_of(rows: DataFrame) -> list[str]:
+    """The four-digit years that occur in ``rows``: at most 10,000 short texts."""
+    return rows.agg(F.collect_set("Ano")).first()[0]
 
 
 def read_register(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

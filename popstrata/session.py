@@ -16,10 +16,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Rows that arrive grouped by their folder are then written without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Let Spark release a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An unattended job needs no web port; Spark's event log has the same figures.
+    "spark.ui.enabled": "false",
 }
 
 
@@ -37,7 +41,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Give the row groups of even a small file to different threads.
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local_settings, **(settings or {})})

@@ -6,7 +6,7 @@ import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any
@@ -14,7 +14,7 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.sources.lake import Lake, Table
@@ -47,6 +47,13 @@ class FetchPolicy:
     first_pause_seconds: float = 1.0
 
 
+def numbered_pages(spark: SparkSession, run_date: date, path: str, count: int) -> DataFrame:
+    """The pages of an extraction: ``path`` with ``{page}`` replaced by 1 to ``count``."""
+    request_path = F.replace(F.lit(path), F.lit("{page}"), F.col("id").cast("string"))
+    pages = spark.range(1, count + 1).select(F.lit(run_date), request_path)
+    return pages.toDF("run_date", "request_path")
+
+
 def http_transport(base_url: str, timeout_seconds: float = 60.0) -> Transport:
     """GET ``base_url`` plus the page's ``request_path``. A ``file:`` URL reads a mirror instead."""
 

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from popstrata.functions.cells import is_year, region_of
 from popstrata.functions.numbers import as_double, is_finite, percent
 from popstrata.operators.lookup import lookup
-from popstrata.plans.history.revisions import years_of
-from popstrata.plans.views import ESTIMATE_KEY
+from popstrata.plans.views import ESTIMATE_KEY, years_of
 from popstrata.sources.inputs import stream_input
 from popstrata.sources.lake import Lake, Table
 from popstrata.streaming.corrections import stored_estimates

@@ -32,6 +32,13 @@ def apply_batches(
     return _writer(rows, lake, name, trigger).foreachBatch(lambda batch, _: apply(batch)).start()
 
 
+def mirror_aggregate(rows: DataFrame, lake: Lake, name: str, trigger: Trigger) -> StreamingQuery:
+    """Keep the table ``name`` equal to a streaming aggregate of few rows."""
+    table = lake.table(name).ensure(rows.schema)
+    writer = _writer(rows, lake, name, trigger).outputMode("complete")
+    return writer.foreachBatch(lambda batch, _: table.overwrite(batch)).start()
+
+
 def wait_for(*streams: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, none is left running."""
     try:
