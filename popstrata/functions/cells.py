@@ -36,9 +36,10 @@ def year_number(column: str) -> Column:
     return F.col(column).try_cast("int")
 
 
-def year_label(year: Column) -> Column:
+def year_label(year: Column | str) -> Column:
     """A year's number as four digits."""
-    return F.lpad(year.cast("string"), 4, "0")
+    number = F.col(year) if isinstance(year, str) else year
+    return F.lpad(number.cast("string"), 4, "0")
 
 
 def region_of(code: str) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Spark's own cast would also take Java literals, and turn a garbled cell such as "12d" into 12.
 _NUMBER = r"\A\s*+[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)\s*+\z"
 _LARGEST = sys.float_info.max
+# Below this size a double is off by less than a thousandth, too little to carry it over a tie.
+_PRECISE_UP_TO = 1e12
+_SHORT_OF_A_TIE = 0.499
 
 
 def as_double(column: str) -> Column:
@@ -32,10 +35,23 @@ def is_amount(number: Column) -> Column:
     return F.sqrt(number) <= _LARGEST
 
 
-def greatest_amount(column: str) -> Column:
-    """The aggregate that picks a group's greatest number to pass :func:`is_amount`."""
+def amount_or_null(column: str) -> Column:
+    """The number if it passes :func:`is_amount`, else null."""
     number = F.col(column)
-    return F.max(F.when(is_amount(number), number))
+    return F.when(is_amount(number), number)
+
+
+def rounded(number: Column, digits: int) -> Column:
+    """Exactly ``round(number, digits)`` for 0 to 9 digits, at a fraction of its cost.
+
+    Spark rounds a double by printing it and parsing the text as a decimal. Only a number close to
+    a tie needs that; for any other, plain arithmetic arrives at the same double.
+    """
+    scaled = number * 10.0**digits
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < _SHORT_OF_A_TIE) & (F.abs(scaled) < _PRECISE_UP_TO)
+    # Adding zero turns minus zero into zero.
+    return F.when(is_clear, nearest / 10.0**digits + 0.0).otherwise(F.round(number, digits))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -30,21 +30,25 @@ def carry_forward(amounts: DataFrame, moves: DataFrame) -> DataFrame:
 
     A move (code, year, to_code, fraction) hands on a fraction of what the code held before that
     year; what the code keeps is a move to itself. An amount passes through the years after its
-    ``origin`` year. The result has the columns of ``amounts``, and a row per code and origin.
+    ``origin`` year. ``amounts`` and the result both have a row per code and origin.
+
+    ``amounts`` is read twice: those of codes that no move names are passed on without a shuffle.
     """
     moves = checkpoint(moves)
-    schedules = measure(moves.groupBy("code").agg(F.collect_set("year").alias("years")))
+    ends = F.stack(F.lit(2), "code", "year", "to_code", F.lit(None)).alias("code", "year")
+    schedules = measure(moves.select(ends).groupBy("code").agg(F.collect_set("year").alias("years")))
     routes = _routes(moves, schedules)
 
     is_moving = F.isnotnull("year")
-    start = lookup(amounts, schedules, ["code"]).withColumn("year", _first_stop_after("origin"))
-    held = measure(start.drop("years"), flag=is_moving)
+    start = lookup(amounts, schedules, ["code"], "inner")
+    held = measure(start.withColumn("year", _first_stop_after("origin")).drop("years"), is_moving)
     settled = [held.frame.where(~is_moving)]
     while held.flagged_count:
         held = measure(_hop(held.narrowed(held.frame.where(is_moving)), routes), flag=is_moving)
         settled.append(held.frame.where(~is_moving))
-    everything = reduce(DataFrame.unionByName, settled)
-    return everything.groupBy("code", "origin").agg(F.sum("amount").alias("amount"))
+    arrivals = reduce(DataFrame.unionByName, settled)
+    moved = arrivals.groupBy("code", "origin").agg(F.sum("amount").alias("amount"))
+    return moved.unionByName(lookup(amounts, schedules, ["code"], "anti"))
 
 
 def _first_stop_after(year: str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from popstrata.functions.numbers import percent
+from popstrata.functions.numbers import percent, rounded
 from popstrata.operators.lookup import lookup
 from popstrata.workspace import checkpoint
 
@@ -33,7 +33,7 @@ def with_share_of_total(
 ) -> DataFrame:
     """Add the group's sum as ``total`` and the row's rounded percentage of it as ``share``."""
     totalled = with_group_stats(rows, group, {total: F.sum(measure)})
-    return totalled.withColumn(share, F.round(percent(measure, total), digits))
+    return totalled.withColumn(share, rounded(percent(measure, total), digits))
 
 
 def with_gap_to_mean(
@@ -44,7 +44,7 @@ def with_gap_to_mean(
     The gap is taken from the mean as published, after rounding, so that the figures add up.
     """
     averaged = with_group_stats(rows, group, {mean: F.round(F.avg(measure), digits)})
-    return averaged.withColumn(gap, F.round(F.col(measure) - F.col(mean), digits))
+    return averaged.withColumn(gap, rounded(F.col(measure) - F.col(mean), digits))
 
 
 def top_k_per_group(

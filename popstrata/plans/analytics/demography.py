@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import is_year, state_of, year_label, year_number
+from popstrata.functions.cells import is_year, state_of
 from popstrata.functions.numbers import is_finite, percent
+from popstrata.operators.series import whole_series, with_neighbours
 from popstrata.plans.views import (
     ESTIMATE_KEY,
     estimates_of,
     indicator_cells,
-    read_estimates,
     read_latest_load,
+    read_packed_estimates,
+    read_population_cells,
+    with_year_label,
     years_of,
 )
 from popstrata.workspace import checkpoint
@@ -41,16 +44,13 @@ def demographic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     years = years_of(components)
-    closing = read_estimates(spark, data_dir, years)
-    opening = read_estimates(spark, data_dir, [f"{int(year) - 1:04d}" for year in years]).select(
-        "Cod_UF",
-        year_label(year_number("Ano") + 1).alias("Ano"),
-        F.col("Populacao").alias("previous_value"),
-    )
+    opening_years = [f"{int(year) - 1:04d}" for year in years]
+    packed = read_packed_estimates(spark, data_dir, years + opening_years)
+    changes = with_neighbours(whole_series(packed, ["Cod_UF"]), "Populacao")
+    yearly = with_year_label(changes.where(F.col("previous_year") == F.col("year") - 1))
     expected = F.col("previous_value") + F.col("births") - F.col("deaths") + F.col("net_migration")
     return (
-        components.join(closing.hint("merge"), ESTIMATE_KEY)
-        .join(opening.hint("merge"), ESTIMATE_KEY)
+        components.join(yearly.hint("merge"), ESTIMATE_KEY)
         .select(*ESTIMATE_KEY, "previous_value", *COMPONENTS, "Populacao")
         .withColumn("residual", F.col("Populacao") - expected)
     )
@@ -66,7 +66,7 @@ def urban_population_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     people = F.col("Populacao")
     urban, covered = F.sum(people * F.col("rate") / 100), F.sum(F.when(F.isnotnull("rate"), people))
     return (
-        read_estimates(spark, data_dir, years_of(rates))
+        estimates_of(read_population_cells(spark, data_dir, years_of(rates)))
         .join(rates.hint("merge"), ESTIMATE_KEY, "left")
         .groupBy("Ano", state_of("Cod_UF").alias("state_code"))
         .agg(

@@ -6,14 +6,16 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import is_year
+from popstrata.functions.cells import is_year, year_label, year_number
 from popstrata.functions.numbers import is_amount, is_finite, percent
 from popstrata.operators.groups import with_group_stats
+from popstrata.operators.lookup import lookup
 from popstrata.operators.ordered import with_rank
-from popstrata.plans.views import indicator_cells, latest_load, read_estimates, read_latest_load
+from popstrata.operators.series import with_value_as_of
+from popstrata.plans.views import indicator_cells, latest_load, read_latest_load, read_series
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import checkpoint
 
@@ -86,22 +88,15 @@ def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         cells.where(F.isnull("Cod_Categoria") & is_year("Ano")),
         ["dataset", "Cod_Variavel", "Cod_UF", "Ano"],
     )
-    # A territory has at most one estimate per four-digit year, which bounds window and join.
-    superseded_in = F.lead("Ano").over(Window.partitionBy("Cod_UF").orderBy("Ano"))
-    estimates = (
-        read_estimates(spark, data_dir)
-        .withColumn("superseded_in", superseded_in)
-        .withColumnsRenamed({"Cod_UF": "territory", "Ano": "estimate_year"})
+    with_series = lookup(counts, read_series(spark, data_dir), ["Cod_UF"])
+    in_force = with_value_as_of(
+        with_series.withColumn("year", year_number("Ano")), since="since", value="Populacao"
     )
-    is_in_force = [
-        F.col("Cod_UF") == F.col("territory"),
-        F.col("estimate_year") <= F.col("Ano"),
-        F.isnull("superseded_in") | (F.col("Ano") < F.col("superseded_in")),
-    ]
-    per_thousand = F.try_divide(1000 * F.col("Valor"), "Populacao").alias("per_thousand")
-    # The window leaves the estimates sorted by territory, as a merge join needs them.
-    return counts.join(estimates.hint("merge"), is_in_force, "left").select(
-        *counts.columns, "estimate_year", "Populacao", per_thousand
+    return in_force.select(
+        *counts.columns,
+        year_label("since").alias("estimate_year"),
+        "Populacao",
+        F.try_divide(1000 * F.col("Valor"), "Populacao").alias("per_thousand"),
     )
 
 

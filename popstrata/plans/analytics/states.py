@@ -10,21 +10,21 @@ from popstrata.functions.numbers import percent
 from popstrata.operators.groups import top_k_per_group
 from popstrata.operators.lookup import lookup
 from popstrata.plans.layers.gold import TOP_PLACES
-from popstrata.plans.views import read_estimates, read_register
+from popstrata.plans.views import read_packed_estimates, read_register, yearly_rows
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import checkpoint
 
 _STATE_YEAR = ["Ano", "state_code"]
 
 
-def _estimates_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_estimates(spark, data_dir).withColumn("state_code", state_of("Cod_UF"))
+def _packed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_packed_estimates(spark, data_dir).withColumn("state_code", state_of("Cod_UF"))
 
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add localities up to states; give each its rank, national share and gap to its region's mean."""
     states = (
-        _estimates_by_state(spark, data_dir)
+        yearly_rows(_packed_by_state(spark, data_dir), values="Populacao")
         .groupBy(*_STATE_YEAR)
         .agg(F.sum("Populacao").alias("Populacao"))
         .join(read_input(spark, data_dir, "federal_units"), "state_code")
@@ -46,9 +46,8 @@ def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_territories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each state's ten most populous territories per year, and how much of it they hold."""
     known_states = read_input(spark, data_dir, "federal_units")
-    estimates = checkpoint(
-        _estimates_by_state(spark, data_dir).join(known_states, "state_code", "semi")
-    )
+    packed = _packed_by_state(spark, data_dir).join(known_states, "state_code", "semi")
+    estimates = yearly_rows(checkpoint(packed), values="Populacao")
     leaders = top_k_per_group(estimates, _STATE_YEAR, "Populacao", TOP_PLACES, rank="Ranking")
     down_to_rank = F.sum("tied_sum").over(Window.partitionBy(*_STATE_YEAR).orderBy("Ranking"))
     ranks = (
@@ -75,7 +74,7 @@ def top_territories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each year by state, by region and for the country; unlisted states are 'unknown'."""
     by_code = (
-        _estimates_by_state(spark, data_dir)
+        yearly_rows(_packed_by_state(spark, data_dir), values="Populacao")
         .groupBy(*_STATE_YEAR)
         .agg(
             F.count("*").alias("territories"),

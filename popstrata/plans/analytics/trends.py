@@ -1,18 +1,21 @@
-"""How territories change from year to year.
-
-A territory has at most one estimate per four-digit year, so a window over it is always small.
-"""
+"""How territories change from year to year."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import region_of, year_label, year_number
+from popstrata.functions.cells import region_of, year_label
 from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank
+from popstrata.operators.series import unpack, whole_series, with_neighbours
 from popstrata.plans.layers.gold import TOP_PLACES
-from popstrata.plans.views import read_estimates, with_calendar
+from popstrata.plans.views import (
+    published_years,
+    read_packed_estimates,
+    read_series,
+    with_year_label,
+)
 from popstrata.workspace import checkpoint
 
 # The lowest population of each size class, which also names it.
@@ -20,20 +23,12 @@ SIZE_CLASSES = (0, 5_000, 10_000, 20_000, 50_000, 100_000, 500_000)
 NO_CLASS = -1
 
 
-def _series() -> WindowSpec:
-    return Window.partitionBy("Cod_UF").orderBy("Ano")
-
-
-def _in_previous_year(column: str) -> Column:
-    """The territory's ``column`` in the previous published year; null if it had no estimate then."""
-    was_there = F.lag("Ano").over(_series()) == F.col("previous_year")
-    return F.when(was_there, F.lag(column).over(_series()))
-
-
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all territories each year, and show who climbed, fell, entered or left the top ten."""
-    estimates = read_estimates(spark, data_dir)
-    ranked = with_rank(estimates, ["Ano"], {"Populacao": F.desc}, rank="Ranking")
+    estimates = unpack(checkpoint(read_packed_estimates(spark, data_dir)), {"values": "Populacao"})
+    # A territory has at most one estimate per four-digit year, so this window is always small.
+    series = Window.partitionBy("Cod_UF").orderBy("year_index")
+    was_there = F.lag("year_index").over(series) == F.col("year_index") - 1
     now, before = F.col("Ranking"), F.col("previous_ranking")
     move = (
         F.when((now <= TOP_PLACES) & (before <= TOP_PLACES), "stayed")
@@ -42,52 +37,50 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("outside")
     )
     return (
-        with_calendar(ranked, ranked)
-        .withColumn("previous_ranking", _in_previous_year("Ranking"))
-        .select("Ano", "Cod_UF", "Populacao", now, before)
+        with_rank(estimates, ["year"], {"Populacao": F.desc}, rank="Ranking")
+        .join(published_years(estimates), "year", "left")
+        .withColumn("previous_ranking", F.when(was_there, F.lag(now).over(series)))
+        .select(year_label("year").alias("Ano"), "Cod_UF", "Populacao", now, before)
         .withColumns({"places_gained": before - now, "top_ten_move": move})
     )
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's annual growth since its previous estimate, beside its region's mean."""
-    year, people = year_number("Ano"), F.col("Populacao")
-    before = F.col("before")
-    growth = checkpoint(
-        read_estimates(spark, data_dir)
-        .where(people > 0)
-        .withColumns(
-            {"years_apart": year - F.lag(year).over(_series()), "before": F.lag(people).over(_series())}
-        )
+    positive = F.transform("values", lambda value: F.when(value > 0, value))
+    inhabited = read_packed_estimates(spark, data_dir).withColumn("values", positive)
+    people, before = F.col("Populacao"), F.col("previous_value")
+    years_apart = F.col("year") - F.col("previous_year")
+    growth = (
+        with_neighbours(checkpoint(whole_series(inhabited, ["Cod_UF"])), "Populacao")
         .where(before.isNotNull())
-        .withColumns(
-            {
-                "people_change": people - before,
-                "growth_factor": F.pow(people / before, 1 / F.col("years_apart")),
-            }
+        .select(
+            "Cod_UF",
+            "year",
+            people,
+            years_apart.alias("years_apart"),
+            (people - before).alias("people_change"),
+            F.pow(people / before, 1 / years_apart).alias("growth_factor"),
+            region_of("Cod_UF").alias("region"),
         )
-        .drop("before")
     )
     geometric_mean = {"regional_factor": F.exp(F.avg(F.ln("growth_factor")))}
-    by_region = growth.withColumn("region", region_of("Cod_UF"))
-    return with_group_stats(by_region, ["Ano", "region"], geometric_mean).drop("region")
+    compared = with_group_stats(growth, ["year", "region"], geometric_mean)
+    return with_year_label(compared).drop("region")
 
 
 def series_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the years between a territory's estimates along straight lines, so no series has a hole."""
-    year, people, step = year_number("Ano"), F.col("Populacao"), F.col("step")
-    to_next = {
-        "span": F.coalesce(F.lead(year).over(_series()) - year, F.lit(1)),
-        "rise": F.zeroifnull(F.lead(people).over(_series()) - people),
-    }
+    """Fill the years between a territory's estimates along straight lines, leaving no hole."""
+    year, people, step = F.col("year"), F.col("Populacao"), F.col("step")
+    span = F.coalesce(F.col("next_year") - year, F.lit(1))
+    rise = F.zeroifnull(F.col("next_value") - people)
     return (
-        read_estimates(spark, data_dir)
-        .withColumns(to_next)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        with_neighbours(read_series(spark, data_dir), "Populacao")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
         .select(
             "Cod_UF",
             year_label(year + step).alias("Ano"),
-            (people + F.col("rise") * step / F.col("span")).alias("Populacao"),
+            (people + rise * step / span).alias("Populacao"),
             (step > 0).alias("is_filled"),
         )
     )
@@ -95,25 +88,23 @@ def series_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how territories move between size classes from one published year to the next."""
-    estimates = read_estimates(spark, data_dir)
-    is_missing_next = ~F.lead("Ano").over(_series()).eqNullSafe(F.col("next_year"))
+    packed = read_packed_estimates(spark, data_dir)
+    was_there = F.col("previous_year") == F.col("previous_published")
+    stays = F.col("next_year").eqNullSafe(F.col("next_published"))
+    earlier = F.when(was_there, F.col("previous_value"))
+    departure_year = F.when(~stays, F.col("next_published"))
     # An estimate is an arrival in its own year, and a departure in the next if it has no successor.
-    arrival = ["Ano", "previous_year", "previous_value", "Populacao"]
-    departure = ["departure_year", "Ano", "Populacao", F.lit(None).cast("double")]
+    arrival = ["year", "previous_published", earlier, "Populacao"]
+    departure = [departure_year, "year", "Populacao", F.lit(None).cast("double")]
     moves = (
-        with_calendar(estimates, estimates)
-        .withColumns(
-            {
-                "previous_value": _in_previous_year("Populacao"),
-                "departure_year": F.when(is_missing_next, F.col("next_year")),
-            }
-        )
+        with_neighbours(whole_series(packed, ["Cod_UF"]), "Populacao")
+        .join(published_years(unpack(packed, {})), "year", "left")
         .select(F.stack(F.lit(2), *arrival, *departure))
-        .toDF("Ano", "previous_year", "earlier", "later")
-        .dropna(subset=["Ano", "previous_year"])
+        .toDF("year", "previous_year", "earlier", "later")
+        .where(F.isnotnull("year") & F.isnotnull("previous_year"))
     )
-    return moves.groupBy(
-        "Ano",
+    counted = moves.groupBy(
+        "year",
         "previous_year",
         size_class("earlier").alias("from_class"),
         size_class("later").alias("to_class"),
@@ -121,6 +112,7 @@ def size_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("territory_count"),
         F.sum(F.zeroifnull("later") - F.zeroifnull("earlier")).alias("people_change"),
     )
+    return with_year_label(counted).withColumn("previous_year", year_label("previous_year"))
 
 
 def size_class(population: str) -> Column:

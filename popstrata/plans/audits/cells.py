@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.cells import value_kind
 from popstrata.functions.numbers import as_double, is_finite, percent
+from popstrata.operators.lookup import lookup
 from popstrata.plans.layers.silver import POPULATION
 from popstrata.plans.views import latest_load
 from popstrata.sources.inputs import read_input
@@ -93,12 +94,18 @@ def leading_digit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that Silver holds more than once, which Gold totals would count twice."""
+    """Find the keys that Silver holds more than once, which Gold totals would count twice.
+
+    Few keys repeat. So only a hash of each is shuffled at first, and only the rows whose hash
+    occurs twice are parsed and compared in full.
+    """
     key = ["Cod_UF", "Ano", "Cod_Variavel"]
+    silver = POPULATION.apply(read_input(spark, data_dir, "populacao_raw")).dropna(subset=key)
+    hashed = silver.withColumn("key_hash", F.xxhash64(*key))
+    suspects = hashed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash")
     number = F.when(is_finite(F.col("Populacao")), F.col("Populacao"))
     return (
-        POPULATION.apply(read_input(spark, data_dir, "populacao_raw"))
-        .dropna(subset=key)
+        lookup(hashed, suspects, ["key_hash"], "semi")
         .groupBy(*key, number.alias("number"))
         .count()
         .groupBy(*key)

@@ -1,28 +1,37 @@
-"""Holes and outliers in each territory's series of estimates.
-
-A territory has at most one estimate per four-digit year, so a window over it is always small.
-"""
+"""Holes and outliers in each territory's series of estimates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.plans.views import read_estimates, with_calendar
+from popstrata.functions.cells import year_label
+from popstrata.operators.series import unpack, whole_series, with_neighbours
+from popstrata.plans.views import (
+    ESTIMATE_KEY,
+    published_years,
+    read_packed_estimates,
+    read_series,
+    with_year_label,
+)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of published years that a territory skips between two of its estimates."""
-    estimates = read_estimates(spark, data_dir)
-    series = Window.partitionBy("Cod_UF").orderBy("Ano")
-    skipped = F.lead("year_index").over(series) - F.col("year_index") - 1
+    packed = read_packed_estimates(spark, data_dir)
+    calendar = published_years(unpack(packed, {}))
+    starts = calendar.select("year", "year_index", "next_published")
+    ends = calendar.select("year", "year_index", "previous_published")
     return (
-        with_calendar(estimates, estimates)
+        with_neighbours(whole_series(packed, ["Cod_UF"]), "Populacao")
+        .where(F.col("next_year") > F.col("year") + 1)
+        .join(starts, "year")
+        .join(ends.toDF("next_year", "next_index", "last_skipped"), "next_year")
         .select(
             "Cod_UF",
-            F.col("next_year").alias("first_missing"),
-            F.lead("previous_year").over(series).alias("last_missing"),
-            skipped.alias("missing_years"),
+            year_label("next_published").alias("first_missing"),
+            year_label("last_skipped").alias("last_missing"),
+            (F.col("next_index") - F.col("year_index") - 1).alias("missing_years"),
         )
         .where(F.col("missing_years") > 0)
     )
@@ -30,15 +39,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
     """Find likely entry errors: estimates over ``factor`` times above or below both neighbours."""
-    series = Window.partitionBy("Cod_UF").orderBy("Ano")
     value, before, after = F.col("Populacao"), F.col("previous_value"), F.col("next_value")
     is_high = (value > factor * before) & (value > factor * after)
     is_low = (factor * value < before) & (factor * value < after)
-    return (
-        read_estimates(spark, data_dir)
-        .withColumns(
-            {"previous_value": F.lag(value).over(series), "next_value": F.lead(value).over(series)}
-        )
-        .where(is_high | is_low)
-        .withColumn("direction", F.when(is_high, "high").otherwise("low"))
-    )
+    direction = F.when(is_high, "high").otherwise("low").alias("direction")
+    spikes = with_neighbours(read_series(spark, data_dir), "Populacao").where(is_high | is_low)
+    return with_year_label(spikes).select(*ESTIMATE_KEY, value, before, after, direction)

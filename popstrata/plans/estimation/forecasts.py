@@ -5,38 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import year_label, year_number
+from popstrata.functions.cells import year_label
 from popstrata.functions.numbers import percent
+from popstrata.operators.series import unpack
 from popstrata.plans.analytics.trends import size_class
-from popstrata.plans.views import ESTIMATE_KEY, read_estimates
+from popstrata.plans.views import ESTIMATE_KEY, read_packed_estimates
 
 _TRAINING_YEARS = 10
 _FEWEST_POINTS = 5
 _FORECAST_YEARS = 5
 
 
-def _positive_estimates(spark: SparkSession, data_dir: str, after: int, years: int) -> DataFrame:
-    labels = [f"{after + step:04d}" for step in range(1, years + 1)]
-    return read_estimates(spark, data_dir, labels).where(F.col("Populacao") > 0)
-
-
 def _projections(spark: SparkSession, data_dir: str, last_year: int) -> DataFrame:
-    """A ``forecast`` per territory and year after ``last_year``, with the facts of its trend."""
+    """A ``forecast`` per territory and year after ``last_year``, with the facts of its trend.
+
+    ``outcome`` is the estimate for that year, if there is one by now. The trend has not seen it.
+    """
+    horizons = range(1, _FORECAST_YEARS + 1)
+    years = [f"{last_year + step:04d}" for step in range(1 - _TRAINING_YEARS, horizons.stop)]
     # Counting years from the last one keeps the intercept close to the data.
-    offset, people = year_number("Ano") - last_year, F.col("Populacao")
+    offset, people = F.col("year") - last_year, F.col("Populacao")
+    seen = F.when(offset <= 0, F.ln(people))
+    outcomes = [F.max(F.when(offset == ahead, people)) for ahead in horizons]
     trends = (
-        _positive_estimates(spark, data_dir, last_year - _TRAINING_YEARS, _TRAINING_YEARS)
+        unpack(read_packed_estimates(spark, data_dir, years), {"values": "Populacao"})
+        .where(people > 0)
         .groupBy("Cod_UF")
         .agg(
-            F.regr_slope(F.ln(people), offset).alias("slope"),
-            F.regr_intercept(F.ln(people), offset).alias("level"),
-            F.count("*").cast("int").alias("point_count"),
+            F.regr_slope(seen, offset).alias("slope"),
+            F.regr_intercept(seen, offset).alias("level"),
+            F.count(seen).cast("int").alias("point_count"),
             F.max(F.when(offset == 0, people)).alias("last_value"),
+            F.map_from_arrays(F.lit(list(horizons)), F.array(*outcomes)).alias("outcomes"),
         )
         .where((F.col("point_count") >= _FEWEST_POINTS) & F.isnotnull("last_value"))
     )
-    ahead, horizons = F.col("years_ahead"), F.sequence(F.lit(1), F.lit(_FORECAST_YEARS))
-    return trends.withColumn("years_ahead", F.explode(horizons)).withColumns(
+    ahead = F.col("years_ahead")
+    return trends.select("*", F.explode("outcomes").alias("years_ahead", "outcome")).withColumns(
         {
             "Ano": year_label(ahead + last_year),
             "forecast": F.exp(F.col("level") + F.col("slope") * ahead),
@@ -62,13 +67,12 @@ def forecast_backtest(spark: SparkSession, data_dir: str, last_year: int = 2019)
     Errors are percentages of the later estimate. ``no_change_error_pct`` is the mark to beat: the
     error of simply repeating the figure of ``last_year``.
     """
-    outcomes = _positive_estimates(spark, data_dir, last_year, _FORECAST_YEARS)
-    people = F.col("Populacao")
+    people = F.col("outcome")
     error = percent(F.col("forecast") - people, people)
     no_change_error = percent(F.col("last_value") - people, people)
     return (
         _projections(spark, data_dir, last_year)
-        .join(outcomes.hint("merge"), ESTIMATE_KEY)
+        .where(people.isNotNull())
         .groupBy(size_class("last_value").alias("size_class"), "years_ahead")
         .agg(
             F.count("*").alias("territory_count"),

@@ -11,8 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.operators.lookup import lookup
-from popstrata.plans.views import estimates_by_year, estimates_of, read_estimates, read_latest_load
-from popstrata.sources.inputs import read_input
+from popstrata.plans.views import (
+    estimates_by_year,
+    estimates_of,
+    read_latest_load,
+    read_population_cells,
+)
 from popstrata.workspace import checkpoint, measure, side_by_side
 
 # Births, deaths, pupils and schools, homes.
@@ -44,7 +48,7 @@ def population_from_indicators(spark: SparkSession, data_dir: str, year: str = "
     indicator = ["dataset", "d3c"]
     cells = read_latest_load(spark, data_dir, *PREDICTOR_DATASETS)
     totals = cells.where(F.isnull("d4c") & (F.col("nc") == LOCALITY_LEVEL))
-    labels = read_estimates(spark, data_dir, [year]).where(F.col("Populacao") > 0)
+    labels = estimates_of(read_population_cells(spark, data_dir, [year]))
     data_split = (
         F.when(F.isnull("Populacao"), "unlabelled")
         .when(F.right("Cod_UF", F.lit(1)).isin("0", "5"), "test")
@@ -53,7 +57,7 @@ def population_from_indicators(spark: SparkSession, data_dir: str, year: str = "
     features = checkpoint(
         estimates_of(totals, "value", per=indicator)
         .where((F.col("Ano") == year) & (F.col("value") > 0))
-        .join(labels, ["Cod_UF", "Ano"], "left")
+        .join(labels.where(F.col("Populacao") > 0), ["Cod_UF", "Ano"], "left")
         .withColumn("data_split", data_split)
     )
 
@@ -90,7 +94,7 @@ def growth_profiles(cells: DataFrame) -> DataFrame:
 
 def growth_profile_clusters(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:
     """Sort territories into types by early, middle and late growth; type 0 grows the least."""
-    profiles = measure(growth_profiles(read_input(spark, data_dir, "populacao_raw")))
+    profiles = measure(growth_profiles(read_population_cells(spark, data_dir)))
     if not profiles.row_count:
         return profiles.frame.withColumn("cluster_id", F.lit(0))
     points = profiles.frame.withColumn("features", array_to_vector(F.array(*PROFILE_RATES)))

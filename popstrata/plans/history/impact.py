@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from popstrata.functions.cells import state_of
 from popstrata.plans.history.loads import DEFAULT_MOMENT
 from popstrata.plans.history.revisions import winning_revisions
-from popstrata.plans.views import ESTIMATE_KEY, read_estimates
+from popstrata.plans.views import ESTIMATE_KEY, estimates_of, read_population_cells
 from popstrata.sources.inputs import read_input
 
 
-def _before_and_after(estimates: DataFrame, feed: DataFrame) -> DataFrame:
+def _before_and_after(cells: DataFrame, feed: DataFrame) -> DataFrame:
     """Each key's ``original`` and corrected ``Populacao``, null where it is absent."""
-    originals = estimates.withColumnRenamed("Populacao", "original")
+    originals = estimates_of(cells, "original")
     corrected = F.when(F.isnull("revision_id"), F.col("original")).otherwise(F.col("Populacao"))
     # Both sides come out of an aggregation on the join's keys, so the join shuffles nothing.
     both = originals.join(winning_revisions(feed), ESTIMATE_KEY, "full")
@@ -29,7 +29,7 @@ def estimates_as_known(
     """Reproduce the estimates with only those corrections that had arrived by a past moment."""
     feed = read_input(spark, data_dir, "populacao_revisions")
     arrived = feed.where(F.col("received_at") <= F.lit(moment))
-    known = _before_and_after(read_estimates(spark, data_dir), arrived)
+    known = _before_and_after(read_population_cells(spark, data_dir), arrived)
     return known.where(F.isnotnull("Populacao")).select(*ESTIMATE_KEY, "Populacao", "revision_id")
 
 
@@ -51,7 +51,7 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     feed = read_input(spark, data_dir, "populacao_revisions")
     return (
-        _before_and_after(read_estimates(spark, data_dir), feed)
+        _before_and_after(read_population_cells(spark, data_dir), feed)
         .groupBy("Ano", state_of("Cod_UF").alias("state_code"))
         .agg(
             F.count_if(~before.eqNullSafe(after)).alias("changed_count"),

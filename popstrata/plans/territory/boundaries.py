@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import year_label, year_number
+from popstrata.functions.cells import year_label
 from popstrata.operators.components import connected_components
 from popstrata.operators.flows import carry_forward
 from popstrata.operators.groups import with_group_stats
 from popstrata.operators.lookup import lookup, sized
-from popstrata.plans.views import read_estimates
+from popstrata.operators.series import sum_packed, unpack
+from popstrata.plans.views import read_packed_estimates, yearly_rows
 from popstrata.sources.inputs import read_input
-from popstrata.workspace import measure
+from popstrata.workspace import checkpoint, measure
 
 # Shares are in basis points.
 _EVERYONE = 10_000
@@ -26,29 +27,26 @@ def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
         ["component"],
         {"least_code": F.min("node"), "codes": F.count("*")},
     )
-    return (
-        read_estimates(spark, data_dir)
+    members = (
+        read_packed_estimates(spark, data_dir)
         .join(sized(areas.withColumnRenamed("node", "Cod_UF")), "Cod_UF", "left")
-        .groupBy(F.coalesce("least_code", "Cod_UF").alias("area_code"), "Ano")
-        .agg(
-            F.coalesce(F.max("codes"), F.lit(1)).alias("member_count"),
-            F.count("*").alias("reporting_count"),
-            F.sum("Populacao").alias("population_sum"),
-        )
+        .withColumn("area_code", F.coalesce("least_code", "Cod_UF"))
+        .withColumn("member_count", F.coalesce("codes", F.lit(1)))
+    )
+    totals = sum_packed(members, ["area_code", "member_count"])
+    return yearly_rows(totals, counts="reporting_count", values="population_sum").select(
+        "area_code", "Ano", "member_count", "reporting_count", "population_sum"
     )
 
 
 def rebase_to_current_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every year's population on today's territories. Each year's total is preserved."""
-    amounts = read_estimates(spark, data_dir).select(
-        F.col("Cod_UF").alias("code"),
-        year_number("Ano").alias("origin"),
-        F.col("Populacao").alias("amount"),
-    )
+    estimates = unpack(checkpoint(read_packed_estimates(spark, data_dir)), {"values": "amount"})
+    amounts = estimates.toDF("code", "origin", "amount")
     rebased = carry_forward(amounts, _moves(read_input(spark, data_dir, "boundary_changes")))
     return rebased.where(F.col("amount") > 0).select(
         F.col("code").alias("Cod_UF"),
-        year_label(F.col("origin")).alias("Ano"),
+        year_label("origin").alias("Ano"),
         F.col("amount").alias("rebased_population"),
     )
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from popstrata.operators.allocation import apportion, rake
 from popstrata.operators.lookup import lookup
+from popstrata.operators.series import sum_packed
 from popstrata.plans.analytics.indicators import AGE_DATASET
-from popstrata.plans.territory.hierarchy import read_estimates_with_parent
-from popstrata.plans.views import estimates_of, read_latest_load
+from popstrata.plans.territory.hierarchy import read_packed_members
+from popstrata.plans.views import estimates_of, read_latest_load, yearly_rows, years_of
+from popstrata.workspace import checkpoint, measure
 
 CONTROL_DATASET = "totais_controle"
 
@@ -29,18 +31,20 @@ def _whole_people(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) < _IMPLAUSIBLE).withColumn(column, F.floor(column))
 
 
+def _read_members(spark: SparkSession, data_dir: str, years: list[str]) -> DataFrame:
+    members = yearly_rows(read_packed_members(spark, data_dir, years), values="Populacao")
+    return members.select("Cod_UF", "Ano", "parent_code", "Populacao")
+
+
 def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each district's published total with its localities' sum; within 2% they agree."""
-    children = (
-        read_estimates_with_parent(spark, data_dir)
-        .where(F.col("Cod_UF") != F.col("parent_code"))
-        .groupBy(*_DISTRICT_YEAR)
-        .agg(F.count("*").alias("child_count"), F.sum("Populacao").alias("child_sum"))
-    )
-    # Both sides come out of an aggregation on the join's keys, so merging them shuffles nothing.
+    totals = checkpoint(_read_control_totals(spark, data_dir))
+    members = read_packed_members(spark, data_dir, years_of(totals))
+    sums = sum_packed(members.where(F.col("Cod_UF") != F.col("parent_code")), ["parent_code"])
+    children = yearly_rows(sums, counts="child_count", values="child_sum")
+    # Both sides have a row per district and year, so neither is small and no key is hot.
     return (
-        _read_control_totals(spark, data_dir)
-        .join(children.hint("merge"), _DISTRICT_YEAR, "left")
+        totals.join(children.hint("merge"), _DISTRICT_YEAR, "left")
         .fillna(0, ["child_count", "child_sum"])
         .withColumn("difference", F.col("child_sum") - F.col("control_total"))
         .withColumn("is_within", _TOLERATED_PART * F.abs("difference") <= F.col("control_total"))
@@ -49,8 +53,8 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def apportion_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale localities to whole numbers of people that add up exactly to their district's total."""
-    estimates = _whole_people(read_estimates_with_parent(spark, data_dir), "Populacao")
-    totals = _whole_people(_read_control_totals(spark, data_dir), "control_total")
+    totals = measure(_whole_people(_read_control_totals(spark, data_dir), "control_total"))
+    estimates = _whole_people(_read_members(spark, data_dir, years_of(totals.frame)), "Populacao")
     return apportion(
         lookup(estimates, totals, _DISTRICT_YEAR, "inner"),
         _DISTRICT_YEAR,
@@ -79,7 +83,8 @@ def age_band_raking(
     def positive_in(rows: DataFrame, year: str, value: str) -> DataFrame:
         return rows.where((F.col("Ano") == year) & (F.col(value) > 0)).drop("Ano")
 
-    localities = positive_in(read_estimates_with_parent(spark, data_dir), target_year, "Populacao")
+    members = _read_members(spark, data_dir, [target_year])
+    localities = positive_in(members, target_year, "Populacao")
     projected = positive_in(bands, target_year, "people").withColumnsRenamed(
         {"Cod_UF": "parent_code", "people": "projected"}
     )

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.numbers import percent
-from popstrata.operators.groups import with_group_stats
 from popstrata.operators.hierarchy import ancestor_paths, parent_paths
 from popstrata.operators.lookup import lookup, sized
-from popstrata.plans.views import read_estimates, read_register
+from popstrata.operators.series import sum_packed
+from popstrata.plans.views import read_packed_estimates, read_register, yearly_rows
 from popstrata.sources.inputs import read_input
 from popstrata.workspace import checkpoint
 
 
-def read_estimates_with_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimates of the territories to which the register gives a ``parent_code``."""
+def read_packed_members(
+    spark: SparkSession, data_dir: str, years: Sequence[str] | None = None
+) -> DataFrame:
+    """The packed estimates of the territories to which the register gives a ``parent_code``."""
     parents = read_register(spark, data_dir, "parent_code").where(F.isnotnull("parent_code"))
-    members = read_estimates(spark, data_dir).join(sized(parents), "Cod_UF")
-    return members.select("Cod_UF", "Ano", "parent_code", "Populacao")
+    return read_packed_estimates(spark, data_dir, years).join(sized(parents), "Cod_UF")
 
 
 def territory_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +47,17 @@ def hierarchy_population_totals(spark: SparkSession, data_dir: str) -> DataFrame
         circling.select("Cod_UF", F.col("Cod_UF").alias("itself")), "Cod_UF", "left"
     )
     # Siblings have the same ancestors, so they are summed before being copied to each of them.
-    siblings = (
-        read_estimates(spark, data_dir)
-        .join(sized(members), "Cod_UF")
-        .groupBy("parent_code", "itself", "Ano")
-        .agg(F.count("*").alias("members"), F.sum("Populacao").alias("people"))
-    )
-    return (
+    estimates = read_packed_estimates(spark, data_dir).join(sized(members), "Cod_UF")
+    siblings = sum_packed(estimates, ["parent_code", "itself"])
+    copies = (
         lookup(siblings, paths, ["parent_code"], "inner")
         .withColumn("Cod_UF", F.explode("path"))
         .where(~F.col("Cod_UF").eqNullSafe(F.col("itself")))
-        .groupBy("Cod_UF", "Ano")
-        .agg(F.sum("members").alias("descendant_count"), F.sum("people").alias("population_sum"))
-        .join(read_register(spark, data_dir, "level_code"), "Cod_UF", "left")
+    )
+    levels = read_register(spark, data_dir, "level_code")
+    totals = sum_packed(copies, ["Cod_UF"]).join(levels, "Cod_UF", "left")
+    return (
+        yearly_rows(totals, counts="descendant_count", values="population_sum")
         .withColumnRenamed("Cod_UF", "territory_code")
         .select("territory_code", "Ano", "level_code", "descendant_count", "population_sum")
     )
@@ -64,13 +65,18 @@ def hierarchy_population_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's share of its district, and its gap to the mean of the others in it."""
-    people = F.col("Populacao")
-    members = with_group_stats(
-        checkpoint(read_estimates_with_parent(spark, data_dir)),
-        ["parent_code", "Ano"],
-        {"member_count": F.count("*"), "parent_total": F.sum(people)},
+    members = checkpoint(read_packed_members(spark, data_dir))
+    districts = sum_packed(members, ["parent_code"]).withColumnRenamed("values", "totals")
+    estimates = yearly_rows(
+        lookup(members, districts, ["parent_code", "decade"]),
+        values="Populacao",
+        counts="member_count",
+        totals="parent_total",
     )
-    mean_of_others = F.try_divide(F.col("parent_total") - people, F.col("member_count") - 1)
-    return members.withColumns(
-        {"parent_pct": percent(people, "parent_total"), "gap_to_others": people - mean_of_others}
+    people, count, total = F.col("Populacao"), F.col("member_count"), F.col("parent_total")
+    return estimates.select("Cod_UF", "Ano", "parent_code", people, count, total).withColumns(
+        {
+            "parent_pct": percent(people, total),
+            "gap_to_others": people - F.try_divide(total - people, count - 1),
+        }
     )

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.cells import is_year
-from popstrata.functions.numbers import as_double, greatest_amount, is_amount
+from popstrata.functions.cells import is_year, year_label, year_number
+from popstrata.functions.numbers import amount_or_null, as_double
 from popstrata.operators.lookup import lookup
+from popstrata.operators.series import pack_greatest, unpack, whole_series
 from popstrata.sources.inputs import read_input
 
 ESTIMATE_KEY = ["Cod_UF", "Ano"]
@@ -27,7 +28,7 @@ def estimates_of(cells: DataFrame, value: str = "Populacao", per: Sequence[str]
         cells.where(F.isnotnull("d1c") & is_year("d2n"))
         .withColumn(value, as_double("v"))
         .groupBy(F.col("d1c").alias("Cod_UF"), F.col("d2n").alias("Ano"), *per)
-        .agg(greatest_amount(value).alias(value))
+        .agg(F.max(amount_or_null(value)).alias(value))
         .where(F.isnotnull(value))
     )
 
@@ -40,19 +41,55 @@ def estimates_by_year(cells: DataFrame, years: Sequence[int]) -> DataFrame:
     wide = (
         cells.where(F.isnotnull("d1c") & F.col("d2n").isin(labels))
         .withColumn("people", as_double("v"))
-        .withColumn("people", F.when(is_amount(people), people))
+        .withColumn("people", amount_or_null("people"))
         .groupBy(F.col("d1c").alias("Cod_UF"))
         .agg(*columns)
     )
     return wide.dropna("all", subset=wide.columns[1:])
 
 
+def read_population_cells(
+    spark: SparkSession, data_dir: str, years: Sequence[str] | None = None
+) -> DataFrame:
+    """The raw population cells of all years, or of some. The scan skips the others."""
+    cells = read_input(spark, data_dir, "populacao_raw")
+    return cells if years is None else cells.where(F.col("d2n").isin(list(years)))
+
+
+def read_packed_estimates(
+    spark: SparkSession, data_dir: str, years: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`estimates_of` the population cells, packed into a row per ``Cod_UF`` and decade."""
+    figures = (
+        read_population_cells(spark, data_dir, years)
+        .where(F.isnotnull("d1c") & is_year("d2n"))
+        .select("d1c", year_number("d2n"), as_double("v"))
+        .toDF("Cod_UF", "year", "people")
+        .withColumn("people", amount_or_null("people"))
+    )
+    return pack_greatest(figures, ["Cod_UF"], "people")
+
+
 def read_estimates(
     spark: SparkSession, data_dir: str, years: Sequence[str] | None = None
 ) -> DataFrame:
     """The population estimates ``Cod_UF``, ``Ano``, ``Populacao``, of all years or of some."""
-    cells = read_input(spark, data_dir, "populacao_raw")
-    return estimates_of(cells if years is None else cells.where(F.col("d2n").isin(list(years))))
+    return yearly_rows(read_packed_estimates(spark, data_dir, years), values="Populacao")
+
+
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per ``Cod_UF``, with the ``years`` and ``values`` of all its estimates."""
+    return whole_series(read_packed_estimates(spark, data_dir), ["Cod_UF"])
+
+
+def yearly_rows(packed: DataFrame, **arrays: str) -> DataFrame:
+    """Unpack into a row per four-digit ``Ano``; ``arrays`` name the column that each one becomes."""
+    return with_year_label(unpack(packed, arrays))
+
+
+def with_year_label(rows: DataFrame) -> DataFrame:
+    """Replace the number ``year`` by the published text ``Ano``."""
+    return rows.withColumn("year", year_label("year")).withColumnRenamed("year", "Ano")
 
 
 def years_of(rows: DataFrame) -> list[str]:
@@ -104,23 +141,22 @@ def indicator_cells(indicators: DataFrame) -> DataFrame:
     )
 
 
-def with_calendar(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Place each row's ``Ano`` among the years for which anyone has an estimate.
+def published_years(years: DataFrame) -> DataFrame:
+    """Each distinct ``year`` with its ``year_index``, ``previous_published`` and ``next_published``.
 
-    Adds ``year_index``, ``previous_year`` and ``next_year``. Years have four digits, so the
-    calendar that is broadcast has at most 10,000 rows.
+    Years have four digits, so the calendar has at most 10,000 rows and is marked for broadcast.
     """
     index = F.col("year_index")
     calendar = (
-        estimates.select("Ano")
+        years.select("year")
         .distinct()
-        .agg(F.sort_array(F.collect_list("Ano")).alias("years"))
-        .select("years", F.posexplode("years").alias("year_index", "Ano"))
+        .agg(F.sort_array(F.collect_list("year")).alias("years"))
+        .select("years", F.posexplode("years").alias("year_index", "year"))
         .select(
-            "Ano",
+            "year",
             index,
-            F.get("years", index - 1).alias("previous_year"),
-            F.get("years", index + 1).alias("next_year"),
+            F.get("years", index - 1).alias("previous_published"),
+            F.get("years", index + 1).alias("next_published"),
         )
     )
-    return rows.join(F.broadcast(calendar), "Ano", "left")
+    return F.broadcast(calendar)

@@ -101,6 +101,9 @@ def _row_bytes(schema: StructType) -> Column:
     """Roughly what a row occupies in a join's hash table."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("long")
     for field in schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH_TYPES):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        kind = field.dataType
+        if isinstance(kind, ArrayType) and not isinstance(kind.elementType, _VARIABLE_WIDTH_TYPES):
+            size += _BYTES_PER_ROW + _BYTES_PER_FIELD * F.zeroifnull(F.array_size(field.name))
+        elif isinstance(kind, _VARIABLE_WIDTH_TYPES):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     return size
