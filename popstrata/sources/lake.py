@@ -19,6 +19,7 @@ import json
 import posixpath
 import time
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -33,9 +34,6 @@ from popstrata.workspace import new_folder
 
 Labels = Mapping[str, str | int | None]
 
-# An append that would exceed this many folders rewrites the table into one instead.
-_MOST_APPENDED_FOLDERS = 256
-
 
 class SchemaConflict(ValueError):
     """New rows do not fit the columns of the stored table."""
@@ -121,17 +119,19 @@ class Table:
         Stored columns come first and stay, as nulls where ``rows`` lack them. New columns need
         ``merge_schema``. A column never changes its type.
         """
-        return self._write(self.current(), rows, [], merge_schema, labels)
+        written = self._write(self.current(), rows, merge_schema)
+        return self._publish(replace(written, labels=labels or {}))
 
-    def append(self, rows: DataFrame) -> Table:
-        """Add rows to an unpartitioned table."""
-        if self.layout.partition_by:
-            raise ValueError(f"{self.path} is partitioned: replace its partitions instead")
+    def append(self, rows: DataFrame, most_folders: int = 256) -> Table:
+        """Add rows. A table or a partition that has ``most_folders`` is rewritten into one."""
         previous = self.current()
-        kept = previous.folders if previous else []
-        if len(kept) >= _MOST_APPENDED_FOLDERS:
-            rows, kept = self.read().unionByName(rows, allowMissingColumns=True), []
-        return self._write(previous, rows, kept)
+        stored = self._folders_to_keep(previous)
+        crowding = Counter(map(_partition_of, stored))
+        crowded = {partition for partition, folders in crowding.items() if folders >= most_folders}
+        if crowded:
+            gathered = self.read(partitions=crowded if self.layout.partition_by else None)
+            rows = gathered.unionByName(rows, allowMissingColumns=True)
+        return self._publish(self._write(previous, rows), kept=_without(stored, crowded))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> Table:
         """Replace the partitions that ``rows`` have, and empty the rest of ``partitions``.
@@ -141,8 +141,10 @@ class Table:
         if not self.layout.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         previous = self.current()
-        stored = previous.folders if previous else []
-        return self._write(previous, rows, _without(stored, set(partitions)))
+        stored = self._folders_to_keep(previous)
+        written = self._write(previous, rows)
+        replaced = {*partitions, *map(_partition_of, written.folders)}
+        return self._publish(written, kept=_without(stored, replaced))
 
     def clear(self, columns: str | StructType) -> Table:
         """Publish a version with these columns and no rows. This is how a column changes type."""
@@ -168,33 +170,31 @@ class Table:
         ever_used = {folder for version in history for folder in version.folders}
         return [posixpath.join(self.path, folder) for folder in sorted(ever_used - in_use)]
 
+    def _folders_to_keep(self, previous: Version | None) -> list[str]:
+        folders = previous.folders if previous else []
+        if folders and previous.layout != self.layout:
+            raise ValueError(f"{self.path} is stored as {previous.layout}: overwrite it first")
+        return folders
+
     def _write(
-        self,
-        previous: Version | None,
-        rows: DataFrame,
-        kept: list[str],
-        merge_schema: bool = False,
-        labels: Labels | None = None,
-    ) -> Table:
+        self, previous: Version | None, rows: DataFrame, merge_schema: bool = False
+    ) -> Version:
+        """Write ``rows`` to a new folder. Readers see nothing until the result is published."""
         layout = self.layout
-        if kept and previous.layout != layout:
-            raise ValueError(f"{self.path} is stored as {previous.layout}: overwrite it first")
         if previous:
             rows = _conform(rows, previous.schema, merge_schema)
         number = _next_number(previous)
         name = f"v{number}-{uuid.uuid4().hex[:8]}"
         path = posixpath.join(self.path, name)
         rows.write.save(path, layout.file_format, partitionBy=layout.partition_by, **layout.options)
-        written = [name]
+        folders = [name]
         if layout.partition_by:
-            written = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
-            kept = _without(kept, set(map(_partition_of, written)))
-        return self._publish(
-            Version(number, time.time(), kept + written, rows.schema.json(), layout, labels or {})
-        )
-
-    def _publish(self, version: Version) -> Table:
-        self._notes.publish_text(_note_name(version.number), json.dumps(asdict(version), indent=1))
+            folders = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
+        return Version(number, time.time(), folders, rows.schema.json(), layout, {})
+
+    def _publish(self, version: Version, kept: Collection[str] = ()) -> Table:
+        note = asdict(replace(version, folders=[*kept, *version.folders]))
+        self._notes.publish_text(_note_name(version.number), json.dumps(note, indent=1))
         return self
 
     def _load(self, name: str) -> Version:

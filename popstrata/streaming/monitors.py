@@ -37,6 +37,7 @@ def _deliveries(feed: DataFrame) -> DataFrame:
     return feed.select(
         "revision_id",
         day.alias("published_day"),
+        F.trunc(day, "month").alias("published_month"),
         F.when(F.col("d1c") != "", region_of("d1c")).otherwise("unknown").alias("Cod_Regiao"),
         (F.col("change_type") == "delete").alias("is_delete"),
         (F.unix_micros("received_at") - published).alias("delay_micros"),
@@ -57,15 +58,19 @@ def maintain_daily_figures(
 ) -> StreamingQuery:
     """Note each revision once, and recount the days on which a batch's revisions were published."""
     deliveries = _deliveries(feed)
-    seen = lake.table(SEEN_REVISIONS).ensure(deliveries.schema)
+    seen = lake.table(SEEN_REVISIONS, partition_by="published_month").ensure(deliveries.schema)
     daily = lake.table(DAILY_REVISIONS).ensure(_daily_figures(deliveries).schema)
 
     def count(batch: DataFrame) -> None:
         arrived = checkpoint(batch.distinct())
-        # A redelivery has the day of its twin, so other days need not be searched.
-        is_touched = F.col("published_day").isin(arrived.agg(F.collect_set("published_day")).first()[0])
-        seen.append(arrived.join(seen.read().where(is_touched), "revision_id", "anti"))
-        recounted = _daily_figures(seen.read().where(is_touched))
+        days = arrived.agg(F.collect_set("published_day")).first()[0]
+        # A redelivery has the day of its twin, so other days need not be searched. A month has a
+        # folder, and its files are cut by day, which lets the scan skip the rest.
+        months = {day.replace(day=1).isoformat() for day in days}
+        is_touched = F.col("published_day").isin(days)
+        unseen = arrived.join(seen.read(partitions=months).where(is_touched), "revision_id", "anti")
+        seen.append(unseen.hint("rebalance", "published_day"))
+        recounted = _daily_figures(seen.read(partitions=months).where(is_touched))
         daily.overwrite(daily.read().where(~is_touched).unionByName(recounted).hint("rebalance"))
 
     return apply_batches(deliveries, lake, DAILY_REVISIONS, count, trigger)
@@ -75,7 +80,7 @@ def maintain_alerts(
     feed: DataFrame, lake: Lake, estimates: Table, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append an alert, once, for each revision that is more than a tenth off its estimate."""
-    alerts = lake.table(ALERTS).ensure(_ALERT_COLUMNS)
+    alerts = lake.table(ALERTS, partition_by="Ano").ensure(_ALERT_COLUMNS)
     new_values = (
         feed.where((F.col("change_type") != "delete") & F.isnotnull("d1c") & is_year("d2n"))
         .select("revision_id", "d1c", "d2n", as_double("v"))
@@ -94,7 +99,7 @@ def maintain_alerts(
             lookup(arrived, baseline, ESTIMATE_KEY, "inner")
             .where(_ALERT_PART * F.abs(change) > F.col("Populacao"))
             .withColumn("change_pct", percent(change, "Populacao"))
-            .join(alerts.read().where(F.col("Ano").isin(years)), "revision_id", "anti")
+            .join(alerts.read(partitions=years), "revision_id", "anti")
         )
 
     return apply_batches(new_values, lake, ALERTS, compare, trigger)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,6 +43,28 @@ def write_input(data_dir: Path | str, table: str, rows: Iterable[Sequence | Mapp
     pq.write_table(_arrow_table(rows, SCHEMAS[table]), folder / f"part-{number}.parquet")
 
 
+def read_rows(data_dir: Path | str, table: str) -> list[dict]:
+    """The rows of an input table, as :func:`write_input` takes them."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows``, except that computing them raises an error in a task."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
+
+
+def losing_a_task(rows: DataFrame) -> DataFrame:
+    """``rows``, except that the first task dies after its last row, and succeeds when retried."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            raise ConnectionError("made to fail once")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -16,6 +16,14 @@ from popstrata.sources.lake import Lake
 from tests.awkward_tables import write_awkward_tables
 from tests.building import settings, write_input
 
+TEST_SETTINGS = {
+    # A failed task is tried once more, as it would be on a cluster.
+    "spark.master": "local[4,2]",
+    # Jobs this short end before the optimising compiler could pay off.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
 # With these, a few hundred rows take the paths that otherwise only huge tables take.
 LARGE_TABLE_SETTINGS = {
     BROADCAST_BYTES: "-1",
@@ -27,7 +35,7 @@ LARGE_TABLE_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(4)
+    session = local_session(4, TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
