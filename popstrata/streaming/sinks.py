@@ -12,6 +12,7 @@ from popstrata.sources.lake import Lake
 
 Trigger = Mapping[str, bool | str]
 
+PROGRESS = "progress"
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 
@@ -50,5 +51,5 @@ def wait_for(*streams: StreamingQuery) -> None:
 
 
 def _writer(rows: DataFrame, lake: Lake, name: str, trigger: Trigger) -> DataStreamWriter:
-    progress = lake.path(f"progress/{name}")
+    progress = lake.path(f"{PROGRESS}/{name}")
     return rows.writeStream.option("checkpointLocation", progress).trigger(**trigger)
