@@ -8,7 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +81,14 @@ def _show(args: Namespace) -> None:
     _lake(args).table(args.table).read(args.version).show(args.rows, truncate=False)
 
 
+def _versions(args: Namespace) -> None:
+    """List the versions of a stored table, oldest first."""
+    for version in _lake(args).table(args.table).history():
+        published_at = datetime.fromtimestamp(version.published_at, timezone.utc)
+        labels = [f"{name}={value}" for name, value in version.labels.items()]
+        print(version.number, published_at.isoformat(timespec="seconds"), *labels)
+
+
 def _restore(args: Namespace) -> None:
     """Give readers an earlier version of a stored table again."""
     _lake(args).table(args.table).restore(args.version)
@@ -131,9 +139,10 @@ def _parser() -> ArgumentParser:
         gated.add_argument("--min-rows", type=int, default=0, help="halt if Silver has fewer")
 
     show, restore = command("show", _show), command("restore", _restore)
-    for stored in (show, restore):
+    for stored in (show, restore, command("versions", _versions)):
         stored.add_argument("table", help="such as gold/ranking_populacao_uf")
-        stored.add_argument("--version", type=int, required=stored is restore)
+    show.add_argument("--version", type=int, help="by default, the current one")
+    restore.add_argument("--version", type=int, required=True)
     for shown in (run, show):
         shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

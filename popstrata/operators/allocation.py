@@ -52,7 +52,8 @@ def apportion(
         totals={"_floors": F.col("_floor")},
     )
     gets_one_more = F.col("_turn") <= F.col(total) - F.col("_floors")
-    return ranked.select(*rows.columns, (F.col("_floor") + gets_one_more.cast("long")).alias(result))
+    whole_share = F.col("_floor") + gets_one_more.cast("long")
+    return ranked.select(*rows.columns, whole_share.alias(result))
 
 
 def rake(

@@ -53,8 +53,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     components = levels.pop()
     for finer in reversed(levels):
-        merged = lookup(finer, components.toDF("component", "merged_into"), ["component"])
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        merged = lookup(finer, components.toDF("component", "coarser"), ["component"])
+        components = merged.select("node", F.coalesce("coarser", "component").alias("component"))
     return components
 
 
@@ -73,7 +73,8 @@ def _label_within_tasks(links: DataFrame, seed: int) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             table = pa.Table.from_batches(chunk)
-            ends = pa.concat_arrays(table["node"].chunks + table["other"].chunks).dictionary_encode()
+            both_ends = pa.concat_arrays(table["node"].chunks + table["other"].chunks)
+            ends = both_ends.dictionary_encode()
             hashes = np.empty(len(ends.dictionary), np.int64)
             hashes[ends.indices] = np.concatenate([table["node_hash"], table["other_hash"]])
             by_hash = np.argsort(hashes)

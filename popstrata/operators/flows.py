@@ -36,7 +36,8 @@ def carry_forward(amounts: DataFrame, moves: DataFrame) -> DataFrame:
     """
     moves = checkpoint(moves)
     ends = F.stack(F.lit(2), "code", "year", "to_code", F.lit(None)).alias("code", "year")
-    schedules = measure(moves.select(ends).groupBy("code").agg(F.collect_set("year").alias("years")))
+    stop_years = F.collect_set("year").alias("years")
+    schedules = measure(moves.select(ends).groupBy("code").agg(stop_years))
     routes = _routes(moves, schedules)
 
     is_moving = F.isnotnull("year")

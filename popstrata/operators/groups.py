@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.numbers import percent, rounded
 from popstrata.operators.lookup import lookup
-from popstrata.workspace import checkpoint
 
 
 def with_group_stats(
@@ -52,33 +51,20 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the rows that rank at most ``k`` in their group, greatest first, ties included.
 
-    NaN ranks first and null last. ``rows`` is read twice, and neither sorted nor shuffled.
+    NaN ranks first and null last. ``rows`` is read twice.
 
-    The first ``k`` values of a group settle the ranks, and the rows that hold them are picked where
-    they lie. Filtering on ``rank()`` would bring every tied row, however many, to a single task.
+    The first ``k`` values of a group settle the ranks, and each task passes on no more than that.
+    The rows that hold them are then picked where they lie. Filtering on ``rank()`` would bring
+    every tied row, however many, to a single task.
     """
-    contenders = checkpoint(_contenders(rows, group, measure, k))
     descending = Window.partitionBy(*group).orderBy(F.desc(measure))
     leading_values = (
-        contenders.select(*group, measure, F.row_number().over(descending).alias(rank))
+        rows.select(*group, measure, F.row_number().over(descending).alias(rank))
         .where(F.col(rank) <= k)
         .groupBy(*group, measure)
         .agg(F.min(rank).alias(rank))
     )
-    return lookup(contenders, leading_values, [*group, measure], "inner")
-
-
-def _contenders(rows: DataFrame, group: Sequence[str], measure: str, k: int) -> DataFrame:
-    """Leave out rows that provably rank beyond ``k``, which are all but about ``k ln k`` per group.
-
-    A group's values are dealt into ``k`` piles. The peaks of the piles are ``k`` different rows, so
-    whatever lies below the lowest peak has at least ``k`` rows above it.
-    """
-    pile = F.pmod(F.xxhash64(measure), k)
-    peaks = rows.groupBy(*group, pile).agg(F.max(measure).alias("_peak"))
-    lowest_peak = F.when(F.count("_peak") == k, F.min("_peak")).alias("_floor")
-    floored = lookup(rows, peaks.groupBy(*group).agg(lowest_peak), group)
-    return floored.where(F.isnull("_floor") | (F.col(measure) >= F.col("_floor"))).drop("_floor")
+    return lookup(rows, leading_values, [*group, measure], "inner")
 
 
 def sample_per_group(
@@ -89,6 +75,7 @@ def sample_per_group(
     The draw is a hash of the seed, the group and ``identity``, which is unique in a group. It does
     not depend on how the rows are ordered or split, and each task passes on ``size`` per group.
     """
-    lottery = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), *group, identity), identity)
+    ticket = F.xxhash64(F.lit(seed), *group, identity)
+    lottery = Window.partitionBy(*group).orderBy(ticket, identity)
     drawn = rows.withColumn("_draw", F.row_number().over(lottery))
     return drawn.where(F.col("_draw") <= size).drop("_draw")

@@ -37,12 +37,14 @@ def parent_paths(nodes: DataFrame, node: str, parent: str) -> Measured:
 
 def _first_steps(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     walk_end = F.when(F.isnull(parent), "root").when(F.col(parent) == F.col(node), "cycle")
-    return nodes.select(node, F.array(node), parent, walk_end).toDF(node, "path", "next", "walk_end")
+    steps = nodes.select(node, F.array(node), parent, walk_end)
+    return steps.toDF(node, "path", "next", "walk_end")
 
 
 def _extend(walks: DataFrame, known: Measured, node: str) -> DataFrame:
     """Continue each unfinished walk with the ``known`` walk of its ``next`` node."""
-    onward = known.frame.select(node, F.struct("path", "next", "walk_end")).toDF("reached", "onward")
+    walk = F.struct("path", "next", "walk_end")
+    onward = known.frame.select(node, walk).toDF("reached", "onward")
     # A finished walk looks itself up, which leaves it as it is and piles up on no key.
     reached = F.when(F.isnull("walk_end"), F.col("next")).otherwise(F.col(node))
     joined = lookup(walks.withColumn("reached", reached), known.narrowed(onward), ["reached"])

@@ -22,6 +22,7 @@ from popstrata.workspace import checkpoint
 Order = Mapping[str, Callable[[str], Column]]
 
 _SLICE = "_slice"
+_GROUP_HASH = "_group_hash"
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -44,9 +45,11 @@ class _Pieces:
     """The windows and steps for working on pieces: the part of one group in one slice."""
 
     def __init__(self, group: Sequence[str], order: Order) -> None:
-        self._group = list(group)
+        # Spark sorts fastest where the first key tells rows apart, as a group's hash does.
+        self._hash = F.xxhash64(*group)
+        self._group = [_GROUP_HASH, *group]
         self._keys = sort_keys(order)
-        self.in_piece = Window.partitionBy(_SLICE, *group).orderBy(*self._keys)
+        self.in_piece = Window.partitionBy(*self._group, _SLICE).orderBy(*self._keys)
         # With the same order, Spark computes both windows in one pass.
         self.whole_piece = self.in_piece.rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
@@ -59,7 +62,9 @@ class _Pieces:
         """Cut into one slice per shuffle partition, and give each slice a task of its own."""
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keys = [*self._group, *self._keys, _SLICE]
-        ranged = _with_partition_number(rows).repartitionByRange(slices, *keys)
+        hashed = rows.withColumn(_GROUP_HASH, self._hash)
+        ranged = _with_partition_number(hashed).repartitionByRange(slices, *keys)
+        # No row changes its partition here. It tells Spark that a window may rely on the slices.
         return _with_partition_number(ranged).repartitionById(slices, _SLICE)
 
     def store(self, sliced: DataFrame) -> DataFrame:
@@ -197,7 +202,8 @@ def state_periods(
         F.lag(state).over(pieces.across_pieces)
     )
     edges = pieces.edges(stored, [state, "_first_state", "_first_start", "_second_start"])
-    first_change = F.when(F.col("_goes_on"), F.col("_second_start")).otherwise(F.col("_first_start"))
+    first_start, second_start = F.col("_first_start"), F.col("_second_start")
+    first_change = F.when(F.col("_goes_on"), second_start).otherwise(first_start)
     later_pieces = pieces.all_pieces.orderBy(F.desc(_SLICE)).rowsBetween(
         Window.unboundedPreceding, -1
     )

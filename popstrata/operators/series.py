@@ -60,8 +60,9 @@ def unpack(packed: DataFrame, arrays: Mapping[str, str]) -> DataFrame:
 
 def whole_series(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per key, with the ascending ``years`` in which it has a value and those ``values``."""
-    years = F.transform("values", lambda value, slot: F.when(value.isNotNull(), F.col("decade") + slot))
-    part = F.struct(F.array_compact(years).alias("years"), F.array_compact("values").alias("values"))
+    decade, values = F.col("decade"), F.col("values")
+    years = F.transform(values, lambda value, slot: F.when(value.isNotNull(), decade + slot))
+    part = F.struct(F.array_compact(years).alias("years"), F.array_compact(values).alias("values"))
     return (
         packed.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
@@ -69,16 +70,16 @@ def whole_series(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_neighbours(series: DataFrame, value: str) -> DataFrame:
+def with_neighbours(series: DataFrame, value: str, **further: int) -> DataFrame:
     """A row per ``year`` and ``value`` of :func:`whole_series`, without sorting anything.
 
     ``previous_year``, ``previous_value``, ``next_year`` and ``next_value`` describe the nearest
-    points on either side, and are null at the ends.
+    points on either side, and are null at the ends. ``further`` names more, as in ``earlier=-2``.
     """
     place = F.col("_place")
     neighbours = [
         F.get(f"{part}s", place + step).alias(f"{side}_{part}")
-        for side, step in (("previous", -1), ("next", 1))
+        for side, step in {"previous": -1, "next": 1, **further}.items()
         for part in ("year", "value")
     ]
     keys = series.drop("years", "values").columns

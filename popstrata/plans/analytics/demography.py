@@ -16,9 +16,8 @@ from popstrata.plans.views import (
     read_packed_estimates,
     read_population_cells,
     with_year_label,
-    years_of,
 )
-from popstrata.workspace import checkpoint
+from popstrata.workspace import measure
 
 # The datasets that hold the components of population change.
 COMPONENTS = {"births": "nascimentos", "deaths": "obitos", "net_migration": "saldo_migratorio"}
@@ -32,25 +31,20 @@ def demographic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     before. A missing component is unknown, not zero, so there is then no residual.
     """
     value = F.col("Valor")
-    components = checkpoint(
-        indicator_cells(read_latest_load(spark, data_dir, *COMPONENTS.values()))
-        .where(F.isnull("Cod_Categoria") & is_year("Ano") & is_finite(value))
-        .groupBy(*ESTIMATE_KEY)
-        .agg(
-            *[
-                F.max(F.when(F.col("dataset") == dataset, value)).alias(component)
-                for component, dataset in COMPONENTS.items()
-            ]
-        )
-    )
-    years = years_of(components)
-    opening_years = [f"{int(year) - 1:04d}" for year in years]
-    packed = read_packed_estimates(spark, data_dir, years + opening_years)
+    figures = [
+        F.max(F.when(F.col("dataset") == dataset, value)).alias(component)
+        for component, dataset in COMPONENTS.items()
+    ]
+    cells = indicator_cells(read_latest_load(spark, data_dir, *COMPONENTS.values()))
+    totals = cells.where(F.isnull("Cod_Categoria") & is_year("Ano") & is_finite(value))
+    components = measure(totals.groupBy(*ESTIMATE_KEY).agg(*figures), listing="Ano")
+    opening_years = [f"{int(year) - 1:04d}" for year in components.listed]
+    packed = read_packed_estimates(spark, data_dir, components.listed + opening_years)
     changes = with_neighbours(whole_series(packed, ["Cod_UF"]), "Populacao")
     yearly = with_year_label(changes.where(F.col("previous_year") == F.col("year") - 1))
     expected = F.col("previous_value") + F.col("births") - F.col("deaths") + F.col("net_migration")
     return (
-        components.join(yearly.hint("merge"), ESTIMATE_KEY)
+        components.frame.join(yearly.hint("merge"), ESTIMATE_KEY)
         .select(*ESTIMATE_KEY, "previous_value", *COMPONENTS, "Populacao")
         .withColumn("residual", F.col("Populacao") - expected)
     )
@@ -62,12 +56,12 @@ def urban_population_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ``covered_pct`` is how much of the state lives in territories with a usable percentage.
     """
     cells = read_latest_load(spark, data_dir, URBAN_RATE_DATASET).where(F.isnull("d4c"))
-    rates = checkpoint(estimates_of(cells, "rate").where(F.col("rate") <= 100))
+    rates = measure(estimates_of(cells, "rate").where(F.col("rate") <= 100), listing="Ano")
     people = F.col("Populacao")
     urban, covered = F.sum(people * F.col("rate") / 100), F.sum(F.when(F.isnotnull("rate"), people))
     return (
-        estimates_of(read_population_cells(spark, data_dir, years_of(rates)))
-        .join(rates.hint("merge"), ESTIMATE_KEY, "left")
+        estimates_of(read_population_cells(spark, data_dir, rates.listed))
+        .join(rates.frame.hint("merge"), ESTIMATE_KEY, "left")
         .groupBy("Ano", state_of("Cod_UF").alias("state_code"))
         .agg(
             urban.alias("urban_people"),

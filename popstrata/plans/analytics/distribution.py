@@ -17,7 +17,9 @@ def regional_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each territory with its region's median, which a few huge ones cannot distort."""
     region = ["Ano", "Cod_Regiao"]
     estimates = read_estimates(spark, data_dir).withColumn("Cod_Regiao", region_of("Cod_UF"))
-    ranked = with_rank(estimates, region, {"Populacao": F.asc}, rank="rank", totals={"size": F.lit(1)})
+    ranked = with_rank(
+        estimates, region, {"Populacao": F.asc}, rank="rank", totals={"size": F.lit(1)}
+    )
     people, rank, size = F.col("Populacao"), F.col("rank"), F.col("size")
 
     def value_at(position: Column) -> Column:
@@ -37,7 +39,7 @@ def regional_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year: the Gini index, how few territories hold half the people, and the top ten's share."""
+    """Per year: the Gini index, the top ten's share, and how few hold half the people."""
     # Populations repeat, so only each year's distinct values are sorted, greatest first.
     steps = (
         read_estimates(spark, data_dir)

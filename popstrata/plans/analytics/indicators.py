@@ -45,7 +45,7 @@ def _categories(indicators: DataFrame) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the categories, such as crops or age bands, in each territory and year, with their share."""
+    """Give each category, such as a crop, its rank and share within its territory and year."""
     categories = _categories(latest_load(read_input(spark, data_dir, "indicadores_raw")))
     ranked = with_rank(
         categories,

@@ -1,4 +1,4 @@
-"""The estimates seen by state. Windows here run over states or leaders, never over all estimates."""
+"""The estimates by state. Windows here run over states or leaders, never over all estimates."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def _packed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add localities up to states; give each its rank, national share and gap to its region's mean."""
+    """Add localities up to states; give each its rank, national share and regional gap."""
     states = (
         yearly_rows(_packed_by_state(spark, data_dir), values="Populacao")
         .groupBy(*_STATE_YEAR)
@@ -72,7 +72,7 @@ def top_territories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each year by state, by region and for the country; unlisted states are 'unknown'."""
+    """Summarise each year by state, region and country; unlisted states are 'unknown'."""
     by_code = (
         yearly_rows(_packed_by_state(spark, data_dir), values="Populacao")
         .groupBy(*_STATE_YEAR)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,27 +15,26 @@ from popstrata.plans.layers.silver import POPULATION
 from popstrata.plans.views import latest_load
 from popstrata.sources.inputs import read_input
 
-# The raw columns: territory, category and value; then period, variable, unit and level.
-_VARIED_COLUMNS = ("d1c", "d1n", "d4c", "d4n", "v")
-_LABEL_COLUMNS = ("d2c", "d2n", "d3c", "d3n", "mc", "mn", "nc", "nn")
+# The raw columns: territory; category; value; period, variable, unit and level.
+_RELATED_COLUMNS = (
+    ("d1c", "d1n"),
+    ("d4c", "d4n"),
+    ("v",),
+    ("d2c", "d2n", "d3c", "d3n", "mc", "mn", "nc", "nn"),
+)
 
 
-def profile_columns(
-    rows: DataFrame, group: str, varied: Sequence[str], labels: Sequence[str]
-) -> DataFrame:
+def profile_columns(rows: DataFrame, group: str, related: Sequence[Sequence[str]]) -> DataFrame:
     """Exact counts, the longest length and the commonest value of text columns, per ``group``.
 
-    ``labels`` should have few combinations: they are counted together before being taken apart.
-    Each column is read once, and a value is shuffled once per task however often it occurs.
+    Each set of ``related`` columns, such as a code and its label, is counted together before being
+    taken apart. A column is read once, and a value is shuffled once per task however common it is.
     """
     value, times = F.col("value"), F.col("count")
-
-    def cells(counted: DataFrame) -> DataFrame:
-        return counted.unpivot([group, "count"], None, "column_name", "value")
-
+    counted = [rows.groupBy(group, *columns).count() for columns in related]
+    cells = [part.unpivot([group, "count"], None, "column_name", "value") for part in counted]
     frequencies = (
-        cells(rows.select(group, *varied, F.lit(1).alias("count")))
-        .unionByName(cells(rows.groupBy(group, *labels).count()))
+        reduce(DataFrame.unionByName, cells)
         .groupBy(group, "column_name", "value")
         .agg(F.sum(times).alias("count"))
     )
@@ -53,11 +53,11 @@ def profile_columns(
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column of every dataset, to judge a dataset before it is enabled."""
     indicators = read_input(spark, data_dir, "indicadores_raw")
-    return profile_columns(indicators, "dataset", _VARIED_COLUMNS, _LABEL_COLUMNS)
+    return profile_columns(indicators, "dataset", _RELATED_COLUMNS)
 
 
 def value_marker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dataset's numbers, markers and garbled cells, which typing would turn into nulls."""
+    """Count each dataset's numbers, and the markers and garbled cells that typing makes null."""
     kinds = (
         read_input(spark, data_dir, "indicadores_raw")
         .groupBy("dataset", value_kind("v").alias("value_kind"))

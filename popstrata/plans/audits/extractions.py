@@ -63,7 +63,7 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per extraction and JSON key how often it holds text, null, something else or nothing."""
+    """Count per extraction and JSON key how often it is text, null, something else or absent."""
     # Objects come in few shapes, so counting shapes first leaves little to take apart by key.
     shapes = (
         spread_bodies(read_input(spark, data_dir, "api_responses"))

@@ -16,7 +16,7 @@ from popstrata.workspace import checkpoint
 
 
 def territory_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the register's name, parent and state to every cell, and say what it cannot confirm."""
+    """Attach the register's name, parent and state to every cell; flag what it cannot confirm."""
     cell = ["dataset", "loaded_at", "Cod_UF", "UF", "Ano"]
     indicators = read_input(spark, data_dir, "indicadores_raw")
     cells = INDICATOR.apply(indicators, keep=["dataset", "loaded_at"]).select(*cell)

@@ -31,7 +31,7 @@ _MERGE_GROUPS = 256
 
 
 def store_coverage(table: Table, indicators: DataFrame) -> Table:
-    """Summarise the territories of each load and year. Summaries of other loads stay as they are."""
+    """Summarise the territories of each load and year. Summaries of other loads are kept."""
     load = ["dataset", "loaded_at"]
     # The sketch would skip an empty code; it does not skip the code's hash.
     territories = F.hll_sketch_agg(F.xxhash64("Cod_UF"), _BUCKET_BITS)
@@ -90,7 +90,7 @@ def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_most_revised_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the territories that dominate the correction feed, in one scan that shuffles no codes."""
+    """Find the territories that dominate the correction feed, without shuffling its codes."""
     partial = F.call_function("approx_top_k_accumulate", F.col("d1c"), F.lit(_TRACKED_TERRITORIES))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_TERRITORIES))
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(_MOST_DOMINANT))

@@ -54,7 +54,8 @@ class LoadHistory:
         dataset = Window.partitionBy("dataset")
         place = F.row_number().over(dataset.orderBy("loaded_at"))
         later = (F.count("*").over(dataset) - place).cast("int")
-        return self._index.read().withColumns({"version_number": place - 1, "later_versions": later})
+        numbers = {"version_number": place - 1, "later_versions": later}
+        return self._index.read().withColumns(numbers)
 
     def current(self) -> DataFrame:
         """What readers get: each dataset's newest version that was not undone."""
@@ -66,10 +67,11 @@ class LoadHistory:
 
     def version(self, dataset: str, number: int) -> DataFrame:
         """One version of one dataset, undone or not."""
-        return self._newest_where((F.col("dataset") == dataset) & (F.col("version_number") == number))
+        is_wanted = (F.col("dataset") == dataset) & (F.col("version_number") == number)
+        return self._newest_where(is_wanted)
 
     def roll_back(self, catalog: DataFrame) -> LoadHistory:
-        """Undo the versions that follow each dataset's newest one to pass the gate; all, if none does."""
+        """Undo each dataset's versions after its newest to pass the gate; all, if none does."""
         counts = self._rows.read().groupBy("load").agg(*INDICATOR.gate.counts())
         judged = _with_passed(self._index.read().join(counts, "load", "left").fillna(0), catalog)
         last_good = F.max(F.when(F.col("passed"), F.col("loaded_at")))
@@ -79,11 +81,11 @@ class LoadHistory:
         return self
 
     def _newest_where(self, condition: Column) -> DataFrame:
-        """The rows of each dataset's newest version that meets ``condition``, with its index row."""
-        chosen = measure(newest_per_key(self.versions().where(condition), ["dataset"], ["loaded_at"]))
-        # One name per dataset: the folders to open.
-        folders = [name for (name,) in chosen.frame.select("load").collect()]
-        return lookup(self._rows.read(partitions=folders), chosen, ["load"], "inner").drop("load")
+        """The rows of each dataset's newest version to meet ``condition``, with its index row."""
+        newest = newest_per_key(self.versions().where(condition), ["dataset"], ["loaded_at"])
+        chosen = measure(newest, listing="load")
+        rows = self._rows.read(partitions=chosen.listed)
+        return lookup(rows, chosen, ["load"], "inner").drop("load")
 
 
 def _folder_name() -> Column:
@@ -128,7 +130,8 @@ def silver_rollback_to_good_load(
     """Store every load as a version, then give readers each dataset's last one that passes."""
     history = LoadHistory(Lake(spark, root)).store(read_input(spark, data_dir, "indicadores_raw"))
     restored = history.roll_back(read_input(spark, data_dir, "dataset_catalog")).current()
-    return restored.select(*_LOAD, F.col("later_versions").alias("versions_undone"), *_CELL, "Valor")
+    undone = F.col("later_versions").alias("versions_undone")
+    return restored.select(*_LOAD, undone, *_CELL, "Valor")
 
 
 def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +155,9 @@ def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("is_new")
     roles = F.stack(F.lit(2), "new_in", F.lit(True), "old_in", F.lit(False))
     change_kind = (
-        F.when(F.bool_and(is_new), "inserted").when(~F.bool_or(is_new), "deleted").otherwise("updated")
+        F.when(F.bool_and(is_new), "inserted")
+        .when(~F.bool_or(is_new), "deleted")
+        .otherwise("updated")
     )
     return (
         lookup(indicator_cells(indicators.where(is_data(F.col("v")))), loads, _LOAD, "inner")

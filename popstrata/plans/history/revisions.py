@@ -6,7 +6,7 @@ a row without ``Populacao``, so that an older revision that turns up later canno
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from popstrata.functions.numbers import as_double, is_amount
 from popstrata.operators.lookup import lookup
 from popstrata.operators.merge import merge_newest, newest_per_key
 from popstrata.operators.ordered import state_periods
+from popstrata.plans.history.shards import SHARD, Shards, by_shard, years_of
 from popstrata.plans.layers.gold import national_share
-from popstrata.plans.views import ESTIMATE_KEY, read_estimates, years_of
+from popstrata.plans.views import ESTIMATE_KEY, read_estimates, read_packed_estimates, yearly_rows
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Table
 from popstrata.workspace import checkpoint, measure
@@ -30,7 +31,7 @@ _RECENCY = ["published_at", "revision_id"]
 
 
 def valid_revisions(feed: DataFrame) -> DataFrame:
-    """The revisions that name a territory and a year, and either delete or carry a usable number."""
+    """The revisions that name a territory and a year, and delete or carry a usable number."""
     is_delete = F.col("change_type") == "delete"
     return (
         feed.where(F.isnotnull("d1c") & is_year("d2n"))
@@ -46,23 +47,19 @@ def winning_revisions(feed: DataFrame) -> DataFrame:
     return newest_per_key(valid_revisions(feed), ESTIMATE_KEY, _RECENCY)
 
 
-def by_year(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a table with a folder per year: a large year gets many tasks and full files."""
-    return rows.hint("rebalance", "Ano")
-
-
 class RevisedTable:
     """A stored table with a row per territory and year, into which revisions are merged.
 
-    It has a folder per year, and a merge rewrites only the years that it touches. Merging the same
-    revisions again, or in other batches, changes nothing.
+    A merge rewrites only the shards that it touches. Merging the same revisions again, or in other
+    batches, changes nothing.
     """
 
     def __init__(self, lake: Lake, name: str) -> None:
-        self._table = lake.table(name, partition_by="Ano")
+        self._table = lake.table(name, partition_by=SHARD)
+        self._shards = Shards(lake)
 
     def start_from(self, estimates: DataFrame) -> RevisedTable:
-        """Store ``estimates`` as the rows before any revision, unless the table was started before."""
+        """Store ``estimates`` as the rows before any revision, unless the table exists."""
         if self._table.current() is None:
             unrevised = {
                 "UF": F.lit(None).cast("string"),
@@ -70,62 +67,66 @@ class RevisedTable:
                 "published_at": F.lit(None).cast("timestamp"),
                 "was_estimated": F.lit(True),
             }
-            self._table.overwrite(by_year(estimates).withColumns(unrevised))
+            self._table.overwrite(by_shard(self._shards.assign(estimates)).withColumns(unrevised))
         return self
 
     def start_empty(self) -> RevisedTable:
         """Start without estimates, unless started before. The table will hold just the winners."""
         self._table.ensure(
             "Cod_UF string, Ano string, Populacao double, UF string, revision_id bigint,"
-            " published_at timestamp, was_estimated boolean"
+            " published_at timestamp, was_estimated boolean, shard string"
         )
         return self
 
     def merge(self, feed: DataFrame) -> list[str]:
-        """Merge the valid revisions of ``feed``; return the years that they name."""
-        changes = measure(winning_revisions(feed).withColumn("was_estimated", F.lit(False)))
-        years = years_of(changes.frame)
+        """Merge the valid revisions of ``feed``; return the shards that they fall in."""
+        winners = winning_revisions(feed).withColumn("was_estimated", F.lit(False))
+        changes = measure(self._shards.assign(winners), listing=SHARD)
         merged = changes.frame
-        if self._table.folders(years):
-            stored = self._table.read(partitions=years)
+        if self._table.folders(changes.listed):
+            stored = self._table.read(partitions=changes.listed)
             merged = merge_newest(stored, changes, ESTIMATE_KEY, _RECENCY, sticky=["was_estimated"])
-        self._table.replace_partitions(by_year(merged))
-        return years
+        self._table.replace_partitions(by_shard(merged))
+        return changes.listed
+
+    def read(self, shards: Collection[str] | None = None) -> DataFrame:
+        """The rows that are not deleted, of all shards or of some."""
+        return self._table.read(partitions=shards).where(F.isnotnull("Populacao"))
 
-    def read(self, years: Sequence[str] | None = None) -> DataFrame:
-        """The rows that are not deleted, of all years or of some."""
-        return self._table.read(partitions=years).where(F.isnotnull("Populacao"))
+    def overlay(self, estimates: DataFrame, shards: Collection[str]) -> DataFrame:
+        """The ``estimates`` of some ``shards``, as this table corrects them."""
+        revised_keys = self._table.read(partitions=shards).select(*ESTIMATE_KEY)
+        untouched = lookup(estimates, revised_keys, ESTIMATE_KEY, "anti")
+        return untouched.unionByName(self.read(shards).select(*estimates.columns))
 
-    def overlay(self, estimates: Table, years: Sequence[str]) -> DataFrame:
-        """``years`` of a table of ``estimates`` as this table corrects them, without rewriting it."""
-        columns = [*ESTIMATE_KEY, "Populacao"]
-        revised_keys = self._table.read(partitions=years).select(*ESTIMATE_KEY)
-        stored = estimates.read(partitions=years).select(*columns)
-        untouched = lookup(stored, revised_keys, ESTIMATE_KEY, "anti")
-        return untouched.unionByName(self.read(years).select(*columns))
+
+def _yearly_shares(estimates: DataFrame, is_refreshed: bool) -> DataFrame:
+    shares = national_share(estimates).hint("rebalance", "Ano")
+    return shares.withColumn("is_refreshed", F.lit(is_refreshed))
 
 
 def store_yearly_share(lake: Lake, estimates: DataFrame) -> Table:
-    """Store the national shares of ``estimates``, with a folder per year."""
-    shares = national_share(checkpoint(by_year(estimates))).withColumn("is_refreshed", F.lit(False))
-    return lake.table(YEARLY_SHARE, partition_by="Ano").overwrite(shares)
+    """Store the national shares of ``estimates``, which are read twice, with a folder per year."""
+    table = lake.table(YEARLY_SHARE, partition_by="Ano")
+    return table.overwrite(_yearly_shares(estimates, is_refreshed=False))
 
 
 def refresh_yearly_share(lake: Lake, feed: DataFrame) -> Table:
-    """Bring the stored shares up to date with ``feed``. Years that it does not name are not read."""
+    """Bring the stored shares up to date with ``feed``. Only the years it names are read."""
     table = lake.table(YEARLY_SHARE, partition_by="Ano")
     winners = RevisedTable(lake, f"{YEARLY_SHARE}_revisions").start_empty()
-    years = winners.merge(feed)
+    years = years_of(winners.merge(feed))
     if years:
-        shares = national_share(checkpoint(by_year(winners.overlay(table, years))))
-        table.replace_partitions(shares.withColumn("is_refreshed", F.lit(True)), years)
+        stored = table.read(partitions=years).select(*ESTIMATE_KEY, "Populacao")
+        corrected = checkpoint(winners.overlay(stored, Shards(lake).of_years(years)))
+        table.replace_partitions(_yearly_shares(corrected, is_refreshed=True), years)
     return table
 
 
 def silver_upsert_revisions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge the corrections into the stored estimates; mark each as original, updated or inserted."""
+    """Merge corrections into the stored estimates; mark each original, updated or inserted."""
     table = RevisedTable(Lake(spark, root), REVISED_ESTIMATES)
     table.start_from(read_estimates(spark, data_dir))
     table.merge(read_input(spark, data_dir, "populacao_revisions"))
@@ -143,12 +144,13 @@ def gold_incremental_refresh(
     """Update the national shares after corrections, rewriting only the years that they touch."""
     lake = Lake(spark, root)
     if lake.table(YEARLY_SHARE).current() is None:
-        store_yearly_share(lake, read_estimates(spark, data_dir))
+        packed = checkpoint(read_packed_estimates(spark, data_dir))
+        store_yearly_share(lake, yearly_rows(packed, values="Populacao"))
     return refresh_yearly_share(lake, read_input(spark, data_dir, "populacao_revisions")).read()
 
 
 def revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the period in which each corrected figure was valid, so past figures can be looked up."""
+    """Store the period in which each corrected figure was valid, for looking up past ones."""
     revisions = valid_revisions(read_input(spark, data_dir, "populacao_revisions"))
     # A redelivered revision follows its twin and changes nothing, so it needs no step of its own.
     periods = state_periods(

@@ -1,0 +1,50 @@
+"""Cutting a table of territories and years into shards, so that a few changes touch little of it.
+
+A shard is one year of the territories whose codes hash alike, and has a folder of its own. All
+tables of a lake are cut the same way, so a shard of one can be held against that of another.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from popstrata.sources.lake import Lake
+
+SHARD = "shard"
+SHARDS_PER_YEAR = "spark.popstrata.shardsPerYear"
+
+# Without the setting, the size of the cluster stands in for the size of the data.
+_CORES_PER_SHARD = 8
+
+
+class Shards:
+    """How a lake cuts its years. The number of shards is fixed when it is first needed."""
+
+    def __init__(self, lake: Lake) -> None:
+        by_cores = max(1, lake.spark.sparkContext.defaultParallelism // _CORES_PER_SHARD)
+        proposed = int(lake.spark.conf.get(SHARDS_PER_YEAR, str(by_cores)))
+        if proposed < 1:
+            raise ValueError(f"{SHARDS_PER_YEAR} has to be at least 1")
+        self._per_year = int(lake.fixed_setting("shards_per_year", str(proposed)))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shard`` of each row's ``Cod_UF`` and ``Ano``."""
+        bucket = F.pmod(F.xxhash64("Cod_UF"), self._per_year)
+        return rows.withColumn(SHARD, F.concat_ws("_", "Ano", bucket))
+
+    def of_years(self, years: Iterable[str]) -> list[str]:
+        """All shards of ``years``."""
+        return [f"{year}_{bucket}" for year in years for bucket in range(self._per_year)]
+
+
+def years_of(shards: Iterable[str]) -> set[str]:
+    """The years to which ``shards`` belong."""
+    return {shard.partition("_")[0] for shard in shards}
+
+
+def by_shard(rows: DataFrame) -> DataFrame:
+    """Arrange rows for writing: a shard gets full files, and a large one several tasks."""
+    return rows.hint("rebalance", SHARD)

@@ -45,11 +45,10 @@ def merge_pages(lake: Lake, responses: DataFrame) -> Table:
     table = lake.table(BRONZE_PAGES, partition_by="run_date")
     table.ensure(payload_rows(responses, _RESPONSE).schema)
     answered = responses.where(F.col("http_status") == HTTPStatus.OK.value)
-    winners = measure(_newer_good_responses(answered, table.read()))
+    winners = measure(_newer_good_responses(answered, table.read()), listing="touched_runs")
     if not winners.row_count:
         return table
-    touched = winners.frame.select(F.explode("touched_runs").alias("run_date"))
-    folders = [day.isoformat() for day in run_dates(touched)]
+    folders = {day.isoformat() for runs in winners.listed for day in runs if day}
     kept = lookup(table.read(partitions=folders), winners, ["request_path"], "anti")
     fresh = payload_rows(lookup(answered, winners, ["response_id"], "semi"), _RESPONSE)
     return table.replace_partitions(kept.unionByName(fresh), folders)
@@ -84,7 +83,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
 def bronze_merge_newest_pages(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge the extractions page by page: a retry adds no copy, a failed page keeps its last rows."""
+    """Merge extractions page by page: a retry adds no copy, a failed page keeps its last rows."""
     responses = read_input(spark, data_dir, "api_responses")
     lake = Lake(spark, root)
     # Any order gives the same rows. With the newest first, the others only fill its gaps.
@@ -94,7 +93,7 @@ def bronze_merge_newest_pages(
 
 
 def landed_json_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land all bodies as text files, a folder per extraction, and read Bronze rows from the files."""
+    """Land all bodies as text files, a folder per extraction, and read Bronze rows from them."""
     responses = read_input(spark, data_dir, "api_responses")
     landed = land_bodies(responses, Lake(spark, root).path(LANDED_BODIES))
     return payload_rows(landed, ["run_date"]).select("run_date", *CELL_KEYS)

@@ -32,7 +32,7 @@ class DatasetTables:
         self._tables = lake.table(f"{layer}/datasets", partition_by=self._name_column)
 
     def replace(self, rows: DataFrame, datasets: Sequence[str]) -> DataFrame:
-        """Replace the tables of ``datasets`` with their ``rows``, if any, and return them stacked."""
+        """Replace the tables of ``datasets`` with their ``rows``, if any; return them stacked."""
         named = rows.withColumn(self._name_column, F.concat("dataset", F.lit(self._suffix)))
         self._tables.replace_partitions(named, self._names(datasets))
         return self.read(*datasets)

@@ -94,7 +94,7 @@ def gold_national_share(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def gold_regional_gap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish each territory's distance from its region's mean, newest year and widest gap first."""
+    """Publish each territory's gap to its region's mean, newest year and widest gap first."""
     return REGIONAL.publish(lake_with_silver(spark, data_dir, root)).read()
 
 

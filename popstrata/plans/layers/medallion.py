@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from popstrata.functions.numbers import as_double
 from popstrata.plans.layers.bronze import BRONZE
@@ -21,6 +22,7 @@ from popstrata.plans.layers.pipeline import (
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake
 from popstrata.sources.responses import latest_run_date, of_run, run_dates
+from popstrata.workspace import no_rows
 
 RUN_LOG = "audit/medallion_runs"
 
@@ -33,13 +35,17 @@ _RUN_LOG_COLUMNS = (
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run every stage on the newest extraction; return the Gold tables stacked, or none if halted."""
+    """Run every stage on the newest extraction; return the Gold tables stacked, unless halted."""
     lake = Lake(spark, root)
     try:
         run_medallion(lake, read_input(spark, data_dir, "api_responses"))
     except HaltedAtGate:
-        return spark.createDataFrame([], _STACKED_GOLD)
-    figures = [(RANKING, "Ranking"), (SHARE, "Percentual_nacional"), (REGIONAL, "Diferenca_da_Media")]
+        return no_rows(spark, StructType.fromDDL(_STACKED_GOLD))
+    figures = [
+        (RANKING, "Ranking"),
+        (SHARE, "Percentual_nacional"),
+        (REGIONAL, "Diferenca_da_Media"),
+    ]
     tables = [
         lake.table(gold.location)
         .read()
@@ -69,7 +75,7 @@ def medallion_halt_on_bad_extraction(
 
 
 def _log_entry(run: MedallionRun) -> DataFrame:
-    """One row on a run that reached the gate. It has no Gold columns until something is published."""
+    """One row on a run that reached the gate. It has no Gold columns until Gold is published."""
     entry = {
         "run_date": F.lit(run.labels["run_date"]).cast("date"),
         "silver_rows": F.lit(run.quality.row_count).cast("long"),
@@ -103,7 +109,7 @@ def medallion_restart_after_stop(
 
 
 def layer_summary(lake: Lake) -> DataFrame:
-    """Rows and population per year in each table of the lake's last run, and the attempt behind it."""
+    """Rows and population per year in each table of the last run, and the attempt behind it."""
     run = MedallionRun.resume(lake)
     tables = []
     for name, location in RUN_TABLES.items():

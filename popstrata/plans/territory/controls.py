@@ -10,8 +10,8 @@ from popstrata.operators.lookup import lookup
 from popstrata.operators.series import sum_packed
 from popstrata.plans.analytics.indicators import AGE_DATASET
 from popstrata.plans.territory.hierarchy import read_packed_members
-from popstrata.plans.views import estimates_of, read_latest_load, yearly_rows, years_of
-from popstrata.workspace import checkpoint, measure
+from popstrata.plans.views import estimates_of, read_latest_load, yearly_rows
+from popstrata.workspace import measure
 
 CONTROL_DATASET = "totais_controle"
 
@@ -38,13 +38,13 @@ def _read_members(spark: SparkSession, data_dir: str, years: list[str]) -> DataF
 
 def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each district's published total with its localities' sum; within 2% they agree."""
-    totals = checkpoint(_read_control_totals(spark, data_dir))
-    members = read_packed_members(spark, data_dir, years_of(totals))
+    totals = measure(_read_control_totals(spark, data_dir), listing="Ano")
+    members = read_packed_members(spark, data_dir, totals.listed)
     sums = sum_packed(members.where(F.col("Cod_UF") != F.col("parent_code")), ["parent_code"])
     children = yearly_rows(sums, counts="child_count", values="child_sum")
     # Both sides have a row per district and year, so neither is small and no key is hot.
     return (
-        totals.join(children.hint("merge"), _DISTRICT_YEAR, "left")
+        totals.frame.join(children.hint("merge"), _DISTRICT_YEAR, "left")
         .fillna(0, ["child_count", "child_sum"])
         .withColumn("difference", F.col("child_sum") - F.col("control_total"))
         .withColumn("is_within", _TOLERATED_PART * F.abs("difference") <= F.col("control_total"))
@@ -53,8 +53,9 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def apportion_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale localities to whole numbers of people that add up exactly to their district's total."""
-    totals = measure(_whole_people(_read_control_totals(spark, data_dir), "control_total"))
-    estimates = _whole_people(_read_members(spark, data_dir, years_of(totals.frame)), "Populacao")
+    whole_totals = _whole_people(_read_control_totals(spark, data_dir), "control_total")
+    totals = measure(whole_totals, listing="Ano")
+    estimates = _whole_people(_read_members(spark, data_dir, totals.listed), "Populacao")
     return apportion(
         lookup(estimates, totals, _DISTRICT_YEAR, "inner"),
         _DISTRICT_YEAR,

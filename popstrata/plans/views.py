@@ -34,7 +34,7 @@ def estimates_of(cells: DataFrame, value: str = "Populacao", per: Sequence[str]
 
 
 def estimates_by_year(cells: DataFrame, years: Sequence[int]) -> DataFrame:
-    """A row per territory with an estimate in any of ``years``, and a column ``y<year>`` for each."""
+    """A row per territory with an estimate in any of ``years``, each a column ``y<year>``."""
     labels = [f"{year:04d}" for year in years]
     people = F.col("people")
     columns = [F.max(F.when(F.col("d2n") == year, people)).alias(f"y{year}") for year in labels]
@@ -83,7 +83,7 @@ def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_rows(packed: DataFrame, **arrays: str) -> DataFrame:
-    """Unpack into a row per four-digit ``Ano``; ``arrays`` name the column that each one becomes."""
+    """Unpack into a row per ``Ano``; ``arrays`` name the column that each one becomes."""
     return with_year_label(unpack(packed, arrays))
 
 
@@ -92,11 +92,6 @@ def with_year_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", year_label("year")).withColumnRenamed("year", "Ano")
 
 
-def years_of(rows: DataFrame) -> list[str]:
-    """The four-digit years that occur in ``rows``: at most 10,000 short texts."""
-    return rows.agg(F.collect_set("Ano")).first()[0]
-
-
 def read_register(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``columns`` of the territory register, with its code as ``Cod_UF`` for joining."""
     territories = read_input(spark, data_dir, "territories")
@@ -142,7 +137,7 @@ def indicator_cells(indicators: DataFrame) -> DataFrame:
 
 
 def published_years(years: DataFrame) -> DataFrame:
-    """Each distinct ``year`` with its ``year_index``, ``previous_published`` and ``next_published``.
+    """Each distinct ``year``, its ``year_index``, ``previous_published`` and ``next_published``.
 
     Years have four digits, so the calendar has at most 10,000 rows and is marked for broadcast.
     """

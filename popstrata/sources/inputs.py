@@ -1,4 +1,4 @@
-"""The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders named ``<table>.parquet``, in one data folder."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from popstrata.sources.files import Folder
+
 _CELLS = (
     "d1c string, d1n string, d2c string, d2n string, d3c string, d3n string,"
     " mc string, mn string, nc string, nn string, v string"
@@ -47,7 +49,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table as a stream of the files that it has and will be given."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    pattern = posixpath.join(data_dir, "{" + table + ".parquet}")
+    name = f"{table}.parquet"
+    # A file stream refuses the path of a single file, but takes a pattern that matches one. It
+    # would also take a pattern that matches nothing, and stay empty.
+    if name not in Folder(spark, data_dir).names():
+        raise FileNotFoundError(posixpath.join(data_dir, name))
+    pattern = posixpath.join(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     return reader.parquet(pattern)

@@ -21,6 +21,7 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from popstrata.sources.files import Folder
-from popstrata.workspace import new_folder
+from popstrata.workspace import new_folder, no_rows
 
 Labels = Mapping[str, str | int | None]
 
@@ -104,9 +105,11 @@ class Table:
     ) -> DataFrame:
         """The rows of a :meth:`version`. With ``partitions``, no other folder is even listed."""
         version = self.version(at)
-        reader = self.spark.read.format(version.layout.file_format).schema(version.schema)
         paths = self._paths(version, partitions)
-        if paths and version.layout.partition_by:
+        if not paths:
+            return no_rows(self.spark, version.schema)
+        reader = self.spark.read.format(version.layout.file_format).schema(version.schema)
+        if version.layout.partition_by:
             # The partitions may come from several writes, and so lie under different folders.
             reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
         return reader.options(**version.layout.options).load(paths).select(*version.schema.names)
@@ -232,6 +235,14 @@ class Lake:
         """The table called ``name``, whether or not it was written yet."""
         return Table(self.spark, self.path(name), Layout(self.file_format, {}, partition_by))
 
+    def fixed_setting(self, name: str, proposed: str) -> str:
+        """The value that the lake has for ``name``: the first one that was ever ``proposed``."""
+        notes = Folder(self.spark, self.path("_settings"))
+        if name not in notes.names():
+            with suppress(FileExistsError):
+                notes.publish_text(name, proposed)
+        return notes.read_text(name)
+
 
 def _next_number(previous: Version | None) -> int:
     return previous.number + 1 if previous else 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from popstrata.sources.lake import Layout, Table
 
 _LANDED = Layout("text", partition_by="run_date")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def land_bodies(responses: DataFrame, path: str) -> DataFrame:
@@ -17,11 +18,14 @@ def land_bodies(responses: DataFrame, path: str) -> DataFrame:
     allows both between tokens and neither inside a string, so no body gains or loses validity. A
     tab also shields a leading byte order mark, which a reader would drop from a file's first line.
     """
-    line = F.regexp_replace("body", r"[\r\n]|\A(?=\x{FEFF})", "\t")
+    body, tab = F.col("body"), F.lit("\t")
+    line = F.when(body.startswith(_BYTE_ORDER_MARK), F.concat(tab, body)).otherwise(body)
+    for line_break in "\r\n":
+        line = F.replace(line, F.lit(line_break), tab)
     lines = responses.where(F.isnotnull("body")).select(line.alias("body"), "run_date")
     return Table(responses.sparkSession, path, _LANDED).replace_partitions(lines).read()
 
 
 def read_landed_files(spark: SparkSession, path: str, *, body_per_file: bool = True) -> DataFrame:
-    """``body`` and ``run_date`` from a folder that another tool fills, with a body per file or line."""
+    """``body`` and ``run_date`` from another tool's folder, with a body per file or per line."""
     return spark.read.schema("body string, run_date date").text(path, wholetext=body_per_file)

@@ -24,7 +24,7 @@ def definition(name: str) -> str:
 
 
 def with_definitions(query: str) -> str:
-    """``query``, preceded by the definitions it uses, directly or not, as common table expressions."""
+    """``query``, preceded by a ``with`` clause of the definitions it uses, directly or not."""
     files = definition_files()
     needed: dict[str, str] = {}
 

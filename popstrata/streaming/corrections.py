@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popstrata.functions.cells import region_of
-from popstrata.plans.history.revisions import RevisedTable, by_year
-from popstrata.plans.layers.gold import yearly_leaders
+from popstrata.operators.groups import top_k_per_group
+from popstrata.plans.history.revisions import RevisedTable
+from popstrata.plans.history.shards import SHARD, Shards, by_shard
+from popstrata.plans.layers.gold import TOP_PLACES, yearly_leaders
 from popstrata.plans.views import read_estimates
 from popstrata.sources.inputs import stream_input
 from popstrata.sources.lake import Lake, Table
@@ -18,15 +21,53 @@ from popstrata.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, apply_batches, w
 
 ESTIMATES = "silver/populacao_estimates"
 CORRECTIONS = "silver/populacao_corrections"
-LIVE_RANKING = "gold/live_ranking"
-LIVE_REGIONAL_TOTALS = "gold/live_regional_totals"
+
+
+@dataclass(frozen=True)
+class LiveView:
+    """A Gold table over the corrected estimates, built in two steps.
+
+    ``summarise`` reduces each shard, on its own, to a few rows. ``combine`` turns the summaries of
+    all shards into the table.
+    """
+
+    location: str
+    summarise: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def _shard_leaders(estimates: DataFrame) -> DataFrame:
+    return top_k_per_group(estimates, [SHARD], "Populacao", TOP_PLACES, rank="shard_ranking")
+
+
+def _overall_leaders(leaders: DataFrame) -> DataFrame:
+    return yearly_leaders(leaders).select("Ano", "Cod_UF", "Ranking", "Populacao")
+
+
+def _shard_totals(estimates: DataFrame) -> DataFrame:
+    return estimates.groupBy(SHARD, "Ano", region_of("Cod_UF").alias("Cod_Regiao")).agg(
+        F.count("*").alias("territories"), F.sum("Populacao").alias("people")
+    )
+
+
+def _overall_totals(totals: DataFrame) -> DataFrame:
+    territories, people = F.sum("territories"), F.sum("people")
+    return totals.groupBy("Ano", "Cod_Regiao").agg(
+        territories.alias("territory_count"),
+        people.alias("population_sum"),
+        F.round(people / territories, 2).alias("Media_Regional_Ano"),
+    )
+
+
+LIVE_RANKING = LiveView("gold/live_ranking", _shard_leaders, _overall_leaders)
+LIVE_REGIONAL_TOTALS = LiveView("gold/live_regional_totals", _shard_totals, _overall_totals)
 
 
 def stored_estimates(lake: Lake, data_dir: str) -> Table:
-    """The uncorrected estimates with a folder per year. They are stored once and never rewritten."""
-    table = lake.table(ESTIMATES, partition_by="Ano")
+    """The uncorrected estimates, in shards. They are stored once and never rewritten."""
+    table = lake.table(ESTIMATES, partition_by=SHARD)
     if table.current() is None:
-        table.overwrite(by_year(read_estimates(lake.spark, data_dir)))
+        table.overwrite(by_shard(Shards(lake).assign(read_estimates(lake.spark, data_dir))))
     return table
 
 
@@ -38,56 +79,43 @@ def maintain_corrections(
     return apply_batches(feed, lake, CORRECTIONS, winners.merge, trigger)
 
 
-def maintain_yearly_view(
+def maintain_view(
     feed: DataFrame,
     lake: Lake,
     estimates: Table,
-    name: str,
-    build: Callable[[DataFrame], DataFrame],
+    view: LiveView,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep the table ``name`` equal to ``build`` of the corrected estimates.
+    """Keep ``view`` current. A batch reads only the shards that it touches, and sums them afresh.
 
-    ``build`` must treat each year on its own and give few rows. A batch has the years that it
-    names built afresh. Adding up differences would be cheaper, but sums of doubles would drift,
-    and a deleted leader could not be replaced.
+    Adding up differences would be cheaper still, but sums of doubles would drift, and a deleted
+    leader could not be replaced.
     """
-    view = lake.table(name)
-    winners = RevisedTable(lake, f"{name}_revisions").start_empty()
+    published = lake.table(view.location)
+    summaries = lake.table(f"{view.location}_by_shard")
+    winners = RevisedTable(lake, f"{view.location}_revisions").start_empty()
 
-    def store(rows: DataFrame) -> None:
+    def publish(all_summaries: DataFrame) -> None:
         # Without rebalancing, every batch would add its own small files to the table.
-        view.overwrite(rows.hint("rebalance"))
+        summaries.overwrite(all_summaries.hint("rebalance"))
+        published.overwrite(view.combine(summaries.read()))
 
     def refresh(batch: DataFrame) -> None:
-        years = winners.merge(batch)
-        if years:
-            other_years = view.read().where(~F.col("Ano").isin(years))
-            store(other_years.unionByName(build(winners.overlay(estimates, years))))
-
-    if view.current() is None:
-        store(build(estimates.read()))
-    return apply_batches(feed, lake, name, refresh, trigger)
+        shards = winners.merge(batch)
+        if shards:
+            corrected = winners.overlay(estimates.read(partitions=shards), shards)
+            unchanged = summaries.read().where(~F.col(SHARD).isin(shards))
+            publish(unchanged.unionByName(view.summarise(corrected)))
 
-
-def live_ranking(estimates: DataFrame) -> DataFrame:
-    """Each year's top ten, by territory code."""
-    return yearly_leaders(estimates).select("Ano", "Cod_UF", "Ranking", "Populacao")
-
-
-def regional_totals(estimates: DataFrame) -> DataFrame:
-    """The number, sum and rounded mean of each region's estimates per year."""
-    return estimates.groupBy("Ano", region_of("Cod_UF").alias("Cod_Regiao")).agg(
-        F.count("*").alias("territory_count"),
-        F.sum("Populacao").alias("population_sum"),
-        F.round(F.avg("Populacao"), 2).alias("Media_Regional_Ano"),
-    )
+    if published.current() is None:
+        publish(view.summarise(estimates.read()))
+    return apply_batches(feed, lake, view.location, refresh, trigger)
 
 
 def stream_revision_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep the newest correction per territory and year, through late, repeated and deleting rows."""
+    """Keep each estimate's newest correction, through late, repeated and deleting rows."""
     lake = Lake(spark, root)
     wait_for(maintain_corrections(stream_input(spark, data_dir, "populacao_revisions"), lake))
     corrections = RevisedTable(lake, CORRECTIONS).read()
@@ -96,19 +124,17 @@ def stream_revision_upsert(
 
 def stream_gold_ranking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the yearly top ten current as corrections arrive, also those that unseat a leader."""
-    return _catch_up(Lake(spark, root), data_dir, LIVE_RANKING, live_ranking)
+    return _catch_up(Lake(spark, root), data_dir, LIVE_RANKING)
 
 
 def stream_regional_totals(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep each region's yearly total and mean current as corrections replace earlier values."""
-    return _catch_up(Lake(spark, root), data_dir, LIVE_REGIONAL_TOTALS, regional_totals)
+    return _catch_up(Lake(spark, root), data_dir, LIVE_REGIONAL_TOTALS)
 
 
-def _catch_up(
-    lake: Lake, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _catch_up(lake: Lake, data_dir: str, view: LiveView) -> DataFrame:
     feed = stream_input(lake.spark, data_dir, "populacao_revisions")
-    wait_for(maintain_yearly_view(feed, lake, stored_estimates(lake, data_dir), name, build))
-    return lake.table(name).read()
+    wait_for(maintain_view(feed, lake, stored_estimates(lake, data_dir), view))
+    return lake.table(view.location).read()

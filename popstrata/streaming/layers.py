@@ -1,4 +1,4 @@
-"""Bronze and Silver, appended to as responses and cells arrive. Neither needs a shuffle or state."""
+"""Bronze and Silver, appended to as responses and cells arrive. Neither shuffles or has state."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None =
 def stream_silver_quarantine(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Clean Bronze as it arrives, setting bad rows aside; count what is stored by year and verdict."""
+    """Clean Bronze as it arrives, setting bad rows aside; count both by year and verdict."""
     lake = Lake(spark, root)
     bronze = stream_input(spark, data_dir, "populacao_raw")
     wait_for(*maintain_silver(bronze, lake))

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from popstrata.functions.cells import is_year, region_of
 from popstrata.functions.numbers import as_double, is_finite, percent
 from popstrata.operators.lookup import lookup
-from popstrata.plans.views import ESTIMATE_KEY, years_of
+from popstrata.plans.history.shards import SHARD, Shards, years_of
+from popstrata.plans.views import ESTIMATE_KEY
 from popstrata.sources.inputs import stream_input
 from popstrata.sources.lake import Lake, Table
 from popstrata.streaming.corrections import stored_estimates
 from popstrata.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, apply_batches, wait_for
-from popstrata.workspace import checkpoint
+from popstrata.workspace import measure
 
 SEEN_REVISIONS = "silver/revisions_seen"
 DAILY_REVISIONS = "gold/revisions_per_day"
@@ -62,13 +63,13 @@ def maintain_daily_figures(
     daily = lake.table(DAILY_REVISIONS).ensure(_daily_figures(deliveries).schema)
 
     def count(batch: DataFrame) -> None:
-        arrived = checkpoint(batch.distinct())
-        days = arrived.agg(F.collect_set("published_day")).first()[0]
+        arrived = measure(batch.distinct(), listing="published_day")
         # A redelivery has the day of its twin, so other days need not be searched. A month has a
         # folder, and its files are cut by day, which lets the scan skip the rest.
-        months = {day.replace(day=1).isoformat() for day in days}
-        is_touched = F.col("published_day").isin(days)
-        unseen = arrived.join(seen.read(partitions=months).where(is_touched), "revision_id", "anti")
+        months = {day.replace(day=1).isoformat() for day in arrived.listed}
+        is_touched = F.col("published_day").isin(arrived.listed)
+        known = seen.read(partitions=months).where(is_touched)
+        unseen = arrived.frame.join(known, "revision_id", "anti")
         seen.append(unseen.hint("rebalance", "published_day"))
         recounted = _daily_figures(seen.read(partitions=months).where(is_touched))
         daily.overwrite(daily.read().where(~is_touched).unionByName(recounted).hint("rebalance"))
@@ -81,6 +82,7 @@ def maintain_alerts(
 ) -> StreamingQuery:
     """Append an alert, once, for each revision that is more than a tenth off its estimate."""
     alerts = lake.table(ALERTS, partition_by="Ano").ensure(_ALERT_COLUMNS)
+    shards = Shards(lake)
     new_values = (
         feed.where((F.col("change_type") != "delete") & F.isnotnull("d1c") & is_year("d2n"))
         .select("revision_id", "d1c", "d2n", as_double("v"))
@@ -90,16 +92,15 @@ def maintain_alerts(
     change = F.col("new_value") - F.col("Populacao")
 
     def compare(batch: DataFrame) -> None:
-        arrived = checkpoint(batch.distinct())
-        years = years_of(arrived)
+        arrived = measure(shards.assign(batch.distinct()), listing=SHARD)
         # A batch is small beside the estimates, so only the ones that it names are kept.
-        named = arrived.select(*ESTIMATE_KEY).distinct()
-        baseline = lookup(estimates.read(partitions=years), named, ESTIMATE_KEY, "semi")
+        named = arrived.frame.select(*ESTIMATE_KEY).distinct()
+        baseline = lookup(estimates.read(partitions=arrived.listed), named, ESTIMATE_KEY, "semi")
         alerts.append(
-            lookup(arrived, baseline, ESTIMATE_KEY, "inner")
+            lookup(arrived.frame.drop(SHARD), baseline.drop(SHARD), ESTIMATE_KEY, "inner")
             .where(_ALERT_PART * F.abs(change) > F.col("Populacao"))
             .withColumn("change_pct", percent(change, "Populacao"))
-            .join(alerts.read(partitions=years), "revision_id", "anti")
+            .join(alerts.read(partitions=years_of(arrived.listed)), "revision_id", "anti")
         )
 
     return apply_batches(new_values, lake, ALERTS, compare, trigger)

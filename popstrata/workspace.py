@@ -44,6 +44,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty, so that it drops joins with it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it with its lineage cut."""
     shared_folder(frame.sparkSession)
@@ -70,14 +76,20 @@ class Measured:
     row_count: int
     size_bytes: int
     flagged_count: int
+    listed: list
 
     def narrowed(self, frame: DataFrame) -> Measured:
         """A selection or projection of this frame, for which the same counts are upper bounds."""
         return replace(self, frame=frame)
 
 
-def measure(frame: DataFrame, flag: Column | None = None) -> Measured:
-    """Checkpoint ``frame``; count its rows, its bytes and the rows with ``flag`` on the way."""
+def measure(
+    frame: DataFrame, flag: Column | None = None, listing: Column | str | None = None
+) -> Measured:
+    """Checkpoint ``frame``; count its rows, its bytes and the rows with ``flag`` on the way.
+
+    The distinct values of ``listing`` are noted too. They have to be few, such as years or folders.
+    """
     observation = Observation()
     stored = checkpoint(
         frame.observe(
@@ -85,6 +97,7 @@ def measure(frame: DataFrame, flag: Column | None = None) -> Measured:
             F.count("*").alias("row_count"),
             F.coalesce(F.sum(_row_bytes(frame.schema)), F.lit(0)).alias("size_bytes"),
             F.count_if(F.lit(False) if flag is None else flag).alias("flagged_count"),
+            (F.array() if listing is None else F.collect_set(listing)).alias("listed"),
         )
     )
     return Measured(stored, **observation.get)

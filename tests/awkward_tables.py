@@ -22,10 +22,12 @@ LOCALITIES = [f"{state}{number:02d}" for state in ("11", "21") for number in ran
     "",
     " 11",
 ]
+STATES = ["11", "12", "21"]
 DISTRICTS = ["11D1", "11D2", "21D1"]
 YEARS = ["2001", "2008", "2015", "2017", "2019", "2020", "2022", "2024"]
 ODD_YEARS = [None, "", "2020*", "2020 ", "2020\n", "٢٠٢٠", "1999", "2031"]
-ODD_VALUES = [None, "", " ", "-", " .. ", "...", "X", "x", "12,5", "12d", "Valor", " Valor", "valor"]
+ODD_VALUES = [None, "", " ", "-", " .. ", "...", "X", "x", "12,5", "12d"]
+ODD_VALUES += ["Valor", " Valor", "valor"]
 ODD_NUMBERS = ["0", "-0", "-7", " 12 ", "+5.50", "1e3", ".5", "5000", "500000", "1e12"]
 NOT_FINITE = ["NaN", "Infinity", "-Infinity"]
 NAMES = [
@@ -67,7 +69,7 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "populacao_revisions": _revisions(random),
         "territories": _territories(random),
         "boundary_changes": _boundary_changes(random),
-        "federal_units": [(s, f"Estado {s}", f"E{s}", s[0], f"R{s[0]}") for s in ("11", "12", "21")],
+        "federal_units": [(s, f"Estado {s}", f"E{s}", s[0], f"R{s[0]}") for s in STATES],
         "dataset_catalog": list(CATALOG),
     }
     for table, rows in tables.items():
@@ -191,8 +193,9 @@ def _territories(random: Random) -> list[tuple]:
     parents.update({"C1": "C2", "C2": "C3", "C3": "C1", "SELF": "SELF"})
     parents.update({"11D2": "GONE", "21D1": "C1"})
     parents.update(pairwise(["11D1", *(f"L{level}" for level in range(9)), None]))
+    levels = ["25", None]
     return [
-        (code, random.choice([random.choice(NAMES), f"Lugar {code}"]), random.choice(["25", None]), up)
+        (code, random.choice([random.choice(NAMES), f"Lugar {code}"]), random.choice(levels), up)
         for code, up in parents.items()
     ]
 

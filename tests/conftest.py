@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from popstrata.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
+from popstrata.plans.history.shards import SHARDS_PER_YEAR
 from popstrata.session import local_session
 from popstrata.sources.inputs import SCHEMAS
 from popstrata.sources.lake import Lake
@@ -19,6 +20,7 @@ from tests.building import settings, write_input
 TEST_SETTINGS = {
     # A failed task is tried once more, as it would be on a cluster.
     "spark.master": "local[4,2]",
+    SHARDS_PER_YEAR: "2",
     # Jobs this short end before the optimising compiler could pay off.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

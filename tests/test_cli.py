@@ -40,5 +40,7 @@ def test_extract_publish_halt_and_restore(lake, tmp_path, capsys):
     assert "stage 'quality_gate' failed" in capsys.readouterr().err
     assert popstrata("show", RANKING.location) == 0
     assert "|Alfa|5.0" in capsys.readouterr().out
+    assert popstrata("versions", SILVER) == 0
+    assert "run_date=2025-01-01" in capsys.readouterr().out.splitlines()[0]
     assert popstrata("restore", SILVER, "--version", "0") == 0
     assert_same_rows(lake.table(SILVER).read().select("Populacao"), [(5.0,)])

@@ -108,14 +108,16 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         groups[year, code[:1]].append(people)
         groups[year, "all"].append(people)
     reported = defaultdict(list)
-    for *group, percentile, size, value in sorted(rows_of(approx_population_quantiles(spark, data_dir))):
+    quantiles = sorted(rows_of(approx_population_quantiles(spark, data_dir)))
+    for *group, percentile, size, value in quantiles:
         values = np.array(groups[tuple(group)])
         assert size == len(values) and value in values
         assert (values <= value).sum() >= (percentile - 0.5) / 100 * size - 1
         assert (values < value).sum() <= (percentile + 0.5) / 100 * size + 1
         reported[tuple(group)].append(value)
     assert reported.keys() == groups.keys()
-    assert all(len(found) == len(PERCENTILES) and found == sorted(found) for found in reported.values())
+    for found in reported.values():
+        assert len(found) == len(PERCENTILES) and found == sorted(found)
 
 
 def test_dominant_territories_are_found(spark, data_dir):
@@ -143,7 +145,7 @@ def test_the_audit_sample_is_unbiased_and_weighted(spark, data_dir):
     assert abs(fmean(all_places) - 0.5) <= 2 / math.sqrt(len(sample))
 
 
-def test_the_audit_sample_depends_on_seed_and_year_but_not_on_row_order(spark, sample_dir, tmp_path):
+def test_the_audit_sample_depends_on_seed_and_year_but_not_on_order(spark, sample_dir, tmp_path):
     sample = rows_of(audit_sample(spark, sample_dir))
     cells = read_rows(sample_dir, "populacao_raw")[::-1]
     for part in range(5):
@@ -189,7 +191,8 @@ def test_growth_rates_are_limited_log_ratios(spark, data_dir):
     people = {(code, int(year)): n for code, year, n in estimates(data_dir) if n > 0}
 
     def rate(code, start, end):
-        return min(max(math.log(people[code, end] / people[code, start]) / (end - start), -0.1), 0.1)
+        unlimited = math.log(people[code, end] / people[code, start]) / (end - start)
+        return min(max(unlimited, -0.1), 0.1)
 
     spans = [(2001, 2008), (2008, 2017), (2017, 2024)]
     codes = {c for c, _ in people if all((c, year) in people for span in spans for year in span)}

@@ -32,7 +32,8 @@ READABLE = {
     "NaN": math.nan,
     "-Infinity": -math.inf,
 }
-UNREADABLE = [None, "", " ", "-", "..", "X", "12,5", "12d", "12f", "0x1p3", "1 2", "1e", "inf", "١٢"]
+UNREADABLE = [None, "", " ", "-", "..", "X", "12,5", "1 2", "1e", "١٢"]
+UNREADABLE += ["12d", "12f", "0x1p3", "inf"]
 
 
 def assert_maps(spark, expression, expected, input_type="string"):

@@ -32,7 +32,7 @@ def scores(spark):
     """A hot team with many ties, a null team, small teams, and teams of odd numbers only."""
     random = Random(3)
     teams = ["hot"] * 150 + [None] * 30 + [f"t{random.randrange(25)}" for _ in range(100)]
-    pairs = [(team, random.choice([None, 7.0, 7.0, float(random.randint(-9, 60))])) for team in teams]
+    pairs = [(t, random.choice([None, 7.0, 7.0, float(random.randint(-9, 60))])) for t in teams]
     pairs += [("nulls", None)] * 15 + [("zero", 1.0), ("zero", -1.0)]
     pairs += [("odd", score) for score in (math.nan, math.nan, math.inf, 0.0, -0.0, None)]
     random.shuffle(pairs)

@@ -1,4 +1,4 @@
-"""Tables that are built up step by step end the same in any order, and rewrite only what changed."""
+"""Tables built up step by step end the same in any order, and rewrite only what changed."""
 
 from __future__ import annotations
 
@@ -13,12 +13,13 @@ from popstrata.plans.history.revisions import (
     silver_upsert_revisions,
     store_yearly_share,
 )
+from popstrata.plans.history.shards import SHARDS_PER_YEAR
 from popstrata.plans.layers.bronze import merge_pages
 from popstrata.plans.views import latest_load, read_estimates
 from popstrata.sources.inputs import SCHEMAS, read_input
 from popstrata.sources.responses import CELL_KEYS, of_run, run_dates
 from popstrata.sql_definitions import definition
-from tests.building import failing, frame, moment
+from tests.building import failing, frame, moment, settings
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -60,6 +61,20 @@ def test_revisions_merge_to_the_same_estimates_in_any_batches(spark, lake, awkwa
     assert_matches_sql(stored, definition("silver_upsert_revisions"), awkward_dir)
 
 
+def test_one_revision_rewrites_one_shard_even_if_the_setting_has_changed(spark, lake):
+    estimates = [(str(code), "2024", 1.0) for code in range(40)]
+    with settings(spark, {SHARDS_PER_YEAR: "5"}):
+        start = frame(spark, estimates, "Cod_UF string, Ano string, Populacao double")
+        RevisedTable(lake, "revised").start_from(start)
+    before = set(lake.table("revised").folders())
+
+    revision = dict(revision_id=1, change_type="delete", d1c="0", d2n="2024")
+    table = RevisedTable(lake, "revised")
+    table.merge(frame(spark, [revision], SCHEMAS["populacao_revisions"]))
+    assert (len(before), len(before - set(lake.table("revised").folders()))) == (5, 1)
+    assert_same_rows(table.read().select(*start.columns), estimates[1:])
+
+
 def test_a_refresh_rewrites_the_revised_years_and_drops_an_emptied_one(spark, lake, awkward_dir):
     table = store_yearly_share(lake, read_estimates(spark, awkward_dir))
     before = {year: table.folders([year]) for year in ("2001", "2003", "2024")}

@@ -33,7 +33,8 @@ def test_a_page_is_asked_for_until_its_answer_is_final(spark, lake):
     def transport(page, attempt):
         return script[page["request_path"]][attempt - 1]
 
-    landed = extract(lake, numbered_pages(spark, JANUARY, "/{page}", 5), transport, IMPATIENT).read()
+    pages = numbered_pages(spark, JANUARY, "/{page}", 5)
+    landed = extract(lake, pages, transport, IMPATIENT).read()
     expected = [(path, *answer) for path, answers in script.items() for answer in answers]
     assert_same_rows(landed.select("request_path", "http_status", "body"), expected)
 

@@ -58,7 +58,8 @@ def test_any_csv_reader_gets_the_exported_names_back(spark, lake, awkward_dir):
     for file in files_of(lake.table(WIDE_POPULATION)):
         with file.open(encoding="utf-8", newline="") as lines:
             exported |= {row["Cod_UF"]: row["territory_name"] for row in csv.DictReader(lines)}
-    listed = {t["territory_code"]: t["territory_name"] for t in read_rows(awkward_dir, "territories")}
+    register = read_rows(awkward_dir, "territories")
+    listed = {row["territory_code"]: row["territory_name"] for row in register}
     assert len(exported) == count and "0042" in exported
     assert exported == {code: listed.get(code) or "" for code in exported}
 

@@ -51,6 +51,11 @@ def test_every_stream_is_covered():
     assert {name for name in JOBS if name.startswith("stream_")} == set(STREAMED_TABLES)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=FEED):
+        JOBS["stream_revision_windows"](spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_stops_and_a_repeated_batch_change_nothing(spark, lake, awkward_dir, arrivals, name):
     table = STREAMED_TABLES[name]
@@ -66,7 +71,7 @@ def test_stops_and_a_repeated_batch_change_nothing(spark, lake, awkward_dir, arr
 
 
 @pytest.mark.parametrize("name", ["stream_regional_totals", "stream_revision_windows"])
-def test_a_crash_between_two_tables_of_a_batch_is_made_good(spark, lake, awkward_dir, arrivals, name):
+def test_a_crash_halfway_through_a_batch_is_made_good(spark, lake, awkward_dir, arrivals, name):
     rows = read_rows(awkward_dir, FEED)
     write_input(arrivals, FEED, rows[:50])
     JOBS[name](spark, arrivals, lake.root)

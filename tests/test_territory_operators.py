@@ -33,7 +33,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, at_any_size
     odd_links = [(5_000, 5_000), (5_001, None), (None, 0), *links[:20]]
     found = connected_components(frame(spark, links + odd_links, "a int, b int"), "a", "b")
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert sorted(row.nodes for row in members.collect()) == sorted(map(sorted, {*together.values()}))
+    expected = sorted(map(sorted, set(together.values())))
+    assert sorted(row.nodes for row in members.collect()) == expected
 
 
 def test_walks_end_at_roots_orphans_and_cycles(spark, at_any_size):
@@ -82,8 +83,9 @@ def test_one_edit_matches_are_those_of_comparing_all_pairs(spark):
     # The texts are made up: every short word of two letters, and a long one edited all over.
     short = ["".join(word) for size in range(5) for word in product("a😀", repeat=size)]
     long = "".join(Random(8).choices("abc", k=257))
-    edits = [(at, new, cut) for at in (0, 1, 128, 256) for new, cut in [("x", 1), ("x", 0), ("", 1)]]
-    texts = {*short, long, long + "x", *(long[:at] + new + long[at + cut :] for at, new, cut in edits)}
+    edits = product((0, 1, 128, 256), [("x", 1), ("x", 0), ("", 1)])
+    edited = [long[:at] + new + long[at + cut :] for at, (new, cut) in edits]
+    texts = {*short, long, long + "x", *edited}
     pairs = frame(spark, product(texts, texts), "a string, b string")
     expected = pairs.withColumn("distance", F.levenshtein("a", "b")).where("distance <= 1")
     side = frame(spark, [(text,) for text in texts], "a string")
@@ -110,7 +112,9 @@ def test_apportioning_is_exact_and_breaks_ties_by_name(spark, at_any_size):
 
     members = [row[:-1] for row in expected] + [("no weight", 0, 0, 9)]
     rows = frame(spark, members, "group string, name int, weight long, total long")
-    shared = apportion(rows, ["group"], weight="weight", total="total", tie_break="name", result="n")
+    shared = apportion(
+        rows, ["group"], weight="weight", total="total", tie_break="name", result="share"
+    )
     assert_same_rows(shared, expected)
 
 
