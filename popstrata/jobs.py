@@ -34,6 +34,7 @@ _IN_ORDER = (
     cells.repeated_key_report,
     series.coverage_gaps,
     series.estimate_spikes,
+    series.series_breaks,
     register.territory_reference_check,
     register.territory_name_matching,
     register.territory_name_variants,
@@ -68,6 +69,7 @@ _IN_ORDER = (
     controls.control_total_reconciliation,
     controls.apportion_control_totals,
     controls.age_band_raking,
+    boundaries.boundary_change_audit,
     boundaries.comparable_areas,
     boundaries.rebase_to_current_boundaries,
     sketches.approx_territory_coverage,

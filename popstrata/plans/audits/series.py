@@ -1,4 +1,4 @@
-"""Holes and outliers in each territory's series of estimates."""
+"""Holes, outliers and breaks in each territory's series of estimates."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from popstrata.plans.views import (
     read_series,
     with_year_label,
 )
+from popstrata.sources.inputs import read_input
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,37 @@ def estimate_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) ->
     direction = F.when(is_high, "high").otherwise("low").alias("direction")
     spikes = with_neighbours(read_series(spark, data_dir), "Populacao").where(is_high | is_low)
     return with_year_label(spikes).select(*ESTIMATE_KEY, value, before, after, direction)
+
+
+def series_breaks(spark: SparkSession, data_dir: str, factor: float = 1.2) -> DataFrame:
+    """Find lasting jumps in a territory's population, and the boundary change behind each, if any.
+
+    At a break, an estimate and the next both lie over ``factor`` times above, or below, both of
+    the two before them. ``change_year`` is the first year within the jump in which a filed change
+    names the territory. Without one, a change is missing from the files or the figures are wrong.
+    """
+    before, after = ("earlier_value", "previous_value"), ("Populacao", "next_value")
+    rises = F.least(*after) > factor * F.greatest(*before)
+    falls = factor * F.greatest(*after) < F.least(*before)
+    change_years = (
+        read_input(spark, data_dir, "boundary_changes")
+        .select(F.explode(F.array("old_code", "new_code")).alias("Cod_UF"), "effective_year")
+        .groupBy("Cod_UF")
+        .agg(F.collect_set("effective_year").alias("change_years"))
+    )
+    within_jump = F.filter(
+        "change_years", lambda year: (year > F.col("previous_year")) & (year <= F.col("year"))
+    )
+    return (
+        with_neighbours(read_series(spark, data_dir), "Populacao", earlier=-2)
+        .where(F.isnotnull("earlier_value") & F.isnotnull("next_value") & (rises | falls))
+        # Both sides come out of an aggregation by territory, so merging them shuffles nothing.
+        .join(change_years.hint("merge"), "Cod_UF", "left")
+        .select(
+            "Cod_UF",
+            year_label("year").alias("Ano"),
+            "previous_value",
+            "Populacao",
+            F.array_min(within_jump).alias("change_year"),
+        )
+    )

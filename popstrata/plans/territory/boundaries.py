@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import year_label
@@ -17,6 +20,32 @@ from popstrata.workspace import checkpoint, measure
 
 # Shares are in basis points.
 _EVERYONE = 10_000
+# After these kinds of change the old code is out of use, so all of its people should have moved.
+_RETIRING_KINDS = ("recode", "merge", "split")
+
+
+def boundary_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every filed boundary change, to show what restating the past leaves out or rescales.
+
+    ``leaving_bp`` is all that the old code hands on that year; it is null for a change left out.
+    """
+    changes = read_input(spark, data_dir, "boundary_changes")
+    terms = ["effective_year", "old_code", "new_code", "share_bp"]
+    leaving = F.col("leaving_bp")
+    counted = with_group_stats(
+        checkpoint(_counted_changes(changes)), ["code", "year"], {"leaving_bp": F.sum("share")}
+    )
+    retires = F.col("change_kind").isin(*_RETIRING_KINDS)
+    finding = (
+        F.when(reduce(operator.or_, map(F.isnull, terms)), "incomplete")
+        .when(~_moves_people(), "no_move")
+        .when(leaving.isNull(), "repeat")
+        .when(leaving > _EVERYONE, "over_allocated")
+        .when(retires & (leaving < _EVERYONE), "under_allocated")
+        .otherwise("ok")
+    )
+    judged = changes.join(counted.select("change_id", leaving).hint("merge"), "change_id", "left")
+    return judged.select("change_id", *terms, leaving, finding.alias("finding"))
 
 
 def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +80,27 @@ def rebase_to_current_boundaries(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def _moves(changes: DataFrame) -> DataFrame:
-    """The fractions that each code hands on per year, and the one it keeps. They add up to one.
+def _moves_people() -> Column:
+    return (F.col("old_code") != F.col("new_code")) & (F.col("share_bp") > 0)
 
-    A change filed twice counts once, and shares that add up to more than everyone are scaled down.
-    """
+
+def _counted_changes(changes: DataFrame) -> DataFrame:
+    """The dated changes that move people. Of repeats, the first with the greatest share counts."""
     code, year = F.col("old_code").alias("code"), F.col("effective_year").alias("year")
-    is_usable = (F.col("old_code") != F.col("new_code")) & (F.col("share_bp") > 0)
-    shares = (
-        changes.where(is_usable & F.isnotnull("effective_year"))
+    filing = F.min(F.struct(-F.col("share_bp"), "change_id"))["change_id"]
+    return (
+        changes.where(_moves_people() & F.isnotnull("effective_year"))
         .groupBy(code, year, F.col("new_code").alias("to_code"))
-        .agg(F.max("share_bp").alias("share"))
+        .agg(F.max("share_bp").alias("share"), filing.alias("change_id"))
     )
+
+
+def _moves(changes: DataFrame) -> DataFrame:
+    """The fractions that each code hands on per year, and the one it keeps. They add up to one.
+
+    Shares that add up to more than everyone are scaled down.
+    """
+    shares = _counted_changes(changes).drop("change_id")
     totals = measure(shares.groupBy("code", "year").agg(F.sum("share").alias("leaving")))
     staying = totals.frame.where(F.col("leaving") < _EVERYONE).withColumns(
         {"to_code": F.col("code"), "share": _EVERYONE - F.col("leaving")}

@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Rows that arrive grouped by their folder are then written without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Loops and streams repeat their plans; let them reuse the classes compiled for earlier passes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Let Spark release a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -38,6 +41,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local_settings = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         # Give the row groups of even a small file to different threads.
         "spark.sql.files.openCostInBytes": "256k",

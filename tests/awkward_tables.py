@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, timedelta
-from itertools import pairwise, product
+from itertools import cycle, pairwise, product
 from pathlib import Path
 from random import Random
 
@@ -216,4 +216,5 @@ def _boundary_changes(random: Random) -> list[tuple]:
     changes += [(2016, "2111", "2112", 5_000), (2016, "2112", "2111", 10_000)]
     changes += [(2018, "2112", f"S{part}", 300) for part in range(40)]
     changes += [(2023, "S1", "S2", 10_000), (2016, "2111", "2112", 6_000)]
-    return [(number, year, "transfer", *move) for number, (year, *move) in enumerate(changes)]
+    kinds = cycle(["transfer", "split", "merge", "recode", None])
+    return [(number, year, next(kinds), *move) for number, (year, *move) in enumerate(changes)]
