@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.numbers import percent, rounded
 from popstrata.operators.lookup import lookup
+from popstrata.workspace import checkpoint
 
 
 def with_group_stats(
@@ -51,20 +52,41 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the rows that rank at most ``k`` in their group, greatest first, ties included.
 
-    NaN ranks first and null last. ``rows`` is read twice.
+    NaN ranks first and null last. ``rows`` is read twice, and neither sorted nor shuffled.
+    """
+    contenders = checkpoint(top_k_contenders(rows, group, measure, k))
+    return rank_contenders(contenders, group, measure, k, rank=rank)
+
+
+def top_k_contenders(rows: DataFrame, group: Sequence[str], measure: str, k: int) -> DataFrame:
+    """Leave out rows that provably rank beyond ``k``, which are all but about ``k ln k`` per group.
+
+    A group's rows are dealt into ``k`` piles. However they fall, the peaks of the piles are ``k``
+    different rows, so whatever lies below the lowest peak has at least ``k`` rows above it.
+    """
+    dealt = rows.withColumn("_pile", F.pmod(F.xxhash64(F.monotonically_increasing_id()), k))
+    peaks = dealt.groupBy(*group, "_pile").agg(F.max(measure).alias("_peak"))
+    lowest_peak = F.when(F.count("_peak") == k, F.min("_peak")).alias("_floor")
+    floored = lookup(rows, peaks.groupBy(*group).agg(lowest_peak), group)
+    return floored.where(F.isnull("_floor") | (F.col(measure) >= F.col("_floor"))).drop("_floor")
+
+
+def rank_contenders(
+    contenders: DataFrame, group: Sequence[str], measure: str, k: int, *, rank: str
+) -> DataFrame:
+    """:func:`top_k_per_group` of stored contenders, which may come from parts of each group.
 
-    The first ``k`` values of a group settle the ranks, and each task passes on no more than that.
-    The rows that hold them are then picked where they lie. Filtering on ``rank()`` would bring
-    every tied row, however many, to a single task.
+    The first ``k`` values of a group settle the ranks, and the rows that hold them are picked where
+    they lie. Filtering on ``rank()`` would bring every tied row, however many, to a single task.
     """
     descending = Window.partitionBy(*group).orderBy(F.desc(measure))
     leading_values = (
-        rows.select(*group, measure, F.row_number().over(descending).alias(rank))
+        contenders.select(*group, measure, F.row_number().over(descending).alias(rank))
         .where(F.col(rank) <= k)
         .groupBy(*group, measure)
         .agg(F.min(rank).alias(rank))
     )
-    return lookup(rows, leading_values, [*group, measure], "inner")
+    return lookup(contenders, leading_values, [*group, measure], "inner")
 
 
 def sample_per_group(

@@ -27,8 +27,7 @@ _SIGHTINGS = 200
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether the table's measured size allows sending it to every executor."""
-    limit = table.frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
-    return table.size_bytes <= int(limit)
+    return table.size_bytes <= _bytes_in_memory(table.frame.sparkSession)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -39,7 +38,9 @@ def hot_key_rows(spark: SparkSession) -> int:
 def sized(table: DataFrame) -> DataFrame:
     """``table`` as the side of a join without hot keys: broadcast if it is small, else shuffled."""
     measured = measure(table)
-    return F.broadcast(measured.frame) if fits_broadcast(measured) else measured.frame.hint("merge")
+    if fits_broadcast(measured):
+        return F.broadcast(measured.frame)
+    return measured.frame.hint(_shuffled_join(measured))
 
 
 def lookup(
@@ -57,7 +58,7 @@ def lookup(
         table = measure(table)
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table.frame), keys, how)
-    return _salted_join(rows, table.frame, keys, how)
+    return _salted_join(rows, table, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -67,7 +68,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _bytes_in_memory(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _shuffled_join(table: Measured) -> str:
+    """The hint for a table too large to broadcast, whatever Spark estimates from its plan.
+
+    If a task can hold its own part of the table, the other side need not be sorted.
+    """
+    spark = table.frame.sparkSession
+    bytes_per_task = table.size_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if bytes_per_task <= _bytes_in_memory(spark) else "merge"
+
+
+def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key over as many salts as its size calls for; copy its table row to each."""
     limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / limit)
@@ -80,9 +95,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
-    # The table is known to be large: the hint overrules a low estimate inherited from its plan.
+    strategy = _shuffled_join(table)
     if not hot_keys.row_count:
-        return null_safe_join(rows, table.hint("merge"), keys, how)
+        return null_safe_join(rows, table.frame.hint(strategy), keys, how)
 
     def with_salt_count(frame: DataFrame) -> DataFrame:
         return null_safe_join(frame, F.broadcast(hot_keys.frame), keys, "left").fillna(1, "_salts")
@@ -91,5 +106,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     salt = F.pmod(F.spark_partition_id(), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_rows = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
-    copies = with_salt_count(table).withColumn("_salt", every_salt).drop("_salts")
-    return null_safe_join(salted_rows, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    copies = with_salt_count(table.frame).withColumn("_salt", every_salt).drop("_salts")
+    return null_safe_join(salted_rows, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")

@@ -31,11 +31,11 @@ PERSONAL_DATASETS = (AGE_DATASET, "empregos")
 _BREAKDOWN = ["dataset", "Cod_UF", "Ano", "Cod_Variavel"]
 
 
-def _greatest_per(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The greatest finite ``Valor`` of each complete key."""
+def _greatest_per(cells: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The greatest finite ``Valor`` of each complete key. ``keep`` columns follow from the key."""
     is_complete = reduce(operator.and_, map(F.isnotnull, key))
     greatest = F.max(F.when(is_finite(F.col("Valor")), F.col("Valor"))).alias("Valor")
-    return cells.where(is_complete).groupBy(*key).agg(greatest).where(F.isnotnull("Valor"))
+    return cells.where(is_complete).groupBy(*key, *keep).agg(greatest).where(F.isnotnull("Valor"))
 
 
 def _categories(indicators: DataFrame) -> DataFrame:
@@ -83,17 +83,17 @@ def small_cell_suppression(spark: SparkSession, data_dir: str, fewest: int = 10)
 
 def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn counts into rates per thousand inhabitants, by the estimate in force in their year."""
-    cells = indicator_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))
-    counts = _greatest_per(
-        cells.where(F.isnull("Cod_Categoria") & is_year("Ano")),
-        ["dataset", "Cod_Variavel", "Cod_UF", "Ano"],
+    key = ["dataset", "Cod_Variavel", "Cod_UF", "Ano"]
+    totals = (
+        indicator_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))
+        .where(F.isnull("Cod_Categoria") & is_year("Ano"))
+        .withColumn("year", year_number("Ano"))
     )
-    with_series = lookup(counts, read_series(spark, data_dir), ["Cod_UF"])
-    in_force = with_value_as_of(
-        with_series.withColumn("year", year_number("Ano")), since="since", value="Populacao"
-    )
-    return in_force.select(
-        *counts.columns,
+    with_series = lookup(totals, read_series(spark, data_dir), ["Cod_UF"])
+    in_force = with_value_as_of(with_series, since="since", value="Populacao")
+    return _greatest_per(in_force, key, keep=["since", "Populacao"]).select(
+        *key,
+        "Valor",
         year_label("since").alias("estimate_year"),
         "Populacao",
         F.try_divide(1000 * F.col("Valor"), "Populacao").alias("per_thousand"),

@@ -23,15 +23,12 @@ TOP_PLACES = 10
 _REGIONAL_ORDER = {"Ano": F.desc, "Diferenca_da_Media": F.desc}
 
 
-def yearly_leaders(populations: DataFrame) -> DataFrame:
-    """The rows in the top ten of their year, ties kept, with their ``Ranking``."""
-    return top_k_per_group(populations, ["Ano"], "Populacao", TOP_PLACES, rank="Ranking")
-
-
 def population_ranking(silver: DataFrame) -> DataFrame:
-    """The published columns of :func:`yearly_leaders`."""
+    """The rows in the top ten of their year, ties kept, with their ``Ranking``."""
     details = ["UF", "Populacao", "Unidade_Medida"]
-    return yearly_leaders(silver.select("Ano", *details)).select("Ano", "Ranking", *details)
+    rows = silver.select("Ano", *details)
+    leaders = top_k_per_group(rows, ["Ano"], "Populacao", TOP_PLACES, rank="Ranking")
+    return leaders.select("Ano", "Ranking", *details)
 
 
 def national_share(populations: DataFrame) -> DataFrame:

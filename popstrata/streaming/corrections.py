@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popstrata.functions.cells import region_of
-from popstrata.operators.groups import top_k_per_group
+from popstrata.operators.groups import rank_contenders, top_k_contenders
 from popstrata.plans.history.revisions import RevisedTable
 from popstrata.plans.history.shards import SHARD, Shards, by_shard
-from popstrata.plans.layers.gold import TOP_PLACES, yearly_leaders
+from popstrata.plans.layers.gold import TOP_PLACES
 from popstrata.plans.views import read_estimates
 from popstrata.sources.inputs import stream_input
 from popstrata.sources.lake import Lake, Table
@@ -36,12 +36,13 @@ class LiveView:
     combine: Callable[[DataFrame], DataFrame]
 
 
-def _shard_leaders(estimates: DataFrame) -> DataFrame:
-    return top_k_per_group(estimates, [SHARD], "Populacao", TOP_PLACES, rank="shard_ranking")
+def _shard_contenders(estimates: DataFrame) -> DataFrame:
+    return top_k_contenders(estimates, [SHARD], "Populacao", TOP_PLACES)
 
 
-def _overall_leaders(leaders: DataFrame) -> DataFrame:
-    return yearly_leaders(leaders).select("Ano", "Cod_UF", "Ranking", "Populacao")
+def _overall_leaders(contenders: DataFrame) -> DataFrame:
+    leaders = rank_contenders(contenders, ["Ano"], "Populacao", TOP_PLACES, rank="Ranking")
+    return leaders.select("Ano", "Cod_UF", "Ranking", "Populacao")
 
 
 def _shard_totals(estimates: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _overall_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-LIVE_RANKING = LiveView("gold/live_ranking", _shard_leaders, _overall_leaders)
+LIVE_RANKING = LiveView("gold/live_ranking", _shard_contenders, _overall_leaders)
 LIVE_REGIONAL_TOTALS = LiveView("gold/live_regional_totals", _shard_totals, _overall_totals)
 
 

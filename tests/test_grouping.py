@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from popstrata.operators.groups import top_k_per_group, with_gap_to_mean, with_share_of_total
+from popstrata.operators.groups import (
+    top_k_contenders,
+    top_k_per_group,
+    with_gap_to_mean,
+    with_share_of_total,
+)
 from popstrata.operators.lookup import BROADCAST_BYTES, lookup
 from popstrata.operators.merge import merge_newest
 from popstrata.operators.ordered import (
@@ -70,6 +75,17 @@ def test_a_lookup_broadcasts_by_measured_size_not_by_estimate(spark, scores):
         assert "Broadcast" not in plan_with(F.array_repeat(F.lit(0.0), 500))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_lookup_sorts_only_if_a_task_cannot_hold_its_part(spark, copies, as_if_large, how):
+    table = measure(spark.range(-1, 2_000).toDF("score"))
+    expected = rows_of(copies.join(table.frame, "score", how).select(*copies.columns))
+    for parts, strategy in [(2, "ShuffledHashJoin"), (100, "SortMergeJoin")]:
+        with settings(spark, {BROADCAST_BYTES: str(table.size_bytes // parts)}):
+            joined = lookup(copies, table, ["score"], how)
+        assert strategy in plan_of(joined)
+        assert_same_rows(joined, expected)
+
+
 def test_a_lookup_shares_a_hot_key_between_tasks(spark, copies, as_if_large):
     joined = lookup(copies, spark.range(-1, 4_000).toDF("score"), ["score"], "inner")
     assert joined.count() == 4_000
@@ -103,6 +119,11 @@ def test_top_k_equals_a_filter_on_rank(scores, at_any_size, k):
     assert_same_rows(top_k_per_group(scores, ["team"], "score", k, rank="rank"), rows_of(expected))
 
 
+def test_few_rows_contend_for_the_top_even_among_few_values(spark):
+    rows = spark.range(20_000).select(F.lit("all").alias("team"), (F.col("id") < 200).alias("big"))
+    assert top_k_contenders(rows, ["team"], "big", 10).count() == 200
+
+
 @pytest.mark.parametrize("direction", [F.asc, F.desc])
 def test_rank_and_totals_equal_the_window(scores, any_slicing, direction):
     team = Window.partitionBy("team")
