@@ -14,24 +14,26 @@ from pyspark.sql import SparkSession
 
 from popstrata.jobs import JOBS
 from popstrata.operators.quality import QualityGate
+from popstrata.plans.audits.extractions import PagesMissing, require_all_pages
 from popstrata.plans.layers.pipeline import StageFailed, resume_medallion, run_medallion
 from popstrata.plans.layers.silver import POPULATION
 from popstrata.session import build_session, local_session
 from popstrata.sources import service
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake
+from popstrata.sources.responses import of_run
 
 _DATA_DIR_HELP = "the folder with the input tables"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a stage of the pipeline failed."""
+    """Run one command. The exit status is 1 if a stage failed, or a page or table is missing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("popstrata").setLevel(logging.INFO)
     try:
         args.command(args)
-    except StageFailed as failure:
+    except (StageFailed, PagesMissing, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -39,8 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _jobs(_args: Namespace) -> None:
     """List the jobs."""
-    for name, job in JOBS.items():
-        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+    lines = [f"{name:34}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()]
+    sys.stdout.write("".join(lines))
 
 
 def _run(args: Namespace) -> None:
@@ -57,8 +59,9 @@ def _extract(args: Namespace) -> None:
     """Request an extraction's pages from the statistics service, and land the answers."""
     lake = _lake(args)
     pages = service.numbered_pages(lake.spark, args.run_date, args.path, args.pages)
-    policy = service.FetchPolicy(connections=args.connections)
-    service.extract(lake, pages, service.http_transport(args.url), policy)
+    policy = service.FetchPolicy(connections=args.connections, attempts=args.attempts)
+    landed = service.extract(lake, pages, service.http_transport(args.url), policy)
+    require_all_pages(of_run(landed.read(), args.run_date))
 
 
 def _pipeline(args: Namespace) -> None:
@@ -130,13 +133,14 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--path", required=True, help="a page's path; {page} is its number")
     extract.add_argument("--pages", type=int, default=1)
     extract.add_argument("--connections", type=int, default=service.FetchPolicy.connections)
+    extract.add_argument("--attempts", type=int, default=service.FetchPolicy.attempts)
     extract.add_argument("--run-date", type=date.fromisoformat, default=date.today())
 
     pipeline = command("pipeline", _pipeline)
     pipeline.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}; by default, what was extracted")
     pipeline.add_argument("--run-date", type=date.fromisoformat, help="by default, the newest")
     for gated in (pipeline, command("resume", _resume)):
-        gated.add_argument("--min-rows", type=int, default=0, help="halt if Silver has fewer")
+        gated.add_argument("--min-rows", type=int, default=1, help="halt if Silver has fewer")
 
     show, restore = command("show", _show), command("restore", _restore)
     for stored in (show, restore, command("versions", _versions)):

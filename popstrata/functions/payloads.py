@@ -29,15 +29,14 @@ def json_objects(column: str, object_type: str = TEXT_OBJECT) -> Column:
     )
     schema = f"arrays array<array<{object_type}>>, seal bigint, damaged string"
 
-    def unwrap(parsed: Column) -> Column:
-        objects = F.get(parsed["arrays"], 0)
-        is_intact = (
+    def is_intact(parsed: Column) -> Column:
+        return (
             parsed["damaged"].isNull()
             & (parsed["seal"] == seal)
             & (F.size(parsed["arrays"]) == 1)
-            & F.forall(objects, lambda element: element.isNotNull())
+            & F.forall(F.get(parsed["arrays"], 0), lambda element: element.isNotNull())
         )
-        return F.when(is_intact, objects)
 
     # Passing the parsed envelope through a lambda keeps Spark from parsing it once per use.
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), unwrap)[0]
+    intact = F.filter(F.array(F.from_json(envelope, schema, _STRICT)), is_intact)
+    return F.get(intact, 0)["arrays"][0]

@@ -63,8 +63,10 @@ def whole_series(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     decade, values = F.col("decade"), F.col("values")
     years = F.transform(values, lambda value, slot: F.when(value.isNotNull(), decade + slot))
     part = F.struct(F.array_compact(years).alias("years"), F.array_compact(values).alias("values"))
+    # A key's few decades lie in different tasks, so collecting before the shuffle gains nothing.
     return (
-        packed.groupBy(*keys)
+        packed.repartition(*keys)
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select(*keys, *[F.flatten(f"parts.{name}").alias(name) for name in ("years", "values")])
     )

@@ -17,6 +17,10 @@ from popstrata.workspace import checkpoint
 OUTCOMES = ("ok", "empty", "malformed", "http_error", "no_answer")
 
 
+class PagesMissing(RuntimeError):
+    """Some pages of an extraction never came back usable."""
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``object_count``, ``data_rows`` and one of the ``OUTCOMES``."""
     outcome = (
@@ -39,6 +43,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def require_all_pages(responses: DataFrame) -> None:
+    """Raise :class:`PagesMissing` unless every page of one extraction has a good response."""
+    is_usable = F.bool_or(F.col("outcome") == "ok").alias("is_usable")
+    pages = classify_responses(responses).groupBy("request_path").agg(is_usable)
+    total, missing = pages.agg(F.count("*"), F.count_if(~F.col("is_usable"))).first()
+    if missing:
+        raise PagesMissing(f"{missing} of {total} pages never came back usable")
+
+
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every response, number its attempts, and flag pages that never came back usable."""
     # Bodies are parsed once and left behind; only these narrow rows are sorted.

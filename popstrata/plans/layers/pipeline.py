@@ -70,8 +70,10 @@ class MedallionRun:
 
     @classmethod
     def resume(cls, lake: Lake) -> MedallionRun:
-        """The next attempt at the run that stored the lake's current Bronze."""
+        """The next attempt at the run that stored the lake's current Bronze, if a run did."""
         run = cls(lake, lake.table(BRONZE).version().labels)
+        if "run_id" not in run.labels:
+            return cls.start(lake, None)
         last_attempt = max(run.finished_in(location) or 0 for location in RUN_TABLES.values())
         return cls(lake, {**run.labels, "attempt": last_attempt + 1})
 

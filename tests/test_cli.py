@@ -44,3 +44,12 @@ def test_extract_publish_halt_and_restore(lake, tmp_path, capsys):
     assert "run_date=2025-01-01" in capsys.readouterr().out.splitlines()[0]
     assert popstrata("restore", SILVER, "--version", "0") == 0
     assert_same_rows(lake.table(SILVER).read().select("Populacao"), [(5.0,)])
+
+
+def test_a_dead_service_fails_the_extraction_and_does_not_empty_gold(lake, tmp_path, capsys):
+    mirror = ["--url", tmp_path.as_uri(), "--path", "/{page}.json", "--pages", "2"]
+    assert main(["extract", *mirror, "--attempts", "1", "--root", lake.root]) == 1
+    assert "2 of 2 pages" in capsys.readouterr().err
+    assert main(["pipeline", "--root", lake.root]) == 1
+    assert main(["show", RANKING.location, "--root", lake.root]) == 1
+    assert "has no version yet" in capsys.readouterr().err

@@ -13,7 +13,7 @@ from unittest.mock import patch
 
 import pytest
 
-from popstrata.plans.layers.bronze import BRONZE
+from popstrata.plans.layers.bronze import BRONZE, write_bronze
 from popstrata.plans.layers.gold import GOLD_TABLES, RANKING, REGIONAL, SHARE
 from popstrata.plans.layers.pipeline import (
     RUN_TABLES,
@@ -126,3 +126,9 @@ def test_tables_of_an_earlier_run_do_not_pass_for_finished(spark, lake):
     MedallionRun.start(lake, DAY).ingest(responses(spark))
     resume_medallion(lake)
     assert_gold_is_published(lake)
+
+
+def test_bronze_that_was_stored_on_its_own_can_be_taken_on_to_gold(spark, lake):
+    write_bronze(lake, responses(spark))
+    resume_medallion(lake)
+    assert_gold_is_published(lake)
