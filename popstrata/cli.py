@@ -45,6 +45,11 @@ def _jobs(_args: Namespace) -> None:
     sys.stdout.write("".join(lines))
 
 
+def _describe(args: Namespace) -> None:
+    """Explain what one job does and returns."""
+    print(inspect.getdoc(JOBS[args.job]))
+
+
 def _run(args: Namespace) -> None:
     """Run one job, and show or store its result."""
     job, lake = JOBS[args.job], _lake(args)
@@ -114,6 +119,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("popstrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(command=_jobs)
+    describe = commands.add_parser("describe", help=_describe.__doc__)
+    describe.add_argument("job", choices=JOBS, metavar="job")
+    describe.set_defaults(command=_describe)
 
     def command(name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

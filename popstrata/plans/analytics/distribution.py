@@ -14,7 +14,10 @@ from popstrata.plans.views import read_estimates
 
 
 def regional_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each territory with its region's median, which a few huge ones cannot distort."""
+    """Compare each territory with its region's median, which a few huge ones cannot distort.
+
+    A row per estimate. ``pct_smaller`` is the percentage of the region's territories below it.
+    """
     region = ["Ano", "Cod_Regiao"]
     estimates = read_estimates(spark, data_dir).withColumn("Cod_Regiao", region_of("Cod_UF"))
     ranked = with_rank(
@@ -39,7 +42,10 @@ def regional_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year: the Gini index, the top ten's share, and how few hold half the people."""
+    """Per year: the Gini index, the top ten's share, and how few hold half the people.
+
+    Territories without people count like any other. A year with nobody at all has null measures.
+    """
     # Populations repeat, so only each year's distinct values are sorted, greatest first.
     steps = (
         read_estimates(spark, data_dir)

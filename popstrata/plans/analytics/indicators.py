@@ -45,7 +45,11 @@ def _categories(indicators: DataFrame) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each category, such as a crop, its rank and share within its territory and year."""
+    """Give each category, such as a crop, its rank and share within its territory and year.
+
+    A row per category with a non-negative value in its dataset's newest load. Shares are of the
+    categories' own sum, not of the published total.
+    """
     categories = _categories(latest_load(read_input(spark, data_dir, "indicadores_raw")))
     ranked = with_rank(
         categories,
@@ -82,7 +86,11 @@ def small_cell_suppression(spark: SparkSession, data_dir: str, fewest: int = 10)
 
 
 def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn counts into rates per thousand inhabitants, by the estimate in force in their year."""
+    """Turn counts into rates per thousand inhabitants, by the estimate in force in their year.
+
+    A row per territory total. Where its year has no estimate the last one before it serves, and
+    ``estimate_year`` says which.
+    """
     key = ["dataset", "Cod_Variavel", "Cod_UF", "Ano"]
     totals = (
         indicator_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))
@@ -101,7 +109,11 @@ def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive dependency ratios and ageing indices. A missing band is unknown, not zero."""
+    """Derive dependency ratios and ageing indices. A missing band is unknown, not zero.
+
+    A row per territory and year: the young and elderly per hundred of working age, and the elderly
+    per hundred young.
+    """
     band = F.col("Cod_Categoria")
 
     def people_in(bands: Sequence[str]) -> Column:

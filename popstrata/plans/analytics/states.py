@@ -22,7 +22,10 @@ def _packed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add localities up to states; give each its rank, national share and regional gap."""
+    """Add localities up to states; give each its rank, national share and regional gap.
+
+    A row per year and listed state. Share, mean and gap have two decimals, as in the Gold tables.
+    """
     states = (
         yearly_rows(_packed_by_state(spark, data_dir), values="Populacao")
         .groupBy(*_STATE_YEAR)
@@ -44,7 +47,10 @@ def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_territories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each state's ten most populous territories per year, and how much of it they hold."""
+    """List each state's ten most populous territories per year, and how much of it they hold.
+
+    Ties are kept. ``cumulative_pct`` covers all territories down to the row's own size.
+    """
     known_states = read_input(spark, data_dir, "federal_units")
     packed = _packed_by_state(spark, data_dir).join(known_states, "state_code", "semi")
     estimates = yearly_rows(checkpoint(packed), values="Populacao")
@@ -72,7 +78,11 @@ def top_territories_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each year by state, region and country; unlisted states are 'unknown'."""
+    """Summarise each year by state, region and country; unlisted states are 'unknown'.
+
+    A row per year and area, with the count, sum, mean and extremes of its estimates. The three
+    levels add up to the same totals.
+    """
     by_code = (
         yearly_rows(_packed_by_state(spark, data_dir), values="Populacao")
         .groupBy(*_STATE_YEAR)

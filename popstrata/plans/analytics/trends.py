@@ -24,7 +24,11 @@ NO_CLASS = -1
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all territories each year, and show who climbed, fell, entered or left the top ten."""
+    """Rank all territories each year, and show who climbed, fell, entered or left the top ten.
+
+    A row per estimate. It is compared with the published year before, so a territory that was
+    missing then has no ``previous_ranking``.
+    """
     estimates = unpack(checkpoint(read_packed_estimates(spark, data_dir)), {"values": "Populacao"})
     # A territory has at most one estimate per four-digit year, so this window is always small.
     series = Window.partitionBy("Cod_UF").orderBy("year_index")
@@ -46,7 +50,11 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each territory's annual growth since its previous estimate, beside its region's mean."""
+    """Give each territory's annual growth since its previous estimate, beside its region's mean.
+
+    Estimates of zero are skipped. ``growth_factor`` is compounded per year across any gap, and
+    ``regional_factor`` is its geometric mean in the region and year.
+    """
     positive = F.transform("values", lambda value: F.when(value > 0, value))
     inhabited = read_packed_estimates(spark, data_dir).withColumn("values", positive)
     people, before = F.col("Populacao"), F.col("previous_value")
@@ -70,7 +78,11 @@ def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the years between a territory's estimates along straight lines, leaving no hole."""
+    """Fill the years between a territory's estimates along straight lines, leaving no hole.
+
+    A row per calendar year from a territory's first estimate to its last. ``is_filled`` tells the
+    interpolated from the published.
+    """
     year, people, step = F.col("year"), F.col("Populacao"), F.col("step")
     span = F.coalesce(F.col("next_year") - year, F.lit(1))
     rise = F.zeroifnull(F.col("next_value") - people)
@@ -87,7 +99,11 @@ def series_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how territories move between size classes from one published year to the next."""
+    """Count how territories move between size classes from one published year to the next.
+
+    A row per year and pair of classes. A territory that appears or vanishes moves from or to
+    ``NO_CLASS``, with all of its people.
+    """
     packed = read_packed_estimates(spark, data_dir)
     was_there = F.col("previous_year") == F.col("previous_published")
     stays = F.col("next_year").eqNullSafe(F.col("next_published"))

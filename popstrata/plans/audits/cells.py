@@ -51,13 +51,20 @@ def profile_columns(rows: DataFrame, group: str, related: Sequence[Sequence[str]
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column of every dataset, to judge a dataset before it is enabled."""
+    """Profile every raw column of every dataset, to vet a dataset before it is enabled.
+
+    A row per dataset and column, over all loads: its nulls, blanks and distinct values, its longest
+    length and its commonest value. All are exact.
+    """
     indicators = read_input(spark, data_dir, "indicadores_raw")
     return profile_columns(indicators, "dataset", _RELATED_COLUMNS)
 
 
 def value_marker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dataset's numbers, and the markers and garbled cells that typing makes null."""
+    """Count each dataset's numbers, and the markers and garbled cells that typing makes null.
+
+    A row per dataset and ``value_kind``, over all loads, with the territories that it affects.
+    """
     kinds = (
         read_input(spark, data_dir, "indicadores_raw")
         .groupBy("dataset", value_kind("v").alias("value_kind"))

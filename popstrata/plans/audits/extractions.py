@@ -53,7 +53,10 @@ def require_all_pages(responses: DataFrame) -> None:
 
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every response, number its attempts, and flag pages that never came back usable."""
+    """Classify every response, number its attempts, and flag pages that never came back usable.
+
+    A row per response. ``needs_refetch`` is set on all attempts at a page if none of them was 'ok'.
+    """
     # Bodies are parsed once and left behind; only these narrow rows are sorted.
     classified = checkpoint(classify_responses(read_input(spark, data_dir, "api_responses")))
     attempts = with_rank(
@@ -76,7 +79,11 @@ def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per extraction and JSON key how often it is text, null, something else or absent."""
+    """Count per extraction and JSON key how often it is text, null, something else or absent.
+
+    No key is assumed, so a new, dropped or retyped one shows up here before it breaks a later
+    layer. ``first_run_date`` tells since when the service has sent it.
+    """
     # Objects come in few shapes, so counting shapes first leaves little to take apart by key.
     shapes = (
         spread_bodies(read_input(spark, data_dir, "api_responses"))

@@ -16,7 +16,11 @@ from popstrata.workspace import checkpoint
 
 
 def territory_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the register's name, parent and state to every cell; flag what it cannot confirm."""
+    """Attach the register's name, parent and state to every cell; flag what it cannot confirm.
+
+    A row per data cell of any load. ``finding`` names its first problem, or is 'ok'. Names have to
+    agree character for character.
+    """
     cell = ["dataset", "loaded_at", "Cod_UF", "UF", "Ano"]
     indicators = read_input(spark, data_dir, "indicadores_raw")
     cells = INDICATOR.apply(indicators, keep=["dataset", "loaded_at"]).select(*cell)

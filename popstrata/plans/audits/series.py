@@ -18,7 +18,10 @@ from popstrata.sources.inputs import read_input
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of published years that a territory skips between two of its estimates."""
+    """List the runs of published years that a territory skips between two of its estimates.
+
+    A row per run, with its first and last year. A year that nobody published is not missing.
+    """
     packed = read_packed_estimates(spark, data_dir)
     calendar = published_years(unpack(packed, {}))
     starts = calendar.select("year", "year_index", "next_published")
@@ -39,7 +42,11 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
-    """Find likely entry errors: estimates over ``factor`` times above or below both neighbours."""
+    """Find likely entry errors: estimates over ``factor`` times above or below both neighbours.
+
+    The neighbours are the territory's nearest estimates in time, so its first and last are never
+    listed. ``direction`` is 'high' or 'low'.
+    """
     value, before, after = F.col("Populacao"), F.col("previous_value"), F.col("next_value")
     is_high = (value > factor * before) & (value > factor * after)
     is_low = (factor * value < before) & (factor * value < after)

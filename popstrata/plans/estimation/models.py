@@ -93,7 +93,11 @@ def growth_profiles(cells: DataFrame) -> DataFrame:
 
 
 def growth_profile_clusters(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:
-    """Sort territories into types by early, middle and late growth; type 0 grows the least."""
+    """Sort territories into types by early, middle and late growth; type 0 grows the least.
+
+    A row per territory that has people in all ``PROFILE_YEARS``, with its three rates. The types
+    are k-means clusters of these.
+    """
     profiles = measure(growth_profiles(read_population_cells(spark, data_dir)))
     if not profiles.row_count:
         return profiles.frame.withColumn("cluster_id", F.lit(0))

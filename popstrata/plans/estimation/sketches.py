@@ -65,14 +65,22 @@ def coverage_report(summaries: DataFrame) -> DataFrame:
 def approx_territory_coverage(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Estimate how many territories each dataset covers, from summaries that new loads can join."""
+    """Estimate how many territories each dataset covers, from summaries that new loads can join.
+
+    ``grain`` tells the rows per dataset and year from those per dataset and the overall one. Cells
+    are counted exactly, and territories to about one percent.
+    """
     table = Lake(spark, root).table(COVERAGE_SKETCHES)
     store_coverage(table, read_input(spark, data_dir, "indicadores_raw"))
     return coverage_report(table.read())
 
 
 def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the percentiles of territory size per year, by region and for the country."""
+    """Estimate the percentiles of territory size per year, by region and for the country.
+
+    A row per group and one of ``PERCENTILES``. Its value is a real estimate, whose rank is within a
+    thousandth of the group of the exact one.
+    """
     fractions = [percentile / 100 for percentile in PERCENTILES]
     groups = (
         read_estimates(spark, data_dir)
@@ -90,7 +98,10 @@ def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_most_revised_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the territories that dominate the correction feed, without shuffling its codes."""
+    """Find the territories that dominate the correction feed, without shuffling its codes.
+
+    Any territory with 0.2% of the feed's rows is listed, and none with under 0.1%.
+    """
     partial = F.call_function("approx_top_k_accumulate", F.col("d1c"), F.lit(_TRACKED_TERRITORIES))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_TERRITORIES))
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(_MOST_DOMINANT))
@@ -108,7 +119,11 @@ def approx_most_revised_territories(spark: SparkSession, data_dir: str) -> DataF
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
-    """Draw the same ``size`` estimates from every region and year, with the weight of each."""
+    """Draw the same ``size`` estimates from every region and year, with the weight of each.
+
+    The sample is for checking by hand against the source. ``sample_weight`` is the number of
+    estimates that a drawn one stands for; another ``seed`` gives another sample.
+    """
     stratum = ["Ano", "Cod_Regiao"]
     estimates = read_estimates(spark, data_dir).withColumn("Cod_Regiao", region_of("Cod_UF"))
     sizes = estimates.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

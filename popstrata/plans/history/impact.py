@@ -26,7 +26,11 @@ def _before_and_after(cells: DataFrame, feed: DataFrame) -> DataFrame:
 def estimates_as_known(
     spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Reproduce the estimates with only those corrections that had arrived by a past moment."""
+    """Reproduce the estimates with only those corrections that had arrived by a past moment.
+
+    A row per estimate as readers then saw it, with the ``revision_id`` behind it, if any. What
+    counts is when a correction was received, not when it was published.
+    """
     feed = read_input(spark, data_dir, "populacao_revisions")
     arrived = feed.where(F.col("received_at") <= F.lit(moment))
     known = _before_and_after(read_population_cells(spark, data_dir), arrived)

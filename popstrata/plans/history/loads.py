@@ -73,11 +73,11 @@ class LoadHistory:
     def roll_back(self, catalog: DataFrame) -> LoadHistory:
         """Undo each dataset's versions after its newest to pass the gate; all, if none does."""
         counts = self._rows.read().groupBy("load").agg(*INDICATOR.gate.counts())
-        judged = _with_passed(self._index.read().join(counts, "load", "left").fillna(0), catalog)
+        checked = _with_passed(self._index.read().join(counts, "load", "left").fillna(0), catalog)
         last_good = F.max(F.when(F.col("passed"), F.col("loaded_at")))
         is_kept = F.col("loaded_at") <= last_good.over(Window.partitionBy("dataset"))
         is_undone = (~is_kept.eqNullSafe(True)).alias("is_undone")
-        self._index.overwrite(judged.select(*_LOAD, "load", is_undone))
+        self._index.overwrite(checked.select(*_LOAD, "load", is_undone))
         return self
 
     def _newest_where(self, condition: Column) -> DataFrame:
@@ -100,7 +100,11 @@ def _with_passed(load_counts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def quality_gate_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every load of every dataset through the gate, and show how its size changed."""
+    """Put every load of every dataset through the gate, and show how its size changed.
+
+    A row per load. Negative values fail it unless the catalog allows them; unreadable ones are
+    counted, but fail nothing.
+    """
     indicators = read_input(spark, data_dir, "indicadores_raw")
     counts = (
         INDICATOR.apply(indicators, keep=_LOAD)
@@ -119,7 +123,10 @@ def quality_gate_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_time_travel(
     spark: SparkSession, data_dir: str, root: str | None = None, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Store every load as a version, then read all datasets as they stood at ``moment``."""
+    """Store every load as a version, then read all datasets as they stood at ``moment``.
+
+    A row per Silver row of the version then in force. A dataset first loaded later is absent.
+    """
     history = LoadHistory(Lake(spark, root)).store(read_input(spark, data_dir, "indicadores_raw"))
     return history.as_of(moment).select("dataset", "version_number", "loaded_at", *_CELL, "Valor")
 
@@ -127,7 +134,11 @@ def silver_time_travel(
 def silver_rollback_to_good_load(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store every load as a version, then give readers each dataset's last one that passes."""
+    """Store every load as a version, then give readers each dataset's last one that passes.
+
+    ``versions_undone`` counts the later loads that were set aside; they stay readable. A dataset
+    that never passed is absent.
+    """
     history = LoadHistory(Lake(spark, root)).store(read_input(spark, data_dir, "indicadores_raw"))
     restored = history.roll_back(read_input(spark, data_dir, "dataset_catalog")).current()
     undone = F.col("later_versions").alias("versions_undone")

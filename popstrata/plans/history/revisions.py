@@ -126,7 +126,10 @@ def refresh_yearly_share(lake: Lake, feed: DataFrame) -> Table:
 def silver_upsert_revisions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge corrections into the stored estimates; mark each original, updated or inserted."""
+    """Merge corrections into the stored estimates; mark each original, updated or inserted.
+
+    A row per estimate that remains, with the ``revision_id`` that last set it, if any.
+    """
     table = RevisedTable(Lake(spark, root), REVISED_ESTIMATES)
     table.start_from(read_estimates(spark, data_dir))
     table.merge(read_input(spark, data_dir, "populacao_revisions"))
@@ -141,7 +144,11 @@ def silver_upsert_revisions(
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Update the national shares after corrections, rewriting only the years that they touch."""
+    """Update the national shares after corrections, rewriting only the years that they touch.
+
+    A row per corrected estimate, with the figures of a full rebuild. ``is_refreshed`` marks the
+    years that were rewritten. The first run stores the uncorrected shares to start from.
+    """
     lake = Lake(spark, root)
     if lake.table(YEARLY_SHARE).current() is None:
         packed = checkpoint(read_packed_estimates(spark, data_dir))
@@ -150,7 +157,11 @@ def gold_incremental_refresh(
 
 
 def revision_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the period in which each corrected figure was valid, for looking up past ones."""
+    """Store the period in which each corrected figure was valid, for looking up past ones.
+
+    A row per revision that changed a figure. Its period ends when the next change or delete was
+    published, and is open while it ``is_current``.
+    """
     revisions = valid_revisions(read_input(spark, data_dir, "populacao_revisions"))
     # A redelivered revision follows its twin and changes nothing, so it needs no step of its own.
     periods = state_periods(

@@ -16,16 +16,17 @@ from popstrata.sources.lake import Lake
 SHARD = "shard"
 SHARDS_PER_YEAR = "spark.popstrata.shardsPerYear"
 
-# Without the setting, the size of the cluster stands in for the size of the data.
-_CORES_PER_SHARD = 8
+# Without the setting, the number of shuffle partitions stands in for the size of the data.
+_PARTITIONS_PER_SHARD = 128
 
 
 class Shards:
     """How a lake cuts its years. The number of shards is fixed when it is first needed."""
 
     def __init__(self, lake: Lake) -> None:
-        by_cores = max(1, lake.spark.sparkContext.defaultParallelism // _CORES_PER_SHARD)
-        proposed = int(lake.spark.conf.get(SHARDS_PER_YEAR, str(by_cores)))
+        partitions = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
+        by_size = max(1, partitions // _PARTITIONS_PER_SHARD)
+        proposed = int(lake.spark.conf.get(SHARDS_PER_YEAR, str(by_size)))
         if proposed < 1:
             raise ValueError(f"{SHARDS_PER_YEAR} has to be at least 1")
         self._per_year = int(lake.fixed_setting("shards_per_year", str(proposed)))

@@ -74,7 +74,11 @@ def _newer_good_responses(answered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the newest extraction's JSON responses into the Bronze table."""
+    """Turn the newest extraction's JSON responses into the Bronze table.
+
+    A row per object of every intact body, all as text. Headers and pages fetched twice stay, and a
+    damaged body is passed over. Unexpected keys are stored in ``other_keys``, but not returned.
+    """
     responses = read_input(spark, data_dir, "api_responses")
     newest = of_run(responses, latest_run_date(responses))
     return write_bronze(Lake(spark, root), newest).read().select(*CELL_KEYS)
@@ -83,7 +87,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
 def bronze_merge_newest_pages(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Merge extractions page by page: a retry adds no copy, a failed page keeps its last rows."""
+    """Merge extractions page by page: a retry adds no copy, a failed page keeps its last rows.
+
+    A row per object of each page's newest good response, with its ``ordinal`` in that body.
+    """
     responses = read_input(spark, data_dir, "api_responses")
     lake = Lake(spark, root)
     # Any order gives the same rows. With the newest first, the others only fill its gaps.
@@ -93,7 +100,10 @@ def bronze_merge_newest_pages(
 
 
 def landed_json_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Land all bodies as text files, a folder per extraction, and read Bronze rows from them."""
+    """Land all bodies as text files, a folder per extraction, and read Bronze rows from them.
+
+    A row per object of every intact body, under the ``run_date`` of its folder.
+    """
     responses = read_input(spark, data_dir, "api_responses")
     landed = land_bodies(responses, Lake(spark, root).path(LANDED_BODIES))
     return payload_rows(landed, ["run_date"]).select("run_date", *CELL_KEYS)

@@ -68,7 +68,10 @@ def gold_measures(indicators: DataFrame) -> DataFrame:
 
 
 def silver_many_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Give each enabled dataset a Silver table of its newest load; return the tables stacked."""
+    """Give each enabled dataset a Silver table of its newest load; return the tables stacked.
+
+    ``silver_table`` names each row's table. A dataset without rows gets an empty one.
+    """
     datasets = read_enabled_datasets(spark, data_dir)
     silver = INDICATOR.apply(read_latest_load(spark, data_dir, *datasets), keep=["dataset"])
     stored = DatasetTables(Lake(spark, root), "silver").replace(silver, datasets)
@@ -76,7 +79,11 @@ def silver_many_tables(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def gold_many_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Give each enabled dataset a Gold table with all three measures; return the tables stacked."""
+    """Give each enabled dataset a Gold table with all three measures; return the tables stacked.
+
+    A row per finite territory total. Rank, share and gap are unrounded, and compare it only with
+    figures of the same dataset, variable, unit, territorial level and year.
+    """
     datasets = read_enabled_datasets(spark, data_dir)
     gold = gold_measures(read_latest_load(spark, data_dir, *datasets))
     return DatasetTables(Lake(spark, root), "gold").replace(gold, datasets).drop("gold_table")

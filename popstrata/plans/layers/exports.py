@@ -39,7 +39,10 @@ _CSV = Layout(
 def gold_share_sorted_export(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Export all national shares, largest first and numbered, in files that sort the same way."""
+    """Export all national shares, largest first and numbered, in files that sort the same way.
+
+    A row per Silver row. ``row_position`` runs from 1 without gaps, for readers that page.
+    """
     silver = POPULATION.apply(read_input(spark, data_dir, "populacao_raw"))
     shares = national_share(silver).select(*_SHARE_ORDER)
     numbered = with_position(shares, _SHARE_ORDER, position="row_position")
@@ -49,7 +52,10 @@ def gold_share_sorted_export(
 def population_wide_export(
     spark: SparkSession, data_dir: str, root: str | None = None, years: range = range(2001, 2025)
 ) -> DataFrame:
-    """Export CSV files with a row per territory and a column per year; return them as read back."""
+    """Export CSV files with a row per territory and a column per year; return them as read back.
+
+    A year without an estimate is an empty cell, never a zero. Names come from the register.
+    """
     wide = estimates_by_year(read_input(spark, data_dir, "populacao_raw"), years)
     named = (
         wide.where(F.col("Cod_UF") != "")

@@ -81,22 +81,36 @@ GOLD_TABLES = (RANKING, SHARE, REGIONAL)
 def gold_population_ranking(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Publish each year's ten most populous territories; ties can make it more than ten."""
+    """Publish each year's ten most populous territories; ties can make it more than ten.
+
+    Equal populations share a ``Ranking`` and the next places are skipped. Rows without a number
+    come last, so they appear only in a year with fewer than ten numbers.
+    """
     return RANKING.publish(lake_with_silver(spark, data_dir, root)).read()
 
 
 def gold_national_share(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish what percentage of its year's national population each territory holds."""
+    """Publish what percentage of its year's national population each territory holds.
+
+    Every Silver row, plus its year's total and its percentage to two decimals. The stored table may
+    have older columns or lack these; the schemas are merged.
+    """
     return SHARE.publish(lake_with_silver(spark, data_dir, root)).read()
 
 
 def gold_regional_gap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish each territory's gap to its region's mean, newest year and widest gap first."""
+    """Publish each territory's gap to its region's mean, newest year and widest gap first.
+
+    A row per Silver row. The mean has two decimals, and the gap is measured from that figure.
+    """
     return REGIONAL.publish(lake_with_silver(spark, data_dir, root)).read()
 
 
 def gold_regional_preview(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """Show the first rows of the regional table without sorting or storing the rest."""
+    """Show the first rows of the regional table without sorting or storing the rest.
+
+    Name, region and population break ties, so ``row_position`` is the same in every run.
+    """
     silver = POPULATION.apply(read_input(spark, data_dir, "populacao_raw"))
     tie_breaks = dict.fromkeys(["UF", "Cod_Regiao", "Populacao"], F.asc_nulls_last)
     keys = sort_keys(_REGIONAL_ORDER | tie_breaks)

@@ -35,7 +35,11 @@ _RUN_LOG_COLUMNS = (
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run every stage on the newest extraction; return the Gold tables stacked, unless halted."""
+    """Run every stage on the newest extraction; return the Gold tables stacked, unless halted.
+
+    ``gold_table`` says where a row is from, and ``gold_figure`` is its rank, percentage or gap. A
+    run that the gate halts gives no rows; any other failure raises StageFailed.
+    """
     lake = Lake(spark, root)
     try:
         run_medallion(lake, read_input(spark, data_dir, "api_responses"))
@@ -98,7 +102,10 @@ def _log_entry(run: MedallionRun) -> DataFrame:
 def medallion_restart_after_stop(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Stop a run after Silver, finish it from the stored layers, and sum up each table by year."""
+    """Stop a run after Silver, finish it from the stored layers, and sum up each table by year.
+
+    A row per stored table and year. ``attempt`` is 1 for a table written before the stop, else 2.
+    """
     lake = Lake(spark, root)
     responses = read_input(spark, data_dir, "api_responses")
     day = latest_run_date(responses)

@@ -80,9 +80,9 @@ def split_quarantine(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both keep ``raw_value``, so any figure can be traced to its cell. Works on streams too.
     """
     silver = POPULATION.apply(bronze.withColumn("raw_value", F.col("v")), keep=["raw_value"])
-    judged = silver.select(*POPULATION.columns, "raw_value", POPULATION.gate.verdict())
+    checked = silver.select(*POPULATION.columns, "raw_value", POPULATION.gate.verdict())
     is_accepted = F.col("verdict") == ACCEPTED
-    return judged.where(is_accepted).drop("verdict"), judged.where(~is_accepted)
+    return checked.where(is_accepted).drop("verdict"), checked.where(~is_accepted)
 
 
 def with_verdicts(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -91,17 +91,28 @@ def with_verdicts(accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def silver_transform(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the Silver table from Bronze."""
+    """Build the Silver table from Bronze.
+
+    A row per cell that has a value and is not a header, repeats included. ``Populacao`` is null
+    where the cell holds a marker or garbled text.
+    """
     return read_silver(lake_with_silver(spark, data_dir, root))
 
 
 def quality_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Count stored Silver's null keys and negative populations, and say whether Gold may follow."""
+    """Count stored Silver's null keys and negative populations, and say whether Gold may follow.
+
+    Always one row, whether or not the table ``passed``; only inside a run does failing raise an
+    error.
+    """
     return POPULATION.gate.report(silver_transform(spark, data_dir, root))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Set bad rows aside with their reason instead of halting, so that the rest can go on."""
+    """Set bad rows aside with their reason instead of halting, so that the rest can go on.
+
+    Returns both stored tables as one, each row with its ``raw_value`` and its ``verdict``.
+    """
     lake = Lake(spark, root)
     silver, quarantine = lake.table(SILVER), lake.table(QUARANTINE)
     accepted, rejected = split_quarantine(read_input(spark, data_dir, "populacao_raw"))

@@ -25,7 +25,7 @@ _RETIRING_KINDS = ("recode", "merge", "split")
 
 
 def boundary_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every filed boundary change, to show what restating the past leaves out or rescales.
+    """Check every filed boundary change, to show what restating the past leaves out or rescales.
 
     ``leaving_bp`` is all that the old code hands on that year; it is null for a change left out.
     """
@@ -44,12 +44,16 @@ def boundary_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(retires & (leaving < _EVERYONE), "under_allocated")
         .otherwise("ok")
     )
-    judged = changes.join(counted.select("change_id", leaving).hint("merge"), "change_id", "left")
-    return judged.select("change_id", *terms, leaving, finding.alias("finding"))
+    checked = changes.join(counted.select("change_id", leaving).hint("merge"), "change_id", "left")
+    return checked.select("change_id", *terms, leaving, finding.alias("finding"))
 
 
 def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add estimates up to the smallest areas whose outline no boundary change has ever crossed."""
+    """Add estimates up to the smallest areas whose outline no boundary change has ever crossed.
+
+    A row per area and year. An area is named after its lowest code, and a territory that never
+    changed is an area of its own.
+    """
     changes = read_input(spark, data_dir, "boundary_changes")
     areas = with_group_stats(
         connected_components(changes, "old_code", "new_code"),
@@ -69,7 +73,11 @@ def comparable_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebase_to_current_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate every year's population on today's territories. Each year's total is preserved."""
+    """Restate every year's population on today's territories. Each year's total is preserved.
+
+    An estimate passes through every change that took effect after its year. A row per code and year
+    that ends up with people, fractions of them included.
+    """
     estimates = unpack(checkpoint(read_packed_estimates(spark, data_dir)), {"values": "amount"})
     amounts = estimates.toDF("code", "origin", "amount")
     rebased = carry_forward(amounts, _moves(read_input(spark, data_dir, "boundary_changes")))

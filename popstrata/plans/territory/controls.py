@@ -37,7 +37,10 @@ def _read_members(spark: SparkSession, data_dir: str, years: list[str]) -> DataF
 
 
 def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each district's published total with its localities' sum; within 2% they agree."""
+    """Compare each district's published total with its localities' sum; within 2% they agree.
+
+    A row per published total. A positive ``difference`` means that the localities have more people.
+    """
     totals = measure(_read_control_totals(spark, data_dir), listing="Ano")
     members = read_packed_members(spark, data_dir, totals.listed)
     sums = sum_packed(members.where(F.col("Cod_UF") != F.col("parent_code")), ["parent_code"])
@@ -52,7 +55,11 @@ def control_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def apportion_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale localities to whole numbers of people that add up exactly to their district's total."""
+    """Scale localities to whole numbers of people that add up exactly to their district's total.
+
+    A row per estimate whose district has a total that year. The people that rounding down leaves
+    over go to the largest remainders, and among equals to the lowest code.
+    """
     whole_totals = _whole_people(_read_control_totals(spark, data_dir), "control_total")
     totals = measure(whole_totals, listing="Ano")
     estimates = _whole_people(_read_members(spark, data_dir, totals.listed), "Populacao")

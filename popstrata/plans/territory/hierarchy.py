@@ -25,7 +25,11 @@ def read_packed_members(
 
 
 def territory_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out each territory's chain of parents, which exposes broken links and cycles."""
+    """Spell out each territory's chain of parents, which exposes broken links and cycles.
+
+    A row per territory, with its ``code_path`` from the top down. ``walk_end`` is 'root' for a
+    sound chain, else 'orphan' or 'cycle'.
+    """
     territories = read_input(spark, data_dir, "territories")
     return ancestor_paths(territories, "territory_code", "parent_code").select(
         "territory_code",
@@ -37,7 +41,10 @@ def territory_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the estimates up to every territory that contains them, however far above."""
+    """Add the estimates up to every territory that contains them, however far above.
+
+    A row per containing territory and year. Its own estimate is left out, even in a cycle.
+    """
     register = read_register(spark, data_dir, "parent_code")
     walks = parent_paths(register, "Cod_UF", "parent_code")
     paths = walks.narrowed(walks.frame.select(F.col("Cod_UF").alias("parent_code"), "path"))
@@ -64,7 +71,10 @@ def hierarchy_population_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each territory's share of its district, and its gap to the mean of the others in it."""
+    """Give each territory's share of its district, and its gap to the mean of the others in it.
+
+    A row per estimate that has a parent in the register. An only member has no gap.
+    """
     members = checkpoint(read_packed_members(spark, data_dir))
     districts = sum_packed(members, ["parent_code"]).withColumnRenamed("values", "totals")
     estimates = yearly_rows(

@@ -52,7 +52,7 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     name = f"{table}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches one. It
     # would also take a pattern that matches nothing, and stay empty.
-    if name not in Folder(spark, data_dir).names():
+    if not Folder(spark, data_dir).has(name):
         raise FileNotFoundError(posixpath.join(data_dir, name))
     pattern = posixpath.join(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)

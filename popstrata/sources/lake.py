@@ -19,6 +19,7 @@ import json
 import posixpath
 import time
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Mapping
 from contextlib import suppress
@@ -76,12 +77,12 @@ class Table:
 
     def current(self) -> Version | None:
         """The version that readers get, or None if nothing was published yet."""
-        names = self._notes.names()
-        return self._load(names[-1]) if names else None
+        count = self._version_count()
+        return self._load(count - 1) if count else None
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self._load(name) for name in self._notes.names()]
+        return [self._load(number) for number in range(self._version_count())]
 
     def version(self, at: int | datetime | None = None) -> Version:
         """The version with a number, the one in force at a moment, or the current one."""
@@ -91,7 +92,7 @@ class Table:
             earlier = [old for old in self.history() if old.published_at <= at.timestamp()]
             found = earlier[-1] if earlier else None
         else:
-            found = self._load(_note_name(at)) if _note_name(at) in self._notes.names() else None
+            found = None if self._lacks(at) else self._load(at)
         if found is None:
             raise FileNotFoundError(f"{self.path} has no version {'yet' if at is None else at}")
         return found
@@ -200,8 +201,18 @@ class Table:
         self._notes.publish_text(_note_name(version.number), json.dumps(note, indent=1))
         return self
 
-    def _load(self, name: str) -> Version:
-        note = json.loads(self._notes.read_text(name))
+    def _lacks(self, number: int) -> bool:
+        return not self._notes.has(_note_name(number))
+
+    def _version_count(self) -> int:
+        """A stream publishes too many versions to list, but their numbers have no gaps."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks)
+
+    def _load(self, number: int) -> Version:
+        note = json.loads(self._notes.read_text(_note_name(number)))
         return Version(**{**note, "layout": Layout(**note["layout"])})
 
     def _paths(self, version: Version, partitions: Collection[str] | None) -> list[str]:
@@ -238,7 +249,7 @@ class Lake:
     def fixed_setting(self, name: str, proposed: str) -> str:
         """The value that the lake has for ``name``: the first one that was ever ``proposed``."""
         notes = Folder(self.spark, self.path("_settings"))
-        if name not in notes.names():
+        if not notes.has(name):
             with suppress(FileExistsError):
                 notes.publish_text(name, proposed)
         return notes.read_text(name)

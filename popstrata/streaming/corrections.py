@@ -116,7 +116,10 @@ def maintain_view(
 def stream_revision_upsert(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep each estimate's newest correction, through late, repeated and deleting rows."""
+    """Keep each estimate's newest correction, through late, repeated and deleting rows.
+
+    A row per territory and year whose last published revision is not a delete.
+    """
     lake = Lake(spark, root)
     wait_for(maintain_corrections(stream_input(spark, data_dir, "populacao_revisions"), lake))
     corrections = RevisedTable(lake, CORRECTIONS).read()
@@ -124,14 +127,20 @@ def stream_revision_upsert(
 
 
 def stream_gold_ranking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the yearly top ten current as corrections arrive, also those that unseat a leader."""
+    """Keep the yearly top ten current as corrections arrive, also those that unseat a leader.
+
+    Returns the stored ranking of the corrected estimates, ties kept.
+    """
     return _catch_up(Lake(spark, root), data_dir, LIVE_RANKING)
 
 
 def stream_regional_totals(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep each region's yearly total and mean current as corrections replace earlier values."""
+    """Keep each region's yearly total and mean current as corrections replace earlier values.
+
+    A row per year and region that still has estimates. The mean has two decimals.
+    """
     return _catch_up(Lake(spark, root), data_dir, LIVE_REGIONAL_TOTALS)
 
 

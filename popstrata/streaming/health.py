@@ -31,7 +31,10 @@ def maintain_service_health(
 
 
 def stream_service_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Count good, empty, damaged, refused and missing answers per hour, as responses arrive."""
+    """Count good, empty, damaged, refused and missing answers per hour, as responses arrive.
+
+    A row per hour in which something was fetched, with the ``data_rows`` that it brought.
+    """
     lake = Lake(spark, root)
     wait_for(maintain_service_health(stream_input(spark, data_dir, "api_responses"), lake))
     return lake.table(SERVICE_HEALTH).read()

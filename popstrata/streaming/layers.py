@@ -49,7 +49,10 @@ def maintain_silver(
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Append responses to Bronze as they arrive, each exactly once across stops and restarts."""
+    """Append responses to Bronze as they arrive, each exactly once across stops and restarts.
+
+    A row per object of every intact body, identified by ``response_id`` and ``ordinal``.
+    """
     lake = Lake(spark, root)
     responses = stream_input(spark, data_dir, "api_responses")
     wait_for(maintain_bronze(responses, lake))
@@ -59,7 +62,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, root: str | None =
 def stream_silver_quarantine(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Clean Bronze as it arrives, setting bad rows aside; count both by year and verdict."""
+    """Clean Bronze as it arrives, setting bad rows aside; count both by year and verdict.
+
+    The rules are those of the batch quarantine, so a bad row never stops the stream.
+    """
     lake = Lake(spark, root)
     bronze = stream_input(spark, data_dir, "populacao_raw")
     wait_for(*maintain_silver(bronze, lake))

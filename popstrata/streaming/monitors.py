@@ -109,7 +109,11 @@ def maintain_alerts(
 def stream_revision_windows(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Count revisions, deletes and late arrivals per day of publication and region."""
+    """Count revisions, deletes and late arrivals per day of publication and region.
+
+    A redelivered revision counts once. It is late if it took more than a day to arrive, and still
+    counts on the UTC day of its publication.
+    """
     lake = Lake(spark, root)
     wait_for(maintain_daily_figures(stream_input(spark, data_dir, "populacao_revisions"), lake))
     return lake.table(DAILY_REVISIONS).read()
@@ -118,7 +122,10 @@ def stream_revision_windows(
 def stream_revision_alerts(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Raise one alert for each arriving correction that moves an estimate by more than a tenth."""
+    """Raise one alert for each arriving correction that moves an estimate by more than a tenth.
+
+    A correction is held against the uncorrected estimate, so the order of arrival does not matter.
+    """
     lake = Lake(spark, root)
     feed = stream_input(spark, data_dir, "populacao_revisions")
     wait_for(maintain_alerts(feed, lake, stored_estimates(lake, data_dir)))

@@ -17,6 +17,12 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert [name for name, _purpose in listed] == list(JOBS)
 
 
+def test_every_job_explains_its_result(capsys):
+    for name in JOBS:
+        assert main(["describe", name]) == 0
+        assert "\n\n" in capsys.readouterr().out, name
+
+
 def test_a_job_stores_its_tables_and_its_result(lake, awkward_dir, capsys):
     folders = ["--data-dir", awkward_dir, "--root", lake.root]
     assert main(["run", "quality_gate", *folders, "--save-as", "audit/gate"]) == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -71,6 +71,13 @@ def test_earlier_versions_are_read_by_number_or_time_and_can_be_restored(lake, f
     assert [Path(folder).name[:3] for folder in table.superseded_folders()] == ["v1-"]
 
 
+def test_the_current_version_is_found_without_listing_the_others(lake):
+    table = lake.table("t")
+    with patch.object(Folder, "names", side_effect=AssertionError):
+        numbers = [table.clear(COLUMNS).current().number for _ in range(20)]
+    assert numbers == [version.number for version in table.history()] == list(range(20))
+
+
 @pytest.mark.parametrize("at", [None, 0, datetime(2000, 1, 1, tzinfo=timezone.utc)])
 def test_a_missing_version_is_an_error(lake, at):
     with pytest.raises(FileNotFoundError):
