@@ -95,9 +95,9 @@ def sample_per_group(
     """Draw ``size`` rows from each group with equal chances, or all of a smaller group.
 
     The draw is a hash of the seed, the group and ``identity``, which is unique in a group. It does
-    not depend on how the rows are ordered or split, and each task passes on ``size`` per group.
+    not depend on how the rows are ordered or split. ``rows`` is read twice.
     """
-    ticket = F.xxhash64(F.lit(seed), *group, identity)
-    lottery = Window.partitionBy(*group).orderBy(ticket, identity)
-    drawn = rows.withColumn("_draw", F.row_number().over(lottery))
-    return drawn.where(F.col("_draw") <= size).drop("_draw")
+    tickets = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *group, identity))
+    draw = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("_ticket"), identity))
+    drawn = top_k_contenders(tickets, group, "_ticket", size).withColumn("_draw", draw)
+    return drawn.where(F.col("_draw") <= size).drop("_ticket", "_draw")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from popstrata.functions.cells import is_year, region_of
 from popstrata.functions.numbers import is_finite
 from popstrata.operators.groups import sample_per_group
-from popstrata.plans.views import indicator_cells, read_estimates
+from popstrata.plans.views import checkpointed_estimates, indicator_cells, read_estimates
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Table
 
@@ -125,7 +125,8 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int =
     estimates that a drawn one stands for; another ``seed`` gives another sample.
     """
     stratum = ["Ano", "Cod_Regiao"]
-    estimates = read_estimates(spark, data_dir).withColumn("Cod_Regiao", region_of("Cod_UF"))
+    region = region_of("Cod_UF")
+    estimates = checkpointed_estimates(spark, data_dir).withColumn("Cod_Regiao", region)
     sizes = estimates.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return (

@@ -18,7 +18,7 @@ from popstrata.operators.merge import merge_newest, newest_per_key
 from popstrata.operators.ordered import state_periods
 from popstrata.plans.history.shards import SHARD, Shards, by_shard, years_of
 from popstrata.plans.layers.gold import national_share
-from popstrata.plans.views import ESTIMATE_KEY, read_estimates, read_packed_estimates, yearly_rows
+from popstrata.plans.views import ESTIMATE_KEY, checkpointed_estimates, read_estimates
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Table
 from popstrata.workspace import checkpoint, measure
@@ -151,8 +151,7 @@ def gold_incremental_refresh(
     """
     lake = Lake(spark, root)
     if lake.table(YEARLY_SHARE).current() is None:
-        packed = checkpoint(read_packed_estimates(spark, data_dir))
-        store_yearly_share(lake, yearly_rows(packed, values="Populacao"))
+        store_yearly_share(lake, checkpointed_estimates(spark, data_dir))
     return refresh_yearly_share(lake, read_input(spark, data_dir, "populacao_revisions")).read()
 
 

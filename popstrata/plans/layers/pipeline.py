@@ -121,8 +121,10 @@ class MedallionRun:
             yield
         except Exception as cause:
             self._report(stage, "failed", time.monotonic() - started)
-            failure = HaltedAtGate if isinstance(cause, QualityError) else StageFailed
-            raise failure(stage, cause) from cause
+            if not isinstance(cause, QualityError):
+                raise StageFailed(stage, cause) from cause
+            _log.error("Gold stays as it was: %s", cause)
+            raise HaltedAtGate(stage, cause) from cause
         self._report(stage, "finished", time.monotonic() - started)
 
     def _report(self, stage: str, outcome: str, seconds: float) -> None:

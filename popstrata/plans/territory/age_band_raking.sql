@@ -5,16 +5,21 @@ with recursive bands as (
     where dataset = 'faixas_etarias' and isfinite(number) and number > 0
     group by all
 ),
+counted as materialized (
+    select *
+    from bands
+    join estimates on Cod_UF = code and Ano = '2024' and Populacao > 0
+    join territories on territory_code = Cod_UF
+    where counted_in = '2020'
+),
 fitted as (
     select
         0 as step, Cod_UF, counted.age_band, parent_code,
         projected.people as band_target, Populacao as own_target, counted.people
-    from bands as counted
-    join estimates on Cod_UF = counted.code and Ano = '2024' and Populacao > 0
-    join territories on territory_code = Cod_UF
+    from counted
     join bands as projected
         on projected.code = parent_code and projected.age_band = counted.age_band
-    where counted.counted_in = '2020' and projected.counted_in = '2024'
+    where projected.counted_in = '2024'
     union all
     select
         step + 1, Cod_UF, age_band, parent_code, band_target, own_target,

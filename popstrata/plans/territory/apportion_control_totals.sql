@@ -1,10 +1,12 @@
 -- uses: control_totals, estimates
-with members as (
+with localities as materialized (
+    select * from estimates join territories on territory_code = Cod_UF
+),
+members as (
     select
         Cod_UF, Ano, parent_code,
         floor(Populacao)::bigint as Populacao, floor(control_total)::bigint as control_total
-    from estimates
-    join territories on territory_code = Cod_UF
+    from localities
     join control_totals using (parent_code, Ano)
     where Populacao < 1e12 and control_total < 1e12
 ),

@@ -12,6 +12,7 @@ from popstrata.functions.numbers import amount_or_null, as_double
 from popstrata.operators.lookup import lookup
 from popstrata.operators.series import pack_greatest, unpack, whole_series
 from popstrata.sources.inputs import read_input
+from popstrata.workspace import checkpoint
 
 ESTIMATE_KEY = ["Cod_UF", "Ano"]
 
@@ -77,6 +78,11 @@ def read_estimates(
     return yearly_rows(read_packed_estimates(spark, data_dir, years), values="Populacao")
 
 
+def checkpointed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_estimates` for a job that reads them more than once. They are stored packed."""
+    return yearly_rows(checkpoint(read_packed_estimates(spark, data_dir)), values="Populacao")
+
+
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per ``Cod_UF``, with the ``years`` and ``values`` of all its estimates."""
     return whole_series(read_packed_estimates(spark, data_dir), ["Cod_UF"])
