@@ -16,6 +16,9 @@ from popstrata.functions.numbers import percent, rounded
 from popstrata.operators.lookup import lookup
 from popstrata.workspace import checkpoint
 
+# Each pile is a column of an aggregate. Beyond this many, sorting is cheaper.
+_MOST_PILES = 64
+
 
 def with_group_stats(
     rows: DataFrame, group: Sequence[str], stats: Mapping[str, Column]
@@ -52,7 +55,7 @@ def top_k_per_group(
 ) -> DataFrame:
     """Keep the rows that rank at most ``k`` in their group, greatest first, ties included.
 
-    NaN ranks first and null last. ``rows`` is read twice, and neither sorted nor shuffled.
+    NaN ranks first and null last. ``rows`` is read twice; for a small ``k`` it is not sorted.
     """
     contenders = checkpoint(top_k_contenders(rows, group, measure, k))
     return rank_contenders(contenders, group, measure, k, rank=rank)
@@ -64,10 +67,14 @@ def top_k_contenders(rows: DataFrame, group: Sequence[str], measure: str, k: int
     A group's rows are dealt into ``k`` piles. However they fall, the peaks of the piles are ``k``
     different rows, so whatever lies below the lowest peak has at least ``k`` rows above it.
     """
+    if k > _MOST_PILES:
+        return rows
     dealt = rows.withColumn("_pile", F.pmod(F.xxhash64(F.monotonically_increasing_id()), k))
-    peaks = dealt.groupBy(*group, "_pile").agg(F.max(measure).alias("_peak"))
-    lowest_peak = F.when(F.count("_peak") == k, F.min("_peak")).alias("_floor")
-    floored = lookup(rows, peaks.groupBy(*group).agg(lowest_peak), group)
+    # A retried task may deal differently, so its peaks travel in one row and are never mixed with
+    # those of its other attempt. An empty pile sorts first, and leaves the group without a floor.
+    peaks = [F.max(F.when(F.col("_pile") == pile, F.col(measure))) for pile in range(k)]
+    floors = dealt.groupBy(*group).agg(F.sort_array(F.array(*peaks))[0].alias("_floor"))
+    floored = lookup(rows, floors, group)
     return floored.where(F.isnull("_floor") | (F.col(measure) >= F.col("_floor"))).drop("_floor")
 
 

@@ -98,7 +98,7 @@ def maintain_view(
 
     def publish(all_summaries: DataFrame) -> None:
         # Without rebalancing, every batch would add its own small files to the table.
-        summaries.overwrite(all_summaries.hint("rebalance"))
+        summaries.overwrite(all_summaries.hint("rebalance", SHARD))
         published.overwrite(view.combine(summaries.read()))
 
     def refresh(batch: DataFrame) -> None:

@@ -72,7 +72,8 @@ def maintain_daily_figures(
         unseen = arrived.frame.join(known, "revision_id", "anti")
         seen.append(unseen.hint("rebalance", "published_day"))
         recounted = _daily_figures(seen.read(partitions=months).where(is_touched))
-        daily.overwrite(daily.read().where(~is_touched).unionByName(recounted).hint("rebalance"))
+        all_days = daily.read().where(~is_touched).unionByName(recounted)
+        daily.overwrite(all_days.hint("rebalance", "published_day"))
 
     return apply_batches(deliveries, lake, DAILY_REVISIONS, count, trigger)
 

@@ -18,8 +18,9 @@ from tests.awkward_tables import write_awkward_tables
 from tests.building import settings, write_input
 
 TEST_SETTINGS = {
-    # A failed task is tried once more, as it would be on a cluster.
+    # Failed tasks and stages are tried again, as they would be on a cluster.
     "spark.master": "local[4,2]",
+    "spark.stage.maxConsecutiveAttempts": "100",
     SHARDS_PER_YEAR: "2",
     # Jobs this short end before the optimising compiler could pay off.
     "spark.driver.extraJavaOptions": (

@@ -112,7 +112,7 @@ def test_the_gap_is_taken_from_the_rounded_mean(spark):
     assert_same_rows(gaps.select("mean", "gap"), [(0.13, -0.13), (0.13, 0.12)])
 
 
-@pytest.mark.parametrize("k", [1, 3, 10])
+@pytest.mark.parametrize("k", [1, 3, 10, 100])
 def test_top_k_equals_a_filter_on_rank(scores, at_any_size, k):
     rank = F.rank().over(Window.partitionBy("team").orderBy(F.desc("score")))
     expected = scores.withColumn("rank", rank).where(F.col("rank") <= k)
