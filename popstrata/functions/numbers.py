@@ -13,6 +13,8 @@ _LARGEST = sys.float_info.max
 # Below this size a double is off by less than a thousandth, too little to carry it over a tie.
 _PRECISE_UP_TO = 1e12
 _SHORT_OF_A_TIE = 0.499
+# Ten to these powers is a double without any error.
+_EXACT_SCALES = range(10)
 
 
 def as_double(column: str) -> Column:
@@ -42,11 +44,13 @@ def amount_or_null(column: str) -> Column:
 
 
 def rounded(number: Column, digits: int) -> Column:
-    """Exactly ``round(number, digits)`` for 0 to 9 digits, at a fraction of its cost.
+    """Exactly ``round(number, digits)``, at a fraction of its cost.
 
     Spark rounds a double by printing it and parsing the text as a decimal. Only a number close to
     a tie needs that; for any other, plain arithmetic arrives at the same double.
     """
+    if digits not in _EXACT_SCALES:
+        return F.round(number, digits)
     scaled = number * 10.0**digits
     nearest = F.rint(scaled)
     is_clear = (F.abs(scaled - nearest) < _SHORT_OF_A_TIE) & (F.abs(scaled) < _PRECISE_UP_TO)

@@ -25,22 +25,16 @@ _MOST_HOT_KEYS = 10_000
 _SIGHTINGS = 200
 
 
-def fits_broadcast(table: Measured) -> bool:
-    """Whether the table's measured size allows sending it to every executor."""
-    return table.size_bytes <= _bytes_in_memory(table.frame.sparkSession)
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows beyond which one key's rows are shared between tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def sized(table: DataFrame) -> DataFrame:
+def sized(table: DataFrame | Measured) -> DataFrame:
     """``table`` as the side of a join without hot keys: broadcast if it is small, else shuffled."""
-    measured = measure(table)
-    if fits_broadcast(measured):
-        return F.broadcast(measured.frame)
-    return measured.frame.hint(_shuffled_join(measured))
+    if isinstance(table, DataFrame):
+        table = measure(table)
+    return table.frame.hint(_strategy(table))
 
 
 def lookup(
@@ -56,8 +50,8 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if isinstance(table, DataFrame):
         table = measure(table)
-    if fits_broadcast(table):
-        return null_safe_join(rows, F.broadcast(table.frame), keys, how)
+    if _strategy(table) == "broadcast":
+        return null_safe_join(rows, sized(table), keys, how)
     return _salted_join(rows, table, keys, how)
 
 
@@ -68,18 +62,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _bytes_in_memory(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-
-
-def _shuffled_join(table: Measured) -> str:
-    """The hint for a table too large to broadcast, whatever Spark estimates from its plan.
+def _strategy(table: Measured) -> str:
+    """The join hint that the table's measured size calls for, whatever Spark estimates.
 
-    If a task can hold its own part of the table, the other side need not be sorted.
+    If an executor can hold all of the table, the other side need not move. If a task can hold its
+    own part of it, the other side need not be sorted.
     """
-    spark = table.frame.sparkSession
-    bytes_per_task = table.size_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if bytes_per_task <= _bytes_in_memory(spark) else "merge"
+    settings = table.frame.sparkSession.conf
+    limit = int(settings.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    if table.size_bytes <= limit:
+        return "broadcast"
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if table.size_bytes <= limit * tasks else "merge"
 
 
 def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
@@ -95,7 +89,7 @@ def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
-    strategy = _shuffled_join(table)
+    strategy = _strategy(table)
     if not hot_keys.row_count:
         return null_safe_join(rows, table.frame.hint(strategy), keys, how)
 

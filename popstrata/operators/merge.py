@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popstrata.operators.lookup import fits_broadcast, null_safe_join
+from popstrata.operators.lookup import null_safe_join, sized
 from popstrata.workspace import Measured
 
 
@@ -39,13 +39,12 @@ def merge_newest(
     recency: Sequence[str],
     sticky: Sequence[str] = (),
 ) -> DataFrame:
-    """:func:`newest_per_key` over ``stored``, which has one row per key, and ``changes``.
+    """:func:`newest_per_key` over ``stored``, with one row per key, and ``changes``, with few.
 
-    While the changes are small enough to broadcast, only the stored rows they touch are shuffled.
+    Only the stored rows that a change touches are compared. While the changes are small enough to
+    broadcast, no others are shuffled either.
     """
-    if not fits_broadcast(changes):
-        return newest_per_key(stored.unionByName(changes.frame), keys, recency, sticky)
-    changed_keys = F.broadcast(changes.frame.select(*keys))
+    changed_keys = sized(changes.narrowed(changes.frame.select(*keys)))
     contested = null_safe_join(stored, changed_keys, keys, "semi").unionByName(changes.frame)
     untouched = null_safe_join(stored, changed_keys, keys, "anti")
     return untouched.unionByName(newest_per_key(contested, keys, recency, sticky))

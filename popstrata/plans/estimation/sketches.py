@@ -78,8 +78,8 @@ def approx_territory_coverage(
 def approx_population_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of territory size per year, by region and for the country.
 
-    A row per group and one of ``PERCENTILES``. Its value is a real estimate, whose rank is within a
-    thousandth of the group of the exact one.
+    A row per group and one of ``PERCENTILES``. Its value is a real estimate, whose rank is off by
+    at most a thousandth of the group's size.
     """
     fractions = [percentile / 100 for percentile in PERCENTILES]
     groups = (

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Cells compress to about ten bytes each, so even this is over a million rows for one task.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Split a skewed join partition even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.

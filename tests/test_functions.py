@@ -62,7 +62,7 @@ def test_ties_round_away_from_zero_as_they_are_written(spark):
     assert_maps(spark, rounded(F.col("x"), 2), expected, "double")
 
 
-@pytest.mark.parametrize("digits", [0, 2, 9])
+@pytest.mark.parametrize("digits", [-1, 0, 2, 9])
 def test_rounding_prints_the_same_as_sparks_own(spark, digits):
     step = F.col("id") - 20_000
     any_size = (F.rand(1) - 0.5) * F.pow(10, F.col("id") % 30 - 12)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -69,9 +70,15 @@ def test_the_preview_does_not_sort_the_whole_table(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["coverage_gaps", "size_class_transitions", "audit_sample"])
+@pytest.mark.parametrize(
+    "name",
+    ["coverage_gaps", "size_class_transitions", "audit_sample", "rank_movement", "yearly_growth"],
+)
 def test_estimates_that_serve_twice_are_read_once(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as stored:
+        result = JOBS[name](spark, sample_dir)
     result.collect()
-    final_plan = plan_of(result).partition("Initial Plan")[0]
-    assert final_plan.count("FileScan") == 1
+    computed = [call.args[0] for call in stored.call_args_list] + [result]
+    final_plans = [plan_of(rows).partition("Initial Plan")[0] for rows in computed]
+    assert "".join(final_plans).count("FileScan") == 1
