@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.workspace import Measured, measure
+from popstrata.workspace import Measured, measure, shuffle_partitions
 
 BROADCAST_BYTES = "spark.popstrata.broadcastBytes"
 HOT_KEY_ROWS = "spark.popstrata.hotKeyRows"
@@ -34,7 +34,7 @@ def sized(table: DataFrame | Measured) -> DataFrame:
     """``table`` as the side of a join without hot keys: broadcast if it is small, else shuffled."""
     if isinstance(table, DataFrame):
         table = measure(table)
-    return table.frame.hint(_strategy(table))
+    return table.frame.hint("broadcast" if fits_broadcast(table) else _shuffle_strategy(table))
 
 
 def lookup(
@@ -50,9 +50,9 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     if isinstance(table, DataFrame):
         table = measure(table)
-    if _strategy(table) == "broadcast":
+    if fits_broadcast(table):
         return null_safe_join(rows, sized(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -62,22 +62,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _strategy(table: Measured) -> str:
-    """The join hint that the table's measured size calls for, whatever Spark estimates.
+def fits_broadcast(table: Measured) -> bool:
+    """Whether an executor can hold all of the table, so that the other side need not move."""
+    return table.size_bytes <= _broadcast_bytes(table.frame.sparkSession)
 
-    If an executor can hold all of the table, the other side need not move. If a task can hold its
-    own part of it, the other side need not be sorted.
-    """
-    settings = table.frame.sparkSession.conf
-    limit = int(settings.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    if table.size_bytes <= limit:
-        return "broadcast"
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if table.size_bytes <= limit * tasks else "merge"
 
+def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
+    """A :func:`lookup` that always shuffles.
 
-def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key over as many salts as its size calls for; copy its table row to each."""
+    Each hot key is spread over as many salts as its size calls for, with its table row in each.
+    """
     limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / limit)
     hot_keys = measure(
@@ -89,7 +83,7 @@ def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
     )
-    strategy = _strategy(table)
+    strategy = _shuffle_strategy(table)
     if not hot_keys.row_count:
         return null_safe_join(rows, table.frame.hint(strategy), keys, how)
 
@@ -102,3 +96,14 @@ def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str
     salted_rows = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
     copies = with_salt_count(table.frame).withColumn("_salt", every_salt).drop("_salts")
     return null_safe_join(salted_rows, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _shuffle_strategy(table: Measured) -> str:
+    """The hint for a shuffled join. If a task can hold its part of the table, nothing is sorted."""
+    spark = table.frame.sparkSession
+    fits_tasks = table.size_bytes <= _broadcast_bytes(spark) * shuffle_partitions(spark)
+    return "shuffle_hash" if fits_tasks else "merge"

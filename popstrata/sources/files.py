@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full URI, with the file system that a bare path stands for."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones aside; none if it does not exist."""
         if not self._files.exists(self._path):

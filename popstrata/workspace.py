@@ -44,6 +44,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session shares a shuffle between."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that it drops joins with it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
