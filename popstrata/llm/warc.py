@@ -91,7 +91,7 @@ def write_archives(
 
     columns = StructType.fromDDL(INDEX_SCHEMA)
     untyped = StructType([column for column in columns if column.name != "record_type"])
-    written = planned.drop("original").mapInArrow(write, untyped)
+    written = planned.drop("original", "copies").mapInArrow(write, untyped)
     record_type = F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")
     index = written.withColumn("record_type", record_type).select(*columns.names)
     index.write.parquet(posixpath.join(folder, "index"))
