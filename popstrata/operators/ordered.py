@@ -1,9 +1,12 @@
 """Ranks, running sums and periods over groups of any size.
 
-An ordered window sorts each group in one task. Here the rows are cut by range into slices of about
-equal size, so a large group spans many slices and many small groups share one. The window runs
-per slice and group. Only the first and the last group of a slice can go on in another slice, so
-what they owe each other fits a table of two rows per slice, which is broadcast back.
+An ordered window sorts each group in one task, which will do for all but the hot ones. A sample
+finds those, and the bounds that cut them into slices of about equal size. The rows are shuffled
+once, by group and slice, and the window runs on each such piece. What the pieces of a hot group owe
+each other fits a table of one row per piece, which is broadcast back.
+
+The sample only decides where rows go. It is drawn from ``rows``, which are thus read twice, or from
+a cheaper frame ``like`` them.
 
 An order maps column names to directions: ``{"Populacao": F.desc, "Cod_UF": F.asc}``.
 """
@@ -16,13 +19,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from popstrata.operators.lookup import null_safe_join
-from popstrata.workspace import checkpoint
+from popstrata.operators.lookup import hot_key_rows, null_safe_join
+from popstrata.workspace import Measured, checkpoint, measure, shuffle_partitions
 
 Order = Mapping[str, Callable[[str], Column]]
 
 _SLICE = "_slice"
 _GROUP_HASH = "_group_hash"
+_DESCENDING = (F.desc, F.desc_nulls_first, F.desc_nulls_last)
+_NULLS_FIRST = (F.asc, F.asc_nulls_first, F.desc_nulls_first)
+# A slice is this many rows of the sample.
+_SIGHTINGS = 100
+# There are at most this many slices per task, which bounds both broadcasts.
+_SLICES_PER_TASK = 4
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
@@ -35,21 +44,53 @@ def sort_keys(order: Order) -> list[Column]:
 def _with_partition_number(rows: DataFrame) -> DataFrame:
     """Add the number of the partition that each row is in.
 
-    After a range shuffle that is its slice. Before one it tells equal rows apart, so that even a
-    huge run of ties is shared out, and in the same way if a task is retried.
+    After a range shuffle that is its slice. Before a shuffle it tells equal rows apart, so that
+    even a huge run of ties is shared out, and in the same way if a task is retried.
     """
     return rows.withColumn(_SLICE, F.spark_partition_id())
 
 
+def _comes_after(order: Order, bound: Column) -> Column:
+    """Whether a row follows ``bound``, a struct of the order's columns."""
+    follows = F.lit(False)
+    for name, direction in reversed(list(order.items())):
+        own, other = F.col(name), bound[name]
+        is_later = own < other if direction in _DESCENDING else own > other
+        is_later = F.coalesce(is_later, (other if direction in _NULLS_FIRST else own).isNull())
+        follows = F.when(own.eqNullSafe(other), follows).otherwise(is_later)
+    return follows
+
+
+def _slice_bounds(rows: DataFrame, group: Sequence[str], order: Order) -> Measured:
+    """The ``_bounds`` between the slices of each hot group, in order. Lists their numbers."""
+    spark = rows.sparkSession
+    drawn = _with_partition_number(rows).select(*group, *order)
+    sample = measure(drawn.sample(min(1.0, _SIGHTINGS / hot_key_rows(spark)), seed=0))
+    if sample.row_count <= _SIGHTINGS:
+        return sample
+    wanted = _SIGHTINGS * _SLICES_PER_TASK * shuffle_partitions(spark)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*sort_keys(order)))
+    return measure(
+        sample.frame.sample(min(1.0, wanted / sample.row_count), seed=1)
+        .withColumn("_place", place)
+        .where(F.col("_place") % _SIGHTINGS == 0)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("_place", *order))).alias("_bounds")),
+        listing=F.size("_bounds"),
+    )
+
+
 class _Pieces:
     """The windows and steps for working on pieces: the part of one group in one slice."""
 
-    def __init__(self, group: Sequence[str], order: Order) -> None:
+    def __init__(self, sampled: DataFrame, group: Sequence[str], order: Order) -> None:
+        self._group = list(group)
+        self._cutting_order = {**order, _SLICE: F.asc}
+        self._bounds = _slice_bounds(sampled, group, self._cutting_order)
+        self.are_whole_groups = not self._bounds.listed
         # Spark sorts fastest where the first key tells rows apart, as a group's hash does.
-        self._hash = F.xxhash64(*group)
-        self._group = [_GROUP_HASH, *group]
-        self._keys = sort_keys(order)
-        self.in_piece = Window.partitionBy(*self._group, _SLICE).orderBy(*self._keys)
+        piece = Window.partitionBy(_GROUP_HASH, *group, _SLICE, "_task")
+        self.in_piece = piece.orderBy(*sort_keys(order))
         # With the same order, Spark computes both windows in one pass.
         self.whole_piece = self.in_piece.rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
@@ -59,33 +100,41 @@ class _Pieces:
         self.earlier_pieces = self.across_pieces.rowsBetween(Window.unboundedPreceding, -1)
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Cut into one slice per shuffle partition, and give each slice a task of its own."""
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = [*self._group, *self._keys, _SLICE]
-        hashed = rows.withColumn(_GROUP_HASH, self._hash)
-        ranged = _with_partition_number(hashed).repartitionByRange(slices, *keys)
-        # No row changes its partition here. It tells Spark that a window may rely on the slices.
-        return _with_partition_number(ranged).repartitionById(slices, _SLICE)
+        """Shuffle the rows into pieces. The slices of one group go to successive tasks."""
+        tasks = shuffle_partitions(rows.sparkSession)
+        sliced = rows.withColumn(_SLICE, F.lit(0)) if self.are_whole_groups else self._sliced(rows)
+        task = (F.pmod(_GROUP_HASH, F.lit(tasks)) + F.col(_SLICE)) % tasks
+        return (
+            sliced.withColumn(_GROUP_HASH, F.xxhash64(*self._group))
+            .withColumn("_task", task.cast("int"))
+            .repartitionById(tasks, "_task")
+        )
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, the number of its group's bounds before it, by bisection."""
+        bounds, passed = F.broadcast(self._bounds.frame), F.col("_passed")
+        rows = null_safe_join(_with_partition_number(rows), bounds, self._group, "left")
+        rows = rows.withColumn("_passed", F.lit(0))
+        for bit in reversed(range(max(self._bounds.listed).bit_length())):
+            bound = F.get("_bounds", passed + (2**bit - 1))
+            goes_on = bound.isNotNull() & _comes_after(self._cutting_order, bound)
+            rows = rows.withColumn("_passed", F.when(goes_on, passed + 2**bit).otherwise(passed))
+        sliced = rows.withColumns({_SLICE: passed, "_is_cut": F.isnotnull("_bounds")})
+        return sliced.drop("_bounds", "_passed")
 
     def store(self, sliced: DataFrame) -> DataFrame:
-        """Flag each piece's last row and fix the slices, whose bounds come from a sample."""
-        is_last = F.lead(_SLICE).over(self.in_piece).isNull()
-        return checkpoint(sliced.withColumn("_is_last", is_last))
+        """Flag the last row of each piece of a hot group, and keep the rows for a second look."""
+        is_last = F.lead(_SLICE).over(self.in_piece).isNull() & F.col("_is_cut")
+        return checkpoint(sliced.withColumn("_is_last", is_last).drop(_GROUP_HASH, "_task"))
 
     def edges(self, stored: DataFrame, facts: Sequence[Column | str]) -> DataFrame:
-        """``facts`` of the last row of each slice's first and last piece: two rows per slice."""
-        piece = F.struct(*self._group, *facts)
-        return (
-            stored.where("_is_last")
-            .groupBy(_SLICE)
-            .agg(F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("_edges"))
-            .select(_SLICE, F.inline("_edges"))
-        )
+        """``facts`` of the last row of each piece of a hot group."""
+        return stored.where("_is_last").select(_SLICE, *self._group, *facts)
 
     def carry(
         self, stored: DataFrame, edges: DataFrame, carried: Mapping[str, Column]
     ) -> DataFrame:
-        """Give each row its piece's ``carried`` columns; they are null for inner pieces."""
+        """Give each row its piece's ``carried`` columns; they are null for whole groups."""
         columns = [column.alias(name) for name, column in carried.items()]
         piece = [_SLICE, *self._group]
         return null_safe_join(stored, F.broadcast(edges.select(*piece, *columns)), piece, "left")
@@ -110,24 +159,25 @@ def with_rank(
     *,
     rank: str,
     totals: Mapping[str, Column] | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank``: one plus the number of the group's rows that come strictly before the row.
 
     ``totals`` names amounts whose sum over the group is added as well, at no further shuffle.
     """
     totals = totals or {}
-    pieces = _Pieces(group, order)
-    value = F.struct(*order)
-    stored = pieces.store(
-        pieces.cut(rows).withColumns(
-            {
-                "_rank": F.rank().over(pieces.in_piece).cast("long"),
-                "_size": F.count("*").over(pieces.whole_piece),
-                **pieces.piece_totals(totals),
-            }
-        )
+    pieces = _Pieces(rows if like is None else like, group, order)
+    ranked = pieces.cut(rows).withColumns(
+        {
+            "_rank": F.rank().over(pieces.in_piece).cast("long"),
+            "_size": F.count("*").over(pieces.whole_piece),
+            **pieces.piece_totals(totals),
+        }
     )
+    if pieces.are_whole_groups:
+        return ranked.select(*rows.columns, F.col("_rank").alias(rank), *totals)
 
+    stored, value = pieces.store(ranked), F.struct(*order)
     rows_before = F.coalesce(F.sum("_size").over(pieces.earlier_pieces), F.lit(0))
     # A run of ties can fill several pieces, and ranks where the first of them puts it.
     opens_run = ~F.col("_last").eqNullSafe(F.lag("_last").over(pieces.across_pieces))
@@ -156,13 +206,16 @@ def with_running_sums(
     """For each non-null amount add ``<amount>_before``, its sum over the group's earlier rows, and
     ``<amount>_total``, its sum over the group. Tied rows follow each other in no set order.
     """
-    pieces = _Pieces(group, order)
+    pieces = _Pieces(rows, group, order)
     earlier_rows = pieces.in_piece.rowsBetween(Window.unboundedPreceding, -1)
     totals = {f"{amount}_total": F.col(amount) for amount in amounts}
     in_piece = {f"_near_{amount}": F.sum(amount).over(earlier_rows) for amount in amounts}
-    stored = pieces.store(pieces.cut(rows).withColumns({**in_piece, **pieces.piece_totals(totals)}))
+    summed = pieces.cut(rows).withColumns({**in_piece, **pieces.piece_totals(totals)})
+    if pieces.are_whole_groups:
+        running = [F.zeroifnull(f"_near_{amount}").alias(f"{amount}_before") for amount in amounts]
+        return summed.select(*rows.columns, *running, *totals)
 
-    carried = pieces.carried_totals(totals)
+    stored, carried = pieces.store(summed), pieces.carried_totals(totals)
     running = []
     for amount in amounts:
         carried[f"_far_{amount}"] = F.sum(f"{amount}_total").over(pieces.earlier_pieces)
@@ -180,10 +233,10 @@ def state_periods(
 
     Adds ``end``: the ``start`` of the next event that is kept, or null for the last.
     """
-    pieces = _Pieces(group, order)
+    pieces = _Pieces(events, group, order)
     is_first = F.row_number().over(pieces.in_piece) == 1
     repeats = F.col(state).eqNullSafe(F.lag(state).over(pieces.in_piece))
-    stored = pieces.store(
+    changes = (
         pieces.cut(events)
         .withColumns({"_is_first": is_first, "_repeats": repeats})
         .where(F.col("_is_first") | ~F.col("_repeats"))
@@ -196,7 +249,10 @@ def state_periods(
             }
         )
     )
+    if pieces.are_whole_groups:
+        return changes.select(*events.columns, end)
 
+    stored = pieces.store(changes)
     # A piece's first event changes nothing if the piece before it ended in the same state.
     goes_on = (F.row_number().over(pieces.across_pieces) > 1) & F.col("_first_state").eqNullSafe(
         F.lag(state).over(pieces.across_pieces)

@@ -10,7 +10,8 @@ from popstrata.functions.numbers import percent
 from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank, with_running_sums
 from popstrata.plans.layers.gold import TOP_PLACES
-from popstrata.plans.views import read_estimates
+from popstrata.plans.views import checkpointed_estimates, read_estimates
+from popstrata.workspace import checkpoint
 
 
 def regional_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +20,10 @@ def regional_median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     A row per estimate. ``pct_smaller`` is the percentage of the region's territories below it.
     """
     region = ["Ano", "Cod_Regiao"]
-    estimates = read_estimates(spark, data_dir).withColumn("Cod_Regiao", region_of("Cod_UF"))
-    ranked = with_rank(
-        estimates, region, {"Populacao": F.asc}, rank="rank", totals={"size": F.lit(1)}
+    estimates = checkpointed_estimates(spark, data_dir)
+    placed = estimates.withColumn("Cod_Regiao", region_of("Cod_UF"))
+    ranked = checkpoint(
+        with_rank(placed, region, {"Populacao": F.asc}, rank="rank", totals={"size": F.lit(1)})
     )
     people, rank, size = F.col("Populacao"), F.col("rank"), F.col("size")
 
@@ -47,7 +49,7 @@ def population_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     Territories without people count like any other. A year with nobody at all has null measures.
     """
     # Populations repeat, so only each year's distinct values are sorted, greatest first.
-    steps = (
+    steps = checkpoint(
         read_estimates(spark, data_dir)
         .groupBy("Ano", "Populacao")
         .agg(F.count("*").alias("places"), F.sum("Populacao").alias("people"))

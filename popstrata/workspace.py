@@ -89,14 +89,17 @@ class Measured:
 
 
 def measure(
-    frame: DataFrame, flag: Column | None = None, listing: Column | str | None = None
+    frame: DataFrame,
+    flag: Column | None = None,
+    listing: Column | str | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> Measured:
-    """Checkpoint ``frame``; count its rows, its bytes and the rows with ``flag`` on the way.
+    """``store`` the frame; count its rows, its bytes and the rows with ``flag`` on the way.
 
     The distinct values of ``listing`` are noted too. They have to be few, such as years or folders.
     """
     observation = Observation()
-    stored = checkpoint(
+    stored = store(
         frame.observe(
             observation,
             F.count("*").alias("row_count"),
