@@ -7,7 +7,7 @@ with components as (
         max(number) filter (dataset = 'saldo_migratorio') as net_migration
     from current_cells
     where dataset in ('nascimentos', 'obitos', 'saldo_migratorio')
-        and d4c is null and isfinite(number)
+        and d4c is null and isfinite(number) and (number >= 0 or dataset = 'saldo_migratorio')
     group by all
 )
 select

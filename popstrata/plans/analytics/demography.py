@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year, state_of
-from popstrata.functions.numbers import is_finite, percent
+from popstrata.functions.numbers import as_double, is_amount, is_finite, percent
 from popstrata.operators.series import whole_series, with_neighbours
 from popstrata.plans.views import (
     ESTIMATE_KEY,
@@ -28,7 +28,8 @@ def demographic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each year's change births, deaths and migration leave unexplained.
 
     A territory is listed for a year if it has a component, and estimates for that year and the one
-    before. A missing component is unknown, not zero, so there is then no residual.
+    before. A missing component is unknown, not zero, so there is then no residual. Only migration
+    can be negative; negative births or deaths are entry errors, and count as missing.
     """
     value = F.col("Valor")
     figures = [
@@ -36,7 +37,9 @@ def demographic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         for component, dataset in COMPONENTS.items()
     ]
     cells = indicator_cells(read_latest_load(spark, data_dir, *COMPONENTS.values()))
-    totals = cells.where(F.isnull("Cod_Categoria") & is_year("Ano") & is_finite(value))
+    is_signed = F.col("dataset") == COMPONENTS["net_migration"]
+    is_usable = F.when(is_signed, is_finite(value)).otherwise(is_amount(value))
+    totals = cells.where(F.isnull("Cod_Categoria") & is_year("Ano") & is_usable)
     components = measure(totals.groupBy(*ESTIMATE_KEY).agg(*figures), listing="Ano")
     opening_years = [f"{int(year) - 1:04d}" for year in components.listed]
     packed = read_packed_estimates(spark, data_dir, components.listed + opening_years)
@@ -53,10 +56,10 @@ def demographic_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def urban_population_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the territories' urban percentages into each state's, weighted by population.
 
-    ``covered_pct`` is how much of the state lives in territories with a usable percentage.
+    ``covered_pct`` is how much of the state lives in territories with a percentage from 0 to 100.
     """
     cells = read_latest_load(spark, data_dir, URBAN_RATE_DATASET).where(F.isnull("d4c"))
-    rates = measure(estimates_of(cells, "rate").where(F.col("rate") <= 100), listing="Ano")
+    rates = measure(estimates_of(cells.where(as_double("v") <= 100), "rate"), listing="Ano")
     people = F.col("Populacao")
     urban, covered = F.sum(people * F.col("rate") / 100), F.sum(F.when(F.isnotnull("rate"), people))
     return (

@@ -50,13 +50,15 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     A row per category with a non-negative value in its dataset's newest load. Shares are of the
     categories' own sum, not of the published total.
     """
-    categories = _categories(latest_load(read_input(spark, data_dir, "indicadores_raw")))
+    indicators = latest_load(read_input(spark, data_dir, "indicadores_raw"))
+    categories = _categories(indicators)
     ranked = with_rank(
         categories,
         _BREAKDOWN,
         {"Valor": F.desc},
         rank="Ranking",
         totals={"category_total": F.col("Valor")},
+        like=indicator_cells(indicators).where(F.isnotnull("Cod_Categoria")),
     )
     share = percent("Valor", "category_total").alias("share_pct")
     return ranked.select(*categories.columns, "category_total", "Ranking", share)
@@ -65,23 +67,29 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_cell_suppression(spark: SparkSession, data_dir: str, fewest: int = 10) -> DataFrame:
     """Withhold the counts of people by category that are too small to publish.
 
-    A count above zero and under ``fewest`` is 'primary'. A lone one could be worked out from the
-    breakdown's total, so the smallest of the larger counts is then withheld as 'secondary'.
+    A row per category, with its breakdown's ``category_total``. A count above zero and under
+    ``fewest`` is 'withheld'. The total would give such counts away if there were only one, or if
+    all were at the same limit. Then the smallest of the larger counts is withheld too, with any
+    that equal it; if there is none, the total is. Nothing shows why a count was withheld.
     """
-    count = F.col("Valor")
-    cell, is_small = F.struct("Valor", "Cod_Categoria"), (count > 0) & (count < fewest)
-    status = (
-        F.when(is_small, "primary")
-        .when((F.col("small_cells") == 1) & (cell == F.col("cover")), "secondary")
-        .otherwise("published")
-    )
+    count, small_cells, small_sum = F.col("Valor"), F.col("small_cells"), F.col("small_sum")
+    is_small = (count > 0) & (count < fewest)
+    stats = {
+        "small_cells": F.count_if(is_small),
+        "small_sum": F.sum(F.when(is_small, count)),
+        "cover": F.min(F.when(count >= fewest, count)),
+        "total": F.sum(count),
+    }
+    are_at_a_limit = (small_sum <= small_cells) | (small_sum >= small_cells * (fewest - 1))
+    needs_cover = (small_cells > 0) & ((small_cells == 1) | are_at_a_limit)
+    is_withheld = is_small | (needs_cover & count.eqNullSafe(F.col("cover")))
     counts = checkpoint(_categories(read_latest_load(spark, data_dir, *PERSONAL_DATASETS)))
-    stats = {"small_cells": F.count_if(is_small), "cover": F.min(F.when(count >= fewest, cell))}
     return with_group_stats(counts, _BREAKDOWN, stats).select(
         *_BREAKDOWN,
         "Cod_Categoria",
-        F.when(status == "published", count).alias("Valor"),
-        status.alias("status"),
+        F.when(~is_withheld, count).alias("Valor"),
+        F.when(is_withheld, "withheld").otherwise("published").alias("status"),
+        F.when(~needs_cover | F.isnotnull("cover"), F.col("total")).alias("category_total"),
     )
 
 

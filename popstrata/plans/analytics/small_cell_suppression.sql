@@ -2,18 +2,21 @@
 with cells as (
     select
         *,
-        case
-            when Valor > 0 and Valor < 10 then 'primary'
-            when min(Valor) over occupied < 10 and Valor >= 10
-                and row_number() over (occupied order by Valor, Cod_Categoria) = 2
-                then 'secondary'
-            else 'published'
-        end as status
+        Valor > 0 and Valor < 10 as is_small,
+        count(*) filter (is_small) over breakdown = 1
+            or coalesce(avg(Valor) filter (is_small) over breakdown <= 1, false)
+            or coalesce(avg(Valor) filter (is_small) over breakdown >= 9, false) as needs_cover,
+        min(Valor) filter (Valor >= 10) over breakdown as cover
     from category_share
     where dataset in ('faixas_etarias', 'empregos')
-    window occupied as (partition by dataset, Cod_UF, Ano, Cod_Variavel, Valor > 0)
+    window breakdown as (partition by dataset, Cod_UF, Ano, Cod_Variavel)
+),
+decided as (
+    select *, is_small or (needs_cover and Valor is not distinct from cover) as is_withheld
+    from cells
 )
 select
     dataset, Cod_UF, Ano, Cod_Variavel, Cod_Categoria,
-    if(status = 'published', Valor, null) as Valor, status
-from cells
+    if(is_withheld, null, Valor) as Valor, if(is_withheld, 'withheld', 'published') as status,
+    if(needs_cover and cover is null, null, category_total) as category_total
+from decided

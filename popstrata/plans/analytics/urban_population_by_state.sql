@@ -2,9 +2,8 @@
 with rates as (
     select d1c as Cod_UF, d2n as Ano, max(number) as rate
     from current_cells
-    where dataset = 'taxa_urbana' and d4c is null and isfinite(number) and number >= 0
+    where dataset = 'taxa_urbana' and d4c is null and number between 0 and 100
     group by all
-    having rate <= 100
 )
 select
     Ano, left(Cod_UF, 2) as state_code,

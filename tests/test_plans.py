@@ -8,6 +8,10 @@ from unittest.mock import patch
 import pytest
 
 from popstrata.jobs import JOBS
+from popstrata.operators.lookup import HOT_KEY_ROWS
+from popstrata.operators.ordered import with_rank
+from popstrata.plans.analytics import indicators
+from popstrata.plans.layers import datasets
 from popstrata.plans.layers.gold import national_share, regional_gap
 from popstrata.plans.layers.silver import POPULATION
 from popstrata.plans.views import read_estimates, read_latest_load
@@ -82,3 +86,26 @@ def test_estimates_that_serve_twice_are_read_once(spark, sample_dir, name):
     computed = [call.args[0] for call in stored.call_args_list] + [result]
     final_plans = [plan_of(rows).partition("Initial Plan")[0] for rows in computed]
     assert "".join(final_plans).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("hot_rows", ["100", "1000000"])
+@pytest.mark.parametrize("module", [datasets, indicators])
+def test_ranking_adds_one_shuffle_even_for_hot_groups(spark, sample_dir, module, hot_rows):
+    frames, added = type(spark.range(0)), []
+
+    def shuffles(rows):
+        return len(re.findall(r"\bExchange ", plan_of(rows.select("*"))))
+
+    def counted(rows, *arguments, **options):
+        spy = patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint)
+        with spy as cut:
+            ranked = with_rank(rows, *arguments, **options)
+        stored = [call.args[0] for call in cut.call_args_list if "_rank" in call.args[0].columns]
+        assert bool(stored) == (hot_rows == "100")
+        added.append(shuffles((stored or [ranked])[0]) - shuffles(rows))
+        return ranked
+
+    job = JOBS["gold_many_tables" if module is datasets else "category_share"]
+    with settings(spark, {HOT_KEY_ROWS: hot_rows}), patch.object(module, "with_rank", counted):
+        job(spark, sample_dir)
+    assert added == [1]
