@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from popstrata.operators.groups import with_group_stats
-from popstrata.operators.lookup import hot_key_rows, lookup
+from popstrata.operators.lookup import lookup
 from popstrata.operators.ordered import with_rank
-from popstrata.workspace import checkpoint, measure, spill
+from popstrata.workspace import checkpoint, spill
 
 # Wide enough for the product of two 19-digit numbers.
 _WHOLE = "decimal(38, 0)"
-# Buckets beyond those that the number of rows calls for, so that a small table uses many tasks too.
-_SPARE_BUCKETS = 32
-
-# A step scales the cells that share some key columns to the target in another column.
-_Steps = list[tuple[list[str], str]]
+# Numbers whose logarithms are this close can be added up without leaving the range of a double.
+_LOG_RANGE = 500
 
 
 def apportion(
@@ -61,47 +56,51 @@ def rake(
 ) -> DataFrame:
     """Fit positive values to their margins by iterative proportional fitting.
 
-    ``margins`` maps a key column to the column with that key's target. A sweep takes the margins
-    in turn and scales the cells that share ``block`` and key so that they add up to the target.
+    ``margins`` maps two key columns to the columns with their targets. A sweep scales the cells
+    that share ``block`` and the first key so that they add up to its target, then likewise for the
+    second. The first key is never null and has few values, such as age bands.
 
-    Blocks do not affect each other. Those of ordinary size are shuffled once and fitted in memory,
-    whatever the number of sweeps. An outsized block stays spread out, and is scaled by aggregating
-    and joining back.
+    The cells are stored once and never move again. A sweep scans them to update one factor per
+    block and first key. All of it is done in logarithms, so no value overflows or vanishes.
     """
-    limit = hot_key_rows(cells.sparkSession)
-    stored = measure(cells)
-    cells, buckets = stored.frame, stored.row_count // limit + _SPARE_BUCKETS
-    sweep = [([block, key], target) for key, target in margins.items()]
-    outsized = measure(cells.groupBy(block).count().where(F.col("count") > limit).select(block))
-    ordinary = lookup(cells, outsized, [block], "anti") if outsized.row_count else cells
-    fitted = ordinary.groupBy(F.pmod(F.xxhash64(block), buckets)).applyInArrow(
-        _fit_in_memory(value, sweep, sweeps), cells.schema
+    (band, band_target), (member, member_target) = margins.items()
+    members = spill(
+        cells.groupBy(block, member).agg(F.collect_list(F.struct(*cells.columns)).alias("_cells"))
     )
-    if not outsized.row_count:
-        return fitted
-    spread = lookup(cells, outsized, [block], "semi")
-    return fitted.unionByName(_scale_across_tasks(spread, value, sweep * sweeps))
-
-
-def _fit_in_memory(value: str, sweep: _Steps, sweeps: int) -> Callable[[pa.Table], pa.Table]:
-    """The function that fits a bucket of whole blocks."""
-
-    def fit(cells: pa.Table) -> pa.Table:
-        table = cells.to_pandas()
-        steps = [
-            (table.groupby(keys, dropna=False).ngroup().to_numpy(), table[target].to_numpy())
-            for keys, target in sweep
-        ]
-        values = table[value].to_numpy()
-        for groups, targets in steps * sweeps:
-            values = values / np.bincount(groups, values)[groups] * targets
-        return cells.set_column(cells.schema.get_field_index(value), value, pa.array(values))
-
-    return fit
-
-
-def _scale_across_tasks(cells: DataFrame, value: str, steps: _Steps) -> DataFrame:
-    for keys, target in steps:
-        summed = with_group_stats(spill(cells), keys, {"_sum": F.sum(value)})
-        cells = summed.withColumn(value, F.col(value) / F.col("_sum") * F.col(target)).drop("_sum")
-    return cells
+    factor, level = F.col("_factors")[F.col(band)], F.col("_level")
+    scaled = F.transform("_cells", lambda cell: F.log(cell[value]) + F.col("_factors")[cell[band]])
+    log_share = F.log(value) + factor - F.col("_log_sum")
+
+    fitted = members.select(F.inline("_cells"))
+    logs, result = {"_log": F.log(value), "_factor": F.lit(0.0)}, F.col(value)
+    for _ in range(sweeps):
+        factors = (
+            fitted.withColumns(logs)
+            .withColumn("_level", F.rint(F.col("_log") / _LOG_RANGE) * _LOG_RANGE)
+            .groupBy(block, band, "_level")
+            .agg(
+                (level + F.log(F.sum(F.exp(F.col("_log") - level)))).alias("_part"),
+                F.max(F.col("_factor") + F.log(band_target)).alias("_aim"),
+            )
+            .groupBy(block, band)
+            .agg((F.max("_aim") - _log_sum(F.collect_list("_part"))).alias("_factor"))
+            .groupBy(block)
+            .agg(F.map_from_entries(F.collect_list(F.struct(band, "_factor"))).alias("_factors"))
+        )
+        fitted = (
+            lookup(members, factors, [block])
+            .withColumn("_log_sum", _log_sum(scaled))
+            .select("_factors", "_log_sum", F.inline("_cells"))
+        )
+        logs = {"_log": log_share + F.log(member_target), "_factor": factor}
+        result = F.exp(log_share) * F.col(member_target)
+    return fitted.withColumn(value, result).select(*cells.columns)
+
+
+def _log_sum(logs: Column) -> Column:
+    """The logarithm of the sum of the numbers whose ``logs`` are in an array."""
+
+    def add(total: Column, one: Column) -> Column:
+        return F.greatest(total, one) + F.log1p(F.exp(-F.abs(total - one)))
+
+    return F.aggregate(logs, F.lit(float("-inf")), add)

@@ -2,47 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A longer text is cut into this many wider parts, which keeps its cost linear and loses no match.
-_MOST_PARTS = 128
+from popstrata.operators.lookup import lookup
+from popstrata.workspace import measure
+
+_BASE = 0x9E3779B97F4A7C15
+_MIXER = 0xBF58476D1CE4E5B9
+_MODULUS = 1 << 64
 
 
 def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair the texts of two one-column frames that differ by at most one code point.
 
-    Returns both columns and ``distance``, 0 or 1. Each side should list a text once.
+    Returns both columns and ``distance``, 0 or 1. Each side should list a text once. Put the
+    smaller side left.
+    """
+    distance = F.levenshtein(*left.columns, *right.columns, threshold=1)
+    return edit_candidates(left, right).withColumn("distance", distance).where("distance >= 0")
+
+
+def edit_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of texts that agree everywhere but in one place.
 
     An edit leaves what lies before and after it intact. So a right text is filed under each of its
     forms with one character blanked, a left text asks for those forms at its own length, one less
-    and one more, and an equi-join does the rest. Texts meet only if they agree everywhere but in
-    the blank, so common prefixes and suffixes make no large buckets. Put the smaller side left.
+    and one more, and an equi-join does the rest. Common prefixes and suffixes make no large
+    buckets, and only a hash and a row number take part in the join.
     """
     (probe,), (target,) = left.columns, right.columns
-    lengths = F.sequence(F.greatest(F.length(probe) - 1, F.lit(0)), F.length(probe) + 1)
-    asked = _blanked_forms(left.withColumn("_length", F.explode(lengths)), probe)
-    filed = _blanked_forms(right.withColumn("_length", F.length(target)), target)
-    # Both sides have grown far beyond what Spark estimates for them, so neither may be broadcast.
-    return (
-        filed.join(asked.hint("merge"), "_form")
-        .select(probe, target)
-        .distinct()
-        .withColumn("distance", F.levenshtein(probe, target, threshold=1))
-        .where(F.col("distance") >= 0)
-    )
-
-
-def _blanked_forms(texts: DataFrame, text: str) -> DataFrame:
-    """A hash of the text around each part that a text of ``_length`` characters is cut into."""
-    length = F.col("_length").cast("long")
-    parts = F.least(F.greatest(length, F.lit(1)), F.lit(_MOST_PARTS))
-
-    def start_of(part: Column) -> Column:
-        return F.floor(part * length / parts).cast("int")
-
-    before = F.left(text, start_of(F.col("_part")))
-    after = F.right(text, F.col("_length") - start_of(F.col("_part") + 1))
-    return texts.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        text, F.xxhash64("_length", "_part", before, after).alias("_form")
-    )
+    # Storing the rows fixes their numbers.
+    probes = measure(left.dropna().withColumn("_probe", F.monotonically_increasing_id()))
+    targets = measure(right.dropna().withColumn("_target", F.monotonically_increasing_id()))
+    asked = _blanked_forms(probes.frame, probe, growths=(-1, 0, 1))
+    filed = _blanked_forms(targets.frame, target, growths=(0,))
+    pairs = measure(lookup(filed, asked, ["_form"], "inner").select("_probe", "_target").distinct())
+    found = lookup(targets.frame, pairs, ["_target"], "inner")
+    return lookup(found, probes, ["_probe"], "inner").select(probe, target)
+
+
+def _blanked_forms(texts: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
+    """Replace ``text`` by a row per ``_form`` that it has as a text ``growths`` characters longer.
+
+    The hash is a polynomial in the characters, so all forms of a text come from one running sum.
+    """
+
+    def forms_of(written: str) -> np.ndarray:
+        codes = np.frombuffer(written.encode("utf-32-le"), np.uint32)
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * np.cumprod(np.full(len(codes), _BASE, np.uint64)), out=sums[1:])
+        # The empty text has no character to blank, and one form all the same.
+        forms = [np.zeros(int(-len(codes) in growths), np.uint64)]
+        for growth in growths:
+            blanks = np.arange(len(codes) + growth)
+            after = (sums[-1] - sums[blanks + 1 - growth]) * np.uint64(pow(_BASE, growth, _MODULUS))
+            place = (blanks + (len(blanks) << 32)).astype(np.uint64) * np.uint64(_MIXER)
+            forms.append(sums[blanks] + after + place)
+        return np.concatenate(forms).view(np.int64)
+
+    @F.arrow_udf("array<long>")
+    def forms(column: pa.Array) -> pa.Array:
+        return pa.array(map(forms_of, column.to_pylist()), pa.list_(pa.int64()))
+
+    return texts.withColumn("_form", F.explode_outer(forms(text))).drop(text)

@@ -1,12 +1,14 @@
-"""Flattening a parent-child table of any depth, broken links and cycles included."""
+"""Flattening and summing a parent-child table of any depth, broken links and cycles included."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popstrata.operators.lookup import lookup
-from popstrata.workspace import Measured, measure
+from popstrata.workspace import Measured, measure, side_by_side, spill
 
 
 def ancestor_paths(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -18,10 +20,54 @@ def ancestor_paths(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Most nodes are leaves. They take part in a single join, with the finished walk of their parent.
     """
     first_steps = _first_steps(nodes, node, parent)
-    return _extend(first_steps, parent_paths(nodes, node, parent), node).drop("next")
+    return _extend(first_steps, _parent_paths(nodes, node, parent), node).drop("next")
+
+
+def subtree_sums(
+    nodes: DataFrame,
+    node: str,
+    parent: str,
+    amounts: DataFrame,
+    add_up: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, Measured]:
+    """Add the ``amounts`` of each node to all its ancestors. ``add_up`` sums them by ``node``.
+
+    Returns the sums, each node's own amount included, and the nodes that lie on a ``cycle``, which
+    is named after its least node. The sums of those are meaningless; all others are exact.
+
+    After k passes a node holds the amounts of 2^k generations, and points 2^k generations up. So no
+    pair of a node and an ancestor is ever listed, and a depth of a million takes twenty passes.
+    """
+    listed = nodes.select(F.col(node).alias("_up"))
+    steps = nodes.select(node, F.col(parent).alias("_up"), F.col(node).alias("cycle"))
+    # Only the walks that have not run off the top are kept.
+    walks = measure(lookup(steps, listed, ["_up"], "semi"), store=spill)
+    sums = spill(amounts)
+
+    def passed_up() -> DataFrame:
+        pointers = walks.narrowed(walks.frame.select(node, "_up"))
+        moved = lookup(sums, pointers, [node], "inner").withColumn(node, F.col("_up"))
+        return spill(add_up(sums.unionByName(moved.drop("_up"))))
+
+    def doubled() -> Measured:
+        own = walks.frame.select(node, "_up", "cycle")
+        joined = lookup(own, walks.narrowed(own.toDF("_up", "_further", "_met")), ["_up"], "inner")
+        least, is_news = F.least("cycle", "_met"), F.col("_met") < F.col("cycle")
+        longer = joined.select(node, "_further", least, is_news).toDF(*own.columns, "_is_news")
+        return measure(longer, flag=F.col("_is_news"), store=spill)
+
+    reached = None
+    while walks.row_count:
+        # Once longer walks end at just as many nodes, those are the nodes on cycles.
+        before, reached = reached, walks.frame.select("_up").distinct().count()
+        if reached == before and not walks.flagged_count:
+            break
+        sums, walks = side_by_side(nodes.sparkSession, [passed_up, doubled])
+    ends = walks.frame.select(F.col("_up").alias(node)).distinct()
+    return sums, measure(walks.frame.join(ends, node, "semi").select(node, "cycle"))
 
 
-def parent_paths(nodes: DataFrame, node: str, parent: str) -> Measured:
+def _parent_paths(nodes: DataFrame, node: str, parent: str) -> Measured:
     """:func:`ancestor_paths` of only those nodes that are the parent of some node.
 
     Every pass appends to an unfinished walk the walk of the node it has reached, which doubles its

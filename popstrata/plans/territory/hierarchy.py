@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.numbers import percent
-from popstrata.operators.hierarchy import ancestor_paths, parent_paths
+from popstrata.operators.groups import with_group_stats
+from popstrata.operators.hierarchy import ancestor_paths, subtree_sums
 from popstrata.operators.lookup import lookup, sized
 from popstrata.operators.series import sum_packed
 from popstrata.plans.views import read_packed_estimates, read_register, yearly_rows
 from popstrata.sources.inputs import read_input
-from popstrata.workspace import checkpoint
+from popstrata.workspace import Measured, checkpoint
 
 
 def read_packed_members(
@@ -46,30 +47,70 @@ def hierarchy_population_totals(spark: SparkSession, data_dir: str) -> DataFrame
     A row per containing territory and year. Its own estimate is left out, even in a cycle.
     """
     register = read_register(spark, data_dir, "parent_code")
-    walks = parent_paths(register, "Cod_UF", "parent_code")
-    paths = walks.narrowed(walks.frame.select(F.col("Cod_UF").alias("parent_code"), "path"))
-    # In a cycle a territory is on its own parent's path, and must not count towards itself.
-    circling = walks.frame.where(F.col("walk_end") == "cycle")
-    members = register.where(F.isnotnull("parent_code")).join(
-        circling.select("Cod_UF", F.col("Cod_UF").alias("itself")), "Cod_UF", "left"
-    )
-    # Siblings have the same ancestors, so they are summed before being copied to each of them.
-    estimates = read_packed_estimates(spark, data_dir).join(sized(members), "Cod_UF")
-    siblings = sum_packed(estimates, ["parent_code", "itself"])
-    copies = (
-        lookup(siblings, paths, ["parent_code"], "inner")
-        .withColumn("Cod_UF", F.explode("path"))
-        .where(~F.col("Cod_UF").eqNullSafe(F.col("itself")))
-    )
-    levels = read_register(spark, data_dir, "level_code")
-    totals = sum_packed(copies, ["Cod_UF"]).join(levels, "Cod_UF", "left")
+    children = register.where(F.isnotnull("parent_code"))
+    parents = children.select(F.col("parent_code").alias("Cod_UF")).distinct()
+    containers = checkpoint(register.join(parents, "Cod_UF", "semi"))
+    members = checkpoint(read_packed_members(spark, data_dir))
+
+    def add_up(packed: DataFrame) -> DataFrame:
+        return sum_packed(packed, ["Cod_UF"])
+
+    # Most territories contain no other. They are summed once, and take no part in the passes.
+    below, cycles = subtree_sums(containers, "Cod_UF", "parent_code", _by_parent(members), add_up)
+    totals = _yearly_totals(lookup(below, cycles, ["Cod_UF"], "anti"))
+    if cycles.row_count:
+        hanging = lookup(below, cycles, ["Cod_UF"], "anti").join(containers, "Cod_UF")
+        totals = totals.unionByName(_totals_on_cycles(members, hanging, cycles))
     return (
-        yearly_rows(totals, counts="descendant_count", values="population_sum")
+        totals.join(read_register(spark, data_dir, "level_code"), "Cod_UF")
         .withColumnRenamed("Cod_UF", "territory_code")
         .select("territory_code", "Ano", "level_code", "descendant_count", "population_sum")
     )
 
 
+def _by_parent(packed: DataFrame) -> DataFrame:
+    return sum_packed(packed, ["parent_code"]).withColumnRenamed("parent_code", "Cod_UF")
+
+
+def _yearly_totals(packed: DataFrame) -> DataFrame:
+    return yearly_rows(packed, counts="descendant_count", values="population_sum")
+
+
+def _totals_on_cycles(members: DataFrame, hanging: DataFrame, cycles: Measured) -> DataFrame:
+    """A territory on a cycle contains the rest of the cycle, and all that hangs from any of it."""
+    entering = _by_parent(lookup(members, cycles, ["Cod_UF"], "anti")).union(_by_parent(hanging))
+    trees = _yearly_totals(lookup(entering, cycles, ["Cod_UF"], "inner")).drop("Cod_UF")
+    own = yearly_rows(lookup(members, cycles, ["Cod_UF"], "inner"), values="own")
+    # Taking the greatest estimate out of a sum again could leave nothing but rounding errors, so
+    # it is kept out of the sum.
+    year, itself = ["cycle", "Ano"], F.struct("own", "Cod_UF")
+    own = with_group_stats(checkpoint(own), year, {"greatest": F.max(itself)})
+    is_greatest = itself == F.col("greatest")
+    parts = own.select(
+        *year,
+        F.lit(1).alias("descendant_count"),
+        F.when(~is_greatest, F.col("own")).alias("population_sum"),
+        F.when(is_greatest, F.col("own")).alias("peak"),
+    )
+    wholes = (
+        parts.unionByName(trees, allowMissingColumns=True)
+        .groupBy(*year)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns[2:]))
+    )
+    beyond_rest = F.col("peak") - F.zeroifnull("own")
+    return (
+        lookup(cycles.frame, wholes, ["cycle"], "inner")
+        .join(own.select("Cod_UF", "Ano", "own"), ["Cod_UF", "Ano"], "left")
+        .select(
+            "Cod_UF",
+            "Ano",
+            (F.col("descendant_count") - F.isnotnull("own").cast("int")).alias("descendant_count"),
+            (F.col("population_sum") + beyond_rest).alias("population_sum"),
+        )
+        .where(F.col("descendant_count") > 0)
+    )
+
+
 def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's share of its district, and its gap to the mean of the others in it.
 

@@ -7,15 +7,20 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise, product
 from random import Random
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
+from popstrata.operators import hierarchy
 from popstrata.operators.allocation import apportion, rake
 from popstrata.operators.components import connected_components
 from popstrata.operators.flows import carry_forward
-from popstrata.operators.fuzzy import within_one_edit
+from popstrata.operators.fuzzy import edit_candidates, within_one_edit
 from popstrata.operators.hierarchy import ancestor_paths
-from tests.building import frame
+from popstrata.plans.territory.hierarchy import hierarchy_population_totals
+from popstrata.workspace import spill
+from tests.building import frame, write_input
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -54,6 +59,49 @@ def test_walks_end_at_roots_orphans_and_cycles(spark, at_any_size):
     assert_same_rows(ancestor_paths(nodes, "node", "parent"), map(walk, parents))
 
 
+def totals_of(spark, folder, parents, people):
+    register = [dict(territory_code=str(n), parent_code=p and str(p)) for n, p in parents.items()]
+    write_input(folder, "territories", register)
+    cells = [dict(d1c=str(node), d2n="2024", v=str(v)) for node, v in people.items()]
+    write_input(folder, "populacao_raw", cells)
+    totals = hierarchy_population_totals(spark, str(folder))
+    return totals.select(F.col("territory_code").cast("int"), "descendant_count", "population_sum")
+
+
+def test_totals_equal_a_walk_up_from_every_territory(spark, tmp_path, at_any_size):
+    random = Random(2)
+    parents = {node: random.choice([None, 999, *range(1, 90)]) for node in range(1, 90)}
+    parents |= dict(pairwise([*range(100, 130), 111])) | {200: 200, 201: 200, 300: 301, 301: 300}
+    people = {node: float(random.randrange(50)) for node in parents if node % 7}
+    people |= {300: 1e300, 301: 3.0, 999: 5.0}
+    found = defaultdict(list)
+    for node in people.keys() & parents.keys():
+        path = [node]
+        while (above := parents[path[-1]]) in parents and above not in path:
+            path.append(above)
+            found[above].append(people[node])
+    expected = [(node, len(values), math.fsum(values)) for node, values in found.items()]
+    assert_same_rows(totals_of(spark, tmp_path, parents, people), expected)
+
+
+def test_a_long_chain_and_a_long_cycle_are_summed_without_listing_ancestors(spark, tmp_path):
+    length, ring = 20_000, range(30_000, 31_000)
+    parents = dict(pairwise([*range(1, length + 1), None])) | dict(pairwise([*ring, ring[0]]))
+    stored = []
+
+    def noting_spill(rows):
+        stored.append(spill(rows))
+        return stored[-1]
+
+    with patch.object(hierarchy, "side_by_side", lambda _, actions: [act() for act in actions]):
+        with patch.object(hierarchy, "spill", noting_spill):
+            totals = totals_of(spark, tmp_path, parents, {node: node for node in parents})
+    on_chain = [(node, node - 1, node * (node - 1) / 2) for node in range(2, length + 1)]
+    on_ring = [(node, len(ring) - 1, float(sum(ring) - node)) for node in ring]
+    assert_same_rows(totals, on_chain + on_ring)
+    assert sum(rows.count() for rows in stored) < 3 * len(parents) * math.log2(len(parents))
+
+
 def test_amounts_move_as_in_a_year_by_year_replay(spark, at_any_size):
     random = Random(6)
     targets = {(step, 2001 + step): [step + 1] for step in range(12)}
@@ -92,6 +140,15 @@ def test_one_edit_matches_are_those_of_comparing_all_pairs(spark):
     assert_same_rows(within_one_edit(side, side.toDF("b")), rows_of(expected))
 
 
+def test_long_names_with_a_shared_tail_meet_only_their_own_match(spark):
+    random = Random(10)
+    names = ["".join(random.choices("abcdefgh", k=8)) + "x" * 1_272 for _ in range(300)]
+    misspelled = frame(spark, [(name[:700] + "y" + name[701:],) for name in names], "a string")
+    listed = frame(spark, [(name,) for name in names], "b string")
+    assert edit_candidates(misspelled, listed).count() == 300
+    assert within_one_edit(misspelled, listed).where("distance = 1").count() == 300
+
+
 def test_apportioning_is_exact_and_breaks_ties_by_name(spark, at_any_size):
     random = Random(7)
     groups = {
@@ -118,7 +175,7 @@ def test_apportioning_is_exact_and_breaks_ties_by_name(spark, at_any_size):
     assert_same_rows(shared, expected)
 
 
-def test_raking_gives_the_same_in_memory_and_across_tasks(spark, at_any_size):
+def test_raking_equals_scaling_by_turns(spark, at_any_size):
     random = Random(9)
     blocks = {"outsized": 12, "small": 2, None: 1}
     keys = [(b, row, col) for b, rows in blocks.items() for row in range(rows) for col in range(3)]
@@ -135,3 +192,19 @@ def test_raking_gives_the_same_in_memory_and_across_tasks(spark, at_any_size):
     margins = {"col": "col_sum", "row": "row_sum"}
     fitted = rake(frame(spark, cells, columns), block="block", value="x", margins=margins, sweeps=2)
     assert_same_rows(fitted, [(*cell[:-1], x) for cell, x in zip(cells, values, strict=True)])
+
+
+def test_raking_extreme_values_gives_what_exact_fractions_give(spark, at_any_size):
+    cells = [("d", 0, 0, 1e-300), ("d", 1, 0, 1e300), ("d", 1, 1, 5.0), ("d", 2, 1, 1e-300)]
+    values = [Fraction(cell[-1]) for cell in cells]
+    for margin, target in [(2, 40), (1, 30)] * 2:
+        sums = Counter()
+        for cell, value in zip(cells, values, strict=True):
+            sums[cell[margin]] += value
+        values = [v * target / sums[cell[margin]] for cell, v in zip(cells, values, strict=True)]
+
+    rows = frame(spark, cells, "block string, row int, col int, x double")
+    rows = rows.withColumns({"col_sum": F.lit(40.0), "row_sum": F.lit(30.0)})
+    margins = {"col": "col_sum", "row": "row_sum"}
+    fitted = rake(rows, block="block", value="x", margins=margins, sweeps=2).orderBy("row", "col")
+    assert [row.x for row in fitted.collect()] == pytest.approx(list(map(float, values)), rel=1e-9)
