@@ -1,4 +1,4 @@
-"""Merging changes into a keyed table so that the newest row of each key wins.
+"""Merging changes so that the newest row of each key wins.
 
 The winner is a maximum, so the order of the changes, their batches and their repeats do not matter.
 """
@@ -10,9 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popstrata.operators.lookup import null_safe_join, sized
-from popstrata.workspace import Measured
-
 
 def newest_per_key(
     rows: DataFrame, keys: Sequence[str], recency: Sequence[str], sticky: Sequence[str] = ()
@@ -30,21 +27,3 @@ def newest_per_key(
         .select(*keys, "_newest.*", *sticky)
         .select(*rows.columns)
     )
-
-
-def merge_newest(
-    stored: DataFrame,
-    changes: Measured,
-    keys: Sequence[str],
-    recency: Sequence[str],
-    sticky: Sequence[str] = (),
-) -> DataFrame:
-    """:func:`newest_per_key` over ``stored``, with one row per key, and ``changes``, with few.
-
-    Only the stored rows that a change touches are compared. While the changes are small enough to
-    broadcast, no others are shuffled either.
-    """
-    changed_keys = sized(changes.narrowed(changes.frame.select(*keys)))
-    contested = null_safe_join(stored, changed_keys, keys, "semi").unionByName(changes.frame)
-    untouched = null_safe_join(stored, changed_keys, keys, "anti")
-    return untouched.unionByName(newest_per_key(contested, keys, recency, sticky))

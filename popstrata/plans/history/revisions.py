@@ -6,28 +6,25 @@ a row without ``Populacao``, so that an older revision that turns up later canno
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year
 from popstrata.functions.numbers import as_double, is_amount
 from popstrata.operators.lookup import lookup
-from popstrata.operators.merge import merge_newest, newest_per_key
+from popstrata.operators.merge import newest_per_key
 from popstrata.operators.ordered import state_periods
-from popstrata.plans.history.shards import SHARD, Shards, by_shard, years_of
+from popstrata.plans.history.stores import RECENCY, Batch, Corrections, Estimates
 from popstrata.plans.layers.gold import national_share
-from popstrata.plans.views import ESTIMATE_KEY, checkpointed_estimates, read_estimates
+from popstrata.plans.views import ESTIMATE_KEY
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake, Table
-from popstrata.workspace import checkpoint, measure
 
-REVISED_ESTIMATES = "silver/populacao_revised"
+MERGED_REVISIONS = "silver/populacao_merged_revisions"
 REVISION_HISTORY = "silver/populacao_history"
 YEARLY_SHARE = "gold/national_share_by_year"
 
-_RECENCY = ["published_at", "revision_id"]
+_SHARE_REVISIONS = f"{YEARLY_SHARE}_corrections"
 
 
 def valid_revisions(feed: DataFrame) -> DataFrame:
@@ -44,101 +41,67 @@ def valid_revisions(feed: DataFrame) -> DataFrame:
 
 def winning_revisions(feed: DataFrame) -> DataFrame:
     """The valid revision that counts for each territory and year, be it a delete."""
-    return newest_per_key(valid_revisions(feed), ESTIMATE_KEY, _RECENCY)
+    return newest_per_key(valid_revisions(feed), ESTIMATE_KEY, RECENCY)
 
 
-class RevisedTable:
-    """A stored table with a row per territory and year, into which revisions are merged.
+def merge_revisions(corrections: Corrections, feed: DataFrame) -> Batch:
+    """Record the valid revisions of ``feed``; return those that now count and did not before."""
+    return corrections.record(Batch(winning_revisions(feed)))
 
-    A merge rewrites only the shards that it touches. Merging the same revisions again, or in other
-    batches, changes nothing.
-    """
 
-    def __init__(self, lake: Lake, name: str) -> None:
-        self._table = lake.table(name, partition_by=SHARD)
-        self._shards = Shards(lake)
-
-    def start_from(self, estimates: DataFrame) -> RevisedTable:
-        """Store ``estimates`` as the rows before any revision, unless the table exists."""
-        if self._table.current() is None:
-            unrevised = {
-                "UF": F.lit(None).cast("string"),
-                "revision_id": F.lit(None).cast("long"),
-                "published_at": F.lit(None).cast("timestamp"),
-                "was_estimated": F.lit(True),
-            }
-            self._table.overwrite(by_shard(self._shards.assign(estimates)).withColumns(unrevised))
-        return self
-
-    def start_empty(self) -> RevisedTable:
-        """Start without estimates, unless started before. The table will hold just the winners."""
-        self._table.ensure(
-            "Cod_UF string, Ano string, Populacao double, UF string, revision_id bigint,"
-            " published_at timestamp, was_estimated boolean, shard string"
-        )
-        return self
-
-    def merge(self, feed: DataFrame) -> list[str]:
-        """Merge the valid revisions of ``feed``; return the shards that they fall in."""
-        winners = winning_revisions(feed).withColumn("was_estimated", F.lit(False))
-        changes = measure(self._shards.assign(winners), listing=SHARD)
-        merged = changes.frame
-        if self._table.folders(changes.listed):
-            stored = self._table.read(partitions=changes.listed)
-            merged = merge_newest(stored, changes, ESTIMATE_KEY, _RECENCY, sticky=["was_estimated"])
-        self._table.replace_partitions(by_shard(merged))
-        return changes.listed
-
-    def read(self, shards: Collection[str] | None = None) -> DataFrame:
-        """The rows that are not deleted, of all shards or of some."""
-        return self._table.read(partitions=shards).where(F.isnotnull("Populacao"))
-
-    def overlay(self, estimates: DataFrame, shards: Collection[str]) -> DataFrame:
-        """The ``estimates`` of some ``shards``, as this table corrects them."""
-        revised_keys = self._table.read(partitions=shards).select(*ESTIMATE_KEY)
-        untouched = lookup(estimates, revised_keys, ESTIMATE_KEY, "anti")
-        return untouched.unionByName(self.read(shards).select(*estimates.columns))
-
-
-def _yearly_shares(estimates: DataFrame, is_refreshed: bool) -> DataFrame:
+def _yearly_shares(estimates: DataFrame, is_refreshed: Column | bool) -> DataFrame:
     shares = national_share(estimates).hint("rebalance", "Ano")
     return shares.withColumn("is_refreshed", F.lit(is_refreshed))
 
 
-def store_yearly_share(lake: Lake, estimates: DataFrame) -> Table:
-    """Store the national shares of ``estimates``, which are read twice, with a folder per year."""
-    table = lake.table(YEARLY_SHARE, partition_by="Ano")
-    return table.overwrite(_yearly_shares(estimates, is_refreshed=False))
+def store_yearly_share(lake: Lake) -> Table:
+    """Store the national shares of all years, a folder each, with the corrections merged so far."""
+    corrections = Corrections(lake, _SHARE_REVISIONS)
+    revised = [year for (year,) in corrections.table.read().select("Ano").distinct().collect()]
+    shares = _yearly_shares(corrections.applied_to(Estimates(lake)), F.col("Ano").isin(revised))
+    return lake.table(YEARLY_SHARE, partition_by="Ano").overwrite(shares)
 
 
 def refresh_yearly_share(lake: Lake, feed: DataFrame) -> Table:
     """Bring the stored shares up to date with ``feed``. Only the years it names are read."""
     table = lake.table(YEARLY_SHARE, partition_by="Ano")
-    winners = RevisedTable(lake, f"{YEARLY_SHARE}_revisions").start_empty()
-    years = years_of(winners.merge(feed))
-    if years:
-        stored = table.read(partitions=years).select(*ESTIMATE_KEY, "Populacao")
-        corrected = checkpoint(winners.overlay(stored, Shards(lake).of_years(years)))
-        table.replace_partitions(_yearly_shares(corrected, is_refreshed=True), years)
+    corrections, offered = Corrections(lake, _SHARE_REVISIONS), Batch(winning_revisions(feed))
+    if offered.years:
+        corrections.record(offered)
+        corrected = corrections.applied_to(Estimates(lake), offered.years)
+        table.replace_partitions(_yearly_shares(corrected, is_refreshed=True), offered.years)
     return table
 
 
+def rebase_estimates(lake: Lake, data_dir: str) -> None:
+    """Replace the stored estimates by those of ``data_dir``, and keep all corrections.
+
+    The shares are rebuilt now, and live tables when their streams next run. Raised alerts stay.
+    """
+    Estimates(lake).replace(data_dir)
+    if lake.table(YEARLY_SHARE).current():
+        store_yearly_share(lake)
+
+
 def silver_upsert_revisions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Merge corrections into the stored estimates; mark each original, updated or inserted.
 
-    A row per estimate that remains, with the ``revision_id`` that last set it, if any.
+    A row per estimate that remains, with the ``revision_id`` that last set it, if any. The first
+    run stores the estimates; a later one raises SourceChanged if the input has other ones.
     """
-    table = RevisedTable(Lake(spark, root), REVISED_ESTIMATES)
-    table.start_from(read_estimates(spark, data_dir))
-    table.merge(read_input(spark, data_dir, "populacao_revisions"))
-    origin = (
-        F.when(F.isnull("revision_id"), "original")
-        .when(F.col("was_estimated"), "updated")
-        .otherwise("inserted")
+    lake = Lake(spark, root)
+    estimates, corrections = Estimates(lake).ensure(data_dir), Corrections(lake, MERGED_REVISIONS)
+    merge_revisions(corrections, read_input(spark, data_dir, "populacao_revisions"))
+    winners = Batch(corrections.winners().select(*ESTIMATE_KEY, "Populacao", "revision_id"))
+    untouched = lookup(estimates.table.read(), winners.keys, ESTIMATE_KEY, "anti")
+    updated = winners.fetch(estimates.table).select(*ESTIMATE_KEY, F.lit("updated").alias("origin"))
+    return (
+        lookup(winners.rows.where(F.isnotnull("Populacao")), updated, ESTIMATE_KEY)
+        .fillna("inserted", "origin")
+        .unionByName(untouched.withColumn("origin", F.lit("original")), allowMissingColumns=True)
     )
-    return table.read().select(*ESTIMATE_KEY, "Populacao", "revision_id", origin.alias("origin"))
 
 
 def gold_incremental_refresh(
@@ -147,11 +110,13 @@ def gold_incremental_refresh(
     """Update the national shares after corrections, rewriting only the years that they touch.
 
     A row per corrected estimate, with the figures of a full rebuild. ``is_refreshed`` marks the
-    years that were rewritten. The first run stores the uncorrected shares to start from.
+    years that were rewritten. The first run stores the uncorrected shares to start from; a later
+    one raises SourceChanged if the input has other estimates.
     """
     lake = Lake(spark, root)
+    Estimates(lake).ensure(data_dir)
     if lake.table(YEARLY_SHARE).current() is None:
-        store_yearly_share(lake, checkpointed_estimates(spark, data_dir))
+        store_yearly_share(lake)
     return refresh_yearly_share(lake, read_input(spark, data_dir, "populacao_revisions")).read()
 
 

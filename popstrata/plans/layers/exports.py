@@ -64,4 +64,4 @@ def population_wide_export(
         .select("Cod_UF", "territory_name", *wide.columns[1:])
     )
     export = Table(spark, Lake(spark, root).path(WIDE_POPULATION), _CSV)
-    return export.overwrite(named, merge_schema=True).read()
+    return export.overwrite(named).read()

@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder holds a file or folder called ``name``."""
         return self._files.exists(self._new_path(self._path, name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the folder holds a file, not a folder, called ``name``."""
+        return self._files.isFile(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._path, name))

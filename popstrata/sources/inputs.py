@@ -48,12 +48,22 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table as a stream of the files that it has and will be given."""
-    name = f"{table}.parquet"
-    # A file stream refuses the path of a single file, but takes a pattern that matches one. It
-    # would also take a pattern that matches nothing, and stay empty.
-    if not Folder(spark, data_dir).has(name):
+    """Read an input table, partitioned or not, as a stream of the files that it has and gets."""
+    name, folder = f"{table}.parquet", Folder(spark, data_dir)
+    if not folder.has(name):
         raise FileNotFoundError(posixpath.join(data_dir, name))
-    pattern = posixpath.join(data_dir, "{" + name + "}")
+    # A file stream refuses the path of a single file, but takes a pattern that matches one.
+    path = posixpath.join(data_dir, "{" + name + "}" if folder.has_file(name) else name)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    return reader.parquet(pattern)
+    return reader.parquet(path)
+
+
+def input_stamp(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A text that changes whenever a file of the table comes, goes or is rewritten.
+
+    Stored with what is built from the table, it shows whether that is stale. No file is opened.
+    """
+    options = {"recursiveFileLookup": True}
+    files = spark.read.load(posixpath.join(data_dir, f"{table}.parquet"), "binaryFile", **options)
+    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(listing))).first()[0]

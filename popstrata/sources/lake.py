@@ -19,10 +19,9 @@ import json
 import posixpath
 import time
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Collection, Mapping
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -89,8 +88,9 @@ class Table:
         if at is None:
             found = self.current()
         elif isinstance(at, datetime):
-            earlier = [old for old in self.history() if old.published_at <= at.timestamp()]
-            found = earlier[-1] if earlier else None
+            numbers = range(self._version_count())
+            count = bisect_right(numbers, at.timestamp(), key=lambda n: self._load(n).published_at)
+            found = self._load(count - 1) if count else None
         else:
             found = None if self._lacks(at) else self._load(at)
         if found is None:
@@ -118,13 +118,15 @@ class Table:
     def overwrite(
         self, rows: DataFrame, *, merge_schema: bool = False, labels: Labels | None = None
     ) -> Table:
-        """Replace all rows.
+        """Replace all rows, and with them the columns.
 
-        Stored columns come first and stay, as nulls where ``rows`` lack them. New columns need
-        ``merge_schema``. A column never changes its type.
+        With ``merge_schema``, stored columns come first and stay, as nulls where ``rows`` lack
+        them, and none may change its type.
         """
-        written = self._write(self.current(), rows, merge_schema)
-        return self._publish(replace(written, labels=labels or {}))
+        previous = self.current()
+        if merge_schema:
+            rows = _conform(rows, previous, may_add=True)
+        return self._publish(replace(self._write(previous, rows), labels=labels or {}))
 
     def append(self, rows: DataFrame, most_folders: int = 256) -> Table:
         """Add rows. A table or a partition that has ``most_folders`` is rewritten into one."""
@@ -135,7 +137,8 @@ class Table:
         if crowded:
             gathered = self.read(partitions=crowded if self.layout.partition_by else None)
             rows = gathered.unionByName(rows, allowMissingColumns=True)
-        return self._publish(self._write(previous, rows), kept=_without(stored, crowded))
+        written = self._write(previous, _conform(rows, previous))
+        return self._publish(written, kept=_without(stored, crowded))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> Table:
         """Replace the partitions that ``rows`` have, and empty the rest of ``partitions``.
@@ -146,12 +149,12 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned")
         previous = self.current()
         stored = self._folders_to_keep(previous)
-        written = self._write(previous, rows)
+        written = self._write(previous, _conform(rows, previous))
         replaced = {*partitions, *map(_partition_of, written.folders)}
         return self._publish(written, kept=_without(stored, replaced))
 
     def clear(self, columns: str | StructType) -> Table:
-        """Publish a version with these columns and no rows. This is how a column changes type."""
+        """Publish a version with these columns and no rows."""
         schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         number = _next_number(self.current())
         return self._publish(Version(number, time.time(), [], schema.json(), self.layout, {}))
@@ -180,13 +183,9 @@ class Table:
             raise ValueError(f"{self.path} is stored as {previous.layout}: overwrite it first")
         return folders
 
-    def _write(
-        self, previous: Version | None, rows: DataFrame, merge_schema: bool = False
-    ) -> Version:
+    def _write(self, previous: Version | None, rows: DataFrame) -> Version:
         """Write ``rows`` to a new folder. Readers see nothing until the result is published."""
         layout = self.layout
-        if previous:
-            rows = _conform(rows, previous.schema, merge_schema)
         number = _next_number(previous)
         name = f"v{number}-{uuid.uuid4().hex[:8]}"
         path = posixpath.join(self.path, name)
@@ -246,14 +245,6 @@ class Lake:
         """The table called ``name``, whether or not it was written yet."""
         return Table(self.spark, self.path(name), Layout(self.file_format, {}, partition_by))
 
-    def fixed_setting(self, name: str, proposed: str) -> str:
-        """The value that the lake has for ``name``: the first one that was ever ``proposed``."""
-        notes = Folder(self.spark, self.path("_settings"))
-        if not notes.has(name):
-            with suppress(FileExistsError):
-                notes.publish_text(name, proposed)
-        return notes.read_text(name)
-
 
 def _next_number(previous: Version | None) -> int:
     return previous.number + 1 if previous else 0
@@ -271,11 +262,13 @@ def _without(folders: list[str], partitions: set[str]) -> list[str]:
     return [folder for folder in folders if _partition_of(folder) not in partitions]
 
 
-def _conform(rows: DataFrame, stored: StructType, merge_schema: bool) -> DataFrame:
+def _conform(rows: DataFrame, stored: Version | None, may_add: bool = False) -> DataFrame:
     """``rows`` with the stored columns first. Names are compared as Spark does, ignoring case."""
+    if stored is None:
+        return rows
     unplaced = {column.name.lower(): column for column in rows.schema}
     columns = []
-    for old in stored:
+    for old in stored.schema:
         new = unplaced.pop(old.name.lower(), None)
         if new is None:
             columns.append(F.lit(None).cast(old.dataType).alias(old.name))
@@ -284,6 +277,6 @@ def _conform(rows: DataFrame, stored: StructType, merge_schema: bool) -> DataFra
         else:
             raise SchemaConflict(f"{old.simpleString()} cannot take {new.dataType.simpleString()}")
     added = [column.name for column in unplaced.values()]
-    if added and not merge_schema:
+    if added and not may_add:
         raise SchemaConflict(f"the stored table lacks {', '.join(added)}; merge the schemas")
     return rows.select(*columns, *added)

@@ -12,6 +12,8 @@ from popstrata.functions.payloads import json_objects
 
 # The keys of a cell: code and name of its territory, period, variable, unit and level; its value.
 CELL_KEYS = ("D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "MC", "MN", "NC", "NN", "V")
+# Spark does not cut files into smaller parts than this, unless it is told to.
+_SMALLEST_TASK_BYTES = 4 << 20
 
 
 def payload_rows(
@@ -35,15 +37,17 @@ def payload_rows(
 
 
 def spread_bodies(responses: DataFrame) -> DataFrame:
-    """Deal the responses out to all cores if they come from fewer files than there are cores.
+    """Deal the responses out to all cores if their table is too small to give each a task.
 
-    JSON compresses so well that Spark would give a few tasks all the parsing. An input of many
-    files already has tasks enough, and is not shuffled.
+    JSON compresses so well that Spark would give a few tasks all the parsing. A larger table has
+    tasks enough, and is not shuffled.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.isStreaming or not 0 < len(responses.inputFiles()) < cores:
+    if responses.isStreaming:
         return responses
-    return responses.repartition(cores)
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    table = responses._jdf.queryExecution().analyzed().collectLeaves().head()
+    is_small = table.stats().sizeInBytes() < cores * _SMALLEST_TASK_BYTES
+    return responses.repartition(cores) if is_small else responses
 
 
 def run_dates(responses: DataFrame) -> list[date]:

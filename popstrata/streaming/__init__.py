@@ -6,5 +6,5 @@ streaming DataFrame and a trigger, so they can also run without end.
 
 Corrections count however late they come, which rules out a watermark, and Spark's state store would
 then grow for ever. What has to be remembered is kept in tables instead, of which a batch reads only
-the shards or days that it touches. Applying a batch twice changes nothing, so a crash is harmless.
+the keys or days that it touches. Applying a batch twice changes nothing, so a crash is harmless.
 """

@@ -2,115 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from popstrata.functions.cells import region_of
-from popstrata.operators.groups import rank_contenders, top_k_contenders
-from popstrata.plans.history.revisions import RevisedTable
-from popstrata.plans.history.shards import SHARD, Shards, by_shard
-from popstrata.plans.layers.gold import TOP_PLACES
-from popstrata.plans.views import read_estimates
+from popstrata.operators.lookup import lookup
+from popstrata.plans.history.revisions import merge_revisions
+from popstrata.plans.history.stores import Batch, Corrections, Estimates
+from popstrata.plans.views import ESTIMATE_KEY
 from popstrata.sources.inputs import stream_input
-from popstrata.sources.lake import Lake, Table
+from popstrata.sources.lake import Labels, Lake, Table
 from popstrata.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, apply_batches, wait_for
+from popstrata.streaming.summaries import LeaderReserve, RegionalSums, Summary
+from popstrata.workspace import Measured, measure
 
-ESTIMATES = "silver/populacao_estimates"
 CORRECTIONS = "silver/populacao_corrections"
+LIVE_RANKING = "gold/live_ranking"
+LIVE_REGIONAL_TOTALS = "gold/live_regional_totals"
 
 
-@dataclass(frozen=True)
-class LiveView:
-    """A Gold table over the corrected estimates, built in two steps.
+class LiveTable:
+    """A Gold table over the corrected estimates, kept current through a stored summary of them.
 
-    ``summarise`` reduces each shard, on its own, to a few rows. ``combine`` turns the summaries of
-    all shards into the table.
+    Both are labelled with the versions of the estimates and corrections that they reflect. A batch
+    updates the summary only if that was current before it. After a crash halfway through a batch,
+    or with new estimates, the summary is made afresh, so nothing is ever counted twice.
     """
 
-    location: str
-    summarise: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-
-
-def _shard_contenders(estimates: DataFrame) -> DataFrame:
-    return top_k_contenders(estimates, [SHARD], "Populacao", TOP_PLACES)
-
-
-def _overall_leaders(contenders: DataFrame) -> DataFrame:
-    leaders = rank_contenders(contenders, ["Ano"], "Populacao", TOP_PLACES, rank="Ranking")
-    return leaders.select("Ano", "Cod_UF", "Ranking", "Populacao")
-
-
-def _shard_totals(estimates: DataFrame) -> DataFrame:
-    return estimates.groupBy(SHARD, "Ano", region_of("Cod_UF").alias("Cod_Regiao")).agg(
-        F.count("*").alias("territories"), F.sum("Populacao").alias("people")
-    )
-
-
-def _overall_totals(totals: DataFrame) -> DataFrame:
-    territories, people = F.sum("territories"), F.sum("people")
-    return totals.groupBy("Ano", "Cod_Regiao").agg(
-        territories.alias("territory_count"),
-        people.alias("population_sum"),
-        F.round(people / territories, 2).alias("Media_Regional_Ano"),
-    )
-
-
-LIVE_RANKING = LiveView("gold/live_ranking", _shard_contenders, _overall_leaders)
-LIVE_REGIONAL_TOTALS = LiveView("gold/live_regional_totals", _shard_totals, _overall_totals)
-
-
-def stored_estimates(lake: Lake, data_dir: str) -> Table:
-    """The uncorrected estimates, in shards. They are stored once and never rewritten."""
-    table = lake.table(ESTIMATES, partition_by=SHARD)
-    if table.current() is None:
-        table.overwrite(by_shard(Shards(lake).assign(read_estimates(lake.spark, data_dir))))
-    return table
+    def __init__(self, lake: Lake, location: str, summary: Summary) -> None:
+        self._lake, self._location, self._summary = lake, location, summary
+        self._estimates = Estimates(lake)
+        self._corrections = Corrections(lake, f"{location}_corrections")
+        self._stored = lake.table(f"{location}_summary")
+        self.published = lake.table(location)
+
+    def follow(self, feed: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Publish the table if it is not current, and keep it so as revisions arrive."""
+        self._bring_up_to_date()
+        return apply_batches(feed, self._lake, self._location, self.apply, trigger)
+
+    def apply(self, revisions: DataFrame) -> None:
+        """Take in one batch of the feed."""
+        was_current = self._is_current(self._stored)
+        news = merge_revisions(self._corrections, revisions)
+        if was_current and news.years:
+            rescan = partial(self._corrections.applied_to, self._estimates)
+            self._store(self._summary.updated(self._stored.read(), self._changes(news), rescan))
+        self._bring_up_to_date()
+
+    def _changes(self, news: Batch) -> Measured:
+        originals = news.fetch(self._estimates.table).withColumnRenamed("Populacao", "original")
+        before = F.when(F.isnull("beaten"), F.col("original")).otherwise(F.col("beaten.Populacao"))
+        met = lookup(news.rows, originals, ESTIMATE_KEY).withColumn("before", before)
+        return measure(met.select(*ESTIMATE_KEY, "before", "Populacao"), listing="Ano")
+
+    def _bring_up_to_date(self) -> None:
+        if not self._is_current(self._stored):
+            self._store(self._summary.of(self._corrections.applied_to(self._estimates)))
+        if not self._is_current(self.published):
+            rows = self._summary.published(self._stored.read())
+            self.published.overwrite(rows, labels=self._state())
+
+    def _store(self, summary: DataFrame) -> None:
+        self._stored.overwrite(summary.hint("rebalance", "Ano"), labels=self._state())
+
+    def _state(self) -> Labels:
+        sources = {"estimates": self._estimates.table, "corrections": self._corrections.table}
+        return {name: table.version().number for name, table in sources.items()}
+
+    def _is_current(self, table: Table) -> bool:
+        version = table.current()
+        return version is not None and version.labels == self._state()
 
 
 def maintain_corrections(
     feed: DataFrame, lake: Lake, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the winning revision of each territory and year."""
-    winners = RevisedTable(lake, CORRECTIONS).start_empty()
-    return apply_batches(feed, lake, CORRECTIONS, winners.merge, trigger)
-
-
-def maintain_view(
-    feed: DataFrame,
-    lake: Lake,
-    estimates: Table,
-    view: LiveView,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-) -> StreamingQuery:
-    """Keep ``view`` current. A batch reads only the shards that it touches, and sums them afresh.
-
-    Adding up differences would be cheaper still, but sums of doubles would drift, and a deleted
-    leader could not be replaced.
-    """
-    published = lake.table(view.location)
-    summaries = lake.table(f"{view.location}_by_shard")
-    winners = RevisedTable(lake, f"{view.location}_revisions").start_empty()
-
-    def publish(all_summaries: DataFrame) -> None:
-        # Without rebalancing, every batch would add its own small files to the table.
-        summaries.overwrite(all_summaries.hint("rebalance", SHARD))
-        published.overwrite(view.combine(summaries.read()))
-
-    def refresh(batch: DataFrame) -> None:
-        shards = winners.merge(batch)
-        if shards:
-            corrected = winners.overlay(estimates.read(partitions=shards), shards)
-            unchanged = summaries.read().where(~F.col(SHARD).isin(shards))
-            publish(unchanged.unionByName(view.summarise(corrected)))
-
-    if published.current() is None:
-        publish(view.summarise(estimates.read()))
-    return apply_batches(feed, lake, view.location, refresh, trigger)
+    merge = partial(merge_revisions, Corrections(lake, CORRECTIONS))
+    return apply_batches(feed, lake, CORRECTIONS, merge, trigger)
 
 
 def stream_revision_upsert(
@@ -122,7 +94,7 @@ def stream_revision_upsert(
     """
     lake = Lake(spark, root)
     wait_for(maintain_corrections(stream_input(spark, data_dir, "populacao_revisions"), lake))
-    corrections = RevisedTable(lake, CORRECTIONS).read()
+    corrections = Corrections(lake, CORRECTIONS).winners().where(F.isnotnull("Populacao"))
     return corrections.select("Cod_UF", "Ano", "UF", "Populacao", "revision_id", "published_at")
 
 
@@ -131,7 +103,7 @@ def stream_gold_ranking(spark: SparkSession, data_dir: str, root: str | None = N
 
     Returns the stored ranking of the corrected estimates, ties kept.
     """
-    return _catch_up(Lake(spark, root), data_dir, LIVE_RANKING)
+    return _catch_up(Lake(spark, root), data_dir, LIVE_RANKING, LeaderReserve())
 
 
 def stream_regional_totals(
@@ -141,10 +113,12 @@ def stream_regional_totals(
 
     A row per year and region that still has estimates. The mean has two decimals.
     """
-    return _catch_up(Lake(spark, root), data_dir, LIVE_REGIONAL_TOTALS)
+    return _catch_up(Lake(spark, root), data_dir, LIVE_REGIONAL_TOTALS, RegionalSums())
 
 
-def _catch_up(lake: Lake, data_dir: str, view: LiveView) -> DataFrame:
+def _catch_up(lake: Lake, data_dir: str, location: str, summary: Summary) -> DataFrame:
     feed = stream_input(lake.spark, data_dir, "populacao_revisions")
-    wait_for(maintain_view(feed, lake, stored_estimates(lake, data_dir), view))
-    return lake.table(view.location).read()
+    Estimates(lake).ensure(data_dir)
+    table = LiveTable(lake, location, summary)
+    wait_for(table.follow(feed))
+    return table.published.read()

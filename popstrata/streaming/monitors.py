@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from popstrata.functions.cells import is_year, region_of
 from popstrata.functions.numbers import as_double, is_finite, percent
 from popstrata.operators.lookup import lookup
-from popstrata.plans.history.shards import SHARD, Shards, years_of
+from popstrata.plans.history.stores import Batch, Estimates, by_key, keyed_table
 from popstrata.plans.views import ESTIMATE_KEY
 from popstrata.sources.inputs import stream_input
-from popstrata.sources.lake import Lake, Table
-from popstrata.streaming.corrections import stored_estimates
+from popstrata.sources.lake import Lake
 from popstrata.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, apply_batches, wait_for
-from popstrata.workspace import measure
+from popstrata.workspace import checkpoint, measure
 
 SEEN_REVISIONS = "silver/revisions_seen"
 DAILY_REVISIONS = "gold/revisions_per_day"
@@ -79,11 +78,10 @@ def maintain_daily_figures(
 
 
 def maintain_alerts(
-    feed: DataFrame, lake: Lake, estimates: Table, trigger: Trigger = UNTIL_CAUGHT_UP
+    feed: DataFrame, lake: Lake, estimates: Estimates, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append an alert, once, for each revision that is more than a tenth off its estimate."""
-    alerts = lake.table(ALERTS, partition_by="Ano").ensure(_ALERT_COLUMNS)
-    shards = Shards(lake)
+    alerts = keyed_table(lake, ALERTS).ensure(_ALERT_COLUMNS)
     new_values = (
         feed.where((F.col("change_type") != "delete") & F.isnotnull("d1c") & is_year("d2n"))
         .select("revision_id", "d1c", "d2n", as_double("v"))
@@ -93,16 +91,15 @@ def maintain_alerts(
     change = F.col("new_value") - F.col("Populacao")
 
     def compare(batch: DataFrame) -> None:
-        arrived = measure(shards.assign(batch.distinct()), listing=SHARD)
-        # A batch is small beside the estimates, so only the ones that it names are kept.
-        named = arrived.frame.select(*ESTIMATE_KEY).distinct()
-        baseline = lookup(estimates.read(partitions=arrived.listed), named, ESTIMATE_KEY, "semi")
-        alerts.append(
-            lookup(arrived.frame.drop(SHARD), baseline.drop(SHARD), ESTIMATE_KEY, "inner")
+        arrived = checkpoint(batch.distinct())
+        named = Batch(arrived.select(*ESTIMATE_KEY).distinct())
+        raised = (
+            lookup(arrived, named.fetch(estimates.table), ESTIMATE_KEY, "inner")
             .where(_ALERT_PART * F.abs(change) > F.col("Populacao"))
             .withColumn("change_pct", percent(change, "Populacao"))
-            .join(alerts.read(partitions=years_of(arrived.listed)), "revision_id", "anti")
+            .join(named.fetch(alerts), "revision_id", "anti")
         )
+        alerts.append(by_key(raised, "revision_id"))
 
     return apply_batches(new_values, lake, ALERTS, compare, trigger)
 
@@ -129,5 +126,5 @@ def stream_revision_alerts(
     """
     lake = Lake(spark, root)
     feed = stream_input(spark, data_dir, "populacao_revisions")
-    wait_for(maintain_alerts(feed, lake, stored_estimates(lake, data_dir)))
+    wait_for(maintain_alerts(feed, lake, Estimates(lake).ensure(data_dir)))
     return lake.table(ALERTS).read()

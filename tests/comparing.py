@@ -10,18 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from popstrata.sources.inputs import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` over the input tables that ``data_dir`` has."""
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"create view {table} as select * from '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"create view {path.stem} as select * from '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

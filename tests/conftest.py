@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
 
 from popstrata.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
-from popstrata.plans.history.shards import SHARDS_PER_YEAR
 from popstrata.session import local_session
 from popstrata.sources.inputs import SCHEMAS
 from popstrata.sources.lake import Lake
@@ -21,7 +21,6 @@ TEST_SETTINGS = {
     # Failed tasks and stages are tried again, as they would be on a cluster.
     "spark.master": "local[4,2]",
     "spark.stage.maxConsecutiveAttempts": "100",
-    SHARDS_PER_YEAR: "2",
     # Jobs this short end before the optimising compiler could pay off.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -34,6 +33,7 @@ LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+MOST_LOSSES = 20
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +83,21 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
     """Runs a test once with broadcasts, and once with shuffles and salting."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Makes Spark forget all shuffle output a few times a second."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = Event()
+
+    def lose():
+        for _ in range(MOST_LOSSES):
+            if not finished.wait(0.3):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -5,19 +5,21 @@ from __future__ import annotations
 import math
 from itertools import groupby
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from popstrata.operators import ordered
 from popstrata.operators.groups import (
     top_k_contenders,
     top_k_per_group,
     with_gap_to_mean,
     with_share_of_total,
 )
-from popstrata.operators.lookup import BROADCAST_BYTES, lookup
-from popstrata.operators.merge import merge_newest
+from popstrata.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS, lookup
+from popstrata.operators.merge import newest_per_key
 from popstrata.operators.ordered import (
     sort_across_tasks,
     state_periods,
@@ -51,10 +53,13 @@ def copies(spark):
     return spark.range(4_000, numPartitions=4).select(F.lit("hot").alias("team"), score)
 
 
-@pytest.fixture(params=["1", "13"])
+@pytest.fixture(params=[("1", "5"), ("13", "5"), ("13", "100000")])
 def any_slicing(request, spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": request.param}):
-        yield
+    """Cuts hot groups into a few slices, into very many, or not at all."""
+    tasks, hot_rows = request.param
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks, HOT_KEY_ROWS: hot_rows}):
+        with patch.object(ordered, "_SIGHTINGS", 5):
+            yield
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -124,7 +129,7 @@ def test_few_rows_contend_for_the_top_even_among_few_values(spark):
     assert top_k_contenders(rows, ["team"], "big", 10).count() == 200
 
 
-@pytest.mark.parametrize("direction", [F.asc, F.desc])
+@pytest.mark.parametrize("direction", [F.asc, F.desc, F.asc_nulls_last])
 def test_rank_and_totals_equal_the_window(scores, any_slicing, direction):
     team = Window.partitionBy("team")
     rank = F.rank().over(team.orderBy(direction("score")))
@@ -182,11 +187,5 @@ def test_a_merge_keeps_the_newest_row_of_each_key(spark, at_any_size):
     columns = "key string, time int, value string, flag boolean"
     stored = [("a", None, "old", True), ("b", 5, "kept", False), ("c", 1, "alone", False)]
     changes = [("a", 1, "new", False), ("b", 4, "late", True), (None, 1, "added", False)] * 2
-    merged = merge_newest(
-        frame(spark, stored, columns),
-        measure(frame(spark, changes, columns)),
-        ["key"],
-        ["time"],
-        sticky=["flag"],
-    )
+    merged = newest_per_key(frame(spark, stored + changes, columns), ["key"], ["time"], ["flag"])
     assert_same_rows(merged, [("a", 1, "new", True), ("b", 5, "kept", True), stored[2], changes[2]])

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from popstrata.jobs import JOBS
+from popstrata.plans.history import stores
 from popstrata.plans.history.loads import LOAD_ROWS, LoadHistory
 from popstrata.plans.history.revisions import (
-    REVISED_ESTIMATES,
-    RevisedTable,
+    MERGED_REVISIONS,
+    merge_revisions,
+    rebase_estimates,
     refresh_yearly_share,
     silver_upsert_revisions,
     store_yearly_share,
 )
-from popstrata.plans.history.shards import SHARDS_PER_YEAR
+from popstrata.plans.history.stores import Corrections, Estimates, SourceChanged
 from popstrata.plans.layers.bronze import merge_pages
-from popstrata.plans.views import latest_load, read_estimates
+from popstrata.plans.views import latest_load
 from popstrata.sources.inputs import SCHEMAS, read_input
 from popstrata.sources.responses import CELL_KEYS, of_run, run_dates
 from popstrata.sql_definitions import definition
-from tests.building import failing, frame, moment, settings
+from tests.building import failing, frame, moment, read_rows, write_input
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -50,33 +55,47 @@ def test_extractions_merge_to_the_same_pages_in_any_order(spark, lake, awkward_d
     assert_matches_sql(pages, definition("bronze_merge_newest_pages"), awkward_dir)
 
 
-def test_revisions_merge_to_the_same_estimates_in_any_batches(spark, lake, awkward_dir, empty_dir):
-    table = RevisedTable(lake, REVISED_ESTIMATES).start_from(read_estimates(spark, awkward_dir))
+def test_revisions_merge_to_the_same_estimates_in_any_batches(spark, lake, awkward_dir, tmp_path):
+    Estimates(lake).ensure(awkward_dir)
+    corrections = Corrections(lake, MERGED_REVISIONS)
     feed = read_input(spark, awkward_dir, "populacao_revisions")
-    for batch in batches_of(feed):
-        table.merge(batch)
+    with patch.object(stores, "_APPENDS_BEFORE_FOLDING", 2):
+        for batch in batches_of(feed):
+            merge_revisions(corrections, batch)
+    assert len(corrections.table.folders(["2024"])) == 1
     with pytest.raises(Exception, match="made to fail"):
-        table.merge(failing(feed))
-    stored = silver_upsert_revisions(spark, empty_dir, lake.root)
+        merge_revisions(corrections, failing(feed))
+    write_input(tmp_path, "populacao_raw", read_rows(awkward_dir, "populacao_raw"))
+    write_input(tmp_path, "populacao_revisions", [])
+    stored = silver_upsert_revisions(spark, str(tmp_path), lake.root)
     assert_matches_sql(stored, definition("silver_upsert_revisions"), awkward_dir)
 
 
-def test_one_revision_rewrites_one_shard_even_if_the_setting_has_changed(spark, lake):
-    estimates = [(str(code), "2024", 1.0) for code in range(40)]
-    with settings(spark, {SHARDS_PER_YEAR: "5"}):
-        start = frame(spark, estimates, "Cod_UF string, Ano string, Populacao double")
-        RevisedTable(lake, "revised").start_from(start)
-    before = set(lake.table("revised").folders())
-
-    revision = dict(revision_id=1, change_type="delete", d1c="0", d2n="2024")
-    table = RevisedTable(lake, "revised")
-    table.merge(frame(spark, [revision], SCHEMAS["populacao_revisions"]))
-    assert (len(before), len(before - set(lake.table("revised").folders()))) == (5, 1)
-    assert_same_rows(table.read().select(*start.columns), estimates[1:])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "silver_upsert_revisions",
+        "gold_incremental_refresh",
+        "stream_gold_ranking",
+        "stream_regional_totals",
+        "stream_revision_alerts",
+    ],
+)
+def test_new_estimates_stop_a_job_until_the_lake_is_rebased(spark, lake, tmp_path, name):
+    revision = dict(revision_id=1, published_at=moment(), change_type="upsert", d2n="2024", v="9")
+    write_input(tmp_path, "populacao_revisions", [{**revision, "d1c": "11"}])
+    write_input(tmp_path, "populacao_raw", [dict(d1c="11", d2n="2024", v="5")])
+    JOBS[name](spark, str(tmp_path), lake.root)
+    write_input(tmp_path, "populacao_raw", [dict(d1c="12", d2n=y, v="7") for y in ("2023", "2024")])
+    with pytest.raises(SourceChanged):
+        JOBS[name](spark, str(tmp_path), lake.root)
+    rebase_estimates(lake, str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, str(tmp_path), lake.root), definition(name), str(tmp_path))
 
 
 def test_a_refresh_rewrites_the_revised_years_and_drops_an_emptied_one(spark, lake, awkward_dir):
-    table = store_yearly_share(lake, read_estimates(spark, awkward_dir))
+    Estimates(lake).ensure(awkward_dir)
+    table = store_yearly_share(lake)
     before = {year: table.folders([year]) for year in ("2001", "2003", "2024")}
     for batch in batches_of(read_input(spark, awkward_dir, "populacao_revisions")):
         refresh_yearly_share(lake, batch)

@@ -88,12 +88,18 @@ def test_merged_schemas_keep_old_columns_first_and_no_old_row(spark, lake, first
     table = lake.table("t").overwrite(first)
     wider = frame(spark, [(0.5, "n")], "share double, PART string")
     with pytest.raises(SchemaConflict, match="share"):
-        table.overwrite(wider)
+        table.append(wider)
     merged = table.overwrite(wider, merge_schema=True).read()
     assert merged.dtypes == [("part", "string"), ("amount", "int"), ("share", "double")]
     assert_same_rows(merged, [("n", None, 0.5)])
 
 
+def test_a_whole_replacement_replaces_the_columns_too(spark, lake, first):
+    table = lake.table("t").overwrite(first).overwrite(frame(spark, [("1",)], "amount string"))
+    assert table.read().dtypes == [("amount", "string")]
+    assert_same_rows(table.read(0), FIRST)
+
+
 def test_a_column_of_another_type_is_refused(spark, lake, first):
     table = lake.table("t").overwrite(first)
     with pytest.raises(SchemaConflict, match="amount"):

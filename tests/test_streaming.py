@@ -5,14 +5,20 @@ from __future__ import annotations
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from popstrata.jobs import JOBS
+from popstrata.plans.history.stores import ESTIMATES
+from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Table
 from popstrata.sql_definitions import definition
 from popstrata.streaming import sinks
-from tests.building import moment, read_rows, write_input
+from popstrata.streaming.summaries import LeaderReserve, RegionalSums
+from popstrata.workspace import measure
+from tests.building import frame, moment, read_rows, settings, write_input
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 FEED = "populacao_revisions"
@@ -95,3 +101,78 @@ def test_a_deleted_leader_makes_room_and_a_late_revision_cannot_revive_it(spark,
     assert_same_rows(deleted, expected)
     late = ranking_after(revision_id=2, change_type="upsert", published_at=moment(days=1), v="99")
     assert_same_rows(late, expected)
+
+
+@pytest.mark.parametrize("layout", ["partitioned", "single file"])
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_the_layout_of_the_input_does_not_matter(spark, awkward_dir, arrivals, name, layout):
+    table = STREAMED_TABLES[name]
+    path, rows = Path(arrivals, f"{table}.parquet"), read_input(spark, awkward_dir, table)
+    if layout == "partitioned":
+        column = {"api_responses": "run_date", FEED: "change_type"}.get(table, "d3c")
+        rows.write.parquet(str(path), partitionBy=column)
+    else:
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(rows.toArrow(), path)
+    assert_matches_sql(JOBS[name](spark, arrivals), definition(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_gold_ranking", "stream_regional_totals", "stream_revision_alerts"]
+)
+def test_a_few_revisions_neither_rewrite_nor_rescan_their_year(spark, lake, tmp_path, name):
+    def run_with(*codes):
+        revision = dict(published_at=moment(), change_type="upsert", d2n="2024", v="3e9")
+        write_input(tmp_path, FEED, [dict(revision, revision_id=n, d1c=str(n)) for n in codes])
+        return JOBS[name](spark, str(tmp_path), lake.root)
+
+    def bytes_moved():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return sum(counters.get("file").getLong(way) for way in ("bytesRead", "bytesWritten"))
+
+    cells = spark.range(600_000).select("id", F.lit(2024), F.abs(F.hash("id").cast("long")))
+    cells = cells.select(*(F.col(f"`{name}`").cast("string") for name in cells.columns))
+    cells.toDF("d1c", "d2n", "v").write.parquet(str(tmp_path / "populacao_raw.parquet"))
+    run_with(1)
+    # Vectored reads would pass the counters by.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        start = bytes_moved()
+        result = run_with(7, 250_000, 599_999)
+        for_batch = bytes_moved() - start
+        lake.table(ESTIMATES).read().write.format("noop").mode("overwrite").save()
+        for_year = bytes_moved() - start - for_batch
+    assert for_batch < for_year / 5
+    assert_matches_sql(result, definition(name), str(tmp_path))
+
+
+def changes_of(spark, *changes):
+    columns = "Cod_UF string, Ano string, before double, Populacao double"
+    return measure(frame(spark, changes, columns), listing="Ano")
+
+
+def estimates_of(spark, *sizes):
+    rows = [(f"1{number}", "2024", size) for number, size in enumerate(sizes)]
+    return frame(spark, rows, "Cod_UF string, Ano string, Populacao double")
+
+
+def test_a_year_is_read_again_only_when_its_reserve_runs_short(spark):
+    reserve, rescanned = LeaderReserve(places=11), []
+    summary = reserve.of(estimates_of(spark, *map(float, range(20))))
+
+    def rescan(years):
+        rescanned.extend(years)
+        return estimates_of(spark, *map(float, range(18)))
+
+    summary = reserve.updated(summary, changes_of(spark, ("119", "2024", 19.0, None)), rescan)
+    assert rescanned == []
+    summary = reserve.updated(summary, changes_of(spark, ("118", "2024", 18.0, None)), rescan)
+    assert rescanned == ["2024"]
+    expected = [(place, 18.0 - place) for place in range(1, 11)]
+    assert_same_rows(reserve.published(summary).select("Ranking", "Populacao"), expected)
+
+
+def test_a_huge_value_that_comes_and_goes_leaves_no_trace_in_a_sum(spark):
+    sums = RegionalSums()
+    summary = sums.of(estimates_of(spark, 0.1, 0.0, 5e-324, 256.0, 1.7e308))
+    summary = sums.updated(summary, changes_of(spark, ("14", "2024", 1.7e308, 0.2)), None)
+    assert_same_rows(sums.published(summary), [("2024", "1", 5, 256.3, 51.26)])
