@@ -13,10 +13,14 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from popstrata.jobs import JOBS
-from popstrata.operators.quality import QualityGate
+from popstrata.operators.quality import QualityError, QualityGate
 from popstrata.plans.audits.extractions import PagesMissing, require_all_pages
+from popstrata.plans.history.revisions import rebase_estimates
+from popstrata.plans.history.stores import SourceChanged
+from popstrata.plans.layers.gold import GOLD_TABLES
 from popstrata.plans.layers.pipeline import StageFailed, resume_medallion, run_medallion
-from popstrata.plans.layers.silver import POPULATION
+from popstrata.plans.layers.publishing import list_locations, publish_gold
+from popstrata.plans.layers.silver import POPULATION, read_silver
 from popstrata.session import build_session, local_session
 from popstrata.sources import service
 from popstrata.sources.inputs import read_input
@@ -27,13 +31,13 @@ _DATA_DIR_HELP = "the folder with the input tables"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a stage failed, or a page or table is missing."""
+    """Run one command. The exit status is 1 if a stage or check failed, or data is missing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("popstrata").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (StageFailed, PagesMissing, FileNotFoundError) as failure:
+    except (StageFailed, QualityError, SourceChanged, PagesMissing, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -84,6 +88,28 @@ def _resume(args: Namespace) -> None:
     resume_medallion(_lake(args), _gate(args))
 
 
+def _check(args: Namespace) -> None:
+    """Put the stored Silver table through the quality gate."""
+    report = _gate(args).check(read_silver(_lake(args)))
+    report.enforce()
+    print(f"all {report.row_count} rows pass")
+
+
+def _publish(args: Namespace) -> None:
+    """Rebuild Gold tables from the stored Silver table, if it passes the gate."""
+    publish_gold(_lake(args), [gold for gold in GOLD_TABLES if args.only in (None, gold.name)])
+
+
+def _locations(args: Namespace) -> None:
+    """Show the plain folder in which other tools can read each Gold table."""
+    list_locations(_lake(args)).show(truncate=False)
+
+
+def _rebase(args: Namespace) -> None:
+    """Take up new population cells as the estimates, and keep the corrections merged so far."""
+    rebase_estimates(_lake(args), args.data_dir)
+
+
 def _show(args: Namespace) -> None:
     """Show some rows of a stored table."""
     _lake(args).table(args.table).read(args.version).show(args.rows, truncate=False)
@@ -147,9 +173,14 @@ def _parser() -> ArgumentParser:
     pipeline = command("pipeline", _pipeline)
     pipeline.add_argument("--data-dir", help=f"{_DATA_DIR_HELP}; by default, what was extracted")
     pipeline.add_argument("--run-date", type=date.fromisoformat, help="by default, the newest")
-    for gated in (pipeline, command("resume", _resume)):
+    for gated in (pipeline, command("resume", _resume), command("check", _check)):
         gated.add_argument("--min-rows", type=int, default=1, help="halt if Silver has fewer")
 
+    publish = command("publish", _publish)
+    publish.add_argument("--only", choices=[gold.name for gold in GOLD_TABLES])
+    command("locations", _locations)
+    command("rebase", _rebase).add_argument("--data-dir", required=True, help=_DATA_DIR_HELP)
+
     show, restore = command("show", _show), command("restore", _restore)
     for stored in (show, restore, command("versions", _versions)):
         stored.add_argument("table", help="such as gold/ranking_populacao_uf")

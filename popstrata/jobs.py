@@ -4,7 +4,17 @@ from popstrata.plans.analytics import demography, distribution, indicators, stat
 from popstrata.plans.audits import cells, extractions, register, series
 from popstrata.plans.estimation import forecasts, models, sketches
 from popstrata.plans.history import impact, loads, revisions
-from popstrata.plans.layers import bronze, datasets, exports, gold, medallion, silver
+from popstrata.plans.layers import (
+    bronze,
+    datasets,
+    exports,
+    gated_datasets,
+    gold,
+    medallion,
+    publishing,
+    silver,
+    star,
+)
 from popstrata.plans.territory import boundaries, controls, hierarchy
 from popstrata.streaming import corrections, health, layers, monitors
 
@@ -19,11 +29,15 @@ _IN_ORDER = (
     gold.gold_national_share,
     gold.gold_regional_gap,
     gold.gold_regional_preview,
+    publishing.gold_from_stored_silver,
+    publishing.gold_table_locations,
     medallion.medallion_full_run,
     medallion.medallion_halt_on_bad_extraction,
     medallion.medallion_restart_after_stop,
     datasets.silver_many_tables,
     datasets.gold_many_tables,
+    gated_datasets.medallion_many_tables,
+    star.gold_star_schema,
     exports.gold_share_sorted_export,
     exports.population_wide_export,
     extractions.response_audit,

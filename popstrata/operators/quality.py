@@ -52,12 +52,12 @@ class QualityGate:
         """True below zero, so neither for NaN nor for minus zero."""
         return F.col(self.measure) < 0
 
-    def counts(self) -> list[Column]:
+    def counts(self, among: Column | bool = True) -> list[Column]:
         """The aggregates ``row_count``, ``null_count`` and ``negative_count``, for one pass."""
         return [
-            F.count("*").alias("row_count"),
-            F.count_if(self.has_null_key()).alias("null_count"),
-            F.count_if(self.is_negative()).alias("negative_count"),
+            F.count_if(F.lit(among)).alias("row_count"),
+            F.count_if(self.has_null_key() & among).alias("null_count"),
+            F.count_if(self.is_negative() & among).alias("negative_count"),
         ]
 
     def passes(self, allows_negative: Column | bool = False) -> Column:

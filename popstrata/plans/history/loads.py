@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_data
-from popstrata.functions.numbers import is_finite
+from popstrata.functions.numbers import as_double, is_finite
 from popstrata.operators.lookup import lookup
 from popstrata.operators.merge import newest_per_key
 from popstrata.plans.layers.silver import INDICATOR
@@ -73,7 +73,7 @@ class LoadHistory:
     def roll_back(self, catalog: DataFrame) -> LoadHistory:
         """Undo each dataset's versions after its newest to pass the gate; all, if none does."""
         counts = self._rows.read().groupBy("load").agg(*INDICATOR.gate.counts())
-        checked = _with_passed(self._index.read().join(counts, "load", "left").fillna(0), catalog)
+        checked = with_passed(self._index.read().join(counts, "load", "left").fillna(0), catalog)
         last_good = F.max(F.when(F.col("passed"), F.col("loaded_at")))
         is_kept = F.col("loaded_at") <= last_good.over(Window.partitionBy("dataset"))
         is_undone = (~is_kept.eqNullSafe(True)).alias("is_undone")
@@ -92,7 +92,7 @@ def _folder_name() -> Column:
     return F.concat_ws("@", F.url_encode("dataset"), F.unix_micros("loaded_at"))
 
 
-def _with_passed(load_counts: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_passed(load_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decide each load by its dataset's rule. An unlisted dataset allows no negative values."""
     passed = INDICATOR.gate.passes(F.col("allows_negative").eqNullSafe(True))
     with_rule = load_counts.join(catalog, "dataset", "left")
@@ -105,16 +105,17 @@ def quality_gate_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     A row per load. Negative values fail it unless the catalog allows them; unreadable ones are
     counted, but fail nothing.
     """
-    indicators = read_input(spark, data_dir, "indicadores_raw")
-    counts = (
-        INDICATOR.apply(indicators, keep=_LOAD)
+    cells = read_input(spark, data_dir, "indicadores_raw").withColumnsRenamed(INDICATOR.renames)
+    # Headers are counted out, not filtered out, so that a load of nothing else is still reported.
+    is_silver = is_data(F.col("v"))
+    unreadable = F.count_if(is_silver & F.isnull("Valor")).alias("unreadable_count")
+    loads = (
+        cells.withColumn("Valor", as_double("v"))
         .groupBy(*_LOAD)
-        .agg(*INDICATOR.gate.counts(), F.count_if(F.isnull("Valor")).alias("unreadable_count"))
+        .agg(*INDICATOR.gate.counts(among=is_silver), unreadable)
     )
-    # A load of nothing but headers has no Silver rows, and is still reported.
-    loads = indicators.select(*_LOAD).distinct().join(counts, _LOAD, "left").fillna(0)
     previous_rows = F.lag("row_count").over(Window.partitionBy("dataset").orderBy("loaded_at"))
-    return _with_passed(
+    return with_passed(
         loads.withColumn("row_change", F.col("row_count") - previous_rows),
         read_input(spark, data_dir, "dataset_catalog"),
     )

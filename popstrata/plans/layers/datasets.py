@@ -26,10 +26,10 @@ _SERIES = ["dataset", "Cod_Variavel", "Cod_Unidade_Medida", "Cod_Nivel_Territori
 class DatasetTables:
     """One layer's tables ``<dataset>_<layer>``, told apart by the column ``<layer>_table``."""
 
-    def __init__(self, lake: Lake, layer: str) -> None:
+    def __init__(self, lake: Lake, layer: str, folder: str = "datasets") -> None:
         self._suffix = f"_{layer}"
         self._name_column = f"{layer}_table"
-        self._tables = lake.table(f"{layer}/datasets", partition_by=self._name_column)
+        self._tables = lake.table(f"{layer}/{folder}", partition_by=self._name_column)
 
     def replace(self, rows: DataFrame, datasets: Sequence[str]) -> DataFrame:
         """Replace the tables of ``datasets`` with their ``rows``, if any; return them stacked."""
@@ -49,11 +49,10 @@ class DatasetTables:
         return [dataset + self._suffix for dataset in datasets]
 
 
-def gold_measures(indicators: DataFrame) -> DataFrame:
+def gold_measures(silver: DataFrame) -> DataFrame:
     """Rank, national share and regional gap of each territory's total within its series."""
     totals = (
-        indicator_cells(indicators)
-        .where(F.isnull("Cod_Categoria") & F.isnotnull("Cod_UF") & F.isnotnull("Ano"))
+        silver.where(F.isnull("Cod_Categoria") & F.isnotnull("Cod_UF") & F.isnotnull("Ano"))
         .where(is_finite(F.col("Valor")))
         .select(*_SERIES, "Cod_UF", "Valor")
     )
@@ -85,5 +84,5 @@ def gold_many_tables(spark: SparkSession, data_dir: str, root: str | None = None
     figures of the same dataset, variable, unit, territorial level and year.
     """
     datasets = read_enabled_datasets(spark, data_dir)
-    gold = gold_measures(read_latest_load(spark, data_dir, *datasets))
+    gold = gold_measures(indicator_cells(read_latest_load(spark, data_dir, *datasets)))
     return DatasetTables(Lake(spark, root), "gold").replace(gold, datasets).drop("gold_table")

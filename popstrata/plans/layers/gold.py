@@ -1,6 +1,7 @@
 """Gold: the yearly top ten, the national shares and the gaps to the regional means.
 
 All three take Silver as it is: repeated rows count each time, and variables are not told apart.
+Their jobs read the stored Silver table, and need a data folder only where that is absent or stale.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ GOLD_TABLES = (RANKING, SHARE, REGIONAL)
 
 
 def gold_population_ranking(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str | None, root: str | None = None
 ) -> DataFrame:
     """Publish each year's ten most populous territories; ties can make it more than ten.
 
@@ -89,7 +90,9 @@ def gold_population_ranking(
     return RANKING.publish(lake_with_silver(spark, data_dir, root)).read()
 
 
-def gold_national_share(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def gold_national_share(
+    spark: SparkSession, data_dir: str | None, root: str | None = None
+) -> DataFrame:
     """Publish what percentage of its year's national population each territory holds.
 
     Every Silver row, plus its year's total and its percentage to two decimals. The stored table may
@@ -98,7 +101,9 @@ def gold_national_share(spark: SparkSession, data_dir: str, root: str | None = N
     return SHARE.publish(lake_with_silver(spark, data_dir, root)).read()
 
 
-def gold_regional_gap(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def gold_regional_gap(
+    spark: SparkSession, data_dir: str | None, root: str | None = None
+) -> DataFrame:
     """Publish each territory's gap to its region's mean, newest year and widest gap first.
 
     A row per Silver row. The mean has two decimals, and the gap is measured from that figure.

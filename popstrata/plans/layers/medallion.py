@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from popstrata.functions.numbers import as_double
 from popstrata.plans.layers.bronze import BRONZE
-from popstrata.plans.layers.gold import RANKING, REGIONAL, SHARE
+from popstrata.plans.layers.gold import SHARE
 from popstrata.plans.layers.pipeline import (
     RUN_TABLES,
     HaltedAtGate,
@@ -19,6 +19,7 @@ from popstrata.plans.layers.pipeline import (
     resume_medallion,
     run_medallion,
 )
+from popstrata.plans.layers.publishing import stacked_gold
 from popstrata.sources.inputs import read_input
 from popstrata.sources.lake import Lake
 from popstrata.sources.responses import latest_run_date, of_run, run_dates
@@ -45,19 +46,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str, root: str | None = No
         run_medallion(lake, read_input(spark, data_dir, "api_responses"))
     except HaltedAtGate:
         return no_rows(spark, StructType.fromDDL(_STACKED_GOLD))
-    figures = [
-        (RANKING, "Ranking"),
-        (SHARE, "Percentual_nacional"),
-        (REGIONAL, "Diferenca_da_Media"),
-    ]
-    tables = [
-        lake.table(gold.location)
-        .read()
-        .withColumns({"gold_table": F.lit(gold.name), "gold_figure": F.col(figure).cast("double")})
-        .select("gold_table", "Ano", "UF", "Populacao", "gold_figure")
-        for gold, figure in figures
-    ]
-    return reduce(DataFrame.unionByName, tables)
+    return stacked_gold(lake).drop("group_figure")
 
 
 def medallion_halt_on_bad_extraction(
@@ -69,13 +58,14 @@ def medallion_halt_on_bad_extraction(
     """
     lake = Lake(spark, root)
     responses = read_input(spark, data_dir, "api_responses")
-    run_log = lake.table(RUN_LOG).clear(_RUN_LOG_COLUMNS)
+    entries = no_rows(spark, StructType.fromDDL(_RUN_LOG_COLUMNS))
     for day in run_dates(responses):
         run = MedallionRun.start(lake, day).ingest(of_run(responses, day)).refine()
         with suppress(HaltedAtGate):
             run.publish()
-        run_log.append(_log_entry(run))
-    return run_log.read()
+        # Versions stay readable, so an entry can wait to be computed with all the others.
+        entries = entries.unionByName(_log_entry(run), allowMissingColumns=True)
+    return lake.table(RUN_LOG).overwrite(entries).read()
 
 
 def _log_entry(run: MedallionRun) -> DataFrame:

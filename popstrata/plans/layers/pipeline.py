@@ -146,5 +146,13 @@ def run_medallion(
 
 
 def resume_medallion(lake: Lake, gate: QualityGate = POPULATION.gate) -> MedallionRun:
-    """Finish the lake's last run from its stored layers, or raise StageFailed."""
+    """Finish the lake's last run from its stored layers, or raise StageFailed.
+
+    A Silver table that a job of its own stored after Bronze, such as a quarantine, is where the run
+    goes on from.
+    """
+    bronze, silver = lake.table(BRONZE).current(), lake.table(SILVER).current()
+    stands_alone = silver and "source" in silver.labels
+    if stands_alone and (bronze is None or bronze.published_at < silver.published_at):
+        return MedallionRun.start(lake, None).publish(gate)
     return MedallionRun.resume(lake).refine().publish(gate)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from popstrata.functions.cells import is_data
 from popstrata.functions.numbers import as_double
 from popstrata.operators.quality import ACCEPTED, QualityGate
-from popstrata.sources.inputs import read_input
+from popstrata.sources.inputs import input_stamp, read_input
 from popstrata.sources.lake import Labels, Lake, Table
 from popstrata.workspace import side_by_side
 
@@ -67,13 +67,41 @@ def read_silver(lake: Lake) -> DataFrame:
     return lake.table(SILVER).read().select(*POPULATION.columns)
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> Lake:
-    """The lake at ``root``, after rebuilding its Silver table from the Bronze in ``data_dir``."""
+def write_quarantined(lake: Lake, bronze: DataFrame, labels: Labels) -> None:
+    """Replace Silver with the rows of ``bronze`` that are fit, and the quarantine with the rest."""
+    accepted, rejected = split_quarantine(bronze)
+    labels = {**labels, "quarantine": QUARANTINE}
+    side_by_side(
+        lake.spark,
+        [
+            lambda: lake.table(SILVER).overwrite(accepted, labels=labels),
+            lambda: lake.table(QUARANTINE).overwrite(rejected, labels=labels),
+        ],
+    )
+
+
+def lake_with_silver(spark: SparkSession, data_dir: str | None, root: str | None) -> Lake:
+    """The lake at ``root``, with its stored Silver table as it is.
+
+    Silver is built from the Bronze in ``data_dir`` only if the lake has none, or has one that was
+    built from an earlier state of that input. It is then quarantined again if it was before.
+    """
     lake = Lake(spark, root)
-    write_silver(lake, read_input(spark, data_dir, "populacao_raw"))
+    stored = lake.table(SILVER).current()
+    if data_dir is None or (stored and "source" not in stored.labels):
+        return lake
+    bronze, labels = _stamped_bronze(spark, data_dir)
+    if stored is None or stored.labels["source"] != labels["source"]:
+        was_quarantined = stored and "quarantine" in stored.labels
+        (write_quarantined if was_quarantined else write_silver)(lake, bronze, labels)
     return lake
 
 
+def _stamped_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Labels]:
+    labels = {"source": input_stamp(spark, data_dir, "populacao_raw")}
+    return read_input(spark, data_dir, "populacao_raw"), labels
+
+
 def split_quarantine(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The Silver rows that are fit for Gold, and the others with ``raw_value`` and ``verdict``.
 
@@ -96,16 +124,16 @@ def silver_transform(spark: SparkSession, data_dir: str, root: str | None = None
     A row per cell that has a value and is not a header, repeats included. ``Populacao`` is null
     where the cell holds a marker or garbled text.
     """
-    return read_silver(lake_with_silver(spark, data_dir, root))
+    return write_silver(Lake(spark, root), *_stamped_bronze(spark, data_dir)).read()
 
 
-def quality_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str | None, root: str | None = None) -> DataFrame:
     """Count stored Silver's null keys and negative populations, and say whether Gold may follow.
 
     Always one row, whether or not the table ``passed``; only inside a run does failing raise an
-    error.
+    error. Silver is built first only if it is absent or stale.
     """
-    return POPULATION.gate.report(silver_transform(spark, data_dir, root))
+    return POPULATION.gate.report(read_silver(lake_with_silver(spark, data_dir, root)))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -115,14 +143,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     lake = Lake(spark, root)
     silver, quarantine = lake.table(SILVER), lake.table(QUARANTINE)
-    accepted, rejected = split_quarantine(read_input(spark, data_dir, "populacao_raw"))
-    side_by_side(
-        spark,
-        [
-            lambda: silver.overwrite(accepted, merge_schema=True),
-            lambda: quarantine.overwrite(rejected),
-        ],
-    )
+    write_quarantined(lake, *_stamped_bronze(spark, data_dir))
     POPULATION.gate.check(silver.read()).enforce()
     stored = with_verdicts(silver.read(), quarantine.read())
     return stored.select("Cod_UF", "UF", "Ano", "raw_value", "Populacao", "verdict")

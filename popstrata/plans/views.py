@@ -111,14 +111,19 @@ def read_enabled_datasets(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def latest_load(indicators: DataFrame) -> DataFrame:
-    """The raw rows of each dataset's newest load. The files of older loads are skipped."""
+    """The raw rows of each dataset's newest load."""
     newest = indicators.groupBy("dataset").agg(F.max("loaded_at").alias("loaded_at"))
-    loads = dict(newest.select("dataset", F.unix_micros("loaded_at")).take(_MOST_NAMED_LOADS + 1))
+    return of_loads(indicators, newest)
+
+
+def of_loads(indicators: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The raw rows of one ``chosen`` load per dataset. The files of other loads are skipped."""
+    loads = dict(chosen.select("dataset", F.unix_micros("loaded_at")).take(_MOST_NAMED_LOADS + 1))
     if not 0 < len(loads) <= _MOST_NAMED_LOADS:
-        return lookup(indicators, newest, ["dataset", "loaded_at"], "semi")
+        return lookup(indicators, chosen, ["dataset", "loaded_at"], "semi")
     moments = [F.timestamp_micros(F.lit(micros)) for micros in loads.values()]
-    own_newest = F.map_from_arrays(F.lit(list(loads)), F.array(*moments))[F.col("dataset")]
-    return indicators.where(F.col("loaded_at").isin(moments) & (F.col("loaded_at") == own_newest))
+    own_load = F.map_from_arrays(F.lit(list(loads)), F.array(*moments))[F.col("dataset")]
+    return indicators.where(F.col("loaded_at").isin(moments) & (F.col("loaded_at") == own_load))
 
 
 def read_latest_load(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:

@@ -59,3 +59,16 @@ def test_a_dead_service_fails_the_extraction_and_does_not_empty_gold(lake, tmp_p
     assert main(["pipeline", "--root", lake.root]) == 1
     assert main(["show", RANKING.location, "--root", lake.root]) == 1
     assert "has no version yet" in capsys.readouterr().err
+
+
+def test_gold_is_checked_published_and_located_from_the_root_alone(lake, awkward_dir, capsys):
+    def popstrata(*arguments):
+        return main([*arguments, "--root", lake.root])
+
+    assert popstrata("run", "silver_transform", "--data-dir", awkward_dir) == 0
+    assert popstrata("check") == popstrata("publish") == 1
+    assert popstrata("run", "silver_quarantine", "--data-dir", awkward_dir) == 0
+    assert popstrata("check") == popstrata("publish", "--only", "ranking") == 0
+    capsys.readouterr()
+    assert popstrata("locations") == 0
+    assert capsys.readouterr().out.count("gold/") == 1

@@ -7,7 +7,10 @@ import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from popstrata.jobs import JOBS
+from popstrata.operators.quality import QualityError
 from popstrata.plans.layers.datasets import DatasetTables, silver_many_tables
 from popstrata.plans.layers.exports import (
     SORTED_SHARES,
@@ -15,11 +18,22 @@ from popstrata.plans.layers.exports import (
     gold_share_sorted_export,
     population_wide_export,
 )
-from popstrata.plans.layers.gold import REGIONAL, gold_regional_gap
-from popstrata.plans.layers.silver import POPULATION, read_silver, silver_quarantine
+from popstrata.plans.layers.gated_datasets import FAILED_LOADS, GATED, medallion_many_tables
+from popstrata.plans.layers.gold import REGIONAL, SHARE, gold_regional_gap
+from popstrata.plans.layers.pipeline import resume_medallion
+from popstrata.plans.layers.publishing import gold_table_locations, publish_gold, stacked_gold
+from popstrata.plans.layers.silver import (
+    POPULATION,
+    SILVER,
+    quality_gate,
+    read_silver,
+    silver_quarantine,
+    silver_transform,
+)
+from popstrata.plans.layers.star import FACTS, gold_star_schema
 from popstrata.sql_definitions import definition
 from tests.building import moment, read_rows, write_input
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def files_of(table):
@@ -85,3 +99,96 @@ def test_each_dataset_has_a_folder_that_only_its_own_load_replaces(spark, lake,
     assert pq.read_table(tables.folder("kept"))["Valor"].to_pylist() == [1.0]
     assert pq.read_table(tables.folder("reloaded"))["Valor"].to_pylist() == [4.0]
     assert tables.folder("emptied") is None
+
+
+def test_the_gate_and_gold_take_quarantined_silver_as_it_is_stored(spark, lake, awkward_dir):
+    silver_quarantine(spark, awkward_dir, lake.root)
+    assert quality_gate(spark, awkward_dir, lake.root).first().passed
+    JOBS["gold_population_ranking"](spark, awkward_dir, lake.root)
+    JOBS["gold_national_share"](spark, awkward_dir, lake.root)
+    JOBS["gold_regional_gap"](spark, None, lake.root)
+    assert_matches_sql(stacked_gold(lake), definition("gold_from_stored_silver"), awkward_dir)
+    assert resume_medallion(lake).quality.passed
+    assert lake.table(SILVER).version().number == 0
+
+
+def test_stale_silver_is_rebuilt_the_way_that_it_was_built(spark, lake, tmp_path):
+    def deliver(*values):
+        write_input(tmp_path, "populacao_raw", [dict(d1n="A", d2n="2024", v=v) for v in values])
+
+    deliver("1", "-1")
+    silver_quarantine(spark, str(tmp_path), lake.root)
+    deliver("2", "-2")
+    assert_same_rows(quality_gate(spark, str(tmp_path), lake.root), [(2, 0, 0, True)])
+
+
+def test_gold_is_not_published_from_stored_silver_that_fails(spark, lake, awkward_dir):
+    silver_transform(spark, awkward_dir, lake.root)
+    with pytest.raises(QualityError, match=r"\d+ have a null key and \d+ a negative"):
+        publish_gold(lake, [SHARE])
+    assert lake.table(SHARE.location).current() is None
+
+
+def test_a_replaced_table_has_only_its_own_columns(spark, lake, awkward_dir):
+    silver_quarantine(spark, awkward_dir, lake.root)
+    silver_transform(spark, awkward_dir, lake.root)
+    assert pq.read_schema(files_of(lake.table(SILVER))[0]).names == POPULATION.columns
+    population_wide_export(spark, awkward_dir, lake.root)
+    narrower = population_wide_export(spark, awkward_dir, lake.root, range(2023, 2025))
+    assert narrower.columns == ["Cod_UF", "territory_name", "y2023", "y2024"]
+
+
+def test_a_listed_location_holds_exactly_the_current_rows(spark, lake, tmp_path, awkward_dir):
+    gold_table_locations(spark, awkward_dir, lake.root)
+    cells = [dict(d1n="A", d2n="2024", v=str(size)) for size in range(-1, 13)]
+    write_input(tmp_path, "populacao_raw", cells)
+    listed = gold_table_locations(spark, str(tmp_path), lake.root)
+    expected = [
+        ("ranking_populacao_uf", "parquet", 5, 10, 75.0),
+        ("representatividade_nacional_brasil", "parquet", 12, 13, 78.0),
+        ("populacao_vs_media_regional", "parquet", 6, 13, 78.0),
+    ]
+    assert_same_rows(listed.drop("location"), expected)
+    for table in listed.collect():
+        assert pq.read_table(lake.path(table.location)).shape == (table[4], table[3])
+
+
+def test_empty_gold_tables_are_listed_too(spark, empty_dir):
+    listed = gold_table_locations(spark, empty_dir).select("row_count", "population_sum")
+    assert_same_rows(listed, [(0, None)] * 3)
+
+
+def test_a_failing_load_is_reported_and_leaves_gold_at_the_last_good_one(spark, lake, tmp_path):
+    loads = [("sound", 1, "4"), ("spoilt", 1, "5"), ("spoilt", 2, "-5"), ("never good", 1, "-6")]
+    cell = dict(d1c="11", d1n="A", d2n="2024")
+    cells = [dict(cell, dataset=name, loaded_at=moment(days=day), v=v) for name, day, v in loads]
+    write_input(tmp_path, "indicadores_raw", cells)
+    write_input(tmp_path, "dataset_catalog", {(name, True, False) for name, *_ in loads})
+    for _ in range(2):
+        gold = medallion_many_tables(spark, str(tmp_path), lake.root)
+    expected = [("sound", False, 4.0), ("spoilt", True, 5.0)]
+    assert_same_rows(gold.select("dataset", "is_stale", "Valor"), expected)
+    failures = lake.table(FAILED_LOADS).read().drop("loaded_at")
+    assert_same_rows(failures, [("spoilt", 0, 1), ("never good", 0, 1)])
+    assert pq.read_table(DatasetTables(lake, "gold", GATED).folder("spoilt")).num_rows == 1
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_star_joins_back_to_the_described_facts(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    facts = gold_star_schema(spark, data_dir).drop("measure_key", "territory_key")
+    assert_matches_sql(facts, definition("described_facts"), data_dir)
+
+
+def test_the_keys_of_the_star_outlast_new_and_absent_members(spark, lake, tmp_path):
+    def keys_after_loading(day, *members):
+        cell = dict(dataset="d", loaded_at=moment(days=day), d2n="2024", v="1")
+        write_input(tmp_path, "indicadores_raw", [dict(cell, d1c=m, d4c=m) for m in members])
+        facts = gold_star_schema(spark, str(tmp_path), lake.root).collect()
+        return {fact.Cod_UF: (fact.territory_key, fact.measure_key) for fact in facts}
+
+    write_input(tmp_path, "dataset_catalog", [("d", True, False)])
+    assert keys_after_loading(1, "b", "c") == {"b": (1, 1), "c": (2, 2)}
+    assert keys_after_loading(2, "a", "b") == {"a": (3, 3), "b": (1, 1)}
+    assert keys_after_loading(3, "c") == {"c": (2, 2)}
+    assert_same_rows(lake.table(FACTS).read(), [(2, 2, "2024", 1.0)])
