@@ -77,20 +77,19 @@ def heavy_hitters(digests: Measured, counters: int | None = None) -> DataFrame:
     if counters is None:
         wanted = _COUNTERS_PER_TASK * shuffle_partitions(digests.frame.sparkSession)
         counters = min(max(wanted, _FEWEST_COUNTERS), _MOST_COUNTERS)
-    rows, size = digests.frame, F.lit(counters)
-    if digests.row_count:
-        summary = F.call_function("approx_top_k_accumulate", F.hex("digest"), size)
-        merged = F.call_function("approx_top_k_combine", "summary", size)
-        nominees = (
-            rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-            .agg(summary.alias("summary"))
-            .agg(merged.alias("summary"))
-            .select(F.inline(F.call_function("approx_top_k_estimate", "summary", size)))
-            .select(F.unhex("item").alias("digest"))
-        )
-        rows = rows.join(F.broadcast(nominees), "digest", "semi")
+    size = F.lit(counters)
+    nominees = (
+        digests.frame.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .agg(F.call_function("approx_top_k_accumulate", F.hex("digest"), size).alias("summary"))
+        # All groups have this key. Without any key, Spark fails on a task that has no summary.
+        .groupBy(F.col("group") >= 0)
+        .agg(F.call_function("approx_top_k_combine", "summary", size).alias("summary"))
+        .select(F.inline_outer(F.call_function("approx_top_k_estimate", "summary", size)))
+        .select(F.unhex("item").alias("digest"))
+    )
     return checkpoint(
-        rows.groupBy("digest")
+        digests.frame.join(F.broadcast(nominees), "digest", "semi")
+        .groupBy("digest")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > max(1, digests.row_count // counters))
     )
