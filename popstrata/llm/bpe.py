@@ -1,6 +1,6 @@
 """Byte-level BPE through a table of distinct words.
 
-Spark splits the texts into words, and stores them in blocks: a block's distinct words, and for
+Spark's tasks split the texts into words and store them in blocks: a block's distinct words, and for
 every position a number that points to one of them. The distinct words are shuffled into the shards
 of one word table, which encodes each word of the corpus once. Its answers are joined back to the
 blocks, and laid out by position. Decoding likewise joins the distinct ids of a batch of rows to
@@ -8,14 +8,14 @@ their pieces of text, and lays those out by position.
 
 A row per word would shuffle several times the corpus, so words and ids travel in compressed runs,
 one per block and shard. A word is in each block once at most, so no word makes its shard hot.
+
+The tokenizer's file is read where the job is submitted, and executors need no copy of it.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator, Mapping, Sequence
-from pathlib import Path
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from enum import Enum
 
 import numpy as np
 import pyarrow as pa
@@ -24,116 +24,132 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
-from tokenizers import Tokenizer
 from xxhash import xxh32_intdigest
 
 from popstrata.llm.batches import extended, gathered, lists_of, offsets_of, ranges_of, sliced
 from popstrata.llm.rows import whole_text
+from popstrata.llm.vocabulary import Vocabulary
 from popstrata.workspace import shuffle_partitions, spill
 
-# A word takes the white space before it, and ends at white space or where letters meet another
-# ASCII character. No token and no special token spans such a place, in any version of Unicode.
-_WORD = r"(?U)\s*+(?:\p{L}++(?=\p{ASCII})|\S++)|\s++"
-# The bytes that a byte-level vocabulary writes as themselves. The others get the code points from
-# 256 on, in order.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
-_WORDS_PER_BLOCK = 4_000_000
-_WORDS_PER_BATCH = 250_000
-_IDS_PER_BATCH = 1_000_000
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_BLOCK_BYTES = 48 << 20
+_WORDS_PER_BATCH = 200_000
+_IDS_PER_BATCH = 500_000
 _REQUEST_BYTES_AT_ONCE = 8 << 20
-_WORDS_PER_CALL = 20_000
+_IDS_THEN_ROWS = "id int, rows binary"
 
 
-def encode(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row: the ``keep`` columns and the ``ids`` that the tokenizer gives its whole text.
+class IdForm(Enum):
+    """How a row's ids are returned. The value is the type of the column."""
 
-    No special token is added, but one that the text spells out gets its id. The file is read where
-    the job is submitted. It must hold a byte-level BPE tokenizer that leaves its input unchanged.
-    """
-    definition = _definition(tokenizer_path)
-    kept = docs.select(*keep).schema
-    shards = shuffle_partitions(docs.sparkSession)
-    words = F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
-    blocks = _word_blocks(docs.select(F.struct(*keep).alias("row"), words.alias("words")), shards)
-    answers = _encode_distinct_words(blocks.select("block", F.inline("requests")), definition)
+    LIST = "array<int>"
+    # Four little-endian bytes each, as in a file for training.
+    BYTES = "binary"
+    # Decimal numbers with commas between them.
+    TEXT = "string"
 
-    def by_position(block: pa.Table, answered: pa.Table) -> pa.Table:
-        ids_by_shard = answered.sort_by("shard").select(["sizes", "ids"]).to_pylist()
-        sizes = np.concatenate([_unpack(answer["sizes"]) for answer in ids_by_shard])
-        ids = lists_of(sizes, np.concatenate([_unpack(answer["ids"]) for answer in ids_by_shard]))
-        entries, positions, counts = (
-            _unpack(block[name][0].as_py()) for name in ("shards", "positions", "word_counts")
-        )
-        answer_of_entry = np.argsort(np.argsort(entries, kind="stable"))
-        word_starts, parts = offsets_of(counts), []
-        for start, end in ranges_of(counts, _WORDS_PER_BATCH):
-            chosen = answer_of_entry[positions[word_starts[start] : word_starts[end]]]
-            id_starts = offsets_of(sizes[chosen])[word_starts[start : end + 1] - word_starts[start]]
-            parts.append(lists_of(np.diff(id_starts), ids.take(chosen).values))
-        rows = pa.Table.from_struct_array(block["rows"][0].values)
-        return rows.append_column("ids", pa.chunked_array(parts))
+    def of(self, ids: pa.ListArray) -> pa.Array:
+        if self is IdForm.BYTES:
+            return _binaries(4 * np.asarray(ids.value_lengths()), np.asarray(ids.flatten(), "<i4"))
+        return ids if self is IdForm.LIST else pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
 
-    return (
-        blocks.drop("requests")
-        .repartition(shards, "block")
-        .groupBy("block")
-        .cogroup(answers.repartition(shards, "block").groupBy("block"))
-        .applyInArrow(by_position, extended(kept, "ids array<int>"))
-    )
 
+def encode(
+    docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",), form: IdForm = IdForm.LIST
+) -> DataFrame:
+    """Per row: the ``keep`` columns, and ``n_tokens`` and ``ids`` of its whole text.
+
+    ``tokenizer`` is the path of a byte-level BPE tokenizer that leaves its input unchanged. No
+    special token is added, but one that the text spells out gets its id.
+    """
+    columns = _columns(docs, keep, form)
+    vocabulary = Vocabulary.read(tokenizer)
+    return _encoded(docs, vocabulary, keep, lambda rows: [_unboxed(rows, form)], columns)
 
-def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row: the ``keep`` columns and the ``text`` that its ``ids`` stand for.
+
+def decode(encoded: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row: the ``keep`` columns and the ``text`` that its list of ``ids`` stands for.
 
     Special tokens are spelled out. Null and unknown ids stand for nothing, and bytes that are not
     UTF-8 become replacement characters.
     """
-    pieces = encoded.sparkSession.createDataFrame(_pieces(_definition(tokenizer_path)))
 
-    def distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each id that some rows use, and then one row that holds those rows."""
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch["ids"].value_lengths().to_numpy()
-            for start, end in ranges_of(sizes, _IDS_PER_BATCH):
-                rows = batch.slice(start, end - start)
-                used = pc.unique(rows["ids"].flatten())
-                yield pa.record_batch({"id": used, "rows": pa.nulls(len(used), pa.binary())})
-                yield pa.record_batch({"id": pa.nulls(1, used.type), "rows": [_serialised(rows)]})
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece_of = {}
-        for joined in (row for batch in batches for row in batch.to_pylist()):
-            piece_of[joined["id"]] = joined["piece"] or b""
-            if joined["rows"]:
-                rows = pa.ipc.open_stream(joined["rows"]).read_next_batch()
-                kept = pa.RecordBatch.from_struct_array(rows["row"])
-                yield kept.append_column("text", _texts_of(rows["ids"], piece_of))
+            for start, end in ranges_of(batch["ids"].value_lengths().to_numpy(), _IDS_PER_BATCH):
+                yield from _ids_then_rows(batch.slice(start, end - start))
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    # The vocabulary is broadcast, so the join leaves the rows in their task and in their order.
+    rows, vocabulary = encoded.select(F.struct(*keep).alias("row"), ids), Vocabulary.read(tokenizer)
+    announced, form = rows.mapInArrow(announce, _IDS_THEN_ROWS), IdForm.LIST
+    decoded = _decoded(announced, vocabulary, form, _columns(encoded, keep, form))
+    return decoded.select(*keep, "text")
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",), form: IdForm = IdForm.LIST
+) -> DataFrame:
+    """The columns of :func:`encode`, and the ``text`` that :func:`decode` makes of the ids."""
+    vocabulary = Vocabulary.read(tokenizer)
+    announced = _encoded(docs, vocabulary, keep, _ids_then_rows, _IDS_THEN_ROWS)
+    return _decoded(announced, vocabulary, form, _columns(docs, keep, form))
+
+
+def _encoded(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    keep: Sequence[str],
+    hand_on: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    columns: StructType | str,
+) -> DataFrame:
+    """Join the word table's answers to the blocks; ``hand_on`` batches of ``row`` and ``ids``."""
+    shards = shuffle_partitions(docs.sparkSession)
+    texts = docs.select(F.struct(*keep).alias("row"), whole_text().cast("binary").alias("text"))
+    blocks = _word_blocks(texts, vocabulary, shards)
+    answers = _word_table(blocks.select("block", F.inline("requests")), vocabulary, shards)
+
+    def by_position(block: pa.Table, answered: pa.Table) -> pa.Table:
+        by_shard = answered.sort_by("shard").select(["sizes", "ids"]).to_pylist()
+        sizes = np.concatenate([_unpack(answer["sizes"]) for answer in by_shard])
+        ids = lists_of(sizes, np.concatenate([_unpack(answer["ids"]) for answer in by_shard]))
+        shard_of_entry, positions, counts = (
+            _unpack(block[name][0].as_py()) for name in ("shards", "positions", "word_counts")
+        )
+        ids_of_entry = ids.take(np.argsort(np.argsort(shard_of_entry, kind="stable")))
+        first_words, batches = offsets_of(counts), []
+        for start, end in ranges_of(counts, _WORDS_PER_BATCH):
+            bounds = first_words[start : end + 1]
+            words = ids_of_entry.take(positions[bounds[0] : bounds[-1]])
+            by_row = pa.ListArray.from_arrays(words.offsets.take(bounds - bounds[0]), words.values)
+            rows = block["rows"][0].values[start:end]
+            batches += hand_on(pa.record_batch({"row": rows, "ids": by_row}))
+        return pa.Table.from_batches(batches)
+
     return (
-        encoded.select(F.struct(*keep).alias("row"), ids)
-        .mapInArrow(distinct_ids, "id int, rows binary")
-        .join(F.broadcast(pieces), "id", "left")
-        .mapInArrow(spell_out, extended(encoded.select(*keep).schema, "text string"))
+        blocks.drop("requests")
+        .repartition(shards, "block")
+        .groupBy("block")
+        .cogroup(answers.repartition(shards, "block").groupBy("block"))
+        .applyInArrow(by_position, columns)
     )
 
 
-def _word_blocks(split: DataFrame, shards: int) -> DataFrame:
-    """Store rows of ``row`` and ``words`` as numbered blocks.
+def _word_blocks(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
+    """Split each ``text`` into words, and store the rows as numbered blocks.
 
     A block's entries are its distinct words, the most frequent first, which makes ``positions``
     small. ``shards`` has each entry's shard, and ``requests`` each shard's entries in order.
     """
 
+    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"row": batch["row"], "words": vocabulary.split(batch["text"])})
+
     def block_of(table: pa.Table) -> pa.RecordBatch:
         coded = pc.list_flatten(table["words"]).dictionary_encode().combine_chunks()
-        codes = coded.indices.to_numpy()
-        by_frequency = np.argsort(-np.bincount(codes))
-        entries = coded.dictionary.cast(pa.binary()).take(by_frequency)
-        hashes = map(xxh32_intdigest, entries.to_numpy(zero_copy_only=False))
-        shard_of_entry = np.fromiter(hashes, np.int64) % shards
+        by_frequency = np.argsort(-coded.indices.value_counts().field("counts").to_numpy())
+        entries = coded.dictionary.take(by_frequency)
+        positions = pa.array(np.argsort(by_frequency), pa.int32()).take(coded.indices)
+        shard_of_entry = np.fromiter(map(xxh32_intdigest, np.asarray(entries)), np.int64) % shards
         by_shard = entries.take(np.argsort(shard_of_entry, kind="stable"))
         # Even a block without words asks one shard, so that every block gets an answer.
         requests = [
@@ -145,41 +161,37 @@ def _word_blocks(split: DataFrame, shards: int) -> DataFrame:
             {
                 "rows": lists_of([len(table)], table["row"].combine_chunks()),
                 "word_counts": [_pack(pc.list_value_length(table["words"]))],
-                "positions": [_pack(np.argsort(by_frequency).astype(np.int32)[codes])],
+                "positions": [_pack(positions)],
                 "shards": [_pack(shard_of_entry)],
                 "requests": [requests],
             }
         )
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def size(batch: pa.RecordBatch) -> int:
-            return len(batch) + len(batch["words"].values)
-
-        return map(block_of, gathered(batches, size, _WORDS_PER_BLOCK))
+        words = map(split, sliced(batches, "text", _TEXT_BYTES_AT_ONCE))
+        yield from map(block_of, gathered(words, lambda batch: batch.nbytes, _BLOCK_BYTES))
+        # The worker lives on, and would keep the memory of its largest block.
+        pa.default_memory_pool().release_unused()
 
     schema = extended(
-        StructType().add("rows", ArrayType(split.schema["row"].dataType)),
+        StructType().add("rows", ArrayType(texts.schema["row"].dataType)),
         "word_counts binary, positions binary, shards binary,"
         " requests array<struct<shard bigint, sizes binary, words binary>>",
     )
     # Storing the blocks fixes their numbers, whichever tasks are repeated later.
-    numbered = split.mapInArrow(blocks, schema).withColumn("block", F.monotonically_increasing_id())
+    numbered = texts.mapInArrow(blocks, schema).withColumn("block", F.monotonically_increasing_id())
     return spill(numbered)
 
 
-def _encode_distinct_words(requests: DataFrame, definition: str) -> DataFrame:
+def _word_table(requests: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
     """Answer each request with its words' ``ids`` and their ``sizes``. A task holds one shard."""
-    spark = requests.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(shared.value)
         known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         for batch in sliced(batches, "words", _REQUEST_BYTES_AT_ONCE):
             asked = [_unpack_words(**one) for one in batch.select(["sizes", "words"]).to_pylist()]
             coded = pa.concat_arrays([known, *asked]).dictionary_encode()
-            new_ids = _ids_of(tokenizer, coded.dictionary[len(known) :])
+            new_ids = vocabulary.encode(coded.dictionary[len(known) :])
             entries = lists_of([len(words) for words in asked], coded.indices[len(known) :])
             known, known_ids = coded.dictionary, pa.concat_arrays([known_ids, *new_ids])
             found = [known_ids.take(wanted.values) for wanted in entries]
@@ -192,76 +204,72 @@ def _encode_distinct_words(requests: DataFrame, definition: str) -> DataFrame:
                 }
             )
 
-    by_shard = requests.repartitionById(shuffle_partitions(spark), F.col("shard").cast("int"))
+    by_shard = requests.repartitionById(shards, F.col("shard").cast("int"))
     return by_shard.mapInArrow(answer, "block bigint, shard bigint, sizes binary, ids binary")
 
 
-def _ids_of(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].cast(pa.string())
-        encodings = tokenizer.encode_batch_fast(
-            some.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-        )
-        yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+def _ids_then_rows(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A row for each id that ``rows`` use, and then one row that holds them all."""
+    used, sink = pc.unique(rows["ids"].flatten()), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write(rows)
+    yield pa.record_batch({"id": used, "rows": pa.nulls(len(used), pa.binary())})
+    yield pa.record_batch({"id": pa.nulls(1, used.type), "rows": [sink.getvalue().to_pybytes()]})
 
 
-def _texts_of(ids: pa.ListArray, piece_of: Mapping[int | None, bytes]) -> pa.Array:
-    coded = ids.flatten().dictionary_encode(null_encoding="encode")
-    pieces = pa.array([piece_of[number] for number in coded.dictionary.to_pylist()], pa.binary())
-    joined = pc.binary_join(lists_of(ids.value_lengths(), pieces.take(coded.indices)), b"")
-    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+def _decoded(
+    announced: DataFrame, vocabulary: Vocabulary, form: IdForm, columns: StructType
+) -> DataFrame:
+    """Join the ids of :func:`_ids_then_rows` to their pieces, and spell out the rows."""
 
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece_of = {}
+        for batch in batches:
+            piece_of.update(zip(batch["id"].to_pylist(), np.asarray(batch["piece"]), strict=True))
+            for held in batch["rows"].drop_null():
+                rows = pa.ipc.open_stream(held.as_py()).read_next_batch()
+                yield _unboxed(rows, form).append_column("text", _texts_of(rows["ids"], piece_of))
 
-def _definition(tokenizer_path: str) -> str:
-    """The tokenizer as JSON without truncation or padding, if it can be applied word by word."""
-    tokenizer = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
-    splitter = tokenizer["pre_tokenizer"] or {}
-    is_supported = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not tokenizer["normalizer"]
-        and all(map(_stays_in_one_word, tokenizer["added_tokens"]))
-    )
-    if not is_supported:
-        raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
-    return json.dumps({**tokenizer, "truncation": None, "padding": None})
+    # The vocabulary is broadcast, so the join leaves the rows in their task and in their order.
+    pieces = F.broadcast(announced.sparkSession.createDataFrame(vocabulary.pieces))
+    joined = announced.join(pieces, "id", "left")
+    return joined.mapInArrow(spell_out, extended(columns, "text string"))
 
 
-def _stays_in_one_word(added_token: dict) -> bool:
-    text = added_token["content"]
-    looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
-    return not looks_around and not text[0].isalpha() and text.split() == [text]
+def _texts_of(ids: pa.ListArray, piece_of: Mapping[int | None, bytes | None]) -> pa.Array:
+    coded = ids.flatten().dictionary_encode(null_encoding="encode")
+    pieces = pa.array([piece_of[n] or b"" for n in coded.dictionary.to_pylist()], pa.binary())
+    joined = pc.binary_join(lists_of(ids.value_lengths(), pieces.take(coded.indices)), b"")
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def _pieces(definition: str) -> pa.Table:
-    """The vocabulary as ``id`` and the bytes of its ``piece``."""
-    others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    as_bytes = dict(enumerate(others, start=256))
-    tokenizer = json.loads(definition)
-    pieces = {
-        number: token.translate(as_bytes).encode("latin-1")
-        for token, number in tokenizer["model"]["vocab"].items()
-    }
-    pieces |= {token["id"]: token["content"].encode() for token in tokenizer["added_tokens"]}
-    return pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
+def _columns(rows: DataFrame, keep: Sequence[str], form: IdForm) -> StructType:
+    return extended(rows.select(*keep).schema, f"n_tokens bigint, ids {form.value}")
 
 
-def _serialised(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as stream:
-        stream.write(rows)
-    return sink.getvalue().to_pybytes()
+def _unboxed(rows: pa.RecordBatch, form: IdForm) -> pa.RecordBatch:
+    return (
+        pa.RecordBatch.from_struct_array(rows["row"])
+        .append_column("n_tokens", rows["ids"].value_lengths().cast(pa.int64()))
+        .append_column("ids", form.of(rows["ids"]))
+    )
 
 
 def _pack(numbers: np.ndarray | pa.Array) -> bytes:
-    """Compress 32-bit numbers byte plane by byte plane, since the high ones are mostly zero."""
-    return zstandard.compress(np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Compress mostly small numbers: a byte for each, then the large ones plane by plane."""
+    numbers = np.asarray(numbers)
+    large = numbers[numbers >= 255].astype("<i4").view(np.uint8).reshape(-1, 4)
+    small = np.minimum(numbers, 255).astype(np.uint8)
+    parts = [len(small).to_bytes(8, "little"), small.tobytes(), large.T.tobytes()]
+    return zstandard.compress(b"".join(parts), level=1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<i4").ravel()
+    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    small, planes = np.split(data[8:], data[:8].view("<i8"))
+    numbers = small.astype(np.int32)
+    numbers[small == 255] = np.stack(planes.reshape(4, -1), axis=1).view("<i4").ravel()
+    return numbers
 
 
 def _pack_words(words: pa.Array) -> dict[str, bytes]:
@@ -270,6 +278,9 @@ def _pack_words(words: pa.Array) -> dict[str, bytes]:
 
 
 def _unpack_words(sizes: bytes, words: bytes) -> pa.Array:
-    offsets = offsets_of(_unpack(sizes)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(zstandard.decompress(words))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return _binaries(_unpack(sizes), zstandard.decompress(words))
+
+
+def _binaries(sizes: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)

@@ -5,9 +5,6 @@ A job takes ``(spark, data_dir)``. Where the real output is bulky, the report ha
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +78,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The number and the digest of each document's ids, and the digest of what they decode to."""
-    tokenizer = tokenizer or default_tokenizer()
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)}
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer or default_tokenizer(), form=bpe.IdForm.TEXT).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    keep = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(encoded, tokenizer, keep)
-    return decoded.select(*keep, F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,14 +145,8 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Tokenise and pack ``docs``. Each piece has a checksum in place of its ids."""
-
-    @F.arrow_udf("long")
-    def crc32(pieces: pa.Array) -> pa.Array:
-        checksums = (zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in pieces)
-        return pa.array(checksums, pa.int64())
-
-    encoded = bpe.encode(docs, tokenizer or default_tokenizer())
+    encoded = bpe.encode(docs, tokenizer or default_tokenizer(), form=bpe.IdForm.BYTES)
     pieces = packing.cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).select(
-        "doc_id", "start", "length", crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return packing.place_pieces(pieces, SEQUENCE_TOKENS)

@@ -4,6 +4,8 @@ The plan is made from the histogram of lengths alone (Krell et al., "Efficient s
 without cross-contamination", 2021), so its size depends on the sequence length and not on the
 corpus. It is a list of patterns, each with the number of sequences that follow it. Every piece then
 finds its place from its rank among the pieces of its length.
+
+Ids are a binary column with four little-endian bytes for each, as ``bpe.IdForm.BYTES`` gives them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from popstrata.operators.ordered import with_running_sums
 from popstrata.workspace import spill
 
+_ID_BYTES = 4
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 
@@ -45,20 +48,16 @@ def cut_into_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame
     """
 
     def piece_at(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("ids", start + 1, capacity).alias("ids"))
+        ids = F.substring("ids", start * _ID_BYTES + 1, capacity * _ID_BYTES)
+        return F.struct(start.cast("long").alias("start"), ids.alias("ids"))
 
-    ended = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(end_id)))
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
+    ended = F.concat(F.coalesce("ids", F.lit(b"")), _id_bytes(end_id))
+    starts = F.sequence(F.lit(0), _id_count() - 1, F.lit(capacity))
+    count = _id_count().cast("long")
     return (
         encoded.select("doc_id", ended.alias("ids"))
-        .select("doc_id", F.size("ids").alias("size"), F.inline(F.transform(starts, piece_at)))
-        .select(
-            "doc_id",
-            F.col("size").cast("long").alias("doc_tokens"),
-            F.col("start").cast("long"),
-            F.size("ids").cast("long").alias("length"),
-            "ids",
-        )
+        .select("doc_id", count.alias("doc_tokens"), F.inline_outer(F.transform(starts, piece_at)))
+        .select("doc_id", "doc_tokens", "start", count.alias("length"), "ids")
     )
 
 
@@ -98,13 +97,12 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
 
     A sequence is padded to ``capacity``, unless its length is a power of two.
     """
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    size = F.size("ids")
-    padding = F.when(F.bit_count(size) == 1, 0).otherwise(capacity - size)
+    ids = F.expr("listagg(ids) within group (order by offset)").alias("ids")
+    padded = F.rpad("ids", capacity * _ID_BYTES, _id_bytes(pad_id))
     return (
         placed.groupBy("sequence_id")
-        .agg(F.flatten(in_order["ids"]).alias("ids"), in_order["offset"].alias("offsets"))
-        .withColumn("ids", F.concat("ids", F.array_repeat(F.lit(pad_id), padding)))
+        .agg(ids, F.sort_array(F.collect_list("offset")).alias("offsets"))
+        .withColumn("ids", F.when(F.bit_count(_id_count()) == 1, F.col("ids")).otherwise(padded))
     )
 
 
@@ -129,6 +127,14 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(packs, reverse=True)
 
 
+def _id_count() -> Column:
+    return (F.length("ids") / _ID_BYTES).cast("int")
+
+
+def _id_bytes(number: int) -> Column:
+    return F.lit(number.to_bytes(_ID_BYTES, "little"))
+
+
 def _slots(patterns: Iterable[Pattern]) -> pa.Table:
     """For each run of each pattern: the ranks of the pieces that fill it, and where it lies."""
     slots, handed_out, first_sequence = [], Counter(), 0
