@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that start a new block of text.
 _BLOCK_TAGS = frozenset(
@@ -22,6 +22,11 @@ _SILENT_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video".split()
 )
+# Those of them in which a "<" opens nothing, with what ends them.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in "iframe script style textarea title".split()
+}
 # Elements that hold nothing, or that hold the whole page whatever their attributes say.
 _IGNORED_TAGS = frozenset(
     "area base body col embed head html img input link meta source track wbr".split()
@@ -43,6 +48,17 @@ _FURNITURE_WORDS = frozenset(
     " nav navbar navigation newsletter notice pagination popup promo related replies search share"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A comment, a tag or a declaration. The end of the page ends any of them, so no attempt at a match
+# is ever undone, and no page takes more than linear time.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)>?
+    | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# A character reference with more digits than Python will read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements become siblings, as in browsers. Their text stays.
@@ -65,14 +81,24 @@ class Node:
 
 def parse(html: str) -> Node:
     """The tree of ``html``, without the elements that hold no text."""
-    builder = _TreeBuilder()
-    builder.feed(html)
+    builder, done = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, done):
+        if markup.start() > done:
+            builder.add_text(html[done : markup.start()])
+        (is_end, tag, attributes), done = markup.groups(""), markup.end()
+        tag = tag.lower()
+        if is_end:
+            builder.end_tag(tag)
+        elif tag and not (tag in _SILENT_TAGS and attributes.endswith("/")):
+            builder.start_tag(tag, attributes)
+            if tag in _RAW_TEXT_ENDS:
+                done = _RAW_TEXT_ENDS[tag].search(html, done).start()
+    builder.add_text(html[done:])
     return builder.finish()
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self._open = [("", Node("body", "body"))]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -81,19 +107,18 @@ class _TreeBuilder(HTMLParser):
         self._silenced_by, self._silence_depth = "", 0
 
     def finish(self) -> Node:
-        self.close()
         self._end_text()
         while len(self._open) > 1:
             self._end_element()
         return self._open[0][1]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, written: str) -> None:
         if self._silence_depth:
             self._silence_depth += tag == self._silenced_by
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
         elif tag not in _IGNORED_TAGS:
-            attributes = {name: value or "" for name, value in attrs}
+            attributes = {n.lower(): "".join(value) for n, *value in _ATTRIBUTE.findall(written)}
             names = _names(attributes) if attributes else []
             is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
             is_hidden = bool(attributes) and _is_hidden(attributes)
@@ -106,7 +131,7 @@ class _TreeBuilder(HTMLParser):
             elif tag == "a" and "href" in attributes:
                 self._link_depth = len(self._open)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._silence_depth and (tag == self._silenced_by or self._silenced_by in _SILENT_TAGS):
             self._silence_depth -= tag == self._silenced_by
         elif tag == "a":
@@ -120,10 +145,11 @@ class _TreeBuilder(HTMLParser):
         elif tag in _BLOCK_TAGS:
             self._pieces.append(" ")
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._silence_depth:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._link_depth else 0
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._link_depth else 0
 
     def _start_element(self, tag: str, node: Node) -> None:
         self._end_text()

@@ -37,10 +37,9 @@ _REPEATING_TAGS = frozenset("article blockquote dd dt figure h2 h3 h4 h5 h6 li p
 _CONTAINER_TAGS = frozenset("center div form section table tbody td tr".split())
 # Bounds on a pattern. Text in a part of a page that the pattern lacks takes the slot above it.
 _MOST_SLOTS, _MOST_SIBLINGS = 1000, 64
-# The share of a host's different pages on which a text must recur to be template. Within a
-# declared article the bar is higher, since articles also quote each other.
-_TEMPLATE_SHARE, _TEMPLATE_SHARE_IN_ARTICLE = 0.5, 0.9
-_FEWEST_TEMPLATE_PAGES = 2
+# The share and the number of a host's different pages on which a text must recur to be template.
+# Within a declared article the bar is higher, since articles also quote each other.
+_TEMPLATE_BAR, _TEMPLATE_BAR_IN_ARTICLE = (0.5, 2), (0.9, 5)
 # The share of the varying text that the content area holds. Over a half, so that it is unique.
 _CONTENT_SHARE = 0.7
 # Declared articles that are more constant than this are near copies, not a template.
@@ -138,9 +137,12 @@ def _wrappers(slotted: DataFrame) -> DataFrame:
         .groupBy("host", "slot", "is_declared", "identity")
         .agg(F.count("*").alias("holders"), F.sum("chars").alias("chars"))
     )
-    share = F.when(F.col("is_declared"), _TEMPLATE_SHARE_IN_ARTICLE).otherwise(_TEMPLATE_SHARE)
-    needed = F.greatest(share * F.col("count"), F.lit(_FEWEST_TEMPLATE_PAGES))
-    is_constant = F.col("holders") >= needed
+
+    def clears(share: float, pages: int) -> Column:
+        return F.col("holders") >= F.greatest(share * F.col("count"), F.lit(pages))
+
+    in_article = F.when(F.col("is_declared"), clears(*_TEMPLATE_BAR_IN_ARTICLE))
+    is_constant = in_article.otherwise(clears(*_TEMPLATE_BAR))
     slots = checkpoint(
         lookup(texts, different.groupBy("host").count(), ["host"])
         .groupBy("host", "slot", "is_declared")
