@@ -6,7 +6,7 @@ potentials. Arrays keep labels on their first axis, and label 0 stands for no la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,9 @@ import pandas as pd
 _SWEEPS = 8
 # The share of its old value that a message keeps, which stops it from swinging around a loop.
 _DAMPING = 0.2
+_CUE_PRECISION = 0.9
+# Cues are trained to win by this much, so that they also hold beside doubts never seen with them.
+_CUE_MARGIN = 3.0
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,13 @@ class RandomField:
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """For each label and node, the probability that the node has the label."""
-        return _softmax(self._propagate(self._columns(graph), graph.edges)[0])
+        own = self._scores(self._columns(graph))
+        return _softmax(self._propagate(own, graph.edges, np.matmul)[0])
+
+    def best_labels(self, graph: Graph) -> np.ndarray:
+        """Each node's label in the likeliest labelling of the whole graph."""
+        own = self._scores(self._columns(graph))
+        return self._propagate(own, graph.edges, _max_product)[0].argmax(0)
 
     @staticmethod
     def fit(
@@ -49,14 +58,15 @@ class RandomField:
         *,
         steps: int = 80,
         ridge: float = 0.1,
-        cue_cost: float = 1.0,
         min_uses: int = 4,
+        min_cue_uses: int = 12,
     ) -> RandomField:
         """Maximise the likelihood of ``labels`` by Adam, with propagated beliefs for marginals.
 
         No edge may favour any labels over none at both ends. Otherwise a dense enough knot of
-        edges would talk itself into a label without any cue. A feature must mend about
-        ``cue_cost`` errors to become a cue at all, so that chance makes none.
+        edges would talk itself into a label without any cue. And so that chance makes no cues, a
+        feature may speak for a label only if it comes with that ``min_cue_uses`` times, and with
+        hardly any other.
         """
         keys, uses = np.unique(graph.features, return_counts=True)
         known = pd.Index(keys[uses >= min_uses])
@@ -66,19 +76,20 @@ class RandomField:
             np.zeros((len(graph.edges), label_count, label_count)),
         )
         columns, truth = model._columns(graph), np.eye(label_count)[:, labels]
-        doubts = np.unique(columns[graph.cues :])
+        support = model._sums_by_feature(columns[: graph.cues], truth)
+        is_cue = support >= np.maximum(min_cue_uses, _CUE_PRECISION * support.sum(0))
         tables = (model.weights, model.potentials)
         moments = [np.zeros((2, *table.shape)) for table in tables]
+        handicap = _CUE_MARGIN * is_cue[:, columns[: graph.cues]].any(1)
         for step in range(1, steps + 1):
-            gradients = model._gradients(columns, graph.edges, truth)
-            gradients[0][model.weights > 0] -= cue_cost
+            gradients = model._gradients(columns, graph.edges, truth, handicap)
             for table, gradient, (mean, square) in zip(tables, gradients, moments, strict=True):
                 gradient -= ridge * table
                 mean += 0.2 * (gradient - mean)
                 square += 0.1 * (gradient**2 - square)
                 table += 0.5 * (1 - step / (steps + 1)) * mean / (np.sqrt(square) + 1e-8)
             model.weights[0] = model.potentials[:, 0, 0] = 0
-            model.weights[:, doubts] = np.minimum(model.weights[:, doubts], 0)
+            np.minimum(model.weights, 0, out=model.weights, where=~is_cue)
             np.minimum(model.potentials, 0, out=model.potentials)
         return model
 
@@ -86,40 +97,44 @@ class RandomField:
         found = self.features.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
         return np.where(found < 0, len(self.features), found)
 
+    def _scores(self, columns: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(template, axis=1) for template in columns)
+
     def _propagate(
-        self, columns: np.ndarray, edges: Sequence[np.ndarray]
+        self, own: np.ndarray, edges: Sequence[np.ndarray], product: Callable[..., np.ndarray]
     ) -> tuple[np.ndarray, list[np.ndarray]]:
         """Log-beliefs, and for each kind of edge the log-messages to its first and second ends."""
-        own = sum(self.weights.take(template, axis=1) for template in columns)
         beliefs = own
         messages = [np.zeros((2, len(own), ends.shape[1])) for ends in edges]
         for _ in range(_SWEEPS):
             updated = own.copy()
             for ends, received, table in zip(edges, messages, np.exp(self.potentials), strict=True):
                 first, second = _cavities(beliefs, ends, received)
+                news = [product(table, second), product(table.T, first)]
                 received *= _DAMPING
-                received += (1 - _DAMPING) * np.log([table @ second, table.T @ first])
+                received += (1 - _DAMPING) * np.log(news)
                 for label, totals in enumerate(updated):
                     totals += np.bincount(ends.ravel(), received[:, label].ravel(), len(totals))
             beliefs = updated
         return beliefs, messages
 
     def _gradients(
-        self, columns: np.ndarray, edges: Sequence[np.ndarray], truth: np.ndarray
+        self, columns: np.ndarray, edges: Sequence, truth: np.ndarray, handicap: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected counts, of the features and of the pairs of labels."""
-        beliefs, messages = self._propagate(columns, edges)
-        by_feature = [
-            np.bincount(columns.ravel(), np.tile(errors, len(columns)), self.weights.shape[1])
-            for errors in truth - _softmax(beliefs)
-        ]
+        beliefs, messages = self._propagate(self._scores(columns) - handicap, edges, np.matmul)
         by_pair = []
         for ends, received, table in zip(edges, messages, np.exp(self.potentials), strict=True):
             first, second = _cavities(beliefs, ends, received)
             expected = table * (first / (first * (table @ second)).sum(0) @ second.T)
             by_pair.append(truth[:, ends[0]] @ truth[:, ends[1]].T - expected)
-        is_known = np.arange(self.weights.shape[1]) < len(self.features)
-        return np.stack(by_feature) * is_known, np.stack(by_pair)
+        return self._sums_by_feature(columns, truth - _softmax(beliefs)), np.stack(by_pair)
+
+    def _sums_by_feature(self, columns: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """For each label and known feature, the sum of ``amounts`` over the nodes that have it."""
+        width = len(self.features) + 1
+        sums = [np.bincount(columns.ravel(), np.tile(row, len(columns)), width) for row in amounts]
+        return np.stack(sums) * (np.arange(width) < len(self.features))
 
 
 def _cavities(beliefs: np.ndarray, ends: np.ndarray, received: np.ndarray) -> list[np.ndarray]:
@@ -127,6 +142,10 @@ def _cavities(beliefs: np.ndarray, ends: np.ndarray, received: np.ndarray) -> li
     return [_softmax(beliefs.take(ends[side], axis=1) - received[side]) for side in (0, 1)]
 
 
+def _max_product(table: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    return (table[:, :, None] * beliefs).max(1)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(0))
     return raised / raised.sum(0)

@@ -28,8 +28,6 @@ TAGGED_KINDS = ("person", "account", "secret")
 
 _CHARACTERS_AT_ONCE = 1 << 18
 _PASSAGE_CHARACTERS = 400
-# The examples are far richer in personal data than a corpus is, so even odds are not enough.
-_MOST_DOUBT = 0.25
 # A secret may hold punctuation, so it runs on to the last word character before a space or quote.
 _REST_OF_SECRET = re.compile(r"""(?:[^\s"'`,;&<>\w]{1,3}\w+)*""")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -110,8 +108,7 @@ def spans_of(texts: Sequence[str], tagger: RandomField) -> Iterator[list[Span]]:
 def _tagged_spans(texts: Sequence[str], tagger: RandomField) -> list[list[Span]]:
     """For each text, the runs of adjacent words whose likeliest label is the same entity."""
     words = word_graph(texts)
-    chances = tagger.marginals(words.graph)
-    labels = np.where(chances[0] < _MOST_DOUBT, chances.argmax(0), 0)
+    labels = tagger.best_labels(words.graph)
     found: list[list[Span]] = [[] for _ in texts]
     for node in np.flatnonzero(labels):
         owner, start, end = words.owners[node], int(words.starts[node]), int(words.ends[node])

@@ -11,6 +11,7 @@ import random
 import re
 import string
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from popstrata.llm.pii_patterns import Span
@@ -49,8 +50,13 @@ _KEY_FORMATS = (
     ("AIza", string.ascii_letters + string.digits, 35),
     ("ghp_", string.ascii_letters + string.digits, 36),
 )
-# Words that may be personal data already. Left in, they would teach that such data is harmless.
-_DOUBTFUL = re.compile(r"[0-9@=]|[A-Z]{12}")
+# Words and phrases of a passage that may be or introduce real personal data. Left in unmarked, they
+# would teach that such data is harmless.
+_DOUBTFUL_WORD = re.compile("|".join(["[@=]", *(prefix for prefix, _, _ in _KEY_FORMATS)]))
+_DOUBTFUL_PHRASE = re.compile(
+    "|".join(rf"\b{re.escape(one.split('{}')[0])}\S*" for one in chain(*_INTRODUCTIONS.values())),
+    re.IGNORECASE,
+)
 
 
 class Example(NamedTuple):
@@ -65,8 +71,8 @@ def invent_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[
     chance = random.Random(seed)
     examples = []
     for number in range(count):
-        passage = passages[number % len(passages)] if passages else ""
-        words = [word for word in passage.split(" ") if word and not _DOUBTFUL.search(word)]
+        passage = _DOUBTFUL_PHRASE.sub("", passages[number % len(passages)] if passages else "")
+        words = [word for word in passage.split(" ") if word and not _DOUBTFUL_WORD.search(word)]
         words += [_syllables(chance) for _ in range(20 - len(words))]
         parts = [Example(word, []) for word in words]
         for _ in range(chance.randint(0, 3)):
