@@ -41,6 +41,8 @@ _SKETCH_SIZE = 3
 # Log-ratios per byte are calibrated on a scale that is linear up to here, and logarithmic beyond.
 _FAINT_RATIO = 0.001
 _NEWTON_STEPS = 50
+# Intercept and slope before any example is seen: most text is not toxic.
+_PRIOR_CURVE = (-1.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -200,11 +202,11 @@ def _logistic_curve(ratios: DataFrame) -> tuple[float, float]:
     """Intercept and slope of the log-odds of ``toxic``, fitted on a histogram of all ``ratios``."""
     bins = ratios.groupBy(F.round(_compressed(F.col("log_ratio")), 2), "toxic").count().toArrow()
     values, labels, counts = (column.to_numpy() for column in bins.columns)
-    inputs, curve = np.stack([np.ones_like(values), values]), np.zeros(2)
+    inputs, curve = np.stack([np.ones_like(values), values]), np.array(_PRIOR_CURVE)
     # A unit ridge keeps the curve finite where the ratio parts the classes completely.
     for _ in range(_NEWTON_STEPS):
         chances = 0.5 + 0.5 * np.tanh(curve @ inputs / 2)
-        gradient = inputs @ (counts * (labels - chances)) - curve
+        gradient = inputs @ (counts * (labels - chances)) - (curve - _PRIOR_CURVE)
         curvature = (inputs * (counts * chances * (1 - chances))) @ inputs.T + np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve += step / max(1.0, np.abs(step).max())
