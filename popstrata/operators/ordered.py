@@ -61,11 +61,11 @@ def _comes_after(order: Order, bound: Column) -> Column:
     return follows
 
 
-def _slice_bounds(rows: DataFrame, group: Sequence[str], order: Order) -> Measured:
+def _slice_bounds(rows: DataFrame, group: Sequence[str], order: Order, hot_rows: int) -> Measured:
     """The ``_bounds`` between the slices of each hot group, in order. Lists their numbers."""
     spark = rows.sparkSession
     drawn = _with_partition_number(rows).select(*group, *order)
-    sample = measure(drawn.sample(min(1.0, _SIGHTINGS / hot_key_rows(spark)), seed=0))
+    sample = measure(drawn.sample(min(1.0, _SIGHTINGS / hot_rows), seed=0))
     if sample.row_count <= _SIGHTINGS:
         return sample
     wanted = _SIGHTINGS * _SLICES_PER_TASK * shuffle_partitions(spark)
@@ -83,10 +83,15 @@ def _slice_bounds(rows: DataFrame, group: Sequence[str], order: Order) -> Measur
 class _Pieces:
     """The windows and steps for working on pieces: the part of one group in one slice."""
 
-    def __init__(self, sampled: DataFrame, group: Sequence[str], order: Order) -> None:
+    def __init__(
+        self, sampled: DataFrame, group: Sequence[str], order: Order, row_count: int | None = None
+    ) -> None:
+        hot_rows = hot_key_rows(sampled.sparkSession)
+        if row_count is not None:
+            hot_rows = min(hot_rows, 1 + row_count // shuffle_partitions(sampled.sparkSession))
         self._group = list(group)
         self._cutting_order = {**order, _SLICE: F.asc}
-        self._bounds = _slice_bounds(sampled, group, self._cutting_order)
+        self._bounds = _slice_bounds(sampled, group, self._cutting_order, hot_rows)
         self.are_whole_groups = not self._bounds.listed
         # Spark sorts fastest where the first key tells rows apart, as a group's hash does.
         piece = Window.partitionBy(_GROUP_HASH, *group, _SLICE, "_task")
@@ -201,12 +206,18 @@ def with_rank(
 
 
 def with_running_sums(
-    rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    amounts: Sequence[str],
+    row_count: int | None = None,
 ) -> DataFrame:
     """For each non-null amount add ``<amount>_before``, its sum over the group's earlier rows, and
     ``<amount>_total``, its sum over the group. Tied rows follow each other in no set order.
+
+    If the ``row_count`` is known, a group is cut as soon as it exceeds one task's share of that.
     """
-    pieces = _Pieces(rows, group, order)
+    pieces = _Pieces(rows, group, order, row_count)
     earlier_rows = pieces.in_piece.rowsBetween(Window.unboundedPreceding, -1)
     totals = {f"{amount}_total": F.col(amount) for amount in amounts}
     in_piece = {f"_near_{amount}": F.sum(amount).over(earlier_rows) for amount in amounts}
