@@ -24,7 +24,7 @@ from popstrata.llm.batches import gathered
 from popstrata.llm.hilbert import Curve
 from popstrata.operators.lookup import lookup
 from popstrata.operators.ordered import with_running_sums
-from popstrata.workspace import shuffle_partitions, spill
+from popstrata.workspace import measure, shuffle_partitions, spill
 
 _HITS = "query bigint, vec_id bigint, score double"
 # A task compares at most this many rows with this many queries at a time.
@@ -155,10 +155,10 @@ def build_index(
                 yield keyed.append_column("curve", np.full(len(batch), number))
 
     is_row = F.col("vec_id").isNotNull().cast("int")
-    keyed = spill(points.mapInArrow(keys, "vec_id bigint, point bigint, key binary, curve bigint"))
-    keyed = keyed.withColumns({"rows": is_row, "queries": 1 - is_row})
+    keyed = points.mapInArrow(keys, "vec_id bigint, point bigint, key binary, curve bigint")
+    keyed = measure(keyed.withColumns({"rows": is_row, "queries": 1 - is_row}), store=spill)
     order = {"key": F.asc, "vec_id": F.asc}
-    places = with_running_sums(keyed, ["curve"], order, ["rows", "queries"])
+    places = with_running_sums(keyed.frame, ["curve"], order, ["rows", "queries"], keyed.row_count)
     places = spill(places.select("point", "vec_id", "curve", "rows_before", "queries_before"))
     return CurveIndex(queries, points, places, k)
 
