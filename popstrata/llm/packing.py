@@ -76,8 +76,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, capacity)))
 
     rows = pieces.select(F.struct("*").alias("row"), "length", "doc_id", "start")
-    order = {"doc_id": F.asc, "start": F.asc}
-    ranked = with_running_sums(rows.withColumn("pieces", F.lit(1)), ["length"], order, ["pieces"])
+    rows, order = rows.withColumn("pieces", F.lit(1)), {"doc_id": F.asc, "start": F.asc}
+    ranked = with_running_sums(rows, ["length"], order, ["pieces"], sum(histogram.values()))
     rank = F.col("pieces_before")
     place = (rank - F.col("first_rank")).alias("place")
     return (
