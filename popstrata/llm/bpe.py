@@ -32,7 +32,7 @@ from popstrata.llm.vocabulary import Vocabulary
 from popstrata.workspace import shuffle_partitions, spill
 
 _TEXT_BYTES_AT_ONCE = 1 << 20
-_BLOCK_BYTES = 48 << 20
+_BLOCK_BYTES = 64 << 20
 _WORDS_PER_BATCH = 200_000
 _IDS_PER_BATCH = 500_000
 _REQUEST_BYTES_AT_ONCE = 8 << 20
@@ -116,6 +116,8 @@ def _encoded(
             _unpack(block[name][0].as_py()) for name in ("shards", "positions", "word_counts")
         )
         ids_of_entry = ids.take(np.argsort(np.argsort(shard_of_entry, kind="stable")))
+        last = np.flatnonzero(positions == positions.max(initial=0))
+        positions[last] = np.minimum(positions[last] + np.arange(len(last)), len(ids) - 1)
         first_words, batches = offsets_of(counts), []
         for start, end in ranges_of(counts, _WORDS_PER_BATCH):
             bounds = first_words[start : end + 1]
@@ -138,7 +140,8 @@ def _word_blocks(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataF
     """Split each ``text`` into words, and store the rows as numbered blocks.
 
     A block's entries are its distinct words, the most frequent first, which makes ``positions``
-    small. ``shards`` has each entry's shard, and ``requests`` each shard's entries in order.
+    small. Those that occur once come last, in their order in the text, and share one number.
+    ``shards`` has each entry's shard, and ``requests`` each shard's entries in order.
     """
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -146,9 +149,11 @@ def _word_blocks(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataF
 
     def block_of(table: pa.Table) -> pa.RecordBatch:
         coded = pc.list_flatten(table["words"]).dictionary_encode().combine_chunks()
-        by_frequency = np.argsort(-coded.indices.value_counts().field("counts").to_numpy())
+        uses = coded.indices.value_counts().field("counts").to_numpy()
+        by_frequency = np.argsort(-uses, kind="stable")
         entries = coded.dictionary.take(by_frequency)
-        positions = pa.array(np.argsort(by_frequency), pa.int32()).take(coded.indices)
+        numbers = np.minimum(np.argsort(by_frequency), (uses > 1).sum())
+        positions = pa.array(numbers, pa.int32()).take(coded.indices)
         shard_of_entry = np.fromiter(map(xxh32_intdigest, np.asarray(entries)), np.int64) % shards
         by_shard = entries.take(np.argsort(shard_of_entry, kind="stable"))
         # Even a block without words asks one shard, so that every block gets an answer.

@@ -21,7 +21,8 @@ from tests.llm.texts import ODD_ROWS, documents, write_documents
 FRAGMENTS = [
     *"ab1'sT.,-_<|>\"",
     *" \t\n\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000\u180e\u200b\ufeff",
-    *["  ", "'ll", "'re", " 's", "<|endoftext|>", "<|endof", "é", "e\u0301", "ß", "中", "😀", "²", "٣"],
+    *["  ", "'ll", "'re", " 's", "<|endoftext|>", "<|endof"],
+    *["é", "e\u0301", "ß", "中", "😀", "²", "٣"],
     # Letters that only recent versions of Unicode have.
     *["\U0001e4d0", "\U00011f04", "\u0870"],
 ]
