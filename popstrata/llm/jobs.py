@@ -109,7 +109,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity, the limit of its language, and whether it is kept."""
+    """Each document's perplexity, the threshold of its language, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     return score_quality(docs, trusted_ids(spark, data_dir)).drop("text_hash")
 

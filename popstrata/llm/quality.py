@@ -1,7 +1,7 @@
 """A quality filter: how perplexed a Kneser-Ney model of trusted text is by each document.
 
-Languages differ in how predictable their bytes are, so each has a limit of its own. It comes from
-trusted documents that the model was not shown, since a model finds its own training text too easy.
+Languages differ in how predictable their bytes are, so each has a threshold of its own. It comes
+from trusted documents that the model was not shown, since a model finds its training text too easy.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from popstrata.llm.rows import text_hash, without
 from popstrata.operators.lookup import lookup
 from popstrata.workspace import measure, spill
 
-# One in this many trusted texts sets the limits instead of training the model.
+# One in this many trusted texts sets the thresholds instead of training the model.
 _FOLDS = 5
 # Quantiles are read from a histogram of all log-perplexities, whose bins are 0.1% wide.
 _BINS_PER_NAT = 1000
@@ -32,7 +32,7 @@ def score_quality(
     tolerance: float = 3.0,
     min_trusted: int = 20,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, ``lang``, ``perplexity``, ``limit`` and ``kept``.
+    """Per row: ``doc_id``, ``text_hash``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. Perplexity is per byte. A
     document is kept up to ``tolerance`` times the ``quantile`` of its language's held-out trusted
@@ -59,9 +59,9 @@ def score_quality(
         )
     )
     typical = _typical_perplexities(scores, quantile, min_trusted)
-    limits = typical.select("lang", (F.col("typical") * tolerance).alias("limit"))
-    kept = F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))
-    return lookup(scores, limits, ["lang"]).drop("is_yardstick").withColumn("kept", kept)
+    thresholds = typical.select("lang", (F.col("typical") * tolerance).alias("threshold"))
+    kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
+    return lookup(scores, thresholds, ["lang"]).drop("is_yardstick").withColumn("kept", kept)
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, **settings: float) -> DataFrame:
@@ -87,7 +87,7 @@ def stutter_masked(text: bytes) -> bytes:
 
 
 def _typical_perplexities(scores: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
-    """Per ``lang``, the ``typical`` perplexity that its limit is a multiple of."""
+    """Per ``lang``, the ``typical`` perplexity that its threshold is a multiple of."""
     language = Window.partitionBy("lang")
 
     def bin_reaching(share: float, count: str) -> Column:

@@ -20,7 +20,7 @@ REPORT_COLUMNS = {
     jobs.near_duplicates: "doc_id fingerprint component_id",
     jobs.token_round_trip: "doc_id n_tokens ids_sha256 decoded_sha256",
     jobs.personal_data: "doc_id n_email n_ip n_card n_phone base_sha256 spans",
-    jobs.quality_scores: "doc_id lang perplexity limit kept",
+    jobs.quality_scores: "doc_id lang perplexity threshold kept",
     jobs.packed_pieces: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
     jobs.archive_round_trip: "page_id payload_bytes payload_digest record_type refers_to",
     jobs.exact_duplicates: "doc_id keep_id group_size kept text_sha256",

@@ -88,7 +88,7 @@ def test_the_log_ratio_is_that_of_two_whole_models(spark):
     assert found == pytest.approx(expected, abs=1e-3) and found[1] > 3
 
 
-def test_quality_limits_go_by_language_and_catch_every_kind_of_junk(spark, at_any_size):
+def test_quality_thresholds_go_by_language_and_catch_every_kind_of_junk(spark, at_any_size):
     random = Random(3)
     good = [(n, prose(random, 120, lang), lang) for n, lang in enumerate(["aa", "bb"] * 150)]
     # The junk is made up: shouting, symbols, stutter and keyboard noise.
@@ -107,12 +107,12 @@ def test_quality_limits_go_by_language_and_catch_every_kind_of_junk(spark, at_an
     assert_same_rows(kept.select("doc_id", "text", "lang"), good + good[:1] + untrained)
 
 
-def test_a_limit_is_a_multiple_of_the_quantile_of_unseen_trusted_texts(spark):
+def test_a_threshold_is_a_multiple_of_the_quantile_of_unseen_trusted_texts(spark):
     random = Random(4)
     docs = documents(spark, [(n, prose(random, 30), "aa") for n in range(200)])
     scores = score_quality(docs, docs, quantile=0.75, tolerance=1.5).collect()
     unseen = sorted(row.perplexity for row in scores if row.text_hash % 5 == 0)
-    (limit,) = {row.limit for row in scores}
+    (limit,) = {row.threshold for row in scores}
     assert limit == pytest.approx(1.5 * unseen[math.ceil(0.75 * len(unseen)) - 1], rel=0.002)
 
 

@@ -15,7 +15,7 @@ from tests.building import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row digest text_hash fingerprint keep_id group_size kept place count ids length score spans"
-    " host pattern blocks payload refers_to original vector point limit perplexity n"
+    " host pattern blocks payload refers_to original vector point threshold perplexity n"
 ).split()
 
 _SYLLABLES = {
