@@ -21,6 +21,7 @@ TEST_SETTINGS = {
     # Failed tasks and stages are tried again, as they would be on a cluster.
     "spark.master": "local[4,2]",
     "spark.stage.maxConsecutiveAttempts": "100",
+    "spark.driver.memory": "3g",
     # Jobs this short end before the optimising compiler could pay off.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

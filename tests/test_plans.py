@@ -88,7 +88,7 @@ def test_estimates_that_serve_twice_are_read_once(spark, sample_dir, name):
     assert "".join(final_plans).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("hot_rows", ["100", "1000000"])
+@pytest.mark.parametrize("hot_rows", ["5", "1000000000"])
 @pytest.mark.parametrize("module", [datasets, indicators])
 def test_ranking_adds_one_shuffle_even_for_hot_groups(spark, sample_dir, module, hot_rows):
     frames, added = type(spark.range(0)), []
@@ -101,11 +101,12 @@ def test_ranking_adds_one_shuffle_even_for_hot_groups(spark, sample_dir, module,
         with spy as cut:
             ranked = with_rank(rows, *arguments, **options)
         stored = [call.args[0] for call in cut.call_args_list if "_rank" in call.args[0].columns]
-        assert bool(stored) == (hot_rows == "100")
+        assert bool(stored) == (hot_rows == "5")
         added.append(shuffles((stored or [ranked])[0]) - shuffles(rows))
         return ranked
 
     job = JOBS["gold_many_tables" if module is datasets else "category_share"]
     with settings(spark, {HOT_KEY_ROWS: hot_rows}), patch.object(module, "with_rank", counted):
-        job(spark, sample_dir)
+        with patch("popstrata.operators.ordered._SIGHTINGS", 5):
+            job(spark, sample_dir)
     assert added == [1]
