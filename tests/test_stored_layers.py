@@ -188,6 +188,8 @@ def test_the_keys_of_the_star_outlast_new_and_absent_members(spark, lake, tmp_pa
         return {fact.Cod_UF: (fact.territory_key, fact.measure_key) for fact in facts}
 
     write_input(tmp_path, "dataset_catalog", [("d", True, False)])
+    write_input(tmp_path, "territories", [])
+    write_input(tmp_path, "federal_units", [])
     assert keys_after_loading(1, "b", "c") == {"b": (1, 1), "c": (2, 2)}
     assert keys_after_loading(2, "a", "b") == {"a": (3, 3), "b": (1, 1)}
     assert keys_after_loading(3, "c") == {"c": (2, 2)}
