@@ -107,6 +107,6 @@ def test_ranking_adds_one_shuffle_even_for_hot_groups(spark, sample_dir, module,
 
     job = JOBS["gold_many_tables" if module is datasets else "category_share"]
     with settings(spark, {HOT_KEY_ROWS: hot_rows}), patch.object(module, "with_rank", counted):
-        with patch("popstrata.operators.ordered._SIGHTINGS", 5):
+        with patch.multiple("popstrata.operators.ordered", _SIGHTINGS=5, _SLICES_PER_TASK=500):
             job(spark, sample_dir)
     assert added == [1]
