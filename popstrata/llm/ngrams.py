@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,11 @@ def context_of(gram: Column) -> Column:
     return F.shiftright(gram, 8)
 
 
+def length_of(gram: Column) -> Column:
+    """The number of bytes in ``gram``."""
+    return F.shiftright(F.length(F.hex(gram)), 1)
+
+
 def suffix_of(gram: Column, length: Column) -> Column:
     """The last ``length`` bytes of ``gram``."""
     marker = F.call_function("shiftleft", F.lit(1).cast("long"), length * 8)
@@ -85,8 +91,9 @@ def sum_weights(
     """
     _check(order)
     units = F.round(F.col("weight") * _UNITS).cast("long").alias("units")
-    table = measure(weights.select("gram", units, "uses").where(F.col("units") != 0))
-    shortcut = _Shortcut.of(table.frame, hot_grams)
+    weights = weights.select("gram", units, "uses").where(F.col("units") != 0)
+    table = measure(weights, listing=length_of(F.col("gram")))
+    shortcut = _Shortcut.of(table.frame, [n for n in table.listed if n <= order], hot_grams)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _BYTES_AT_ONCE):
@@ -116,15 +123,17 @@ def sum_weights(
 class _Shortcut:
     """What every task knows of a weight table: its hot n-grams, and a bit filter of all of them.
 
-    The filter spares the join most n-grams that the table lacks. It never changes a sum.
+    The filter spares the join most n-grams that the table lacks. It never changes a sum. The
+    ``markers`` are the leading bits that occur in the table, one for each length worth a look.
     """
 
     grams: pd.Index
     units: np.ndarray
     bit_filter: np.ndarray
+    markers: np.ndarray
 
     @staticmethod
-    def of(table: DataFrame, hot_grams: int) -> _Shortcut:
+    def of(table: DataFrame, lengths: Sequence[int], hot_grams: int) -> _Shortcut:
         hot = table.orderBy(F.desc("uses"), "gram").limit(hot_grams).toArrow()
         bit = (F.col("gram") % _FILTER_BITS).cast("int")
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
@@ -132,29 +141,76 @@ class _Shortcut:
         bit_filter = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
         bit_filter[words[0].to_numpy()] = words[1].to_numpy()
         # The last weight is what the index -1 of a missing n-gram picks.
-        return _Shortcut(pd.Index(hot["gram"].to_numpy()), np.append(hot["units"], 0), bit_filter)
+        units, markers = np.append(hot["units"], 0), 256 ** np.array(sorted(lengths), np.int64)
+        return _Shortcut(pd.Index(hot["gram"].to_numpy()), units, bit_filter, markers)
 
     def tally(self, stream: bytes, lengths: np.ndarray, order: int) -> tuple[np.ndarray, pa.Array]:
-        """Per text: the units of its hot n-grams, and the counts of others that may have some."""
+        """Per text: the units of its hot n-grams, and the counts of others that may have some.
+
+        No n-gram looks across a boundary, so a segment that recurs is looked up only once.
+        """
+        ends = np.flatnonzero(np.frombuffer(stream, np.uint8) == BOUNDARY[0]) + 1
+        codes, distinct, sizes = _distinct_segments(stream, ends)
+        units, others = self._tally_segments(distinct, sizes, order)
+        edges = np.searchsorted(ends, offsets_of(lengths), side="right")
+
+        widths = others.value_lengths().to_numpy()
+        owners, held, repeats = _counts_between(edges, codes, widths > 0)
+        grams, counts = others.take(held).flatten().flatten()
+        owners, repeats = np.repeat(owners, widths[held]), np.repeat(repeats, widths[held])
+        counted = _counts_per_owner(len(lengths), owners, grams, counts.to_numpy() * repeats)
+        return _sums_between(edges, units[codes]), counted
+
+    def _tally_segments(
+        self, stream: bytes, lengths: np.ndarray, order: int
+    ) -> tuple[np.ndarray, pa.ListArray]:
         bounds, hot_units, others = offsets_of(lengths), np.zeros(len(lengths), np.int64), []
         for start, grams in _windows(stream, order):
             codes, distinct = pd.factorize(grams, size_hint=len(grams) // 8)
-            suffixes = np.stack([distinct % 256**n + 256**n for n in range(order + 1)], axis=1)
+            suffixes = distinct[:, None] & (self.markers - 1) | self.markers
             found = self.grams.get_indexer(suffixes.ravel()).reshape(suffixes.shape)
             edges = np.clip(bounds - start, 0, len(grams))
-            hot_units += np.diff(offsets_of(self.units[found].sum(1)[codes])[edges])
-
-            bits = suffixes % _FILTER_BITS
-            is_other = (found < 0) & ((self.bit_filter[bits >> 6] >> (bits & 63)) & 1 == 1)
-            places = np.flatnonzero(is_other.any(1)[codes])
-            owners = np.searchsorted(edges, places, side="right") - 1
-            pairs, counts = np.unique(owners * len(distinct) + codes[places], return_counts=True)
-            owners, codes = np.divmod(pairs, len(distinct))
-            pair, length = np.nonzero(is_other[codes])
-            others.append((owners[pair], suffixes[codes[pair], length], counts[pair]))
+            hot_units += _sums_between(edges, self.units[found].sum(1)[codes])
+
+            is_other = found < 0
+            bits = suffixes[is_other] % _FILTER_BITS
+            is_other[found < 0] = (self.bit_filter[bits >> 6] >> (bits & 63)) & 1
+            owners, held, counts = _counts_between(edges, codes, is_other.any(1))
+            pair, length = np.nonzero(is_other[held])
+            others.append((owners[pair], suffixes[held[pair], length], counts[pair]))
         owners, grams, counts = map(np.concatenate, zip(*others, strict=True))
-        counted = pa.StructArray.from_arrays([grams, counts], ["gram", "count"])
-        return hot_units, lists_of(np.bincount(owners, minlength=len(lengths)), counted)
+        return hot_units, _counts_per_owner(len(lengths), owners, grams, counts)
+
+
+def _distinct_segments(stream: bytes, ends: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
+    """Each segment's number among the distinct ones; those in one stream; and their lengths."""
+    buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(stream)]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(ends), buffers).dictionary_encode()
+    lengths = pc.binary_length(coded.dictionary).to_numpy()
+    distinct = coded.dictionary.buffers()[2].slice(0, lengths.sum()).to_pybytes()
+    return coded.indices.to_numpy(), distinct, lengths
+
+
+def _sums_between(edges: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(amounts)[edges])
+
+
+def _counts_between(
+    edges: np.ndarray, codes: np.ndarray, is_wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretch, code and count of each wanted code in each stretch between two ``edges``."""
+    places = np.flatnonzero(is_wanted[codes])
+    owners = np.searchsorted(edges, places, side="right") - 1
+    pairs, counts = np.unique(owners * len(is_wanted) + codes[places], return_counts=True)
+    return *np.divmod(pairs, len(is_wanted)), counts
+
+
+def _counts_per_owner(
+    size: int, owners: np.ndarray, grams: np.ndarray | pa.Array, counts: np.ndarray
+) -> pa.ListArray:
+    """``size`` lists of ``gram`` and ``count``, from entries in the order of their ``owners``."""
+    counted = pa.StructArray.from_arrays([grams, counts], ["gram", "count"])
+    return lists_of(np.bincount(owners, minlength=size), counted)
 
 
 def _check(order: int) -> None:

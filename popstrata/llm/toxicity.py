@@ -34,7 +34,10 @@ from popstrata.operators.lookup import lookup
 from popstrata.workspace import spill
 
 _CLASSES = ("ordinary", "toxic")
-_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+_GAP = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
+_ASCII = bytes(range(128))
+_ASCII_GAPS = bytes(byte for byte in _ASCII if not chr(byte).isalnum())
+_GAPS_TO_SPACES = bytes.maketrans(_ASCII_GAPS, b" " * len(_ASCII_GAPS))
 _SHINGLE_WORDS = 5
 # Texts with a similarity of 0.8 share one of this many least shingle hashes 99 times in 100.
 _SKETCH_SIZE = 3
@@ -98,12 +101,12 @@ def train_toxicity(
 
 def words(text: bytes) -> bytes:
     """The lower-cased words of ``text``, each a segment of its own."""
-    return _segments(_WORD.findall(text.decode(errors="replace").lower()))
+    return BOUNDARY.join(_split(text))
 
 
 def distinct_words(text: bytes) -> bytes:
     """Like :func:`words`, with each word once."""
-    return BOUNDARY.join(dict.fromkeys(words(text).split(BOUNDARY)))
+    return BOUNDARY.join(dict.fromkeys(_split(text)))
 
 
 def log_ratio_weights(
@@ -150,8 +153,15 @@ def log_ratio_weights(
     return summed(additive_terms(grams, gain_ratio, F.log(backoff_ratio)))
 
 
-def _segments(parts: list[str]) -> bytes:
-    return " ".join(parts).encode().replace(b" ", BOUNDARY)
+def _split(text: bytes) -> list[bytes]:
+    """The lower-cased runs of letters, marks and numbers.
+
+    A byte table finds the ASCII gaps. Only a text that has others needs the far slower pattern.
+    """
+    text = text.decode(errors="replace").lower().encode()
+    if _GAP.search(text.translate(None, _ASCII).decode()):
+        text = _GAP.sub(" ", text.decode()).encode()
+    return text.translate(_GAPS_TO_SPACES).split()
 
 
 def _is_sign(ordinary: int, toxic: int, min_ratio: float, min_evidence: float) -> Column:

@@ -10,12 +10,15 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+import regex
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from popstrata.llm import ngrams
 from popstrata.llm.jobs import quality_scores, toxicity_scores
 from popstrata.llm.kneser_ney import KneserNey
-from popstrata.llm.ngrams import count_ngrams, sum_weights
+from popstrata.llm.ngrams import BOUNDARY, count_ngrams, sum_weights
 from popstrata.llm.quality import drop_low_quality, score_quality, single_spaced
 from popstrata.llm.tables import read_table
 from popstrata.llm.toxicity import log_ratio_weights, train_toxicity, words
@@ -50,6 +53,12 @@ def test_log_likelihoods_equal_the_textbook_whichever_grams_are_hot(spark, spell
         assert totals_of(docs, weights, spelling, order, hot_grams=10) == all_hot
 
 
+@given(st.binary() | st.text().map(str.encode) | st.text("aZ9_ é—İ\u0301\x1c").map(str.encode))
+def test_words_are_the_runs_of_letters_marks_and_numbers(text):
+    runs = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.decode(errors="replace").lower())
+    assert words(text) == BOUNDARY.join(run.encode() for run in runs)
+
+
 def test_the_log_ratio_is_that_of_two_whole_models(spark):
     random, order = Random(2), 3
     texts = [prose(random, 3_000), prose(random, 400) + " taxzo tazzo" * 20]
