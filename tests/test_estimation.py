@@ -86,8 +86,9 @@ def assert_dominant_territories_are_found(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in definition_files()])
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows_but_the_list_of_gold_tables(spark, empty_dir, name):
+    expected_rows = 3 if name == "gold_table_locations" else 0
+    assert len(JOBS[name](spark, empty_dir).collect()) == expected_rows
 
 
 def test_coverage_is_within_five_percent(spark, data_dir):
