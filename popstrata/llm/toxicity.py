@@ -4,8 +4,8 @@ Both model the bytes of each word, so an insult is known by its stem whatever it
 judged by the difference of its two log-likelihoods per byte.
 
 Two models that were estimated apart would mostly differ by chance: in their rare words, and in
-their mix of languages. So they share all backoff counts, and an n-gram of the full length keeps
-counts of its own only if it is clearly more frequent in toxic text.
+their mix of languages. So they share all backoff counts, and each class's count of a full-length
+n-gram is shrunk toward the pooled one: the less, the more evidently it is a sign of toxicity.
 """
 
 from __future__ import annotations
@@ -75,9 +75,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from all ``examples`` (``doc_id``, ``text``, ``toxic``) whose label is 0 or 1.
 
-    An n-gram is a sign of toxicity if it is over ``min_ratio`` times as frequent in toxic text,
-    with a G statistic of ``min_evidence``; the default is significance at 0.1%. Copies and near
-    copies count once, and so does a word within its text, so that no single text makes a sign.
+    An n-gram is a sign of toxicity if it is over ``min_ratio`` times as frequent in toxic text.
+    Its class counts weigh in by the chance of that, and outweigh the pooled count from a G
+    statistic of ``min_evidence`` on; the default is significance at 0.1%. Copies and near copies
+    count once, and so does a word within its text, so that no single text weighs much.
     Without examples of both classes there are no signs, and all texts get the same score.
     """
     labelled = examples.select("doc_id", "text", F.col("toxic").cast("int"))
@@ -114,34 +115,29 @@ def log_ratio_weights(
 ) -> DataFrame:
     """Weights whose sum over a text is its toxic minus its ordinary log-likelihood.
 
-    ``counts`` has ``gram``, ``ordinary``, ``toxic`` and their sum ``count``. The two models are
-    equal in contexts that no sign continues, so only the other contexts get weights.
+    ``counts`` has ``gram``, ``ordinary``, ``toxic`` and their sum ``count``. A class's model
+    blends its own count of each n-gram with its part of the pooled one, and so do its discounts.
     """
     totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _CLASSES)).first()
     shared = KneserNey(counts.select("gram", "count"), order)
-    is_sign, count = F.col("is_sign"), F.col("count")
-    sign = _is_sign(*totals, min_ratio, min_evidence) if all(totals) else F.lit(False)
-    grams = (
-        with_context(counts.withColumn("is_sign", sign))
-        .withColumn("signs", context_sum(is_sign.cast("int")))
-        .where(F.col("signs") > 0)
-    )
+    chance = _sign_chance(*totals, min_ratio, min_evidence) if all(totals) else F.lit(0.0)
+    grams = with_context(counts.withColumn("sign", chance))
+    sign, count = F.col("sign"), F.col("count")
 
     def unremarkable(amount: Column) -> Column:
-        return context_sum(F.when(is_sign, 0).otherwise(amount))
+        return context_sum((1 - sign) * amount)
+
+    def blended(own: Column, pooled: Column) -> Column:
+        return sign * (own + F.col("unmet")) + (1 - sign) * F.col("part") * pooled
 
     for name in _CLASSES:
-        # A class takes its part of the pooled count of each n-gram that is no sign.
         own_count, prior = F.col(name), totals[name] / max(sum(totals), 1)
         part = (unremarkable(own_count) + prior) / (unremarkable(count) + 1)
-        grams = grams.withColumns(
-            {
-                "part": F.when(is_sign, 1.0).otherwise(part),
-                "basis": F.when(is_sign, own_count).otherwise(count),
-            }
-        )
-        part, basis = F.col("part"), F.col("basis")
-        own, backoff = shares(part * basis, part * shared.discount(basis, order))
+        # A class that never met a context backs off there, by a count that is wholly discounted.
+        unmet = F.when(context_sum(own_count) == 0, prior).otherwise(0.0)
+        grams = grams.withColumns({"part": part, "unmet": unmet})
+        discount = blended(shared.discount(own_count, order), shared.discount(count, order))
+        own, backoff = shares(blended(own_count, count), discount)
         grams = grams.withColumns({f"{name}_own": own, f"{name}_backoff": backoff})
 
     def log_gain(name: str) -> Column:
@@ -164,8 +160,12 @@ def _split(text: bytes) -> list[bytes]:
     return text.translate(_GAPS_TO_SPACES).split()
 
 
-def _is_sign(ordinary: int, toxic: int, min_ratio: float, min_evidence: float) -> Column:
-    """A one-sided G test against an n-gram being just ``min_ratio`` times as frequent."""
+def _sign_chance(ordinary: int, toxic: int, min_ratio: float, min_evidence: float) -> Column:
+    """The chance that an n-gram is over ``min_ratio`` times as frequent in toxic text.
+
+    Half the G statistic is a log-likelihood ratio. It speaks for a sign above ``min_ratio`` and
+    against one below, and the odds are even at ``min_evidence``.
+    """
     toxic_share = min_ratio * toxic / (min_ratio * toxic + ordinary)
 
     def term(name: str, share: float) -> Column:
@@ -173,7 +173,8 @@ def _is_sign(ordinary: int, toxic: int, min_ratio: float, min_evidence: float) -
         return F.when(seen > 0, seen * F.log(seen / (F.col("count") * share))).otherwise(0.0)
 
     evidence = 2 * (term("toxic", toxic_share) + term("ordinary", 1 - toxic_share))
-    return (F.col("toxic") > F.col("count") * toxic_share) & (evidence >= min_evidence)
+    side = F.signum(F.col("toxic") - F.col("count") * toxic_share)
+    return 1 / (1 + F.exp((min_evidence - side * evidence) / 2))
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:

@@ -66,21 +66,24 @@ def test_the_log_ratio_is_that_of_two_whole_models(spark):
     pooled, sizes = counts[0] + counts[1], [count.total() for count in counts]
     shared = PlainKneserNey(pooled, order)
 
-    def is_sign(gram):
+    def sign(gram):
         rates = [sizes[0] / (sizes[0] + 2 * sizes[1]), 2 * sizes[1] / (sizes[0] + 2 * sizes[1])]
         seen = [(counts[label][gram], rates[label] * pooled[gram]) for label in (0, 1)]
-        return seen[1][0] > seen[1][1] and 2 * sum(o * math.log(o / e) for o, e in seen if o) >= 10
+        likelihood = math.prod((o / e) ** o for o, e in seen)
+        odds = math.exp(-10 / 2) * (likelihood if seen[1][0] > seen[1][1] else 1 / likelihood)
+        return odds / (1 + odds)
 
     def probability(label, gram):
         rivals, lower = shared.following.get(gram[:-1], {}), shared.probability(gram[1:])
-        plain = [rival for rival in rivals if not is_sign(rival)]
-        part = sum(counts[label][rival] for rival in plain) + sizes[label] / sum(sizes)
-        part /= sum(pooled[rival] for rival in plain) + 1
-        used = {r: (1, counts[label][r]) if is_sign(r) else (part, pooled[r]) for r in rivals}
-        total = sum(share * count for share, count in used.values())
-        freed = sum(share * shared.discount(count, order) for share, count in used.values())
-        share, count = used.get(gram, (0, 0))
-        own = share * (count - shared.discount(count, order))
+        part = sum((1 - sign(r)) * counts[label][r] for r in rivals) + sizes[label] / sum(sizes)
+        part /= sum((1 - sign(r)) * pooled[r] for r in rivals) + 1
+        used = [(r, sign(r), counts[label][r]) for r in rivals]
+        used += [(r, (1 - sign(r)) * part, pooled[r]) for r in rivals]
+        is_met = any(counts[label][r] for r in rivals)
+        unmet = 0 if is_met else sum(map(sign, rivals)) * sizes[label] / sum(sizes)
+        total = unmet + sum(share * n for _, share, n in used)
+        freed = unmet + sum(share * shared.discount(n, order) for _, share, n in used)
+        own = sum(share * (n - shared.discount(n, order)) for r, share, n in used if r == gram)
         return (own + freed * lower) / total if total else lower
 
     for label in (0, 1):
@@ -170,6 +173,20 @@ def test_held_out_toxicity_is_found_despite_wrong_labels_and_masses_of_near_copi
     assert sum(row.predicted != truth[row.doc_id] for row in unseen) <= 2
 
 
+def test_a_rare_insult_scores_above_an_equally_rare_harmless_word(spark):
+    random = Random(6)
+    rows = [(n, prose(random, 40), int(n % 4 == 0)) for n in range(80)]
+    # The words are made up: a harmless one and an insult of the same build, in one to three texts.
+    pairs = [("bcbbc", "fgffg"), ("hjhhj", "qwqqw"), ("xyxxy", "z7zz7")]
+    for times, pair in enumerate(pairs, 1):
+        for toxic in (0, 1) * times:
+            rows.append((len(rows), f"{prose(random, 40)} {pair[toxic]}", toxic))
+    model = train_toxicity(frame(spark, rows, "doc_id long, text string, toxic int"))
+    probes = documents(spark, enumerate(word for pair in pairs for word in pair))
+    ratios = {row.text: row.log_ratio for row in model.score(probes, ["text"]).collect()}
+    assert all(ratios[insult] > ratios[harmless] + 1e-5 for harmless, insult in pairs)
+
+
 @pytest.mark.parametrize(("label", "is_toxic"), [(None, False), (0, False), (1, True)])
 def test_without_both_classes_all_texts_get_one_score(spark, label, is_toxic):
     docs = documents(spark, ODD_ROWS)
