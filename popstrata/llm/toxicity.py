@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,12 @@ _ASCII = bytes(range(128))
 _ASCII_GAPS = bytes(byte for byte in _ASCII if not chr(byte).isalnum())
 _GAPS_TO_SPACES = bytes.maketrans(_ASCII_GAPS, b" " * len(_ASCII_GAPS))
 _SHINGLE_WORDS = 5
+_COPY_SIMILARITY = 0.8
 # Texts with a similarity of 0.8 share one of this many least shingle hashes 99 times in 100.
 _SKETCH_SIZE = 3
+# A common line can hold all the least hashes. So texts also meet by eight bands, each of the four
+# hashes that come next after these points.
+_BAND_POINTS = (np.arange(-16, 16, dtype=np.int64) << 59).reshape(4, 8)
 # Log-ratios per byte are calibrated on a scale that is linear up to here, and logarithmic beyond.
 _FAINT_RATIO = 0.001
 _NEWTON_STEPS = 50
@@ -178,21 +183,25 @@ def _sign_chance(ordinary: int, toxic: int, min_ratio: float, min_evidence: floa
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Drop the examples that share one of their least shingle hashes with an earlier one.
+    """Drop the examples whose shingles have a Jaccard similarity of 0.8 with an earlier one's.
 
-    Only examples with the same label are compared, since an insult may be all that parts two.
+    Each is checked against the first holder of each mark in its sketch. Only examples with the same
+    label are compared, since an insult may be all that parts two.
     """
 
     @F.arrow_udf("array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        hashes = (shingle_hashes(text.as_py(), _SHINGLE_WORDS).view(np.int64) for text in texts)
-        return pa.array([np.unique(some)[:_SKETCH_SIZE] for some in hashes], pa.list_(pa.int64()))
+        return pa.array([_sketch(_shingles(text.as_py())) for text in texts], pa.list_(pa.int64()))
 
-    sketches = spill(
-        examples.select(
-            "doc_id", text_hash(), "toxic", sketch(whole_text().cast("binary")).alias("sketch")
-        )
-    )
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
+        shingles, pairs = lru_cache(8)(_shingles), zip(texts, others, strict=True)
+        found = [_jaccard(shingles(one.as_py()), shingles(other.as_py())) for one, other in pairs]
+        return pa.array(found, pa.float64())
+
+    text = whole_text().cast("binary").alias("text")
+    texts = examples.select("doc_id", text_hash(), "toxic", text)
+    sketches = spill(texts.select(*ROW_KEY, "toxic", sketch("text").alias("sketch")))
     itself = F.struct(*ROW_KEY)
     marks = sketches.withColumn("mark", F.explode("sketch"))
     firsts = (
@@ -201,10 +210,37 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     later = lookup(marks, firsts, ["toxic", "mark"], "inner").where(itself != F.col("first"))
-    copies = later.select(*ROW_KEY, F.lit(False).alias("kept")).distinct()
+    pairs = spill(later.select(*ROW_KEY, "first").distinct())
+    originals = texts.select(itself.alias("first"), F.col("text").alias("original"))
+    originals = lookup(originals, pairs.select("first").distinct(), ["first"], "semi")
+    candidates = lookup(texts, pairs, ROW_KEY, "inner")
+    copies = (
+        lookup(candidates, originals.dropDuplicates(["first"]), ["first"], "inner")
+        .where(similarity("text", "original") >= _COPY_SIMILARITY)
+        .select(*ROW_KEY, F.lit(False).alias("kept"))
+        .distinct()
+    )
     return keep_once(examples, lookup(sketches, copies, ROW_KEY).fillna(True, "kept"))
 
 
+def _shingles(text: bytes) -> np.ndarray:
+    """The distinct shingle hashes of ``text``, sorted."""
+    return np.unique(shingle_hashes(text, _SHINGLE_WORDS).view(np.int64))
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Marks of which near copies share some: the least hashes, and the sum of each band."""
+    if not len(shingles):
+        return shingles
+    bands = shingles.take(np.searchsorted(shingles, _BAND_POINTS), mode="wrap").sum(0)
+    return np.union1d(shingles[:_SKETCH_SIZE], bands)
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared)
+
+
 def _compressed(log_ratio: Column) -> Column:
     return F.asinh(log_ratio / _FAINT_RATIO)
 

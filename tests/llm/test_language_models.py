@@ -21,7 +21,7 @@ from popstrata.llm.kneser_ney import KneserNey
 from popstrata.llm.ngrams import BOUNDARY, count_ngrams, sum_weights
 from popstrata.llm.quality import drop_low_quality, score_quality, single_spaced
 from popstrata.llm.tables import read_table
-from popstrata.llm.toxicity import log_ratio_weights, train_toxicity, words
+from popstrata.llm.toxicity import _without_near_copies, log_ratio_weights, train_toxicity, words
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.plain_models import PlainKneserNey, grams_of
@@ -187,6 +187,19 @@ def test_a_rare_insult_scores_above_an_equally_rare_harmless_word(spark):
     assert all(ratios[insult] > ratios[harmless] + 1e-5 for harmless, insult in pairs)
 
 
+def test_examples_that_only_share_a_line_all_count_and_near_copies_once(spark, at_any_size):
+    random = Random(7)
+    line = prose(random, 60)
+    different = [(n or None, f"{line} {prose(random, 30)}", 0) for n in range(40)]
+    near = [(100 + n, f"{text} {n}", 0) for n, (_, text, _) in enumerate(different)]
+    # With 100, 80 and 79 shingles, the second is just similar enough to the first.
+    runs = [range(104), range(84), range(21, 104)]
+    numbers = [(300 + n, " ".join(map(str, run)), 0) for n, run in enumerate(runs)]
+    kept = [*different, numbers[0], numbers[2], (400, different[1][1], 1), (401, None, 0)]
+    rows = frame(spark, [*kept, *near, numbers[1], kept[0]], "doc_id long, text string, toxic int")
+    assert_same_rows(_without_near_copies(rows), kept)
+
+
 @pytest.mark.parametrize(("label", "is_toxic"), [(None, False), (0, False), (1, True)])
 def test_without_both_classes_all_texts_get_one_score(spark, label, is_toxic):
     docs = documents(spark, ODD_ROWS)
