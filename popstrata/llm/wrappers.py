@@ -3,7 +3,8 @@
 1. A few pages of the host are merged by tree matching into one pattern, whose nodes are its slots.
 2. Every page is parsed once and matched against that pattern, which puts each text in a slot.
 3. Counts over all pages tell the slots apart. A text that is constant in its slot is template. The
-   content lies in the deepest part of the pattern that holds most of the varying text.
+   content lies in the deepest part of the pattern that holds most of a page's varying text, on
+   average, and in every other container that has the headline or varying prose.
 
 Adverts and comments vary too. So what the markup itself calls furniture is never content, and where
 it declares an article, that is where the content lies. No step gathers a host's pages in one place.
@@ -28,7 +29,7 @@ from popstrata.llm.dom import Node, parse
 from popstrata.llm.rows import whole_text
 from popstrata.llm.tree_matching import Matcher, Shape
 from popstrata.operators.lookup import lookup
-from popstrata.workspace import checkpoint, spill
+from popstrata.workspace import measure, spill
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)"
 # Elements that come in runs of any length. A run of equal ones is one slot.
@@ -40,8 +41,11 @@ _MOST_SLOTS, _MOST_SIBLINGS = 1000, 64
 # The share and the number of a host's different pages on which a text must recur to be template.
 # Within a declared article the bar is higher, since articles also quote each other.
 _TEMPLATE_BAR, _TEMPLATE_BAR_IN_ARTICLE = (0.5, 2), (0.9, 5)
-# The share of the varying text that the content area holds. Over a half, so that it is unique.
+# The mean share of a page's varying text in the content area. Over a half, so that it is unique.
 _CONTENT_SHARE = 0.7
+# Prose, as opposed to a label such as a page number, is this long or ends like a sentence.
+_PROSE_CHARS = 70
+_SENTENCE_END = r"""[.!?…。！？؟।]["'\p{Pi}\p{Pf}\p{Pe}]*$"""
 # Declared articles that are more constant than this are near copies, not a template.
 _MOST_CONSTANT_ARTICLE = 0.5
 # The share of link text from which a block outside a declared article is taken for a menu.
@@ -65,20 +69,31 @@ def extract_main_text(pages: DataFrame, seed_pages: int = 12) -> DataFrame:
     patterns = _patterns(rows.where(F.col("host").isNotNull()), seed_pages)
     slotted = spill(_with_blocks(lookup(rows, patterns, ["host"])))
 
-    def is_varying(block: Column) -> Column:
-        return ~F.coalesce(F.array_contains("template", _identity(block)), F.lit(False))
-
     def is_in_area(block: Column) -> Column:
         return block["is_declared"] | block["slot"].startswith(F.coalesce("area", F.lit("")))
 
+    def marks_content(block: Column) -> Column:
+        return block["is_headline"] | _is_prose(block) | F.array_contains("prose", block["slot"])
+
+    def content_with(containers: Column) -> Column:
+        def is_content(block: Column) -> Column:
+            def holds(container: Column) -> Column:
+                # Prose that lies directly in the page says nothing of the containers beside it.
+                is_below = (container != "/") & block["slot"].startswith(container)
+                return is_below | (_container(block) == container)
+
+            return is_in_area(block) | F.exists(containers, holds)
+
+        return F.filter("blocks", is_content)
+
+    containers = F.array_distinct(F.transform(F.filter("blocks", marks_content), _container))
+    # As the argument of a function, the containers are found once per page and not once per block.
+    chosen = F.transform(F.array(containers), content_with)[0]
     # A page of another layout lacks the area, and keeps all that varies.
-    content = F.when(
-        F.exists("blocks", is_in_area),
-        F.filter("blocks", lambda block: is_in_area(block) | block["is_headline"]),
-    ).otherwise(F.col("blocks"))
+    content = F.when(F.exists("blocks", is_in_area), chosen).otherwise(F.col("blocks"))
     return (
         lookup(slotted, _wrappers(slotted.where(F.col("host").isNotNull())), ["host"])
-        .withColumn("blocks", F.filter("blocks", is_varying))
+        .withColumn("blocks", F.filter("blocks", lambda block: _is_varying(_identity(block))))
         .select("page_id", "url", F.array_join(content["text"], " ").alias("text"))
     )
 
@@ -121,11 +136,12 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
 
 
 def _wrappers(slotted: DataFrame) -> DataFrame:
-    """Per ``host``: the identities of its ``template`` blocks, and its content ``area``."""
+    """Per ``host``: its ``template`` blocks' identities, content ``area`` and ``prose`` slots."""
 
     def facts(block: Column) -> Column:
         identity, chars = _identity(block).alias("identity"), F.length(block["text"]).alias("chars")
-        return F.struct(identity, chars, *(block[n].alias(n) for n in ("slot", "is_declared")))
+        place = (block[name].alias(name) for name in ("slot", "is_declared"))
+        return F.struct(identity, chars, _is_prose(block).alias("is_prose"), *place)
 
     different = spill(
         slotted.where(F.size("blocks") > 0)
@@ -143,7 +159,7 @@ def _wrappers(slotted: DataFrame) -> DataFrame:
 
     in_article = F.when(F.col("is_declared"), clears(*_TEMPLATE_BAR_IN_ARTICLE))
     is_constant = in_article.otherwise(clears(*_TEMPLATE_BAR))
-    slots = checkpoint(
+    slots = (
         lookup(texts, different.groupBy("host").count(), ["host"])
         .groupBy("host", "slot", "is_declared")
         .agg(
@@ -160,22 +176,62 @@ def _wrappers(slotted: DataFrame) -> DataFrame:
 
     articles_vary = in_articles("varying") >= (1 - _MOST_CONSTANT_ARTICLE) * in_articles("chars")
     is_template = ~F.col("is_declared") | articles_vary
-    templates = (
+    templates = measure(
         slots.withColumn("constants", F.when(is_template, F.col("constants")))
         .groupBy("host")
         .agg(F.flatten(F.collect_list("constants")).alias("template"))
     )
+    varying = F.filter("blocks", lambda block: _is_varying(block["identity"]))
+    pages = lookup(different, templates, ["host"]).select("host", varying.alias("blocks"))
+    return templates.frame.join(_content_places(pages), "host", "left")
+
+
+def _content_places(pages: DataFrame) -> DataFrame:
+    """Per ``host``: the content ``area``, and the slots that hold ``prose`` at least half the time.
+
+    ``pages`` has the varying ``blocks``. Long and short pages have the same say in the area.
+    """
+    page_chars = F.aggregate("blocks.chars", F.lit(0).cast("long"), lambda total, n: total + n)
+    # Decimals add up to the same in any order.
+    share = (F.col("chars") / F.col("page_chars")).cast("decimal(10, 9)")
+    slots = (
+        pages.withColumn("page_chars", page_chars)
+        .select("host", "page_chars", F.inline("blocks"))
+        .groupBy("host", "slot")
+        .agg(
+            F.sum(share).alias("share"),
+            (2 * F.count_if("is_prose") >= F.count("*")).alias("is_prose"),
+        )
+    )
     depths = F.sequence(F.lit(1), F.regexp_count("slot", F.lit("/")))
-    areas = (
-        slots.withColumn("all_varying", F.sum("varying").over(host))
+    prose = F.when(F.col("is_prose") & (F.col("depth") == 1), F.col("slot"))
+    return (
+        slots.withColumn("pages", F.sum("share").over(Window.partitionBy("host")))
         .withColumn("depth", F.explode(depths))
         .groupBy("host", F.expr("substring_index(slot, '/', depth) || '/'").alias("area"))
-        .agg((F.sum("varying") > _CONTENT_SHARE * F.max("all_varying")).alias("holds_most"))
-        .where("holds_most")
+        .agg(
+            (F.sum("share") > _CONTENT_SHARE * F.max("pages")).alias("holds_most"),
+            F.collect_list(prose).alias("prose"),
+        )
         .groupBy("host")
-        .agg(F.max("area").alias("area"))
+        .agg(
+            F.max(F.when(F.col("holds_most"), F.col("area"))).alias("area"),
+            F.flatten(F.collect_list("prose")).alias("prose"),
+        )
     )
-    return templates.join(areas, "host", "left")
+
+
+def _is_varying(identity: Column) -> Column:
+    return ~F.coalesce(F.array_contains("template", identity), F.lit(False))
+
+
+def _is_prose(block: Column) -> Column:
+    return (F.length(block["text"]) >= _PROSE_CHARS) | block["text"].rlike(_SENTENCE_END)
+
+
+def _container(block: Column) -> Column:
+    """The innermost area in which the block lies."""
+    return F.rtrim(block["slot"], F.lit("0123456789."))
 
 
 def _identity(block: Column) -> Column:

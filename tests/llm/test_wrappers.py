@@ -92,6 +92,29 @@ def test_a_template_is_found_where_the_markup_gives_no_hint(spark, at_any_size):
     assert_same_rows(texts_of(spark, rows).drop("url"), expected)
 
 
+def test_an_article_that_is_split_between_containers_is_kept_whole(spark, at_any_size):
+    random, rows, expected = Random(5), [], []
+    for n in range(20):
+        title, lead, heading = prose(random, 4), prose(random, 25 if n else 5), f"Part {n}"
+        body, ending = prose(random, 20_000 if n == 7 else 300), f"{prose(random, 6)}."
+        html = (
+            f"<div>Welcome</div><h1>{title}</h1><div class=lead><p>{lead}</div>"
+            f"<div class=story><p>{body}</div><div class=more><h2>{heading}</h2><p>{ending}</div>"
+            f"<div>Page {n}</div>"
+        )
+        rows.append((n, "http://split.example/", html))
+        expected.append((n, " ".join([title, lead, body, heading, ending])))
+    assert_same_rows(texts_of(spark, rows).drop("url"), expected)
+
+
+def test_one_very_long_page_does_not_narrow_the_content_of_the_others(spark):
+    halves = [(f"First verse {n}", f"Second verse {n}") for n in range(20)]
+    halves.append(("A long one", prose(Random(6), 20_000)))
+    html = "<div><div class=one>{}</div><div class=two>{}</div></div>"
+    rows = [(n, "http://long.example/", html.format(*both)) for n, both in enumerate(halves)]
+    assert_same_rows(texts_of(spark, rows).drop("url"), enumerate(map(" ".join, halves)))
+
+
 def test_a_constant_within_articles_is_template_only_on_its_own_host(spark):
     random = Random(3)
     stories = [prose(random, 30) for _ in range(40)]
