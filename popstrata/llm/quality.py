@@ -6,10 +6,10 @@ from trusted documents that the model was not shown, since a model finds its tra
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from popstrata.llm.kneser_ney import KneserNey
+from popstrata.llm.kneser_ney import UNIFORM, KneserNey
 from popstrata.llm.ngrams import count_ngrams, sum_weights
 from popstrata.llm.rows import text_hash, without
 from popstrata.operators.lookup import lookup
@@ -36,10 +36,12 @@ def score_quality(
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. Perplexity is per byte. A
     document is kept up to ``tolerance`` times the ``quantile`` of its language's held-out trusted
-    documents. A language with fewer than ``min_trusted`` of those takes the median of all its
-    documents instead. A null ``lang`` is a language of its own.
+    documents, shrunk toward that of all languages together. The latter weighs as much as
+    ``min_trusted`` documents, so a language's own quantile prevails beyond that many, and one
+    without any is held to the standard of the others. A null ``lang`` is a language of its own.
 
-    A text without words has no perplexity and is rejected. Without any trusted text, all others
+    A text without words has no perplexity and is rejected. If no trusted text is held out, the
+    perplexity of a blind guess stands in for the quantile. So without any trusted text, all others
     are equally likely and are kept.
     """
     trusted = measure(trusted.select("doc_id", F.lit(True).alias("is_trusted")).dropna().distinct())
@@ -88,21 +90,28 @@ def stutter_masked(text: bytes) -> bytes:
 
 def _typical_perplexities(scores: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
     """Per ``lang``, the ``typical`` perplexity that its threshold is a multiple of."""
-    language = Window.partitionBy("lang")
-
-    def bin_reaching(share: float, count: str) -> Column:
-        so_far = F.sum(count).over(language.orderBy("bin"))
-        return F.when(so_far >= share * F.sum(count).over(language), F.col("bin"))
-
-    chosen = F.when(
-        F.sum("yardsticks").over(language) >= max(min_trusted, 1),
-        bin_reaching(quantile, "yardsticks"),
-    ).otherwise(bin_reaching(0.5, "documents"))
-    return (
+    bin_of = F.when(F.col("is_yardstick"), F.ceil(F.log("perplexity") * _BINS_PER_NAT))
+    histogram = spill(
         scores.where(F.col("perplexity").isNotNull())
-        .groupBy("lang", F.ceil(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
-        .agg(F.count("*").alias("documents"), F.count_if("is_yardstick").alias("yardsticks"))
-        .select("lang", chosen.alias("bin"))
-        .groupBy("lang")
-        .agg(F.exp(F.min("bin") / _BINS_PER_NAT).alias("typical"))
+        .groupBy("lang", bin_of.alias("bin"))
+        .agg(F.count_if("is_yardstick").alias("yardsticks"))
+    )
+    pooled = F.lit(_quantile_bins(histogram, quantile).first()["bin"])
+    pooled = F.coalesce(pooled, -F.log(F.lit(UNIFORM)) * _BINS_PER_NAT)
+    weight = F.try_divide("yardsticks", F.col("yardsticks") + min_trusted)
+    shrunk = pooled + F.zeroifnull(weight * (F.col("bin") - pooled))
+    typical = F.exp(shrunk / _BINS_PER_NAT).alias("typical")
+    return _quantile_bins(histogram, quantile, "lang").select("lang", typical)
+
+
+def _quantile_bins(histogram: DataFrame, quantile: float, *keys: str) -> DataFrame:
+    """Per group of ``keys``: its ``yardsticks``, and the ``bin`` of their ``quantile`` if any."""
+    group, count = Window.partitionBy(*keys), F.sum("yardsticks")
+    is_reached = count.over(group.orderBy("bin")) >= quantile * count.over(group)
+    return (
+        histogram.groupBy(*keys, "bin")
+        .agg(count.alias("yardsticks"))
+        .withColumn("reaching", F.when(is_reached, F.col("bin")))
+        .groupBy(*keys)
+        .agg(count.alias("yardsticks"), F.min("reaching").alias("bin"))
     )

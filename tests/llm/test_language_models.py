@@ -116,7 +116,26 @@ def test_quality_thresholds_go_by_language_and_catch_every_kind_of_junk(spark, a
     trusted = frame(spark, [(n,) for n in (*range(260), 0, None)], "doc_id long")
     kept = drop_low_quality(docs, trusted, min_trusted=10)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text", "lang"), good + good[:1] + untrained)
+    assert_same_rows(kept.select("doc_id", "text", "lang"), good + good[:1])
+
+
+def test_a_small_language_that_is_mostly_junk_is_held_to_the_trusted_texts(spark):
+    random, langs = Random(8), ["aa"] * 200 + ["bb"] * 40
+    good = [(n, prose(random, 120, lang), lang) for n, lang in enumerate(langs)]
+    # The junk is made-up keyboard noise.
+    junk = [(500 + n, "".join(random.choices("qwxyzjf ", k=300)), "bb") for n in range(90)]
+    scores = score_quality(documents(spark, good + junk), documents(spark, good)).collect()
+    assert sorted(row.doc_id for row in scores if row.kept) == list(range(len(good)))
+
+    def quantile(rows):
+        return sorted(row.perplexity for row in rows)[math.ceil(0.9 * len(rows)) - 1]
+
+    unseen = [row for row in scores if row.kept and row.text_hash % 5 == 0]
+    for lang in ("aa", "bb"):
+        own = [row for row in unseen if row.lang == lang]
+        weight = len(own) / (len(own) + 20)
+        expected = 3 * quantile(own) ** weight * quantile(unseen) ** (1 - weight)
+        assert own[0].threshold == pytest.approx(expected, rel=0.002)
 
 
 def test_a_threshold_is_a_multiple_of_the_quantile_of_unseen_trusted_texts(spark):
