@@ -16,13 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.llm.batches import extended, lists_of, offsets_of, sliced
 from popstrata.llm.rows import whole_text
-from popstrata.operators.lookup import salted_join
-from popstrata.workspace import measure, spill
+from popstrata.operators.lookup import broadcast_bytes, salted_join
+from popstrata.workspace import Measured, measure, spill
 
 Spelling = Callable[[bytes], bytes]
 
@@ -36,6 +36,9 @@ _UNITS = 1_000_000
 _BYTES_AT_ONCE = 1 << 21
 # A prime number of bits, 8 MB in all.
 _FILTER_BITS = 67_108_859
+_HOT_GRAMS = 1 << 17
+# An n-gram and its weight, and as much again for its entry in a task's hash index.
+_BYTES_PER_HOT_GRAM = 32
 
 
 def context_of(gram: Column) -> Column:
@@ -73,13 +76,18 @@ def count_ngrams(docs: DataFrame, spelling: Spelling, order: int) -> DataFrame:
     )
 
 
+def broadcast_capacity(spark: SparkSession) -> int:
+    """As many n-grams as fit the session's broadcast limit, and the usual hot ones at least."""
+    return max(_HOT_GRAMS, broadcast_bytes(spark) // _BYTES_PER_HOT_GRAM)
+
+
 def sum_weights(
     docs: DataFrame,
     weights: DataFrame,
     spelling: Spelling,
     order: int,
     keep: Sequence[str],
-    hot_grams: int = 1 << 17,
+    hot_grams: int = _HOT_GRAMS,
 ) -> DataFrame:
     """Per row: the ``keep`` columns, the ``length`` of its spelling, and its ``total`` weight.
 
@@ -88,12 +96,13 @@ def sum_weights(
 
     The table is sharded by n-gram and joined with each text's n-gram counts. The ``hot_grams``
     with the most uses would swamp their shards, so they are broadcast and added up on the spot.
+    Where that leaves nothing to join, no row is stored or shuffled.
     """
     _check(order)
     units = F.round(F.col("weight") * _UNITS).cast("long").alias("units")
     weights = weights.select("gram", units, "uses").where(F.col("units") != 0)
     table = measure(weights, listing=length_of(F.col("gram")))
-    shortcut = _Shortcut.of(table.frame, [n for n in table.listed if n <= order], hot_grams)
+    shortcut = _Shortcut.of(table, [n for n in table.listed if n <= order], hot_grams)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _BYTES_AT_ONCE):
@@ -108,8 +117,12 @@ def sum_weights(
         texts.select("row").schema,
         "length bigint, hot_units bigint, others array<struct<gram bigint, count bigint>>",
     )
+    rows = texts.mapInArrow(tally, schema)
+    if len(shortcut.grams) == table.row_count:
+        return rows.select("row.*", "length", (F.col("hot_units") / _UNITS).alias("total"))
+
     # Storing the rows fixes their numbers, whichever tasks are repeated later.
-    rows = spill(texts.mapInArrow(tally, schema).withColumn("n", F.monotonically_increasing_id()))
+    rows = spill(rows.withColumn("n", F.monotonically_increasing_id()))
     other_units = (
         salted_join(rows.select("n", F.inline("others")), table, ["gram"], "inner")
         .groupBy("n")
@@ -121,7 +134,7 @@ def sum_weights(
 
 @dataclass(frozen=True)
 class _Shortcut:
-    """What every task knows of a weight table: its hot n-grams, and a bit filter of all of them.
+    """What every task knows of a weight table: its hot n-grams, and a bit filter of the others.
 
     The filter spares the join most n-grams that the table lacks. It never changes a sum. The
     ``markers`` are the leading bits that occur in the table, one for each length worth a look.
@@ -133,11 +146,13 @@ class _Shortcut:
     markers: np.ndarray
 
     @staticmethod
-    def of(table: DataFrame, lengths: Sequence[int], hot_grams: int) -> _Shortcut:
-        hot = table.orderBy(F.desc("uses"), "gram").limit(hot_grams).toArrow()
+    def of(table: Measured, lengths: Sequence[int], hot_grams: int) -> _Shortcut:
+        is_hot = _among_most_used(table, hot_grams)
+        hot = table.frame.where(is_hot).select("gram", "units").toArrow()
+        others = table.frame.where(~is_hot)
         bit = (F.col("gram") % _FILTER_BITS).cast("int")
         mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-        words = table.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
+        words = others.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
         bit_filter = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
         bit_filter[words[0].to_numpy()] = words[1].to_numpy()
         # The last weight is what the index -1 of a missing n-gram picks.
@@ -182,6 +197,18 @@ class _Shortcut:
         return hot_units, _counts_per_owner(len(lengths), owners, grams, counts)
 
 
+def _among_most_used(table: Measured, most: int) -> Column:
+    """True for up to ``most`` n-grams, each of which has more uses than any of the others.
+
+    The bound is read from a histogram, since a sort with a limit would end in a single task.
+    """
+    if table.row_count <= most:
+        return F.lit(True)
+    histogram = table.frame.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    fitting = np.searchsorted(np.cumsum(histogram["count"].to_numpy()), most, side="right")
+    return F.col("uses") > histogram["uses"][fitting].as_py()
+
+
 def _distinct_segments(stream: bytes, ends: np.ndarray) -> tuple[np.ndarray, bytes, np.ndarray]:
     """Each segment's number among the distinct ones; those in one stream; and their lengths."""
     buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(stream)]

@@ -28,7 +28,7 @@ from popstrata.llm.kneser_ney import (
     summed,
     with_context,
 )
-from popstrata.llm.ngrams import BOUNDARY, count_ngrams, sum_weights
+from popstrata.llm.ngrams import BOUNDARY, broadcast_capacity, count_ngrams, sum_weights
 from popstrata.llm.rows import ROW_KEY, keep_once, text_hash, whole_text
 from popstrata.llm.simhash import shingle_hashes
 from popstrata.operators.lookup import lookup
@@ -68,7 +68,9 @@ class ToxicityModel:
         ``log_ratio`` is the toxic minus the ordinary log-likelihood per byte. Only the text enters
         it; an empty one is scored like one that gives no sign either way.
         """
-        sums = sum_weights(docs, self.weights, words, self.order, keep)
+        # Long n-grams are used so evenly that a text has hundreds beyond the hottest ones.
+        hot_grams = broadcast_capacity(docs.sparkSession)
+        sums = sum_weights(docs, self.weights, words, self.order, keep, hot_grams)
         log_ratio = F.col("total") / F.col("length")
         log_odds = self.intercept + self.slope * _compressed(log_ratio)
         score = 1 / (1 + F.exp(-log_odds))
@@ -88,7 +90,7 @@ def train_toxicity(
     """
     labelled = examples.select("doc_id", "text", F.col("toxic").cast("int"))
     labelled = labelled.where(F.col("toxic").isin(0, 1))
-    distinct = spill(_without_near_copies(labelled))
+    distinct = spill(_without_near_copies(labelled), compression="zstd")
 
     def counts_of(label: int) -> DataFrame:
         counts = count_ngrams(distinct.where(F.col("toxic") == label), distinct_words, order)

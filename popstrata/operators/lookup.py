@@ -64,7 +64,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def fits_broadcast(table: Measured) -> bool:
     """Whether an executor can hold all of the table, so that the other side need not move."""
-    return table.size_bytes <= _broadcast_bytes(table.frame.sparkSession)
+    return table.size_bytes <= broadcast_bytes(table.frame.sparkSession)
 
 
 def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
@@ -98,12 +98,13 @@ def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str)
     return null_safe_join(salted_rows, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_bytes(spark: SparkSession) -> int:
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def _shuffle_strategy(table: Measured) -> str:
     """The hint for a shuffled join. If a task can hold its part of the table, nothing is sorted."""
     spark = table.frame.sparkSession
-    fits_tasks = table.size_bytes <= _broadcast_bytes(spark) * shuffle_partitions(spark)
+    fits_tasks = table.size_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark)
     return "shuffle_hash" if fits_tasks else "merge"

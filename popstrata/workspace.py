@@ -61,7 +61,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spill(frame: DataFrame) -> DataFrame:
+def spill(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but through Parquet, which also resets the plan's size estimate.
 
     A checkpoint inherits the estimate of its plan. A loop that joins a frame with itself squares
@@ -69,7 +69,7 @@ def spill(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "spill")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

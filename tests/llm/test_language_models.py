@@ -21,8 +21,15 @@ from popstrata.llm.kneser_ney import KneserNey
 from popstrata.llm.ngrams import BOUNDARY, count_ngrams, sum_weights
 from popstrata.llm.quality import drop_low_quality, score_quality, single_spaced
 from popstrata.llm.tables import read_table
-from popstrata.llm.toxicity import _without_near_copies, log_ratio_weights, train_toxicity, words
-from tests.building import frame
+from popstrata.llm.toxicity import (
+    ToxicityModel,
+    _without_near_copies,
+    log_ratio_weights,
+    train_toxicity,
+    words,
+)
+from popstrata.operators.lookup import BROADCAST_BYTES
+from tests.building import frame, plan_of, settings
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.plain_models import PlainKneserNey, grams_of
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, documents, prose, write_documents, write_table
@@ -206,6 +213,30 @@ def test_a_rare_insult_scores_above_an_equally_rare_harmless_word(spark):
     assert all(ratios[insult] > ratios[harmless] + 1e-5 for harmless, insult in pairs)
 
 
+def test_only_weights_beyond_the_broadcast_limit_are_joined_and_no_score_changes(spark):
+    def weight(gram):
+        return (gram % 1_000 + 1) / 1_000
+
+    first, last = (int.from_bytes(b"\1" + gram, "big") for gram in (b"a\0\0", b"e\0\0"))
+    gram, random = F.col("id"), Random(9)
+    weights = spark.range(first, last).select(gram, weight(gram), gram % 7 + 1)
+    model = ToxicityModel(weights.toDF("gram", "weight", "uses"), order=3)
+    # The texts are made-up letters, most of whose n-grams have a weight.
+    texts = ["".join(random.choices("abcdez ", k=200)) for _ in range(20)] + [""]
+    expected = []
+    for text in texts:
+        grams = [int.from_bytes(b"\1" + g, "big") for g in grams_of(words(text.encode()), 3)]
+        expected.append(sum(weight(g) for g in grams if first <= g < last) / len(grams))
+
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    in_place = model.score(docs)
+    with settings(spark, {BROADCAST_BYTES: "5000000"}):
+        joined = model.score(docs)
+    assert "Exchange" not in plan_of(in_place) and "Join" in plan_of(joined)
+    assert [row.log_ratio for row in sorted(in_place.collect())] == pytest.approx(expected)
+    assert sorted(joined.collect()) == sorted(in_place.collect())
+
+
 def test_examples_that_only_share_a_line_all_count_and_near_copies_once(spark, at_any_size):
     random = Random(7)
     line = prose(random, 60)
