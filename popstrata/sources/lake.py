@@ -21,9 +21,11 @@ import time
 import uuid
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,15 @@ from popstrata.workspace import new_folder, no_rows
 
 Labels = Mapping[str, str | int | None]
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 64
+# Each open Parquet file holds its current row group in memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
+
+# Per session, its own setting once for each write that is under way.
+_own_settings: dict[SparkSession, list[str | None]] = {}
+_settings_lock = Lock()
+
 
 class SchemaConflict(ValueError):
     """New rows do not fit the columns of the stored table."""
@@ -189,10 +200,14 @@ class Table:
         number = _next_number(previous)
         name = f"v{number}-{uuid.uuid4().hex[:8]}"
         path = posixpath.join(self.path, name)
-        rows.write.save(path, layout.file_format, partitionBy=layout.partition_by, **layout.options)
-        folders = [name]
         if layout.partition_by:
+            writer = rows.write.partitionBy(layout.partition_by).options(**_SMALL_ROW_GROUPS)
+            with _keeping_files_open(rows.sparkSession):
+                writer.save(path, layout.file_format, **layout.options)
             folders = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
+        else:
+            rows.write.save(path, layout.file_format, **layout.options)
+            folders = [name]
         return Version(number, time.time(), folders, rows.schema.json(), layout, {})
 
     def _publish(self, version: Version, kept: Collection[str] = ()) -> Table:
@@ -246,6 +261,32 @@ class Lake:
         return Table(self.spark, self.path(name), Layout(self.file_format, {}, partition_by))
 
 
+@contextmanager
+def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per partition, and write its rows as they come.
+
+    By default a task first sorts all its rows by partition, which takes tens of times their stored
+    size. Spark has no option for one write, so the session's setting is raised until the last of
+    the writes that overlap has ended.
+    """
+    with _settings_lock:
+        under_way = _own_settings.setdefault(spark, [])
+        own = under_way[0] if under_way else spark.conf.get(_OPEN_FILES, None)
+        spark.conf.set(_OPEN_FILES, max(int(own or 0), _MOST_OPEN_FILES))
+        under_way.append(own)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            under_way.pop()
+            if not under_way:
+                del _own_settings[spark]
+                if own is None:
+                    spark.conf.unset(_OPEN_FILES)
+                else:
+                    spark.conf.set(_OPEN_FILES, own)
+
+
 def _next_number(previous: Version | None) -> int:
     return previous.number + 1 if previous else 0
 

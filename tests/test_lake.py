@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 
 from popstrata.sources.files import Folder
 from popstrata.sources.lake import Lake, SchemaConflict
-from popstrata.workspace import shared_folder
+from popstrata.workspace import shared_folder, side_by_side
 from tests.building import failing, frame, losing_a_task, settings
 from tests.comparing import assert_same_rows
 
 COLUMNS = "part string, amount int"
 FIRST = [("007", 1), ("a/b c=%*", 2), ("z", None)]
 SECOND = [("007", 3)]
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -52,6 +55,35 @@ def test_a_retried_task_writes_its_rows_once(spark, lake):
     assert_same_rows(table.read(), [(number,) for number in range(100)])
 
 
+@pytest.mark.parametrize("open_files", ["0", "8"])
+def test_a_task_begins_its_files_before_it_has_all_its_rows(spark, lake, open_files):
+    root = Path(lake.root)
+
+    def awaiting_files(batches):
+        yield from batches
+        deadline = time.monotonic() + 10
+        while len(list(root.rglob("part-*.parquet"))) < 12:
+            assert time.monotonic() < deadline, "the task holds its rows back"
+            time.sleep(0.05)
+
+    rows = spark.range(120_000, numPartitions=1).selectExpr("string(id % 12) as part", "id")
+    with settings(spark, {OPEN_FILES: open_files}):
+        table = lake.table("t", "part").overwrite(rows.mapInArrow(awaiting_files, rows.schema))
+        assert spark.conf.get(OPEN_FILES) == open_files
+    assert_same_rows(table.read().groupBy("part").count(), [(str(n), 10_000) for n in range(12)])
+
+
+def test_overlapping_and_failed_writes_leave_the_session_as_it_was(spark, lake, first):
+    tables = {"a": first, "b": failing(first), "c": first.repartition(3)}
+    writes = [partial(lake.table(name, "part").overwrite, rows) for name, rows in tables.items()]
+    with settings(spark, {OPEN_FILES: "0"}):
+        spark.conf.unset(OPEN_FILES)
+        with pytest.raises(PySparkException, match="made to fail"):
+            side_by_side(spark, writes)
+        assert spark.conf.get(OPEN_FILES, None) is None
+    assert_same_rows(lake.table("a").read().union(lake.table("c").read()), FIRST * 2)
+
+
 def test_a_table_can_be_rebuilt_from_itself_while_it_is_read(lake, first):
     table = lake.table("t").overwrite(first)
     opened_before = table.read()
