@@ -14,7 +14,7 @@ from popstrata.operators.merge import newest_per_key
 from popstrata.plans.layers.silver import INDICATOR
 from popstrata.plans.views import indicator_cells
 from popstrata.sources.inputs import read_input
-from popstrata.sources.lake import Lake
+from popstrata.sources.lake import Lake, spread_for_writing
 from popstrata.workspace import measure
 
 LOAD_ROWS = "silver/dataset_versions"
@@ -44,8 +44,8 @@ class LoadHistory:
             loads = loads.join(self._index.read(), _LOAD, "anti")
         new_loads = measure(loads.withColumn("load", _folder_name()))
         if new_loads.row_count or not self._index.current():
-            new_rows = lookup(indicators, new_loads, _LOAD, "inner")
-            self._rows.replace_partitions(INDICATOR.apply(new_rows, keep=["load"]))
+            new_rows = INDICATOR.apply(lookup(indicators, new_loads, _LOAD, "inner"), keep=["load"])
+            self._rows.replace_partitions(spread_for_writing(new_rows, "load", new_loads.row_count))
             self._index.append(new_loads.frame.withColumn("is_undone", F.lit(False)))
         return self
 

@@ -17,7 +17,7 @@ from popstrata.operators.groups import with_group_stats
 from popstrata.operators.ordered import with_rank
 from popstrata.plans.layers.silver import INDICATOR
 from popstrata.plans.views import indicator_cells, read_enabled_datasets, read_latest_load
-from popstrata.sources.lake import Lake
+from popstrata.sources.lake import Lake, spread_for_writing
 
 # Values can be compared only within one dataset, variable, unit, territorial level and year.
 _SERIES = ["dataset", "Cod_Variavel", "Cod_Unidade_Medida", "Cod_Nivel_Territorial", "Ano"]
@@ -34,6 +34,7 @@ class DatasetTables:
     def replace(self, rows: DataFrame, datasets: Sequence[str]) -> DataFrame:
         """Replace the tables of ``datasets`` with their ``rows``, if any; return them stacked."""
         named = rows.withColumn(self._name_column, F.concat("dataset", F.lit(self._suffix)))
+        named = spread_for_writing(named, self._name_column, len(datasets))
         self._tables.replace_partitions(named, self._names(datasets))
         return self.read(*datasets)
 

@@ -41,6 +41,7 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MOST_OPEN_FILES = 64
 # Each open Parquet file holds its current row group in memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
+_PIECES_PER_PARTITION = 16
 
 # Per session, its own setting once for each write that is under way.
 _own_settings: dict[SparkSession, list[str | None]] = {}
@@ -261,6 +262,17 @@ class Lake:
         return Table(self.spark, self.path(name), Layout(self.file_format, {}, partition_by))
 
 
+def spread_for_writing(rows: DataFrame, partition_by: str, partition_count: int) -> DataFrame:
+    """Deal ``rows`` out to small tasks, if they have more partitions than a task can keep open.
+
+    Such a task has to sort its rows. Each partition is cut into pieces, so a large one is shared.
+    """
+    if partition_count < _MOST_OPEN_FILES:
+        return rows
+    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_PARTITION))
+    return rows.withColumn("_piece", piece).hint("rebalance", partition_by, "_piece").drop("_piece")
+
+
 @contextmanager
 def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
     """Let each task keep a file open per partition, and write its rows as they come.

@@ -101,6 +101,21 @@ def test_each_dataset_has_a_folder_that_only_its_own_load_replaces(spark, lake,
     assert tables.folder("emptied") is None
 
 
+@pytest.mark.parametrize(("count", "is_shared"), [(12, False), (64, True)])
+def test_one_file_is_shared_between_tasks_only_if_it_has_very_many_datasets(
+    spark, lake, tmp_path, as_if_large, count, is_shared
+):
+    names = [f"set{n}" for n in range(count)]
+    values = list(enumerate(names + names[:1] * 100))
+    write_input(tmp_path, "dataset_catalog", [(name, True, False) for name in names])
+    cells = [dict(dataset=name, loaded_at=moment(days=1), v=str(n)) for n, name in values]
+    write_input(tmp_path, "indicadores_raw", cells)
+    stored = silver_many_tables(spark, str(tmp_path), lake.root).select("Valor", "silver_table")
+    assert_same_rows(stored, [(float(n), f"{name}_silver") for n, name in values])
+    files = pq.ParquetDataset(DatasetTables(lake, "silver").folder(names[0])).files
+    assert (len(files) > 1) == is_shared
+
+
 def test_the_gate_and_gold_take_quarantined_silver_as_it_is_stored(spark, lake, awkward_dir):
     silver_quarantine(spark, awkward_dir, lake.root)
     assert quality_gate(spark, awkward_dir, lake.root).first().passed
