@@ -124,11 +124,13 @@ def log_ratio_weights(
 
     ``counts`` has ``gram``, ``ordinary``, ``toxic`` and their sum ``count``. A class's model
     blends its own count of each n-gram with its part of the pooled one, and so do its discounts.
+    A class without text has no model to compare with, so all weights are zero then.
     """
     totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _CLASSES)).first()
+    if not all(totals):
+        return counts.select("gram", F.lit(0.0).alias("weight"), F.col("count").alias("uses"))
     shared = KneserNey(counts.select("gram", "count"), order)
-    chance = _sign_chance(*totals, min_ratio, min_evidence) if all(totals) else F.lit(0.0)
-    grams = with_context(counts.withColumn("sign", chance))
+    grams = with_context(counts.withColumn("sign", _sign_chance(*totals, min_ratio, min_evidence)))
     sign, count = F.col("sign"), F.col("count")
 
     def unremarkable(amount: Column) -> Column:
@@ -138,7 +140,7 @@ def log_ratio_weights(
         return sign * (own + F.col("unmet")) + (1 - sign) * F.col("part") * pooled
 
     for name in _CLASSES:
-        own_count, prior = F.col(name), totals[name] / max(sum(totals), 1)
+        own_count, prior = F.col(name), totals[name] / sum(totals)
         part = (unremarkable(own_count) + prior) / (unremarkable(count) + 1)
         # A class that never met a context backs off there, by a count that is wholly discounted.
         unmet = F.when(context_sum(own_count) == 0, prior).otherwise(0.0)
