@@ -16,22 +16,33 @@ from popstrata.plans.views import (
     read_series,
     with_year_label,
 )
-from popstrata.workspace import checkpoint
+from popstrata.workspace import checkpoint, measure, shuffle_partitions
 
 # The lowest population of each size class, which also names it.
 SIZE_CLASSES = (0, 5_000, 10_000, 20_000, 50_000, 100_000, 500_000)
 NO_CLASS = -1
 
+# A packed row has ten estimates at most, so a task looks up no more than about 200,000 ranks.
+_PACKED_ROWS_PER_BUCKET = 20_000
+
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all territories each year, and show who climbed, fell, entered or left the top ten.
 
     A row per estimate. It is compared with the published year before, so a territory that was
     missing then has no ``previous_ranking``.
+
+    A rank follows from the year and the population alone. So the territories are dealt into
+    buckets while still packed, and only their figures go out to be ranked and come back.
     """
-    estimates = unpack(checkpoint(read_packed_estimates(spark, data_dir)), {"values": "Populacao"})
+    stored = measure(read_packed_estimates(spark, data_dir))
+    buckets = max(shuffle_partitions(spark), 1 + stored.row_count // _PACKED_ROWS_PER_BUCKET)
+    packed = stored.frame.withColumn("bucket", F.pmod(F.hash("Cod_UF"), F.lit(buckets)))
+    estimates = unpack(packed.repartitionById(buckets, "bucket"), {"values": "Populacao"})
+    figures = unpack(packed, {"values": "Populacao"}).select("year", "Populacao", "bucket")
+    ranks = _ranks_by_bucket(figures, buckets)
     # A territory has at most one estimate per four-digit year, so this window is always small.
-    series = Window.partitionBy("Cod_UF").orderBy("year_index")
+    series = Window.partitionBy("Cod_UF", "bucket").orderBy("year_index")
     was_there = F.lag("year_index").over(series) == F.col("year_index") - 1
     now, before = F.col("Ranking"), F.col("previous_ranking")
     move = (
@@ -41,14 +52,22 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("outside")
     )
     return (
-        with_rank(estimates, ["year"], {"Populacao": F.desc}, rank="Ranking")
-        .join(published_years(estimates), "year", "left")
+        estimates.join(ranks.hint("shuffle_hash"), figures.columns, "left")
+        .join(published_years(figures), "year", "left")
         .withColumn("previous_ranking", F.when(was_there, F.lag(now).over(series)))
         .select(year_label("year").alias("Ano"), "Cod_UF", "Populacao", now, before)
         .withColumns({"places_gained": before - now, "top_ten_move": move})
     )
 
 
+def _ranks_by_bucket(figures: DataFrame, buckets: int) -> DataFrame:
+    """The national ``Ranking`` of each distinct figure, in the partition of its ``bucket``."""
+    # In a run of one year and bucket only the population varies, so the shuffle compresses well.
+    in_runs = figures.sortWithinPartitions(F.col("year").cast("long") * buckets + F.col("bucket"))
+    ranked = with_rank(in_runs, ["year"], {"Populacao": F.desc}, rank="Ranking", like=figures)
+    return ranked.repartitionById(buckets, "bucket").distinct()
+
+
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's annual growth since its previous estimate, beside its region's mean.
 

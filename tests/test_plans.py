@@ -33,6 +33,17 @@ def scan_of(rows):
     return set(re.findall(r"(\w+):", columns)), re.search(r"PushedFilters: (.*)", plan)[1]
 
 
+def shuffled_by(spark, name, data_dir):
+    """The columns of each shuffle that a job runs, also on the way to its checkpoints."""
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as stored:
+        result = JOBS[name](spark, data_dir)
+    computed = [call.args[0] for call in stored.call_args_list] + [result]
+    plans = "".join(plan_of(rows.select("*"), "formatted") for rows in computed)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_silver_is_one_stage_that_drops_headers_at_the_scan(silver):
     columns, filters = scan_of(silver)
     assert "d2c" not in columns and "Not(EqualTo(v,Valor))" in filters
@@ -110,3 +121,10 @@ def test_ranking_adds_one_shuffle_even_for_hot_groups(spark, sample_dir, module,
         with patch.multiple("popstrata.operators.ordered", _SIGHTINGS=5, _SLICES_PER_TASK=500):
             job(spark, sample_dir)
     assert added == [1]
+
+
+def test_estimates_are_ranked_without_moving_their_codes(spark, awkward_dir, at_any_size):
+    shuffles = shuffled_by(spark, "rank_movement", awkward_dir)
+    with_codes = [columns for columns in shuffles if "Cod_UF" in columns]
+    assert len(with_codes) == 2 and not any("Populacao" in columns for columns in with_codes)
+    assert sum("Ranking" in columns for columns in shuffles) == 1
