per_capita_indicators: join the counts where the series already are

Symptom: per_capita_indicators shuffled more than it read, and broadcast a table of population series that grows with the territories.
Evidence: On 0.04 GB it wrote and read 46 MB: 27 to build the series and 20 to regroup the joined counts. It broadcast 42 MB. Beyond the broadcast limit the series and the counts were each shuffled once more, as the checkpoint and the null-safe join lost their partitioning.
Fix: lookup can now join a table in place. The counts move once, to the tasks that build the series, and one sort there drops their repeats. Rows of hot codes stay spread out, and a table too large for its tasks is still merge-joined.
Effect: at 1 GB of input CPU 448 -> 454 s, shuffle 0.73 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.30 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 134 -> 117 MB; at 6 GB of input CPU 1266 -> 1218 s, shuffle 4.35 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.80 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 476 -> 516 s, shuffle 0.69 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -6,6 +6,7 @@ Spark guesses a side's size from its compressed files, and can be wrong by a fac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _MOST_HOT_KEYS = 10_000
 # Hot keys are spotted in a sample that has about this many rows of the smallest one. The sample
 # only decides how rows are spread; the join itself takes all of them.
 _SIGHTINGS = 200
+# A table that is joined in place is sized by one in this many keys, only to choose the join.
+_SIZING_PARTS = 200
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -38,16 +41,27 @@ def sized(table: DataFrame | Measured) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key, or few. Null keys match.
 
     The table is computed once and measured. If it is small it is broadcast, and ``rows`` stay
     where they are. Otherwise both sides are shuffled, with the hot keys of ``rows`` salted.
     ``how`` is 'left', 'inner', 'semi' or 'anti'.
+
+    ``in_place`` is for a table that grows with the data, has just been shuffled by ``keys``, and
+    has no null among them. It is not stored, broadcast or shuffled again: ``rows`` come to it.
+    The result then has the keys as its first columns.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    if in_place and isinstance(table, DataFrame):
+        return _join_in_place(rows, table, keys, how)
     if isinstance(table, DataFrame):
         table = measure(table)
     if fits_broadcast(table):
@@ -72,17 +86,7 @@ def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str)
 
     Each hot key is spread over as many salts as its size calls for, with its table row in each.
     """
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / limit)
-    hot_keys = measure(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_HOT_KEYS)
-    )
+    hot_keys = _hot_keys(rows, keys)
     strategy = _shuffle_strategy(table)
     if not hot_keys.row_count:
         return null_safe_join(rows, table.frame.hint(strategy), keys, how)
@@ -103,6 +107,38 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def _join_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Send ``rows`` to the partitions of ``table``. Hot keys fetch their table rows instead.
+
+    A filter on the keys reaches the table's scan, so asking for a part shuffles only that part.
+    """
+    key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+    part = measure(table.where(key_hash % _SIZING_PARTS == 0))
+    strategy = _shuffle_strategy(replace(part, size_bytes=part.size_bytes * _SIZING_PARTS))
+    hot_hashes = [one for (one,) in _hot_keys(rows, keys).frame.select(key_hash).collect()]
+    is_hot = key_hash.isin(hot_hashes)
+    # A null-safe comparison would be hashed differently, and so move the table again.
+    joined = rows.where(~is_hot).join(table.hint(strategy), list(keys), how)
+    if not hot_hashes:
+        return joined
+    return joined.unionByName(lookup(rows.where(is_hot), table.where(is_hot), keys, how))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
+    """The keys with too many rows for one task, and the number of ``_salts`` that each needs."""
+    limit = hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS / limit)
+    return measure(
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_MOST_HOT_KEYS)
+    )
+
+
 def _shuffle_strategy(table: Measured) -> str:
     """The hint for a shuffled join. If a task can hold its part of the table, nothing is sorted."""
     spark = table.frame.sparkSession

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popstrata.functions.cells import is_year, year_label, year_number
@@ -31,11 +31,23 @@ PERSONAL_DATASETS = (AGE_DATASET, "empregos")
 _BREAKDOWN = ["dataset", "Cod_UF", "Ano", "Cod_Variavel"]
 
 
-def _greatest_per(cells: DataFrame, key: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The greatest finite ``Valor`` of each complete key. ``keep`` columns follow from the key."""
-    is_complete = reduce(operator.and_, map(F.isnotnull, key))
-    greatest = F.max(F.when(is_finite(F.col("Valor")), F.col("Valor"))).alias("Valor")
-    return cells.where(is_complete).groupBy(*key, *keep).agg(greatest).where(F.isnotnull("Valor"))
+def _greatest_per(
+    cells: DataFrame, key: Sequence[str], keep: Sequence[str] = (), *, in_place: bool = False
+) -> DataFrame:
+    """The greatest finite ``Valor`` of each complete key. ``keep`` columns follow from the key.
+
+    ``in_place`` is for cells that a shuffle has already brought together. They are sorted once,
+    where an aggregate would fill both of its hash tables in the same task.
+    """
+    complete = cells.where(reduce(operator.and_, map(F.isnotnull, key)))
+    finite = F.when(is_finite(F.col("Valor")), F.col("Valor"))
+    if in_place:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("Valor")))
+        placed = complete.select(*key, *keep, finite.alias("Valor")).withColumn("_place", place)
+        greatest = placed.where(F.col("_place") == 1).drop("_place")
+    else:
+        greatest = complete.groupBy(*key, *keep).agg(F.max(finite).alias("Valor"))
+    return greatest.where(F.isnotnull("Valor"))
 
 
 def _categories(indicators: DataFrame) -> DataFrame:
@@ -99,19 +111,23 @@ def per_capita_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     A row per territory total. Where its year has no estimate the last one before it serves, and
     ``estimate_year`` says which.
     """
-    key = ["dataset", "Cod_Variavel", "Cod_UF", "Ano"]
+    key = ["Cod_UF", "year", "dataset", "Cod_Variavel"]
     totals = (
         indicator_cells(read_latest_load(spark, data_dir, *COUNT_DATASETS))
         .where(F.isnull("Cod_Categoria") & is_year("Ano"))
         .withColumn("year", year_number("Ano"))
     )
-    with_series = lookup(totals, read_series(spark, data_dir), ["Cod_UF"])
+    with_series = lookup(totals, read_series(spark, data_dir), ["Cod_UF"], in_place=True)
     in_force = with_value_as_of(with_series, since="since", value="Populacao")
-    return _greatest_per(in_force, key, keep=["since", "Populacao"]).select(
-        *key,
+    return _greatest_per(in_force, key, keep=["since", "Populacao"], in_place=True).select(
+        "dataset",
+        "Cod_Variavel",
+        "Cod_UF",
+        year_label("year").alias("Ano"),
         "Valor",
         year_label("since").alias("estimate_year"),
-        "Populacao",
+        # Adding zero turns minus zero into zero.
+        (F.col("Populacao") + 0.0).alias("Populacao"),
         F.try_divide(1000 * F.col("Valor"), "Populacao").alias("per_thousand"),
     )
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from unittest.mock import patch
 
-from popstrata.plans.analytics import trends
+from popstrata.plans.analytics import indicators, trends
 from popstrata.sql_definitions import definition
-from tests.building import largest_partition, write_input
+from tests.building import largest_partition, moment, write_input
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -40,3 +40,24 @@ def test_more_territories_take_more_buckets_even_if_most_are_tied(spark, tmp_pat
         moves = trends.rank_movement(spark, str(tmp_path))
     assert largest_partition(moves) < 100
     assert_matches_sql(moves, definition("rank_movement"), str(tmp_path))
+
+
+def test_rates_take_the_greatest_of_repeated_and_odd_counts(spark, tmp_path, at_any_size):
+    # The damaged cells are made up for the test.
+    write_population(tmp_path, [("a", "0999", "50"), ("", "2020", "-0"), (None, "2020", "9")] * 2)
+    unusable = [(None, "2020", "1", "5"), ("a", None, "1", "5"), ("a", "2020", None, "5")]
+    repeated = [("a", "2020", "1", v) for v in ("2", "4", "NaN", "Infinity", "X", None)] * 10
+    others = [("a", "0998", "1", "-3"), ("a", "2021", "1", "NaN"), ("", "2020", "1", "6")]
+    cells = [*unusable, *repeated, *others, ("unknown", "2020", "1", "7")]
+    load = {"dataset": "obitos", "loaded_at": moment(days=1)}
+    rows = [{**load, "d1c": c, "d2n": y, "d3c": variable, "v": v} for c, y, variable, v in cells]
+    write_input(tmp_path, "indicadores_raw", rows)
+    rates = indicators.per_capita_indicators(spark, str(tmp_path)).collect()
+    expected = [
+        ("obitos", "1", "a", "2020", 4.0, "0999", 50.0, 80.0),
+        ("obitos", "1", "a", "0998", -3.0, None, None, None),
+        ("obitos", "1", "", "2020", 6.0, "2020", 0.0, None),
+        ("obitos", "1", "unknown", "2020", 7.0, None, None, None),
+    ]
+    assert_same_rows(rates, expected)
+    assert "-0.0" not in str(rates)

@@ -97,6 +97,28 @@ def test_a_lookup_shares_a_hot_key_between_tasks(spark, copies, as_if_large):
     assert largest_partition(joined) < 3_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_lookup_in_place_equals_the_join(spark, scores, at_any_size, how):
+    table = frame(spark, [("hot", 1), ("hot", 2), ("t1", 3), ("new", 4)], "team string, tag int")
+    joined = lookup(scores, table.repartition("team"), ["team"], how, in_place=True)
+    assert_same_rows(joined, rows_of(scores.join(table, "team", how)))
+
+
+def test_a_lookup_in_place_sorts_only_if_a_task_cannot_hold_its_part(spark, copies):
+    table = spark.range(50_000).toDF("score").repartition("score")
+    for limit, strategy in [("100000000", "ShuffledHashJoin"), ("100000", "SortMergeJoin")]:
+        with settings(spark, {BROADCAST_BYTES: limit}):
+            plan = plan_of(lookup(copies, table, ["score"], in_place=True))
+        assert strategy in plan and plan.count("Exchange") == 2
+
+
+def test_a_lookup_in_place_leaves_a_hot_key_spread_out(spark, copies, as_if_large):
+    table = spark.range(-1, 4_000).select(F.col("id").cast("int").alias("score"))
+    joined = lookup(copies, table.repartition("score"), ["score"], "inner", in_place=True)
+    assert joined.count() == 4_000
+    assert largest_partition(joined) < 3_000
+
+
 def test_share_of_total_equals_the_window(scores, at_any_size):
     total = F.sum("score").over(Window.partitionBy("team"))
     expected = scores.select("*", total, F.round(F.try_divide("score", total) * 100, 2))

@@ -128,3 +128,11 @@ def test_estimates_are_ranked_without_moving_their_codes(spark, awkward_dir, at_
     with_codes = [columns for columns in shuffles if "Cod_UF" in columns]
     assert len(with_codes) == 2 and not any("Populacao" in columns for columns in with_codes)
     assert sum("Ranking" in columns for columns in shuffles) == 1
+
+
+def test_counts_move_once_and_the_series_stay_in_place(spark, sample_dir):
+    shuffles = shuffled_by(spark, "per_capita_indicators", sample_dir)
+    counts = [columns for columns in shuffles if "Cod_Variavel" in columns]
+    assert counts == [{"dataset", "Cod_Variavel", "Cod_UF", "year", "Valor"}]
+    assert not any("years" in columns for columns in shuffles)
+    assert "Broadcast" not in plan_of(JOBS["per_capita_indicators"](spark, sample_dir))
