op6_personal_data: pass messages only in documents that have a cue

Symptom: Finding personal data took 256 CPU seconds a GB, 213 of them in Python.
Evidence: In a profile, belief propagation took over half of the Python time, and building its graphs much of the rest. It ran on every document, though edges can only pass a label on: without a cue the likeliest labelling is always empty.
Fix: Search every document for the trained field's own cues first. Build the full graph and pass messages only for those that have one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 307 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1766 -> 1064 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 202 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,6 +50,17 @@ class RandomField:
         own = self._scores(self._columns(graph))
         return self._propagate(own, graph.edges, _max_product)[0].argmax(0)
 
+    def may_start_label(self, cues: np.ndarray) -> np.ndarray:
+        """For each node, whether one of its ``cues`` speaks for a label.
+
+        Edges only pass labels on, as :meth:`fit` sees to, so a graph without such a node gets none.
+        If an edge does favour a label, every node counts.
+        """
+        if (self.potentials > self.potentials[:, :1, :1]).any():
+            return np.ones(cues.shape[1], bool)
+        telling = self.features[(self.weights > self.weights[0]).any(0)[:-1]]
+        return pd.Index(cues.ravel(), copy=False).isin(telling).reshape(cues.shape).any(0)
+
     @staticmethod
     def fit(
         graph: Graph,

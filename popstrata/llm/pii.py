@@ -2,7 +2,8 @@
 
 Patterns find what has a fixed form. The field adds names, accounts and secrets, which only their
 context gives away. One telling mention is enough: message passing along the skip edges carries its
-label to every other mention in the document.
+label to every other mention in the document. Without one there is no label to carry, so every
+document is searched for the field's cues, and messages are passed in those that have any.
 
 Documents are independent, so each task tags its own and nothing is shuffled.
 """
@@ -22,7 +23,7 @@ from popstrata.llm.crf import RandomField
 from popstrata.llm.pii_examples import Example, invent_examples
 from popstrata.llm.pii_patterns import Span, pattern_spans
 from popstrata.llm.rows import whole_text
-from popstrata.llm.skip_chain import word_graph
+from popstrata.llm.skip_chain import word_cues, word_graph
 
 TAGGED_KINDS = ("person", "account", "secret")
 
@@ -97,12 +98,31 @@ def redact(docs: DataFrame, tagger: RandomField) -> DataFrame:
 
 def spans_of(texts: Sequence[str], tagger: RandomField) -> Iterator[list[Span]]:
     """The spans of each text in turn."""
-    sizes = np.fromiter(map(len, texts), np.int64) + 1
+    cued = _cued_texts(texts, tagger)
+    tagged: dict[int, list[Span]] = {}
+    for numbers, some in _portions(texts, cued):
+        tagged.update(zip(numbers, _tagged_spans(some, tagger), strict=True))
+    for number, text in enumerate(texts):
+        matched = pattern_spans(text)
+        yield matched + _apart_from(matched, tagged.get(number, []), len(text))
+
+
+def _portions(
+    texts: Sequence[str], numbers: Sequence[int]
+) -> Iterator[tuple[Sequence[int], list[str]]]:
+    """The ``numbers`` and their texts, as many at a time as are worked on at once."""
+    sizes = np.array([len(texts[number]) + 1 for number in numbers], np.int64)
     for first, last in ranges_of(sizes, _CHARACTERS_AT_ONCE):
-        some = texts[first:last]
-        for text, tagged in zip(some, _tagged_spans(some, tagger), strict=True):
-            matched = pattern_spans(text)
-            yield matched + _apart_from(matched, tagged, len(text))
+        yield numbers[first:last], [texts[number] for number in numbers[first:last]]
+
+
+def _cued_texts(texts: Sequence[str], tagger: RandomField) -> list[int]:
+    """The numbers of the texts with a cue. In all others the likeliest labelling is empty."""
+    cued = []
+    for numbers, some in _portions(texts, range(len(texts))):
+        cues, owners = word_cues(some)
+        cued += [numbers[owner] for owner in np.unique(owners[tagger.may_start_label(cues)])]
+    return cued
 
 
 def _tagged_spans(texts: Sequence[str], tagger: RandomField) -> list[list[Span]]:

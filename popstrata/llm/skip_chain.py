@@ -45,64 +45,36 @@ class Words:
     follows_node: np.ndarray
 
 
+def word_cues(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The cue features and the owners of the nodes of :func:`word_graph`, without the graph."""
+    scan = _Scan(texts)
+    return _features(scan.cues()), scan.owners
+
+
 def word_graph(texts: Sequence[str]) -> Words:
     """One graph of all ``texts``, in which no edge leads from one text to another."""
-    joined = _MARGIN.join(["", *texts, ""])
-    origins = offsets_of([len(text) + len(_MARGIN) for text in texts]) + len(_MARGIN)
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-    classes, folded = (table[codes] for table in _character_tables(codes))
-
-    # Gaps and words alternate, and a gap comes first and last.
-    bounds = np.flatnonzero(np.diff(classes & _IN_WORD != 0, prepend=True, append=True))
-    starts, ends = bounds[1:-1:2], bounds[2:-1:2]
-    held = np.bitwise_or.reduceat(classes, bounds[:-1])
-    hashes = _Hashes(folded)
-    words, gaps = hashes.between(starts, ends), hashes.between(bounds[::2], bounds[1::2])
-    in_word = held[1::2]
-    owners = np.searchsorted(origins, starts, side="right") - 1
-
-    at_sign = codes[ends] == ord("@")
-    in_address = at_sign | (np.roll(at_sign, -1) & (codes[ends] == ord(".")))
-    is_notable = (in_word & (_UPPER | _DIGIT) != 0) | (held[:-1:2] & _POINTER != 0) | in_address
-    # Digits fold to nothing, so a number must not be taken for a mention of any other number.
-    is_number = in_word & (_UPPER | _LOWER) == 0
-    mentions = _mixed(words, owners, np.where(is_number, starts, 0))
-    notable = pd.Index(pd.unique(mentions[is_notable & (in_word != _JOINER)]))
-    groups = notable.get_indexer(mentions)
-    nodes = np.flatnonzero(groups >= 0)
-    groups = groups[nodes]
-
+    scan = _Scan(texts)
+    nodes, groups, start, end, case = scan.nodes, scan.groups, scan.start, scan.end, scan.case
     firsts = np.unique(groups, return_index=True)[1][groups]
     is_later = firsts != np.arange(len(nodes))
     role = np.where(is_later, 2, np.bincount(groups)[groups] > 1)
-    is_also_plain = np.bincount(groups, ~is_notable[nodes])[groups] > 0
-    start, end = starts[nodes], ends[nodes]
-    case = _mixed(in_word[nodes], classes[start])
+    is_also_plain = np.bincount(groups, ~scan.is_notable[nodes])[groups] > 0
     shape = _mixed(case, np.searchsorted(_LENGTH_STEPS, end - start, side="right"))
-    before, gap = words[nodes - 1], gaps[nodes]
-    pair = _mixed(case, gap, in_word[nodes - 1], classes[starts[nodes - 1]])
-    cues = [
-        (hashes.between(start, np.minimum(start + _PREFIX_LENGTH, end)), end - start),
-        (before, gap),
-        (before, gap, case),
-        (words[nodes - 2], before),
-        (words[nodes - 2], gaps[nodes - 1], pair),
-    ]
+    cues, gap_after = scan.cues(), scan.gaps(nodes + 1)
     doubts = [
         (case,),
         (shape,),
-        (words[nodes],),
+        (scan.words[nodes],),
         (role, is_also_plain, case),
-        (in_address[nodes], case),
-        (pair,),
-        (gaps[nodes + 1], case),
-        (words[nodes + 1], gaps[nodes + 1]),
+        (scan.in_address[nodes], case),
+        (scan.pair,),
+        (gap_after, case),
+        (scan.words[nodes + 1], gap_after),
     ]
-    features = np.stack([_mixed(*parts, number) for number, parts in enumerate(cues + doubts)])
 
-    follows_node = (np.diff(nodes, prepend=0) == 1) & (start - ends[nodes - 1] == 1)
-    follows_node &= codes[start - 1] != ord("\n")
-    is_spaced = codes[start - 1] == ord(" ")
+    follows_node = (np.diff(nodes, prepend=0) == 1) & (start - np.roll(end, 1) == 1)
+    follows_node &= scan.codes[start - 1] != ord("\n")
+    is_spaced = scan.codes[start - 1] == ord(" ")
     is_repeat = (shape == shape[firsts]) & (end - start == (end - start)[firsts])
 
     def edges(partners: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -115,8 +87,63 @@ def word_graph(texts: Sequence[str]) -> Words:
         edges(firsts, is_later & is_repeat),
         edges(firsts, is_later & ~is_repeat),
     ]
-    graph, origin = Graph(features, len(cues), kinds), origins[owners[nodes]]
-    return Words(graph, owners[nodes], start - origin, end - origin, follows_node)
+    graph, origin = Graph(_features(cues + doubts), len(cues), kinds), scan.origins[scan.owners]
+    return Words(graph, scan.owners, start - origin, end - origin, follows_node)
+
+
+class _Scan:
+    """The hashed ``words`` of some texts, and the numbers of those that are ``nodes``.
+
+    ``groups``, ``owners``, ``start``, ``end``, ``case``, ``gap`` and ``pair`` are per node.
+    """
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        joined = _MARGIN.join(["", *texts, ""])
+        self.origins = offsets_of([len(text) + len(_MARGIN) for text in texts]) + len(_MARGIN)
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
+        classes, folded = (table.take(self.codes) for table in _character_tables(self.codes))
+
+        # Gaps and words alternate, and a gap comes first and last.
+        self._bounds = np.flatnonzero(np.diff(classes & _IN_WORD != 0, prepend=True, append=True))
+        starts, ends = self._bounds[1:-1:2], self._bounds[2:-1:2]
+        held = np.bitwise_or.reduceat(classes, self._bounds[:-1])
+        self._hashes = _Hashes(folded)
+        self.words = self._hashes.between(starts, ends)
+        in_word, is_introduced = held[1::2], held[:-1:2] & _POINTER != 0
+        word_counts = np.diff(np.searchsorted(starts, self.origins), prepend=0)
+        owners = np.repeat(np.arange(-1, len(texts)), word_counts)
+
+        following = self.codes[ends]
+        at_sign = following == ord("@")
+        self.in_address = at_sign | (np.roll(at_sign, -1) & (following == ord(".")))
+        self.is_notable = (in_word & (_UPPER | _DIGIT) != 0) | is_introduced | self.in_address
+        # Digits fold to nothing, so a number must not be taken for a mention of any other number.
+        is_number = in_word & (_UPPER | _LOWER) == 0
+        mentions = _mixed(self.words, owners, np.where(is_number, starts, 0))
+        notable = pd.Index(pd.unique(mentions[self.is_notable & (in_word != _JOINER)]))
+        groups = notable.get_indexer(mentions)
+        self.nodes = nodes = np.flatnonzero(groups >= 0)
+
+        self.groups, self.owners = groups[nodes], owners[nodes]
+        self.start, self.end = starts[nodes], ends[nodes]
+        self.case, self.gap = _mixed(in_word[nodes], classes[self.start]), self.gaps(nodes)
+        self.pair = _mixed(self.case, self.gap, in_word[nodes - 1], classes[starts[nodes - 1]])
+
+    def gaps(self, words: np.ndarray) -> np.ndarray:
+        """The hashes of the gaps before the ``words`` of these numbers."""
+        return self._hashes.between(self._bounds[::2][words], self._bounds[1::2][words])
+
+    def cues(self) -> list[tuple[np.ndarray, ...]]:
+        """The parts of each template that may speak for a node's label."""
+        prefix = self._hashes.between(self.start, np.minimum(self.start + _PREFIX_LENGTH, self.end))
+        before, two_before = self.words[self.nodes - 1], self.words[self.nodes - 2]
+        return [
+            (prefix, self.end - self.start),
+            (before, self.gap),
+            (before, self.gap, self.case),
+            (two_before, before),
+            (two_before, self.gaps(self.nodes - 1), self.pair),
+        ]
 
 
 class _Hashes:
@@ -135,6 +162,10 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
 
 
+def _features(templates: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+    return np.stack([_mixed(*parts, number) for number, parts in enumerate(templates)])
+
+
 def _mixed(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     """One 64-bit key for each combination of values."""
     key = first.astype(np.uint64)
