op6_personal_data: run the patterns only around digits and at signs

Symptom: With message passing cut back, Python still took 81 of 122 CPU seconds a GB.
Evidence: In a profile, the patterns took about a quarter of the Python time. A regular expression walked every text to find a digit, and one digit or at sign sent the patterns through all of its prose.
Fix: Locate at signs and digits with str.find. Match addresses within the words that have an at sign, and numbers between the first and the last digit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 307 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1766 -> 1064 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 202 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,18 +2,22 @@
 
 Each kind is searched from the left, and a match that fails its check is dropped without a retry.
 The patterns are written so that no text, however long its runs, takes more than linear time.
+They only run around a text's at signs and digits, which ``str.find`` locates many times faster.
 """
 
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 # A run that no domain follows is consumed whole, since no later start within it could succeed.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
-_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+# With the digit ahead of the look back, the search skips from digit to digit.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -30,15 +34,33 @@ class Span(NamedTuple):
 def pattern_spans(text: str) -> list[Span]:
     """The matches of each kind, in the order of ``PATTERN_KINDS`` and then of their starts."""
     spans = []
-    if "@" in text:
-        spans += [Span("email", *match.span()) for match in _EMAIL.finditer(text) if match[1]]
-    if _DIGIT.search(text):
+    for word in _words_with_at_sign(text):
+        spans += [Span("email", *one.span()) for one in _EMAIL.finditer(text, *word) if one[1]]
+    if stretch := _stretch_with_digits(text):
         checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
         for kind, pattern, is_valid in checked:
-            spans += [Span(kind, *one.span()) for one in pattern.finditer(text) if is_valid(one[0])]
+            matches = pattern.finditer(text, *stretch)
+            spans += [Span(kind, *one.span()) for one in matches if is_valid(one[0])]
     return spans
 
 
+def _words_with_at_sign(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each run between spaces that holds an at sign."""
+    end = 0
+    while (at := text.find("@", end)) >= 0:
+        space = text.find(" ", at)
+        end = space if space >= 0 else len(text)
+        yield text.rfind(" ", 0, at) + 1, end
+
+
+def _stretch_with_digits(text: str) -> tuple[int, int] | None:
+    """From just before the first digit, where a plus may stand, to the end of the last digit."""
+    digits = [digit for digit in string.digits if digit in text]
+    if not digits:
+        return None
+    return max(min(map(text.find, digits)) - 1, 0), max(map(text.rfind, digits)) + 1
+
+
 def _is_ip(text: str) -> bool:
     parts = [part.lstrip("0") for part in text.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
